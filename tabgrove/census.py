@@ -40,3 +40,13 @@ CSV_HEADER = (
     "occupation",
     "income",
 )
+
+# The types of the fields that are not text. Continuous fields may hold fractions.
+CSV_TYPES = {
+    "district_id": "bigint",
+    "fnlwgt": "bigint",
+    "education.num": "double",
+    "capital_gain": "double",
+    "capital_loss": "double",
+    "hours_per_week": "double",
+}

@@ -53,3 +53,25 @@ def collect_nodes(table: DataFrame) -> list[Node]:
 def node_table(spark: SparkSession, nodes: Iterable[Node]) -> DataFrame:
     """Nodes as a DataFrame."""
     return local_frame(spark, nodes, NODE_SCHEMA)
+
+
+def describe_trees(table: DataFrame) -> DataFrame:
+    """One row per tree of a node table: its size, its depth and what its root tests."""
+    at_root = F.col("node_no") == 1
+    return table.groupBy("tree_no").agg(
+        F.count("*").alias("nodes"),
+        F.count_if(F.col("feature").isNull()).alias("leaves"),
+        (F.length(F.bin(F.max("node_no"))) - 1).alias("depth"),
+        F.max(F.when(at_root, F.col("feature"))).alias("root_feature"),
+        F.max(F.when(at_root, F.col("category"))).alias("root_category"),
+    )
+
+
+def missing_directions(table: DataFrame) -> DataFrame:
+    """For each continuous feature of a node table, how many splits send missing values either way."""
+    splits = table.where(F.col("feature").isNotNull() & F.col("category").isNull())
+    return splits.groupBy("feature").agg(
+        F.count("*").alias("splits"),
+        F.count_if("missing_left").alias("missing_left"),
+        F.count_if(~F.col("missing_left")).alias("missing_right"),
+    )

@@ -12,12 +12,13 @@ from typing import Literal
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import category, column
 from tabgrove.operators.cleaning import fill_categoricals
 from tabgrove.operators.codebook import Codebook
+from tabgrove.operators.grouping import with_rank
 from tabgrove.operators.imputation import impute, learn_fill_values
 from tabgrove.operators.profiling import long_form
 from tabgrove.roles import LABEL, Roles
@@ -72,6 +73,23 @@ def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = T
     return Codebook.learn(counts, by_frequency)
 
 
+def describe_vocabulary(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `value_counts` of the named columns, with the default `category_index` and `slot`."""
+    ranked = with_rank(counts, ["feature"], [F.desc("n"), "category"], "category_index", "size")
+    position = F.array_position(F.lit(list(names)), F.col("feature"))
+    earlier_features = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    first_slots = (
+        ranked.groupBy("feature")
+        .agg((F.count("*") - 1).alias("slots"))
+        .select("feature", F.coalesce(F.sum("slots").over(earlier_features), F.lit(0)).alias("first"))
+    )
+    index = F.col("category_index")
+    slot = F.when(index < F.col("size") - 1, F.col("first") + index).cast("int").alias("slot")
+    return ranked.join(first_slots, "feature").select(
+        "feature", "category", "n", "positives", index.cast("int"), slot
+    )
+
+
 def index_categories(df: DataFrame, vocabulary: Codebook, names: Sequence[str]) -> DataFrame:
     """Add each category's index as the integer `<name>_indexed`; null if it is not in `vocabulary`."""
     wanted = {f"{name}_indexed": (name, category(column(name))) for name in names}

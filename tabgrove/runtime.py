@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MAX_SUMMARY_ROWS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -38,6 +41,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once into a Parquet table in the shared folder, for scans of a few columns each."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a `with` block."""
@@ -71,6 +81,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed(summary: DataFrame) -> DataFrame:
+    """Run a summary of a few rows now, so that using it again does not repeat the work behind it."""
+    rows = collect_bounded(summary, _MAX_SUMMARY_ROWS, "summary rows")
+    return local_frame(summary.sparkSession, rows, summary.schema.toDDL())
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables with the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), tables)
+
+
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
     """Run the Spark jobs of several independent pieces of work side by side."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -100,3 +100,10 @@ class SnapshotTable:
         with self.folder.commit(tag) as version:
             rows.write.parquet(f"{version.path}/rows")
         self.folder.discard_own_versions(keep=self.SNAPSHOTS_KEPT)
+
+
+def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of the snapshot table at `path`, and read them back from there."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
