@@ -22,8 +22,12 @@ from tabgrove.runtime import shared_folder
 Block = dict[str, np.ndarray | int]
 
 MAX_BLOCK_ROWS = 2_000_000
-MIN_BLOCKS = 4
-CHECKPOINT_EVERY = 10
+MIN_BLOCKS = 2
+CHECKPOINT_EVERY = 20
+
+# On blocks this small, redoing a few steps is quicker than storing each step's result.
+_SMALL_BLOCK_ROWS = 30_000
+_CACHE_SMALL_BLOCKS_EVERY = 5
 
 # Up to this many blocks, their sums are added in one step instead of through a shuffle.
 _DIRECT_SUM_BLOCKS = 64
@@ -31,7 +35,7 @@ _DIRECT_SUM_BLOCKS = 64
 
 def block_count(rows: int) -> int:
     """More rows get both more and larger blocks. The count never depends on the cluster."""
-    return max(MIN_BLOCKS, isqrt(rows) // 100, ceil(rows / MAX_BLOCK_ROWS))
+    return max(MIN_BLOCKS, isqrt(rows) // 50, ceil(rows / MAX_BLOCK_ROWS))
 
 
 @contextmanager
@@ -71,10 +75,12 @@ def packed(
 class EvolvingBlocks:
     """Blocks that change step by step. The blocks they start from are left as they are."""
 
-    def __init__(self, spark: SparkSession, start: RDD):
+    def __init__(self, spark: SparkSession, start: RDD, row_count: int):
         self.spark = spark
         self.current = start
         self.block_count = start.getNumPartitions()
+        is_small = row_count <= self.block_count * _SMALL_BLOCK_ROWS
+        self._cache_every = _CACHE_SMALL_BLOCKS_EVERY if is_small else 1
         self._steps = 0
         self._cached: list[RDD] = []
         self._checkpointed: list[RDD] = []
@@ -83,8 +89,9 @@ class EvolvingBlocks:
         """Apply `step` to every block. It runs with the next pass, which must precede the next step."""
         self._release(keep=1)
         self._steps += 1
-        self.current = self.current.map(step).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self.current)
+        self.current = self.current.map(step)
+        if self._steps % self._cache_every == 0:
+            self._cached.append(self.current.persist(StorageLevel.MEMORY_AND_DISK))
         if self._steps % CHECKPOINT_EVERY == 0:
             self.current.checkpoint()
             self._checkpointed.append(self.current)

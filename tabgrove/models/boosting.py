@@ -6,8 +6,8 @@ values, so this is a learner of its own:
 1. One aggregate reduces the rows to their distinct combinations of bins, with class counts. Copies
    of a row, however many, cost no more than one.
 2. Each round draws its sample from those counts and computes gradients and hessians.
-3. Each level of a tree is one pass, in which every task sums its gradients by node and bin. Only
-   those histograms leave the tasks; rows never move.
+3. The round's tree is grown from histograms of that sample, as `growth` describes, and its values
+   are added to the margins.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,19 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import DEFAULT_SEED
-from tabgrove.models import histograms
+from tabgrove.models import growth, histograms
 from tabgrove.models.binning import Binning
 from tabgrove.models.blocks import Block, EvolvingBlocks, packed
+from tabgrove.models.growth import GrownNode
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached
 
-# The tasks' histograms are collected only if they cannot hold more cells than this in all. Beyond
-# it they are shuffled by node and feature, and merged and searched on the executors.
-MAX_COLLECTED_CELLS = 2_000_000
-
 # Gains this close count as equal, and a gain this small as none.
 GAIN_TOLERANCE = 1e-9
 
@@ -79,18 +76,6 @@ class BoostingSettings:
             raise ValueError("max_depth must be from 1 to 30.")
 
 
-@dataclass
-class GrownNode:
-    """A node in terms of bins. `weight` is its hessian sum; a leaf has no `feature`."""
-
-    node_no: int
-    value: float
-    weight: float
-    feature: str | None = None
-    bin_no: int | None = None
-    missing_left: bool = False
-
-
 class Round(NamedTuple):
     """A round's tree and, if they were measured, the mean losses once it is added."""
 
@@ -153,7 +138,7 @@ def training_set(
         return {
             "bins": np.stack([table[name].to_numpy().astype(bin_type) for name in bin_columns]),
             "margin": table["margin"].to_numpy(),
-            **{name: n.astype(np.min_scalar_type(2 * n.max())) for name, n in counts.items()},
+            **{name: n.astype(np.min_scalar_type(n.max())) for name, n in counts.items()},
         }
 
     with cached(patterns):
@@ -165,6 +150,7 @@ def training_set(
                 labelled.sparkSession,
                 binning,
                 blocks,
+                pattern_count,
                 train_rows=sum(counts[:2]),
                 watch_rows=sum(counts[2:]),
                 first_round=start_from.trees[-1].tree_no + 1 if start_from and start_from.trees else 1,
@@ -178,6 +164,7 @@ class TrainingSet:
     spark: SparkSession
     binning: Binning
     blocks: RDD
+    pattern_count: int
     train_rows: int
     watch_rows: int
     first_round: int
@@ -188,32 +175,40 @@ class TrainingSet:
         A round's random draws depend on the seed and its number alone, so a run that is stopped and
         taken up again ends with the same trees.
         """
-        with EvolvingBlocks(self.spark, self.blocks) as blocks:
+        with EvolvingBlocks(self.spark, self.blocks, self.pattern_count) as blocks:
             for round_no in range(self.first_round, settings.rounds + 1):
-                tree = _Tree(self, settings, round_no)
-                tree.grow(blocks)
-                blocks.advance(tree.margin_update())
-                losses = self._losses(blocks) if measure_loss else ()
-                yield Round(round_no, tree.nodes, *losses)
+                plan = self._plan(settings, round_no)
+                with self._sample(blocks, plan, settings.row_share) as sample:
+                    nodes = growth.grow(plan, sample)
+                blocks.advance(
+                    partial(
+                        _add_tree,
+                        routing=growth.routing_table(nodes, plan.layout),
+                        depth=nodes[-1].node_no.bit_length() - 1,
+                        values=np.array([node.value for node in nodes]),
+                    )
+                )
+                yield Round(round_no, nodes, *(self._losses(blocks) if measure_loss else ()))
 
     def nodes(self, rounds: Sequence[Round]) -> list[Node]:
         """The trees of `rounds` as rows of a node table, with categories and thresholds for bins."""
-        encoding = self.binning.encoding
+        encoding, features = self.binning.encoding, list(self.binning.sizes)
         grown = [(done.round_no, node) for done in rounds for node in done.nodes]
-        values = self.binning.values_of({(n.feature, n.bin_no) for _, n in grown if n.feature})
+        tested = {(features[n.feature], n.bin_no) for _, n in grown if n.feature is not None}
+        values = self.binning.values_of(tested)
 
         def named(tree_no: int, node: GrownNode) -> Node:
-            row = Node(tree_no, node.node_no, node.feature, node_value=node.value)
+            row = Node(tree_no, node.node_no, node_value=node.value)
             if node.feature is None:
                 return row
-            value = values[node.feature, node.bin_no]
-            if node.feature in encoding.categorical:
-                others_are_missing = self.binning.missing != 1
-                return row._replace(
-                    category=value, threshold=CATEGORY_THRESHOLD, missing_left=others_are_missing
-                )
-            fill_value = encoding.fill_values[node.feature]
-            return row._replace(fill_value=fill_value, threshold=value, missing_left=node.missing_left)
+            feature = features[node.feature]
+            value = values[feature, node.bin_no]
+            if feature in encoding.categorical:
+                # The other categories go left also where their 0 is the missing marker.
+                rule = {"category": value, "threshold": CATEGORY_THRESHOLD}
+                return row._replace(feature=feature, missing_left=self.binning.missing != 1, **rule)
+            rule = {"fill_value": encoding.fill_values[feature], "threshold": value}
+            return row._replace(feature=feature, missing_left=node.missing_left, **rule)
 
         return [named(tree_no, node) for tree_no, node in grown]
 
@@ -221,139 +216,43 @@ class TrainingSet:
         """The model that consists of the trees of `rounds`."""
         return BoosterModel(self.nodes(rounds), self.binning.encoding.roles, self.binning.missing)
 
-    def _losses(self, blocks: EvolvingBlocks) -> list[float | None]:
-        row_counts = (self.train_rows, self.watch_rows)
-        sums = blocks.total(_block_losses) if any(row_counts) else (0, 0)
-        return [float(total) / rows if rows else None for total, rows in zip(sums, row_counts)]
-
-
-class _Tree:
-    """The tree of one round, grown level by level."""
-
-    def __init__(self, data: TrainingSet, settings: BoostingSettings, round_no: int):
-        encoding, sizes = data.binning.encoding, data.binning.sizes
-        self.settings = settings
-        self.seed = (settings.seed, round_no)
-        self.features = list(sizes)
-        self.width = encoding.width
-        self.layout = histograms.Layout(
+    def _plan(self, settings: BoostingSettings, round_no: int) -> growth.TreePlan:
+        encoding, sizes = self.binning.encoding, self.binning.sizes
+        layout = histograms.Layout(
             sizes=np.array(list(sizes.values())),
             first_slots=np.array(list(encoding.first_slots.values())),
-            is_categorical=np.isin(self.features, encoding.categorical),
+            is_categorical=np.array([name in encoding.categorical for name in sizes]),
         )
-        self.rules = histograms.SplitRules(
+        rules = histograms.SplitRules(
             # The finest unit in which the gradients of all rows still add up within 64 bits.
-            unit=2.0 ** -min(62 - data.train_rows.bit_length(), 52),
+            unit=2.0 ** -min(62 - self.train_rows.bit_length(), 52),
             leaf_penalty=settings.leaf_penalty,
             split_penalty=settings.split_penalty,
             min_child_weight=settings.min_child_weight,
             tie_tolerance=GAIN_TOLERANCE,
             relative_ties=settings.relative_ties,
         )
-        self.nodes = [GrownNode(1, 0.0, 0.0)]
-        self.routing = [self._leaf_route(0)]
-        self.depth = 0
-
-    def grow(self, blocks: EvolvingBlocks) -> None:
-        settings = self.settings
-        sample = blocks.current.map(
-            partial(histograms.draw_sample, share=settings.row_share, seed=self.seed, unit=self.rules.unit)
-        )
-        if settings.max_depth > 1:
-            sample.persist(StorageLevel.MEMORY_AND_DISK)
-        random = np.random.default_rng([*self.seed, 0, 1])
-        tree_slots = _some_of(np.arange(self.width), settings.columns_per_tree, random)
-        first_open = 0
+        shares = (settings.columns_per_tree, settings.columns_per_level, settings.columns_per_node)
+        seed = (settings.seed, round_no)
+        return growth.TreePlan(layout, rules, encoding.width, settings.max_depth, settings.rate, shares, seed)
+
+    @contextmanager
+    def _sample(self, blocks: EvolvingBlocks, plan: growth.TreePlan, share: float) -> Iterator[RDD]:
+        """A round's sample. It is cached if it is too large for a tree to be done in a few passes."""
+        seed = (*plan.seed, growth.ROW_DRAW)
+        sample = blocks.current.map(partial(histograms.draw_sample, share=share, seed=seed, unit=plan.rules.unit))
+        if plan.max_depth == 1 or self.train_rows * share <= growth.MAX_SUBTREE_ROWS:
+            yield sample
+            return
         try:
-            while self.depth < settings.max_depth and first_open < len(self.nodes):
-                level_end = len(self.nodes)
-                allowed = self._allowed_slots(tree_slots, level_end - first_open, random)
-                for split in self._best_splits(sample, blocks.block_count, first_open, allowed):
-                    self._apply(split)
-                first_open = level_end
-                self.depth += 1
+            yield sample.persist(StorageLevel.MEMORY_AND_DISK)
         finally:
-            if sample.is_cached:
-                sample.unpersist()
-
-    def margin_update(self):
-        """The step that adds this tree's values to the margins of a block."""
-        values = np.array([node.value for node in self.nodes])
-        return partial(_add_tree, routing=np.array(self.routing), depth=self.depth, values=values)
-
-    def _allowed_slots(
-        self, tree_slots: np.ndarray, open_nodes: int, random: np.random.Generator
-    ) -> np.ndarray:
-        level_slots = _some_of(tree_slots, self.settings.columns_per_level, random)
-        per_node = self.settings.columns_per_node
-        allowed = np.zeros((open_nodes if per_node < 1 else 1, self.width), bool)
-        for row in allowed:
-            row[_some_of(level_slots, per_node, random)] = True
-        return allowed
-
-    def _best_splits(
-        self, sample: RDD, block_count: int, first_open: int, allowed: np.ndarray
-    ) -> np.ndarray:
-        """One pass over the sample, giving the best split of every open node that has rows."""
-        layout, rules = self.layout, self.rules
-        slots = np.flatnonzero(allowed.any(axis=0))
-        features = np.unique(np.searchsorted(layout.first_slots, slots, side="right") - 1).tolist()
-        partial_histograms = sample.map(
-            partial(
-                histograms.measure,
-                routing=np.array(self.routing),
-                depth=self.depth,
-                first_open=first_open,
-                features=features or [0],
-                layout=layout,
-            )
-        )
-        search = partial(
-            histograms.contenders, layout=layout, rules=rules, first_open=first_open, allowed=allowed
-        )
-        open_nodes = len(self.nodes) - first_open
-        if block_count * open_nodes * layout.starts[-1] <= MAX_COLLECTED_CELLS:
-            parts = [part for part in partial_histograms.collect() if part.size]
-            found = [search(histograms.merge(*parts))] if parts else []
-        else:
-            pieces = partial_histograms.flatMap(partial(histograms.by_node_and_feature, layout=layout))
-            merged = pieces.reduceByKey(histograms.merge, min(block_count, open_nodes * len(layout.sizes)))
-            found = [splits for _, splits in sorted(merged.mapValues(search).collect())]
-        return histograms.winners(np.concatenate(found), rules) if found else []
-
-    def _apply(self, split: np.void) -> None:
-        """Record a node's best split, and give the node its children if that split is worth it."""
-        index = int(split["node"])
-        node = self.nodes[index] = self._leaf(self.nodes[index].node_no, split["total"])
-        if split["gain"] <= GAIN_TOLERANCE:
-            return
-        feature, bin_no = int(split["feature"]), int(split["bin"])
-        node.feature, node.bin_no = self.features[feature], bin_no
-        node.missing_left = bool(split["missing_left"])
-        if self.layout.is_categorical[feature]:
-            low, high = bin_no, bin_no
-        else:
-            low, high = bin_no + 1, self.layout.sizes[feature] - node.missing_left
-        self.routing[index] = (feature, low, high, len(self.nodes))
-        for side, sums in enumerate((split["left"], split["total"] - split["left"])):
-            self.routing.append(self._leaf_route(len(self.nodes)))
-            self.nodes.append(self._leaf(2 * node.node_no + side, sums))
-
-    def _leaf(self, node_no: int, sums: np.ndarray) -> GrownNode:
-        gradient, hessian = (sums * self.rules.unit).tolist()
-        value = -self.settings.rate * gradient / (hessian + self.settings.leaf_penalty)
-        return GrownNode(node_no, value + 0.0, hessian)
-
-    @staticmethod
-    def _leaf_route(index: int) -> tuple[int, int, int, int]:
-        """No bin lies from 1 to 0, so every row stays at the node."""
-        return (0, 1, 0, index)
-
-
-def _some_of(slots: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
-    if share == 1 or not len(slots):
-        return slots
-    return random.choice(slots, max(1, int(share * len(slots))), replace=False)
+            sample.unpersist()
+
+    def _losses(self, blocks: EvolvingBlocks) -> list[float | None]:
+        row_counts = (self.train_rows, self.watch_rows)
+        sums = blocks.total(_block_losses) if any(row_counts) else (0, 0)
+        return [float(total) / rows if rows else None for total, rows in zip(sums, row_counts)]
 
 
 def _add_tree(block: Block, routing: np.ndarray, depth: int, values: np.ndarray) -> Block:

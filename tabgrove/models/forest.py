@@ -79,6 +79,7 @@ class RandomForest(Estimator):
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         with cached(examples):
             return PipelineModel([encoding, classifier.fit(examples)])

@@ -1,8 +1,9 @@
-"""The arithmetic of one boosting pass: gradient sums per node and bin, and the splits they suggest.
+"""The arithmetic of one boosting pass: sums per node and bin, and the splits they suggest.
 
-Gradients and hessians are whole multiples of a small unit. Their sums are exact, so the same rows
-give the same tree in whatever order tasks finish. The formulas are those of Chen and Guestrin,
-"XGBoost: A Scalable Tree Boosting System", KDD 2016.
+The three sums are the gradient, the hessian and the row count. Gradients and hessians are whole
+multiples of a small unit, so their sums are exact: the same rows give the same tree however they
+are spread over tasks. The formulas are those of Chen and Guestrin, "XGBoost: A Scalable Tree
+Boosting System", KDD 2016.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A possible split of an open node. `bin` counts within the feature; the sums are in units.
+GRADIENT, HESSIAN, ROWS = range(3)
+
+# A possible split of an open node. `bin` counts within the feature.
 SPLIT = np.dtype(
     [
         ("node", np.int64),
@@ -18,15 +21,11 @@ SPLIT = np.dtype(
         ("bin", np.int64),
         ("missing_left", np.bool_),
         ("gain", np.float64),
-        ("left", np.int64, 2),
-        ("total", np.int64, 2),
+        ("left", np.int64, 3),
+        ("total", np.int64, 3),
     ]
 )
 
-# The columns of a routing table, which has a row per node. A row goes to the right child, the one
-# after LEFT_CHILD, if its bin of FEATURE lies from LOW to HIGH. A leaf is its own left child.
-FEATURE, LOW, HIGH, LEFT_CHILD = range(4)
-
 
 class Layout(NamedTuple):
     """Per feature: its bin count without the missing bin, its first slot, and its kind."""
@@ -63,42 +62,43 @@ def summed_loss(margin: np.ndarray, positives: np.ndarray, negatives: np.ndarray
 
 
 def draw_sample(block: dict, share: float, seed: Sequence[int], unit: float) -> dict:
-    """The bins, gradients and hessians of a block's rows, each row taken with chance `share`."""
-    positives, negatives = block["positives"], block["negatives"]
+    """The `bins` and `sums` of a block's rows, each row taken with chance `share`."""
+    counts = np.stack([block["positives"], block["negatives"]]).astype(np.int64)
     if share < 1:
-        random = np.random.default_rng([*seed, block["block_no"]])
-        positives, negatives = random.binomial([positives, negatives], share)
-    drawn = np.flatnonzero(positives + negatives)
-    positives, negatives = positives[drawn].astype(np.int64), negatives[drawn].astype(np.int64)
-    p = logistic(block["margin"][drawn])
-    gradient = negatives * _in_units(p, unit) - positives * _in_units(1 - p, unit)
-    hessian = (positives + negatives) * np.maximum(_in_units(p * (1 - p), unit), 1)
-    return {"bins": block["bins"].take(drawn, axis=1), "sums": np.stack([gradient, hessian])}
-
-
-def route(routing: np.ndarray, depth: int, bins: np.ndarray) -> np.ndarray:
-    """The node that each column of `bins` has reached after `depth` steps."""
+        counts = np.random.default_rng([*seed, block["block_no"]]).binomial(counts, share)
+    drawn = np.flatnonzero(counts.any(axis=0))
+    positives, negatives = counts.take(drawn, axis=1)
+    p = logistic(block["margin"].take(drawn))
+    p0, p1, curvature = np.rint(np.stack([1 - p, p, p * (1 - p)]) / unit).astype(np.int64)
+    rows = positives + negatives
+    sums = np.stack([negatives * p1 - positives * p0, rows * curvature, rows])
+    return {"bins": block["bins"].take(drawn, axis=1), "sums": sums}
+
+
+def route(routing: np.ndarray, steps: int, bins: np.ndarray, at: np.ndarray | int = 0) -> np.ndarray:
+    """The node that each column of `bins` reaches in `steps` steps from the nodes `at`.
+
+    `routing` has a column per node: a feature, a lowest and a highest bin, and the left child. Rows
+    within those bins go to the node after the left child.
+    """
+    feature, low, high, left_child = routing
     row_count = bins.shape[1]
-    feature, low, high, left_child = np.ascontiguousarray(routing.T)
     offsets, rows = feature * row_count, np.arange(row_count)
-    at = np.zeros(row_count, np.intp)
-    for _ in range(depth):
+    at = at + np.zeros(row_count, np.intp)
+    for _ in range(steps):
         tested = bins.take(offsets.take(at) + rows)
         at = left_child.take(at) + ((tested >= low.take(at)) & (tested <= high.take(at)))
     return at
 
 
-def measure(
-    sample: dict, routing: np.ndarray, depth: int, first_open: int, features: Sequence[int], layout: Layout
-) -> np.ndarray:
-    """The histogram of a sample in the nodes from `first_open` on, for the given features.
+def measure(sample: dict, nodes: np.ndarray, features: Sequence[int], layout: Layout) -> np.ndarray:
+    """The histogram of some features, for the rows of a sample whose node is not negative.
 
-    A histogram has three rows: the cell (node * all bins + bin), its gradient sum and its hessian
-    sum. Empty cells are left out, so its size is bounded by the rows as well as by the bins.
+    A histogram has a column per cell: its number (node * all bins + bin), then its three sums.
+    Empty cells are left out, so its size is bounded by the rows as well as by the bins.
     """
-    nodes = route(routing, depth, sample["bins"])
-    rows = np.flatnonzero(nodes >= first_open)
-    nodes, sums, starts = nodes[rows], sample["sums"].take(rows, axis=1), layout.starts
+    rows = np.flatnonzero(nodes >= 0)
+    nodes, sums, starts = nodes.take(rows), sample["sums"].take(rows, axis=1), layout.starts
     parts = []
     for feature in features:
         width = layout.sizes[feature] + 1
@@ -124,12 +124,12 @@ def by_node_and_feature(histogram: np.ndarray, layout: Layout) -> Iterator[tuple
 
 
 def contenders(
-    histogram: np.ndarray, layout: Layout, rules: SplitRules, first_open: int, allowed: np.ndarray
+    histogram: np.ndarray, layout: Layout, rules: SplitRules, allowed: np.ndarray
 ) -> np.ndarray:
     """For each node of a merged histogram, the splits that tie for its highest gain.
 
-    `allowed[node - first_open, slot]` says which slots a node may test; a single row stands for all
-    nodes. Every node gets an entry: with a gain of -inf if it cannot be split.
+    `allowed[node, slot]` says which slots a node may test; a single row stands for all nodes.
+    Every node gets an entry, with a gain of -inf if it cannot be split.
     """
     node, feature, bin_no = _locate(histogram[0], layout)
     sums = histogram[1:].T
@@ -139,34 +139,32 @@ def contenders(
 
     running = np.cumsum(sums, axis=0)
     up_to = running - (running - sums)[firsts].repeat(lengths, axis=0)
+    total = up_to[last]
     is_missing = bin_no == layout.sizes[feature]
     missing = np.where(is_missing[last, None], sums[last], 0)
-    total = up_to[last]
     categorical = layout.is_categorical[feature]
 
-    # Each cell gives two splits, missing rows left and missing rows right. A category goes right
-    # and everything else left, so only the first applies to it.
+    # A cell gives two splits: with the missing rows left, and with them right. A category goes
+    # right and everything else left, so only the first applies to it.
     left = np.stack([np.where(categorical[:, None], total - sums, up_to + missing), up_to], axis=1)
     right = total[:, None] - left
     slot = layout.first_slots[feature] + np.where(categorical, bin_no, 0)
-    open_to = np.zeros(len(node), bool)
-    rows = np.flatnonzero(~is_missing)
-    open_to[rows] = allowed[(node[rows] - first_open) % len(allowed), slot[rows]]
-    lighter = np.minimum(left[..., 1], right[..., 1])
-    valid = (lighter > 0) & (lighter * rules.unit >= rules.min_child_weight)
-    valid &= np.stack([open_to, open_to & ~categorical], axis=1)
+    testable = ~is_missing
+    testable[testable] = allowed[node[testable] % len(allowed), slot[testable]]
+    lighter = np.minimum(left, right)
+    valid = (lighter[..., ROWS] > 0) & (lighter[..., HESSIAN] * rules.unit >= rules.min_child_weight)
+    valid &= np.stack([testable, testable & ~categorical], axis=1)
     improvement = _score(left, rules) + _score(right, rules) - _score(total, rules)[:, None]
     gain = np.where(valid, improvement / 2 - rules.split_penalty, -np.inf).ravel()
 
-    tied = _near_best(node.repeat(2), gain, rules)
-    # Of splits with the very same gain only the first can win.
-    tied = tied[np.sort(np.unique(node[tied // 2] + 1j * gain[tied].clip(-1e300), return_index=True)[1])]
-    cell, side = np.divmod(tied, 2)
-    splits = np.empty(len(tied), SPLIT)
+    cell, side = np.divmod(_near_best(node.repeat(2), gain, rules), 2)
+    splits = np.empty(len(cell), SPLIT)
     splits["node"], splits["feature"], splits["bin"] = node[cell], feature[cell], bin_no[cell]
-    splits["missing_left"], splits["gain"] = side == 0, gain[tied]
+    splits["missing_left"], splits["gain"] = side == 0, gain[2 * cell + side]
     splits["left"], splits["total"] = left[cell, side], total[cell]
-    return splits
+    # A split with the very gain of the one before it cannot win, and many rare categories tie so.
+    repeats = (splits["node"][1:] == splits["node"][:-1]) & (splits["gain"][1:] == splits["gain"][:-1])
+    return splits[np.concatenate([[True], ~repeats])]
 
 
 def winners(splits: np.ndarray, rules: SplitRules) -> np.ndarray:
@@ -178,12 +176,8 @@ def winners(splits: np.ndarray, rules: SplitRules) -> np.ndarray:
     return tied[_run_starts(tied["node"])]
 
 
-def _in_units(values: np.ndarray, unit: float) -> np.ndarray:
-    return np.rint(values / unit).astype(np.int64)
-
-
 def _score(sums: np.ndarray, rules: SplitRules) -> np.ndarray:
-    gradient, hessian = sums[..., 0] * rules.unit, sums[..., 1] * rules.unit
+    gradient, hessian = sums[..., GRADIENT] * rules.unit, sums[..., HESSIAN] * rules.unit
     return gradient**2 / np.maximum(hessian + rules.leaf_penalty, rules.unit)
 
 
@@ -192,11 +186,11 @@ def _sum_by_cell(cells: np.ndarray, sums: np.ndarray) -> np.ndarray:
         distinct, positions = np.arange(cells.max() + 1), cells
     else:
         distinct, positions = np.unique(cells, return_inverse=True)
-    histogram = np.zeros((3, len(distinct)), np.int64)
+    histogram = np.zeros((1 + len(sums), len(distinct)), np.int64)
     histogram[0] = distinct
-    np.add.at(histogram[1], positions, sums[0])
-    np.add.at(histogram[2], positions, sums[1])
-    return histogram.compress(histogram[2] > 0, axis=1)
+    for totals, amounts in zip(histogram[1:], sums):
+        np.add.at(totals, positions, amounts)
+    return histogram.compress(histogram[1 + ROWS] > 0, axis=1)
 
 
 def _locate(cells: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -49,7 +49,7 @@ def refit_leaves(
             return leaves
         with (
             packed(distinct, row_count, features, pack) as start,
-            EvolvingBlocks(labelled.sparkSession, start) as blocks,
+            EvolvingBlocks(labelled.sparkSession, start, row_count) as blocks,
         ):
             for tree in model.trees:
                 blocks.advance(partial(_enter_tree, last_values=values, tree=tree))

@@ -26,9 +26,6 @@ FIRST_RUN_ROUNDS = 50
 # All rows, all columns and every threshold: the trees follow from the data alone.
 EXACT = BoostingSettings(row_share=1.0, columns_per_tree=1.0, max_bins=None)
 
-# Before the first tree every probability is 0.5, so every row has this hessian.
-_FIRST_HESSIAN = 0.25
-
 
 def boosting_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its side of the split, and on the test side the booster's scores."""
@@ -106,8 +103,7 @@ def boosting_first_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for grown, node in zip(first.nodes, nodes):
         rule = (node.threshold, node.missing_left) if node.feature in CENSUS.continuous else (None, None)
-        n_rows = round(grown.weight / _FIRST_HESSIAN)
-        rows.append((node.node_no, n_rows, node.node_value, node.feature, node.category, *rule))
+        rows.append((node.node_no, grown.rows, node.node_value, node.feature, node.category, *rule))
     return local_frame(
         spark,
         rows,

@@ -21,6 +21,8 @@ WELL_FORMED = "has_all_fields"
 # Each type holds all values of the types before it.
 _TYPES = ("int", "bigint", "double", "string")
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_FIELD = r'(?:(?:"[^"]*")++(?=,|\z)|[^,]*)'
+_PARSER_MAX_FIELDS = 20_480
 _DIALECT = {"escape": '"'}
 _UNPARSED = "_unparsed"
 
@@ -85,7 +87,10 @@ def split_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """
     options = {**_DIALECT, "columnNameOfCorruptRecord": _UNPARSED}
     schema = F.lit(_text_schema([*header, _UNPARSED]).toDDL())
-    parsed = lines.withColumn("_fields", F.from_csv("line", schema, options))
+    # Spark's parser fails on a line with too many fields, so it gets just one of the surplus ones.
+    without_surplus = F.regexp_extract("line", rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(header)}}}", 0)
+    line = F.when(F.octet_length("line") < _PARSER_MAX_FIELDS, F.col("line")).otherwise(without_surplus)
+    parsed = lines.withColumn("_fields", F.from_csv(line, schema, options))
     fields = {name: F.col("_fields")[name] for name in header}
     well_formed = F.col("_fields")[_UNPARSED].isNull()
     return parsed.withColumns({**fields, WELL_FORMED: well_formed}).drop("_fields")
