@@ -1,20 +1,31 @@
-"""A Spark session for the command line and the tests. Library code uses its caller's session."""
+"""Spark sessions for the command line and the tests. The library itself uses its caller's session."""
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A session on this machine, without the web UI."""
+def _builder() -> SparkSession.Builder:
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tabgrove")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", str(cores))
+        SparkSession.builder.appName("tabgrove")
         .config("spark.sql.session.timeZone", "UTC")
         # Over TCP, each short Python task may wait 40 ms for a delayed acknowledgement.
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
+    )
+
+
+def submitted_session() -> SparkSession:
+    """A session on the cluster that `spark-submit` names."""
+    return _builder().getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g") -> SparkSession:
+    """A session on this machine."""
+    return (
+        _builder()
+        .master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
+        .config("spark.sql.shuffle.partitions", str(cores))
         .getOrCreate()
     )
