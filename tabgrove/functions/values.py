@@ -1,6 +1,8 @@
 """Expressions on single raw values: names, numbers, categories, labels and random draws."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array. Unlike `lit`, it takes one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def utc_time(moment: datetime) -> Column:
+    """A constant time without a zone, like those in the tables. `lit` would assume the local zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def parse_number(text: Column) -> Column:
     """The finite decimal that `text` spells, else null.
 

@@ -9,7 +9,7 @@ rebuilt exactly, from a checkpoint in the shared folder that is at most a few st
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from math import ceil, isqrt
+from math import ceil
 from operator import add
 
 import numpy as np
@@ -21,8 +21,7 @@ from tabgrove.runtime import shared_folder
 
 Block = dict[str, np.ndarray | int]
 
-MAX_BLOCK_ROWS = 2_000_000
-MIN_BLOCKS = 2
+MAX_BLOCK_ROWS = 1_000_000
 CHECKPOINT_EVERY = 20
 
 # On blocks this small, redoing a few steps is quicker than storing each step's result.
@@ -34,8 +33,8 @@ _DIRECT_SUM_BLOCKS = 64
 
 
 def block_count(rows: int) -> int:
-    """More rows get both more and larger blocks. The count never depends on the cluster."""
-    return max(MIN_BLOCKS, isqrt(rows) // 50, ceil(rows / MAX_BLOCK_ROWS))
+    """Two to eight blocks while they are small, then full ones. It never depends on the cluster."""
+    return max(min(2 + rows // _SMALL_BLOCK_ROWS, 8), ceil(rows / MAX_BLOCK_ROWS))
 
 
 @contextmanager

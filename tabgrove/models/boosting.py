@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import DEFAULT_SEED
-from tabgrove.models import growth, histograms
+from tabgrove.models import growth
 from tabgrove.models.binning import Binning
 from tabgrove.models.blocks import Block, EvolvingBlocks, packed
 from tabgrove.models.growth import GrownNode
+from tabgrove.models.histograms import Layout, SplitRules, draw_sample, route, summed_loss
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FeatureEncoder, FeatureEncoding
@@ -218,12 +219,12 @@ class TrainingSet:
 
     def _plan(self, settings: BoostingSettings, round_no: int) -> growth.TreePlan:
         encoding, sizes = self.binning.encoding, self.binning.sizes
-        layout = histograms.Layout(
+        layout = Layout(
             sizes=np.array(list(sizes.values())),
             first_slots=np.array(list(encoding.first_slots.values())),
             is_categorical=np.array([name in encoding.categorical for name in sizes]),
         )
-        rules = histograms.SplitRules(
+        rules = SplitRules(
             # The finest unit in which the gradients of all rows still add up within 64 bits.
             unit=2.0 ** -min(62 - self.train_rows.bit_length(), 52),
             leaf_penalty=settings.leaf_penalty,
@@ -240,7 +241,7 @@ class TrainingSet:
     def _sample(self, blocks: EvolvingBlocks, plan: growth.TreePlan, share: float) -> Iterator[RDD]:
         """A round's sample. It is cached if it is too large for a tree to be done in a few passes."""
         seed = (*plan.seed, growth.ROW_DRAW)
-        sample = blocks.current.map(partial(histograms.draw_sample, share=share, seed=seed, unit=plan.rules.unit))
+        sample = blocks.current.map(partial(draw_sample, share=share, seed=seed, unit=plan.rules.unit))
         if plan.max_depth == 1 or self.train_rows * share <= growth.MAX_SUBTREE_ROWS:
             yield sample
             return
@@ -256,7 +257,7 @@ class TrainingSet:
 
 
 def _add_tree(block: Block, routing: np.ndarray, depth: int, values: np.ndarray) -> Block:
-    ends = histograms.route(routing, depth, block["bins"])
+    ends = route(routing, depth, block["bins"])
     return block | {"margin": block["margin"] + values.take(ends)}
 
 
@@ -264,7 +265,7 @@ def _block_losses(block: Block) -> np.ndarray:
     margin = block["margin"]
     return np.array(
         [
-            histograms.summed_loss(margin, block["positives"], block["negatives"]),
-            histograms.summed_loss(margin, block["watch_positives"], block["watch_negatives"]),
+            summed_loss(margin, block["positives"], block["negatives"]),
+            summed_loss(margin, block["watch_positives"], block["watch_negatives"]),
         ]
     )

@@ -15,8 +15,19 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from tabgrove.models import histograms
-from tabgrove.models.histograms import GRADIENT, HESSIAN, ROWS, Layout, SplitRules
+from tabgrove.models.histograms import (
+    GRADIENT,
+    HESSIAN,
+    ROWS,
+    Layout,
+    SplitRules,
+    by_node_and_feature,
+    contenders,
+    histogram_of,
+    merge,
+    route,
+    winners,
+)
 
 # The tasks' histograms are collected only if they cannot hold more cells than this in all. Beyond
 # it they are shuffled by node and feature, and merged and searched on the executors.
@@ -63,7 +74,7 @@ def grow(plan: TreePlan, sample: RDD) -> list[GrownNode]:
         is_small = all(node.rows <= MAX_SUBTREE_ROWS for node in tree.open_nodes)
         if tree.depth > 0 and is_small and plan.max_depth - tree.depth >= _MIN_SUBTREE_LEVELS:
             return _with_subtrees(tree, sample)
-        tree.split_level(_contenders(tree, sample, block_count))
+        tree.split_level(_search_level(tree, sample, block_count))
     return tree.nodes
 
 
@@ -97,7 +108,7 @@ class _Growth:
         """Finds each row's position among the open nodes, which is negative if it is in none."""
         routing, steps = routing_table(self.nodes, self.plan.layout), self.depth
         first_open = len(self.nodes) - len(self.open_nodes)
-        return lambda sample: histograms.route(routing, steps, sample["bins"]) - first_open
+        return lambda sample: route(routing, steps, sample["bins"]) - first_open
 
     def level_work(self) -> tuple[Callable, Callable]:
         """How to measure the open nodes, and how to search their histogram."""
@@ -109,14 +120,14 @@ class _Growth:
         # Without any slot, some feature must still be measured to learn the root's value.
         features = np.unique(np.searchsorted(layout.first_slots, slots, "right") - 1).tolist() or [0]
         return (
-            partial(histograms.measure, features=features, layout=layout),
-            partial(histograms.contenders, layout=layout, rules=self.plan.rules, allowed=allowed),
+            partial(histogram_of, features=features, layout=layout),
+            partial(contenders, layout=layout, rules=self.plan.rules, allowed=allowed),
         )
 
-    def split_level(self, contenders: list[np.ndarray]) -> None:
+    def split_level(self, found: list[np.ndarray]) -> None:
         """Give children to the open nodes whose best split is worth it, and open the next level."""
         rules, children = self.plan.rules, []
-        for split in histograms.winners(np.concatenate(contenders), rules) if contenders else ():
+        for split in winners(np.concatenate(found), rules) if found else ():
             node = self.open_nodes[split["node"]]
             node.value, node.rows = self._value_and_rows(split["total"])
             if split["gain"] > rules.tie_tolerance:
@@ -139,15 +150,15 @@ class _Growth:
         return random.choice(slots, max(1, int(share * len(slots))), replace=False)
 
 
-def _contenders(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarray]:
+def _search_level(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarray]:
     """One pass over the sample, giving the best splits of every open node that has rows."""
     layout, locate, (measure, search) = tree.plan.layout, tree.locator(), tree.level_work()
     partial_histograms = sample.map(lambda block: measure(block, locate(block)))
     if block_count * len(tree.open_nodes) * layout.starts[-1] <= MAX_COLLECTED_CELLS:
         parts = [part for part in partial_histograms.collect() if part.size]
-        return [search(histograms.merge(*parts))] if parts else []
-    pieces = partial_histograms.flatMap(partial(histograms.by_node_and_feature, layout=layout))
-    merged = pieces.reduceByKey(histograms.merge, min(block_count, len(tree.open_nodes) * len(layout.sizes)))
+        return [search(merge(*parts))] if parts else []
+    pieces = partial_histograms.flatMap(partial(by_node_and_feature, layout=layout))
+    merged = pieces.reduceByKey(merge, min(block_count, len(tree.open_nodes) * len(layout.sizes)))
     return [splits for _, splits in sorted(merged.mapValues(search).collect())]
 
 
@@ -170,8 +181,8 @@ def _with_subtrees(tree: _Growth, sample: RDD) -> list[GrownNode]:
         while subtree.open_nodes:
             measure, search = subtree.level_work()
             first_open = len(subtree.nodes) - len(subtree.open_nodes)
-            subtree.split_level([search(histograms.merge(measure(rows, at - first_open)))])
-            at = histograms.route(routing_table(subtree.nodes, plan.layout), 1, rows["bins"], at)
+            subtree.split_level([search(merge(measure(rows, at - first_open)))])
+            at = route(routing_table(subtree.nodes, plan.layout), 1, rows["bins"], at)
         yield subtree.nodes
 
     subtrees = sample.flatMap(deal).partitionBy(len(roots), int).mapPartitionsWithIndex(finish).collect()

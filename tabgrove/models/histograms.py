@@ -91,7 +91,7 @@ def route(routing: np.ndarray, steps: int, bins: np.ndarray, at: np.ndarray | in
     return at
 
 
-def measure(sample: dict, nodes: np.ndarray, features: Sequence[int], layout: Layout) -> np.ndarray:
+def histogram_of(sample: dict, nodes: np.ndarray, features: Sequence[int], layout: Layout) -> np.ndarray:
     """The histogram of some features, for the rows of a sample whose node is not negative.
 
     A histogram has a column per cell: its number (node * all bins + bin), then its three sums.
@@ -116,7 +116,7 @@ def merge(*histograms: np.ndarray) -> np.ndarray:
 
 
 def by_node_and_feature(histogram: np.ndarray, layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
-    """The result of `measure` in pieces that can be searched on their own, each with a key."""
+    """The result of `histogram_of` in pieces that can be searched on their own, each with a key."""
     node, feature, _ = _locate(histogram[0], layout)
     keys = node * len(layout.sizes) + feature
     firsts = _run_starts(keys)
@@ -188,7 +188,8 @@ def _sum_by_cell(cells: np.ndarray, sums: np.ndarray) -> np.ndarray:
         distinct, positions = np.unique(cells, return_inverse=True)
     histogram = np.zeros((1 + len(sums), len(distinct)), np.int64)
     histogram[0] = distinct
-    for totals, amounts in zip(histogram[1:], sums):
+    # An unpickled array has a dtype object of its own, with which `add.at` is 20 times slower.
+    for totals, amounts in zip(histogram[1:], sums.view(np.int64)):
         np.add.at(totals, positions, amounts)
     return histogram.compress(histogram[1 + ROWS] > 0, axis=1)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.functions.values import literal_array
 from tabgrove.operators.grouping import top_per_group, with_rank
 from tabgrove.runtime import cached, checkpointed, local_frame
 
@@ -87,8 +88,9 @@ class Codebook:
         codes = self.common.get(feature)
         if not codes:
             return F.lit(None).cast("int")
-        position = F.array_position(F.lit(list(codes)), value).cast("int")
-        return F.get(F.expr(f"array({', '.join(map(str, codes.values()))})"), position - 1)
+        value_type = self.entries.schema["value"].dataType.simpleString()
+        position = F.array_position(literal_array(codes, value_type), value).cast("int")
+        return F.get(literal_array([None, *codes.values()], "int"), position)
 
     def _with_rare_codes(self, df: DataFrame, name: str, feature: str, value: Column) -> DataFrame:
         """Fill in the codes of rare values. Spark picks the join by the size of the codebook.

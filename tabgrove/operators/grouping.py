@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabgrove.runtime import checkpointed
 
+# The most rows that share a window in `with_running_totals`.
+PIECE_ROWS = 50_000
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the highest `order` for each key.
@@ -35,31 +38,29 @@ def with_running_totals(
 ) -> DataFrame:
     """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-    A plain window would sort each group in one task. Here the rows are cut into ranges of equal
-    size whatever their groups; each range is summed on its own and then shifted by the totals of
-    the ranges before it. `order` must tell the rows of a group apart.
+    A plain window would sort each group in one task. Here all tasks sort the rows together and cut
+    them into short pieces. Each piece is summed on its own and shifted by the totals of the pieces
+    before it. `order` must tell the rows of a group apart.
     """
-    # The range bounds come from a sample, so they are fixed before two plans rely on them.
-    ranged = checkpointed(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*by) if by else F.lit(0))
-
+    # Spark takes the bounds of a sort from a sample, so they are fixed before two plans rely on them.
+    pieces = checkpointed(
+        df.orderBy(*by, *order).withColumn("_piece", F.expr(f"monotonically_increasing_id() div {PIECE_ROWS}"))
+    )
     group = Window.partitionBy("_group")
-    shifts = (
-        ranged.groupBy("_group", "_range")
+    pieces = pieces.select("*", _group(by))
+    if pieces.rdd.getNumPartitions() <= 1:
+        # Spark found the whole table small enough for one task, so there is nothing to carry over.
+        return pieces.coalesce(1).withColumns(_sums(amounts, group, order)).drop("_group", "_piece")
+
+    carried = (
+        pieces.groupBy("_group", "_piece")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_group",
-            "_range",
-            *(_sum_before(name, group.orderBy("_range")).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-        )
+        .withColumns(_sums(amounts, group, ["_piece"]))
+        .drop(*amounts)
     )
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order)
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_before(name, in_range) for name in amounts
-    }
-    return ranged.join(shifts, ["_group", "_range"]).withColumns(before).drop("_group", "_range")
+    in_piece = Window.partitionBy("_group", "_piece").orderBy(*order)
+    before = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, in_piece) for name in amounts}
+    return pieces.join(carried, ["_group", "_piece"]).withColumns(before).drop("_group", "_piece")
 
 
 def with_rank(
@@ -78,9 +79,7 @@ def first_near_best(
     The tolerance keeps rounding from deciding between candidates that are equally good. Rows with
     a null score do not compete.
     """
-    grouped = df.where(F.col(score).isNotNull()).withColumn(
-        "_group", F.struct(*by) if by else F.lit(0)
-    )
+    grouped = df.where(F.col(score).isNotNull()).select("*", _group(by))
     peaks = grouped.groupBy("_group").agg(F.max(score).alias("_peak"))
     return (
         grouped.join(peaks, "_group")
@@ -91,6 +90,16 @@ def first_near_best(
     )
 
 
-def _sum_before(amount: str, ordered: Window) -> Column:
+def _group(by: Sequence[str]) -> Column:
+    """The group as one struct, so that its null parts match in a join."""
+    return F.struct(F.lit(0).alias("_any"), *by).alias("_group")
+
+
+def _sums(amounts: Sequence[str], group: WindowSpec, order: Sequence[Column | str]) -> dict[str, Column]:
+    before = {f"{name}_before": _sum_before(name, group.orderBy(*order)) for name in amounts}
+    return before | {f"{name}_total": F.sum(name).over(group) for name in amounts}
+
+
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
     up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(amount).over(up_to_here) - F.col(amount)

@@ -3,7 +3,6 @@
 A threshold selects the scores whose p0, the probability of class 0, is strictly below it.
 """
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions import metrics
-from tabgrove.functions.values import edges_passed
+from tabgrove.functions.values import edges_passed, literal_array
 from tabgrove.operators.evaluation import with_loss
 from tabgrove.operators.grouping import first_near_best, with_rank, with_running_totals
 from tabgrove.runtime import collect_bounded
@@ -44,12 +43,8 @@ def for_each_scenario(summary: DataFrame, scenarios: Sequence[Scenario]) -> Data
     """Repeat each row of an aggregated table once per scenario, with that scenario's columns."""
     amounts = [amount for s in scenarios for amount in (s.gain_true_positive, s.cost_false_positive)]
     money = "bigint" if all(isinstance(amount, int) for amount in amounts) else "double"
-    schema = (
-        f"array<struct<scenario_id bigint, gain_true_positive {money}, "
-        f"cost_false_positive {money}, threshold double>>"
-    )
-    listed = F.from_json(F.lit(json.dumps([scenario._asdict() for scenario in scenarios])), schema)
-    return summary.select("*", F.inline(listed))
+    fields = f"scenario_id bigint, gain_true_positive {money}, cost_false_positive {money}, threshold double"
+    return summary.select("*", F.inline(literal_array((s._asdict() for s in scenarios), f"struct<{fields}>")))
 
 
 def scenario_gain() -> Column:
@@ -60,7 +55,7 @@ def scenario_gain() -> Column:
 def rounded_down(thresholds: Sequence[float]) -> Column:
     """p0 rounded down to the nearest threshold, which each of them then selects just as before."""
     edges = sorted(set(thresholds))
-    lower_ends = F.lit([float("-inf"), *map(float, edges)])
+    lower_ends = literal_array([float("-inf"), *edges], "double")
     return F.get(lower_ends, edges_passed("p0", edges, inclusive=True))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions import metrics
+from tabgrove.functions.values import literal_array
 from tabgrove.models.forest import RandomForest, export_forest, feature_importance
 from tabgrove.operators import thresholds
 from tabgrove.operators.evaluation import bind_scores, report
@@ -118,7 +119,7 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = read_table(spark, data_dir, "districts").where(F.col("region_name").isNotNull())
     names = collect_bounded(districts.select("region_name").distinct(), MAX_REGIONS, "regions")
     names = sorted(row.region_name for row in names)
-    region_no = F.array_position(F.lit(names).cast("array<string>"), F.col("region_name")) - 1
+    region_no = F.array_position(literal_array(names, "string"), F.col("region_name")) - 1
     records = labelled_records(spark, data_dir, keep=["district_id"]).join(
         districts.select("district_id", region_no.alias("region_no")), "district_id"
     )

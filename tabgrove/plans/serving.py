@@ -1,11 +1,12 @@
 """Putting models to work: scoring, inspecting, refreshing and replacing them as forms arrive."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
+from tabgrove.functions.values import utc_time
 from tabgrove.models import diagnostics, refit
 from tabgrove.models.forest import RandomForest
 from tabgrove.models.trees import ForestModel
@@ -27,7 +28,7 @@ from tabgrove.sources.tables import read_table
 from tabgrove.sources.versions import write_snapshot
 
 LOADS = 3
-CHALLENGE_FROM = "2024-05-01"
+CHALLENGE_FROM = datetime(2024, 5, 1)
 
 
 def stored_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def retrain_and_challenge(spark: SparkSession, data_dir: str, folder: str | None
         ["collected_at", *CENSUS.features],
     )
     forms = written(cast_numerics(forms, CENSUS.continuous), "verified-forms")
-    is_later = F.col("collected_at") >= F.lit(CHALLENGE_FROM).cast("timestamp_ntz")
+    is_later = F.col("collected_at") >= utc_time(CHALLENGE_FROM)
     train = records.unionByName(forms.where(~is_later).drop("collected_at"))
     models = {
         "stored": _forest_in_service(spark, data_dir),

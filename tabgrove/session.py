@@ -9,6 +9,8 @@ def _builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         # Over TCP, each short Python task may wait 40 ms for a delayed acknowledgement.
         .config("spark.python.unix.domain.socket.enabled", "true")
+        # Recording the Python line behind every column expression triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

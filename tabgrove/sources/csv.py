@@ -149,11 +149,11 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 def _type_rank(text: Column) -> Column:
     """The position in `_TYPES` of the first type that holds a value; null for null."""
-    integer = text.rlike(_INTEGER)
+    whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1)
+    fraction = F.when((text == "NaN") | parse_number(text).isNotNull(), 2).otherwise(3)
     return (
         F.when(text.isNull(), None)
-        .when(integer & text.try_cast("int").isNotNull(), 0)
-        .when(integer & text.try_cast("bigint").isNotNull(), 1)
-        .when((text == "NaN") | parse_number(text).isNotNull(), 2)
-        .otherwise(3)
+        # No number begins with a letter, so this settles words without matching a pattern.
+        .when((text >= "A") & (text != "NaN"), 3)
+        .otherwise(F.coalesce(F.when(text.rlike(_INTEGER), whole), fraction))
     )

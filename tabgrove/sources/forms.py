@@ -8,6 +8,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.functions.values import utc_time
 from tabgrove.operators.evaluation import with_probabilities
 from tabgrove.operators.revisions import RECORD_ID, REVISION_ORDER, apply_arrivals, latest_arrivals
 from tabgrove.sources.upserts import KeyedTable
@@ -79,9 +80,9 @@ class CurrentScores:
     def load_periods(self, arrivals: DataFrame, bounds: Sequence[datetime]) -> None:
         """One load for what was received from each bound up to the next, starting where it left off."""
         received = F.col("received_at")
-        for period in pairwise(bound.isoformat() for bound in bounds):
-            start, end = (F.lit(bound).cast("timestamp_ntz") for bound in period)
-            self.load(arrivals.where((received >= start) & (received < end)), "_to_".join(period))
+        for start, end in pairwise(bounds):
+            in_period = (received >= utc_time(start)) & (received < utc_time(end))
+            self.load(arrivals.where(in_period), f"{start.isoformat()}_to_{end.isoformat()}")
         self.table.compact()
 
     def read(self) -> DataFrame:

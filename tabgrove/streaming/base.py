@@ -65,13 +65,22 @@ class StreamJob:
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         }
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every shuffle partition opens a state store, and Spark never merges them.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         with _unless_set(self.spark, defaults):
             checkpoint = self._path(f"checkpoints/{name}")
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def batch_tag(batch_id: int) -> str:
+    """Names the version that a micro-batch writes, so that a repeat of the batch can recognise it."""
+    return f"batch-{batch_id}"
+
+
 def once_each(messages: DataFrame, message_id: str) -> DataFrame:
     """Each message of a stream once, however late its copies come.
 

@@ -16,7 +16,7 @@ from tabgrove.roles import Roles
 from tabgrove.runtime import cached
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import SnapshotTable
-from tabgrove.streaming.base import StreamJob, once_each
+from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
 
 class CsvIngest(StreamJob):
@@ -152,7 +152,7 @@ class EncodingRefresh(StreamJob):
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write the statistics first and the forms second, so a repeated batch can tell what is left."""
-        batch = f"batch-{batch_id}"
+        batch = batch_tag(batch_id)
         with cached(self._cleaned(latest_arrivals(arrivals, self.roles.features))) as incoming:
             if self.statistics.folder.latest().tag != batch:
                 changes = self._contributions(self._replacements(incoming))

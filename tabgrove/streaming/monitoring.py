@@ -1,11 +1,12 @@
 """Watching the models in service through the stream of their scores.
 
-Spark's state holds the tallies, which are small: a few numbers per model and day. After each
-micro-batch the table that follows from them is written as a new snapshot, so a repeated batch only
-writes the same table again.
+For reports, alerts and the ledger, Spark's state holds the tallies, which are small: a few numbers
+per model and day. After each micro-batch the table that follows from them is written as a new
+snapshot, so a repeated batch only writes the same table again.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabgrove.functions import metrics
 from tabgrove.functions.probability import is_binary, outcome
+from tabgrove.functions.values import utc_time
 from tabgrove.operators import thresholds
 from tabgrove.operators.breakdowns import runs_below_baseline
 from tabgrove.operators.evaluation import bind_scores, tally
@@ -20,8 +22,8 @@ from tabgrove.operators.revisions import labelled_checks
 from tabgrove.operators.thresholds import Scenario
 from tabgrove.roles import Roles
 from tabgrove.sources.tables import SCHEMAS
-from tabgrove.sources.versions import SnapshotTable
-from tabgrove.streaming.base import StreamJob, once_each
+from tabgrove.sources.versions import SnapshotTable, VersionedFolder
+from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
 
 class RunningReport(StreamJob):
@@ -88,7 +90,7 @@ class GainLedger(StreamJob):
     to run, but new thresholds need a new folder.
     """
 
-    LATE_AFTER_HOURS = 48
+    LATE_AFTER = timedelta(hours=48)
     SCHEMA = (
         "model_name string, scored_day date, scenario_id bigint, on_time bigint, late bigint, "
         "tp bigint, fp bigint, gain bigint"
@@ -102,8 +104,7 @@ class GainLedger(StreamJob):
         self.ledger = SnapshotTable(spark, self._path("ledger"), self.SCHEMA)
 
     def start(self, score_log: DataFrame) -> list[StreamingQuery]:
-        deadline = F.col("scored_at") + F.make_dt_interval(hours=F.lit(self.LATE_AFTER_HOURS))
-        is_late = F.col("logged_at") > deadline
+        is_late = F.col("logged_at") > F.col("scored_at") + self.LATE_AFTER
         band = thresholds.rounded_down([scenario.threshold for scenario in self.scenarios])
         scores = bind_scores(score_log).select(
             "score_id",
@@ -144,35 +145,70 @@ class GainLedger(StreamJob):
 class VerifiedOutcomes(StreamJob):
     """Pairs each score with the checks of its record that follow within 30 days.
 
-    Either side may come first or arbitrarily late, so the join keeps both in its state. The scores
-    of a record are dealt into `lanes`, and its checks go to all of them, so that a much-scored
-    record does not fall to one task. `lanes` cannot change once the job has started.
+    Either side may come first or arbitrarily late, so no message can ever be forgotten. A join of
+    two streams would keep them all in state, and would give all scores of a much-scored record to
+    one task. Here they are kept in Parquet instead, and each micro-batch is joined with the stretch
+    of that history which is near it in time. Spark splits the hot keys of such a join.
     """
 
-    WITHIN_HOURS = 720
+    WITHIN = timedelta(days=30)
     SCHEMA = "score_id bigint, check_id bigint, model_name string, verified_label int, outcome string"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, roles: Roles, interval: str | None = None, lanes: int = 4
-    ):
+    def __init__(self, spark: SparkSession, folder: str, roles: Roles, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.roles = roles
-        self.lanes = lanes
+        self.batches = VersionedFolder(spark, self._path("batches"))
 
     def start(self, score_log: DataFrame, income_checks: DataFrame) -> list[StreamingQuery]:
         scores = score_log.where(F.col("record_id").isNotNull()).select(
-            "score_id", "record_id", "model_name", "scored_at", "prediction"
+            F.lit("score").alias("kind"),
+            F.col("score_id").alias("id"),
+            F.col("scored_at").alias("time"),
+            "record_id",
+            "model_name",
+            "prediction",
+        )
+        checks = labelled_checks(income_checks, self.roles).select(
+            F.lit("check").alias("kind"),
+            F.col("check_id").alias("id"),
+            F.col("checked_at").alias("time"),
+            "record_id",
+            "label",
+        )
+        return [self._on_each_batch(scores.unionByName(checks, allowMissingColumns=True), "pairs", self._match)]
+
+    def pairs(self) -> DataFrame:
+        """The pairs found so far."""
+        return self.batches.read_parts(self.batches.versions(), "pairs", self.SCHEMA)
+
+    def _match(self, messages: DataFrame, batch_id: int) -> None:
+        """Commit a batch's new messages together with the pairs that they complete."""
+        batch, finished = batch_tag(batch_id), self.batches.versions()
+        first, last = messages.agg(F.min("time"), F.max("time")).first()
+        if first is None or (finished and finished[-1].tag == batch):
+            return
+        # Copies of a message have its time, so this stretch also holds all that the batch repeats.
+        earlier = self.batches.read_parts(finished, "messages", messages.schema).where(
+            F.col("time").between(utc_time(first - self.WITHIN), utc_time(last + self.WITHIN))
+        )
+        with self.batches.commit(batch) as version:
+            unseen = messages.distinct().join(earlier, ["kind", "id"], "left_anti")
+            unseen.sortWithinPartitions("kind", "time").write.parquet(f"{version.path}/messages")
+            new = self.batches.read_parts([version], "messages", messages.schema)
+            pairs = self._pairs(new, earlier.unionByName(new)).union(self._pairs(earlier, new))
+            pairs.write.parquet(f"{version.path}/pairs")
+
+    def _pairs(self, scores_among: DataFrame, checks_among: DataFrame) -> DataFrame:
+        scores = scores_among.where(F.col("kind") == "score").select(
+            F.col("id").alias("score_id"), "time", "record_id", "model_name", "prediction"
+        )
+        checks = checks_among.where(F.col("kind") == "check").select(
+            F.col("id").alias("check_id"), F.col("time").alias("checked_at"), "record_id", "label"
         )
-        lane = F.pmod(F.hash("score_id"), F.lit(self.lanes))
-        all_lanes = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1)))
-        scores = once_each(scores, "score_id").withColumn("lane", lane)
-        checks = once_each(labelled_checks(income_checks, self.roles), "check_id").withColumn("lane", all_lanes)
-
-        scored_at, label = F.col("scored_at"), F.col("label")
-        last_moment = scored_at + F.make_dt_interval(hours=F.lit(self.WITHIN_HOURS))
-        pairs = (
-            scores.join(checks, ["record_id", "lane"])
-            .where(F.col("checked_at").between(scored_at, last_moment))
+        scored_at, label = F.col("time"), F.col("label")
+        return (
+            scores.join(checks, "record_id")
+            .where(F.col("checked_at").between(scored_at, scored_at + self.WITHIN))
             .select(
                 "score_id",
                 "check_id",
@@ -181,8 +217,3 @@ class VerifiedOutcomes(StreamJob):
                 outcome(label, F.col("prediction")).alias("outcome"),
             )
         )
-        return [self._append(pairs, "pairs")]
-
-    def pairs(self) -> DataFrame:
-        """The pairs found so far."""
-        return self._read_appended("pairs", self.SCHEMA)

@@ -25,7 +25,7 @@ from tabgrove.runtime import cached, in_parallel, local_frame
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import Version, VersionedFolder
-from tabgrove.streaming.base import StreamJob, once_each
+from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
 # Shallow trees suit frequent retraining: a round takes 4 passes instead of 10.
 QUICK_BOOSTING = BoostingSettings(rounds=40, max_depth=4)
@@ -57,7 +57,7 @@ class LiveScorer(StreamJob):
         return self.batches.read_parts(self.batches.versions(), "rows", self.SCHEMA)
 
     def _score(self, forms: DataFrame, batch_id: int) -> None:
-        batch, written = f"batch-{batch_id}", self.batches.latest()
+        batch, written = batch_tag(batch_id), self.batches.latest()
         if written and written.tag == batch:
             # Its scores are in the table, but the batch must still run for its ids to enter the state.
             forms.write.format("noop").mode("append").save()
@@ -128,7 +128,7 @@ class Retrainer(StreamJob):
         return self.held.read_parts(self.held.versions(), "rows", self.CONTEST_SCHEMA)
 
     def _take_in(self, checks: DataFrame, batch_id: int) -> None:
-        self.labels.upsert(latest_per_key(checks, [RECORD_ID], CHECK_ORDER), f"batch-{batch_id}")
+        self.labels.upsert(latest_per_key(checks, [RECORD_ID], CHECK_ORDER), batch_tag(batch_id))
         forms = revisions.verified_new_forms(
             self.arrivals(), self.labels.read(), self.records, self.roles.features
         )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tabgrove.census import CENSUS
 from tabgrove.models import growth, runs
 from tabgrove.models.boosting import BoostedTrees, BoostingSettings, training_set
-from tabgrove.operators import codebook
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.evaluation import bind_scores, report
 from tabgrove.plans import boosters
@@ -66,8 +65,7 @@ def test_first_tree_matches_brute_force(spark, request, tables):
     assert_same_rows(boosters.boosting_first_tree(spark, data_dir).collect(), expected)
 
 
-def test_first_tree_is_the_same_when_values_are_coded_by_joins(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(codebook, "COMMON_VALUES", 3)
+def test_first_tree_is_the_same_when_values_are_coded_by_joins(spark, awkward_dir, as_if_large):
     expected = brute_force.first_tree(rows_of(spark, awkward_dir))
     assert_same_rows(boosters.boosting_first_tree(spark, awkward_dir).collect(), expected)
 

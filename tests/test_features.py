@@ -9,16 +9,14 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
-from tabgrove.operators import cleaning, codebook
+from tabgrove.operators import cleaning
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.splitting import fold_no, in_sample, is_train
-from tabgrove.plans import preparation, preparation_sql, steps
+from tabgrove.plans import preparation, steps
 from tabgrove.plans.inputs import labelled_records
 from tabgrove.roles import Roles
 from tabgrove.sources.csv import read_csv
 from tabgrove.sources.tables import read_table
-from tabgrove.streaming import census, census_sql
-from tests.sql import assert_matches_sql
 
 # A made-up file with a dotted name, a misspelt target and gaps.
 DIRTY_CSV = "id,colour,size.cm,weight,outcome\n1,red,1,10,no\n2,red,2,?,yes\n3,blue,3,30,no\n4,,10,20,No\n5,?,,40,\n"
@@ -80,20 +78,6 @@ def test_encoding_equals_spark_ml_stages_and_survives_saving(spark, small_dir, t
     assert vectors(loaded.transform(records), "record_id") == vectors(built_in.fit(records).transform(records), "record_id")
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (preparation.index_categories, preparation_sql.INDEX_CATEGORIES),
-        (preparation.encode_arrivals, preparation_sql.ENCODE_ARRIVALS),
-        (census.stream_unseen_categories, census_sql.STREAM_UNSEEN_CATEGORIES),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_vocabularies_too_large_for_the_plan_are_joined(spark, awkward_dir, monkeypatch, job, statement):
-    monkeypatch.setattr(codebook, "COMMON_VALUES", 2)
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
-
-
 def test_pipeline_learns_nothing_from_the_test_side(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "census_records")
     train_mean = records.where(is_train(["record_id"])).agg(F.avg("hours_per_week")).first()[0]

@@ -1,28 +1,18 @@
 import random
 from itertools import groupby
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabgrove.operators.grouping import first_near_best, latest_per_key, with_rank, with_running_totals
 from tests.sql import assert_same_rows
 
 
-@pytest.fixture
-def many_ranges(spark):
-    """Keep Spark from merging the ranges of a tiny table into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def skewed_rows():
     chance = random.Random(3)
     return [(chance.choice(["hot"] * 6 + ["a", "b", None]), place, chance.randint(-3, 9)) for place in range(500)]
 
 
-def test_running_totals_carry_over_from_range_to_range(spark, many_ranges):
+def test_running_totals_carry_over_from_piece_to_piece(spark, as_if_large):
     expected = []
     for _, members in groupby(sorted(skewed_rows(), key=lambda row: (str(row[0]), -row[1])), lambda row: row[0]):
         members = list(members)
@@ -32,7 +22,7 @@ def test_running_totals_carry_over_from_range_to_range(spark, many_ranges):
     assert_same_rows(with_running_totals(df, ["key"], [F.desc("place")], ["amount"]).collect(), expected)
 
 
-def test_a_hot_group_is_ranked_by_several_tasks(spark, many_ranges):
+def test_a_hot_group_is_ranked_by_several_tasks(spark, as_if_large):
     df = spark.range(4000).select(F.lit("hot").alias("key"), F.col("id").alias("place"))
     ranked = with_rank(df, ["key"], ["place"], "rank", "size").withColumn("task", F.spark_partition_id()).collect()
     assert all((row.rank, row.size) == (row.place, 4000) for row in ranked)

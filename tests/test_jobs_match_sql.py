@@ -29,9 +29,30 @@ JOBS = [
     if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
 ]
 
+WITH_PATHS_FOR_LARGE_TABLES = {
+    "best_gain_threshold",
+    "best_mcc_threshold",
+    "boosting_missing_direction",
+    "category_vocabulary",
+    "encode_arrivals",
+    "feature_cut_points",
+    "feature_drift_by_month",
+    "gini_best_splits",
+    "index_categories",
+    "roc_area",
+    "stream_encoding_refresh",
+    "stream_unseen_categories",
+    "top_tenth_by_district",
+}
+
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement"), JOBS)
 def test_job_matches_its_statement(spark, request, tables, job, statement):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
+
+
+@pytest.mark.parametrize(("job", "statement"), [job for job in JOBS if job.id in WITH_PATHS_FOR_LARGE_TABLES])
+def test_job_matches_its_statement_on_the_paths_for_large_tables(spark, awkward_dir, as_if_large, job, statement):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabgrove import runtime
 from tabgrove.census import CENSUS, CSV_HEADER, CSV_TYPES, HIGH_INCOME
+from tabgrove.functions.values import utc_time
 from tabgrove.plans import preparation_sql, serving_sql, steps
 from tabgrove.plans.inputs import stored_forest
 from tabgrove.sources import csv
@@ -125,7 +126,7 @@ def test_score_loads_go_on_with_the_first_unfinished_one(spark, awkward_dir, tmp
     scores.load_periods(arrivals, bounds[:2])
     first_load = scores.table.folder.versions()
     # Were the first period loaded again, these revisions would win.
-    changed = F.when(F.col("received_at") < F.lit(bounds[1].isoformat()).cast("timestamp_ntz"), 9).otherwise(F.col("revision"))
+    changed = F.when(F.col("received_at") < utc_time(bounds[1]), 9).otherwise(F.col("revision"))
     scores.load_periods(arrivals.withColumn("revision", changed), bounds)
     assert scores.table.folder.versions()[:1] == first_load and len(scores.table.finished_loads()) == 3
     assert_matches_sql(scores.read(), awkward_dir, serving_sql.INCREMENTAL_SCORE_UPSERT)
