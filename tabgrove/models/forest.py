@@ -18,9 +18,9 @@ from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached, collect_bounded, local_frame, work_folder
 
 # Spark ML keeps a bin for every slot and a bootstrap count for every tree with each training row.
-# Partitions are sized to hold about this many of those numbers.
-_CELLS_PER_PARTITION = 64_000_000
-_MIN_PARTITIONS = 8
+# A partition holds up to about this many of those numbers. A small table gets two to eight.
+_MAX_PARTITION_CELLS = 64_000_000
+_SMALL_PARTITION_CELLS = 1_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -64,9 +64,10 @@ class RandomForest(Estimator):
             return PipelineModel([encoding, ForestModel.undecided(self.roles, settings.trees)])
 
         cells = row_count * (encoding.width + settings.trees)
+        partitions = max(min(2 + cells // _SMALL_PARTITION_CELLS, 8), ceil(cells / _MAX_PARTITION_CELLS))
         laid_out = (
             encoding.index_and_impute(dataset)
-            .repartition(max(_MIN_PARTITIONS, ceil(cells / _CELLS_PER_PARTITION)), *self.key)
+            .repartition(partitions, *self.key)
             .sortWithinPartitions(*self.key)
         )
         examples = encoding.assemble(encoding.one_hot_encode(laid_out)).select(

@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import DEFAULT_SEED, uniform_draw
+from tabgrove.runtime import checkpointed
 
 TRAIN_SHARE = 0.7
 
 
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Give a table without a key one. It holds for the table returned, but not for another read."""
+    return checkpointed(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def is_train(key: Sequence[str], share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """True with chance `share`, unstratified."""
     return uniform_draw(key, "split", seed) < share

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS, CSV_HEADER
+from tabgrove.functions.values import column
 from tabgrove.models.boosting import BoostedTrees, BoostingSettings
 from tabgrove.models.forest import ForestSettings, RandomForest
 from tabgrove.operators.cleaning import clean
@@ -16,7 +17,7 @@ from tabgrove.operators.splitting import split
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
 from tabgrove.roles import Roles
 from tabgrove.runtime import computed, in_parallel, spread, union_all, written
-from tabgrove.sources.csv import LINE_KEY, parse_lines, read_header, read_lines, with_inferred_types
+from tabgrove.sources.csv import line_key, parse_lines, read_header, read_lines, with_inferred_types
 from tabgrove.sources.tables import table_path
 
 PREVIEW_ROWS = 5
@@ -47,18 +48,19 @@ def compare_on_csv(
     which uses their features but not their labels.
     """
     header = header or read_header(spark, location)
-    lines = spread(read_lines(spark, location)).select(*LINE_KEY, "line")
-    fields = written(parse_lines(lines, header), "csv-fields")
+    lines = read_lines(spark, location)
+    key = line_key(lines)
+    fields = written(parse_lines(lines, header).select(*key, *map(column, header)), "csv-fields")
     text = [n for n in header if roles.renamed.get(n, n) in (*roles.categorical, roles.target)]
     raw = with_inferred_types(fields, header, keep_text=text)
     input_rows = raw.count()
-    _describe(f"Input: {input_rows:,} rows", raw.drop(*LINE_KEY))
+    _describe(f"Input: {input_rows:,} rows", raw.drop(*key))
 
-    labelled = clean(raw, roles, LINE_KEY)
+    labelled = clean(raw, roles, key)
     encoding = FeatureEncoder(roles).fit(labelled)
     _describe(f"Training table: {encoding.width} slots", select_model_input(encoding.transform(labelled)))
 
-    reports = compare_on_table(labelled, roles, LINE_KEY, forest, boosting, encoding)
+    reports = compare_on_table(labelled, roles, key, forest, boosting, encoding)
     reports = reports.select(
         "model",
         F.lit(input_rows).cast("bigint").alias("input_rows"),

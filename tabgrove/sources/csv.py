@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrove.functions.values import column, parse_number
+from tabgrove.runtime import spread, written
 
-LINE_KEY = ("file_id", "line_no")
 WELL_FORMED = "has_all_fields"
 
 # Each type holds all values of the types before it.
@@ -39,11 +39,11 @@ def read_csv(
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The line table at `location`: a `.parquet` archive, or else a CSV file or folder of them.
 
-    Large files are read in many splits at once. A first pass counts the lines of each split, so
-    that the second can number them without bringing a file together in one task.
+    Large files are read in many splits at once. A line's number is its place in its split plus the
+    lines of the splits before, so no file is brought together in one task.
     """
     if _is_archive(location):
-        return spark.read.parquet(location)
+        return spread(spark.read.parquet(location))
     split = ["file_id", "split_start"]
     text = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -51,6 +51,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+    # Another scan might split the files differently, so the places are written down once.
+    text = written(text, "csv-lines")
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     shifts = (
         text.groupBy(*split)
@@ -58,14 +60,19 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         .select(*split, (F.sum("lines").over(in_file) - F.col("last_position")).alias("shift"))
     )
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return text.join(shifts, split).select("file_id", line_no, "line")
+    return spread(text).join(shifts, split).select("file_id", line_no, "line")
+
+
+def line_key(lines: DataFrame) -> list[str]:
+    """The columns that identify a line: an archive's own `line_id`, or else its file and number."""
+    return ["line_id"] if "line_id" in lines.columns else ["file_id", "line_no"]
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
     """The field names in the header of the CSV files or line archive at `location`."""
     if not _is_archive(location):
         return spark.read.options(**_DIALECT).csv(location, header=True).columns
-    header = read_lines(spark, location).where(F.col("line_no") == 1).first()
+    header = spark.read.parquet(location).where(F.col("line_no") == 1).first()
     return next(csv.reader([header.line]))
 
 

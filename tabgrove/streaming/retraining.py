@@ -79,7 +79,7 @@ class LiveScorer(StreamJob):
 
 
 class Retrainer(StreamJob):
-    """Collects verified labels, and retrains both models whenever there are enough new ones.
+    """Collects verified labels, and retrains both models whenever they have grown by `min_growth`.
 
     A fixed fifth of the verified forms is never trained on. The two new models and the current one
     are judged on those, and a new one is published only if it has the lowest log-loss. `records`
@@ -89,7 +89,7 @@ class Retrainer(StreamJob):
     TRAIN_SHARE = 0.8
     LABEL_SCHEMA = "record_id bigint, checked_at timestamp_ntz, check_id bigint, label int"
     CONTEST_SCHEMA = (
-        "verified_forms bigint, model string, n bigint, accuracy double, log_loss double, won boolean"
+        "verified_records bigint, model string, n bigint, accuracy double, log_loss double, won boolean"
     )
 
     def __init__(
@@ -129,12 +129,11 @@ class Retrainer(StreamJob):
 
     def _take_in(self, checks: DataFrame, batch_id: int) -> None:
         self.labels.upsert(latest_per_key(checks, [RECORD_ID], CHECK_ORDER), batch_tag(batch_id))
-        forms = revisions.verified_new_forms(
-            self.arrivals(), self.labels.read(), self.records, self.roles.features
-        )
-        with cached(cast_numerics(forms, self.roles.continuous)) as forms:
-            last_contest, verified = self.held.latest(), forms.count()
-            if verified > (int(last_contest.tag) if last_contest else 0) * (1 + self.min_growth):
+        labels, last_contest = self.labels.read(), self.held.latest()
+        verified = labels.count()
+        if verified > (int(last_contest.tag) if last_contest else 0) * (1 + self.min_growth):
+            forms = revisions.verified_new_forms(self.arrivals(), labels, self.records, self.roles.features)
+            with cached(cast_numerics(forms, self.roles.continuous)) as forms:
                 self._hold_contest(forms, verified)
 
     def _hold_contest(self, forms: DataFrame, verified: int) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabgrove.census import CENSUS
 from tabgrove.operators import cleaning
 from tabgrove.operators.encoding import FeatureEncoder
-from tabgrove.operators.splitting import fold_no, in_sample, is_train
+from tabgrove.operators.splitting import fold_no, in_sample, is_train, split, with_row_key
 from tabgrove.plans import preparation, steps
 from tabgrove.plans.inputs import labelled_records
 from tabgrove.roles import Roles
@@ -111,6 +111,11 @@ def test_split_is_fair_and_never_moves_a_record(spark, medium_dir):
     assert {row.record_id for row in some.collect()} == set(expected.record_id)
 
 
+def test_copies_in_a_table_without_a_key_are_split_one_by_one(spark):
+    train, test = split(with_row_key(spark.range(5000).select(F.lit("same").alias("value"))), ["row_key"])
+    assert train.count() == 5000 - test.count() == pytest.approx(3500, abs=150)
+
+
 def test_folds_and_samples_are_independent_of_the_split(spark):
     train = spark.range(50_000).where(is_train(["id"]))
     drawn = train.select(fold_no(["id"], 5).alias("fold"), in_sample(["id"], 0.1).alias("few"), in_sample(["id"], 0.5).alias("many"))
