@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabgrove.functions import metrics
 from tabgrove.functions.probability import CELLS, is_binary
 from tabgrove.functions.values import DEFAULT_SEED
-from tabgrove.operators.evaluation import score_loss, with_loss, with_outcomes
+from tabgrove.operators.evaluation import has_loss, score_loss, with_outcomes
 
 _BANDS_PER_DOUBLING = 4
 _SMALLEST_LOSS = 1e-18
@@ -36,7 +36,7 @@ def confidence_intervals(
     loss = score_loss()
     band = F.floor(F.log2(loss + _SMALLEST_LOSS) * _BANDS_PER_DOUBLING)
     counts = (
-        with_outcomes(with_loss(scores).where(is_binary(F.col("prediction"))))
+        with_outcomes(scores.where(has_loss() & is_binary(F.col("prediction"))))
         .groupBy(*by, "outcome", band.alias("band"))
         .agg(F.count("*").alias("n"), F.sum(loss).alias("sum"), F.sum(loss * loss).alias("squares"))
     )

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.probability import is_binary, row_loss
-from tabgrove.operators.evaluation import with_loss
+from tabgrove.operators.evaluation import has_loss
 from tabgrove.operators.grouping import latest_per_key
 
 
 def paired_accuracy(scores: DataFrame, model: str, key: str, recency: Sequence[str]) -> DataFrame:
     """For every two models: who was right on the shared records, and McNemar's statistic."""
     label, prediction = F.col("label"), F.col("prediction")
-    judged = scores.where(is_binary(label) & is_binary(prediction)).withColumn(
+    decided = scores.where(is_binary(label) & is_binary(prediction)).withColumn(
         "right", label == prediction
     )
     # Records on which the same models were right and wrong are counted before pairs are formed.
-    verdicts = _entries_per_record(judged, model, key, recency, ["right"]).groupBy("entries").count()
+    verdicts = _entries_per_record(decided, model, key, recency, ["right"]).groupBy("entries").count()
 
     def records_where(a_right: bool, b_right: bool):
         matches = (F.col("a.right") == a_right) & (F.col("b.right") == b_right)
@@ -46,7 +46,7 @@ def blended_losses(scores: DataFrame, model: str, key: str, recency: Sequence[st
 
     A record is shared only if both models logged the same label for it.
     """
-    entries = _entries_per_record(with_loss(scores), model, key, recency, ["label", "p0"])
+    entries = _entries_per_record(scores.where(has_loss()), model, key, recency, ["label", "p0"])
     label, blend = F.col("a.label"), (F.col("a.p0") + F.col("b.p0")) / 2
     return _by_model_pair(_pairs(entries).where(label == F.col("b.label")), model).agg(
         F.count("*").alias("n"),
@@ -63,7 +63,7 @@ def _entries_per_record(
     """For each record that several models scored, their latest `values` in order of model name."""
     keyed = scores.where(F.col(key).isNotNull()).select(model, key, *recency, *values)
     return (
-        latest_per_key(keyed, [model, key], recency)
+        latest_per_key(keyed, [key, model], recency)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(model, *values))).alias("entries"))
         .where(F.size("entries") > 1)

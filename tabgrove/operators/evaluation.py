@@ -1,4 +1,4 @@
-"""Judging a scored table.
+"""Evaluating a scored table.
 
 `bind_scores` brings any scored table into one form, with the columns `label`, `prediction`, `p0`
 and `p1`. Everything else here and in the neighbouring modules takes that form, and a list `by` of
@@ -66,9 +66,9 @@ def score_loss() -> Column:
     return row_loss(F.col("label"), F.col("p0"), F.col("p1"))
 
 
-def with_loss(scores: DataFrame) -> DataFrame:
-    """The scores that have a loss: those with a label of 0 or 1 and a usable probability."""
-    return scores.where(is_binary(F.col("label")) & F.col("p0").isNotNull())
+def has_loss() -> Column:
+    """Whether a bound score has a loss: it needs a label of 0 or 1 and a usable probability."""
+    return F.col("label").isin(0, 1) & F.col("p0").isNotNull()
 
 
 def with_outcomes(scores: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def calibration(scores: DataFrame, by: Sequence[str] = (), bands: int = 10) -> D
     """For equal bands of p0: how often class 0 was predicted and observed, and the loss."""
     band = edges_passed("p0", [step / bands for step in range(1, bands)], inclusive=True)
     return (
-        with_loss(scores)
+        scores.where(has_loss())
         .groupBy(*by, band.alias("band"))
         .agg(
             F.count("*").alias("n"),
@@ -140,7 +140,7 @@ def score_percentiles(scores: DataFrame, by: Sequence[str], percents: Sequence[i
     """Approximate percentiles of p0 for each true class, from sketches of a fixed size."""
     sketched = F.percentile_approx("p0", [pct / 100 for pct in percents], PERCENTILE_ACCURACY)
     return (
-        with_loss(scores)
+        scores.where(has_loss())
         .groupBy(*by, "label")
         .agg(F.count("*").alias("n"), sketched.alias("values"))
         .select(*by, "label", "n", F.posexplode("values").alias("position", "p0"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions import metrics
 from tabgrove.functions.values import edges_passed, literal_array
-from tabgrove.operators.evaluation import with_loss
+from tabgrove.operators.evaluation import has_loss
 from tabgrove.operators.grouping import first_near_best, with_rank, with_running_totals
 from tabgrove.runtime import collect_bounded
 
@@ -101,7 +101,7 @@ def all_cuts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     `positives` and `negatives` count the rows with just that p0.
     """
-    tallies = with_loss(scores).groupBy(*by, "p0").agg(*metrics.class_tallies(F.col("label")))
+    tallies = scores.where(has_loss()).groupBy(*by, "p0").agg(*metrics.class_tallies(F.col("label")))
     return with_running_totals(tallies, by, ["p0"], ["positives", "negatives"]).select(
         *by,
         "p0",
@@ -146,22 +146,21 @@ def highest_mcc_threshold(scores: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact chance that a positive has a lower p0 than a negative, ties counting one half."""
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    pairs_won = F.sum(F.col("negatives") * (F.col("tp") + F.col("positives") / 2))
-    areas = all_cuts(scores, by).groupBy(*by).agg(
-        positives.alias("positives"),
-        negatives.alias("negatives"),
-        F.count("*").alias("distinct_scores"),
-        F.try_divide(pairs_won, positives.cast("double") * negatives).alias("auc"),
+    # Unusable scores are kept as a null p0 without counts, so that every group gets its row.
+    usable = has_loss()
+    tallies = scores.groupBy(*by, F.when(usable, F.col("p0")).alias("p0")).agg(
+        *metrics.class_tallies(F.when(usable, F.col("label")))
     )
-    if not by:
-        return areas.fillna(0, ["positives", "negatives"])
-    # Groups without any usable score are reported too.
-    groups = scores.select(*by).distinct()
+    pairs_won = F.sum(F.col("negatives") * (F.col("positives_before") + F.col("positives") / 2))
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return (
-        areas.unionByName(groups, allowMissingColumns=True)
+        with_running_totals(tallies, by, ["p0"], ["positives"])
         .groupBy(*by)
-        .agg(*metrics.summed("positives", "negatives", "distinct_scores"), F.max("auc").alias("auc"))
+        .agg(
+            *metrics.summed("positives", "negatives"),
+            F.count("p0").alias("distinct_scores"),
+            F.try_divide(pairs_won, pairs).alias("auc"),
+        )
     )
 
 

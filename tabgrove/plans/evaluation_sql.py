@@ -12,6 +12,7 @@ from tabgrove.plans.shared_sql import (
     loss,
     outcome,
     report,
+    verdict_counts,
 )
 
 _USABLE = "usable AS (SELECT * FROM scores WHERE label IN (0, 1) AND p0 IS NOT NULL)"
@@ -51,7 +52,7 @@ FROM usable GROUP BY model_name, band"""
 
 SCORE_LOG_VALIDATION = f"""
 WITH {DISTINCT_SCORES},
-judged AS (
+verdicts AS (
     SELECT model_name,
         CASE WHEN (label IN (0, 1)) IS NOT TRUE THEN 'bad_label'
              WHEN (len(probability) = 2 AND p0 IS NOT NULL AND probability[2] BETWEEN 0 AND 1
@@ -61,8 +62,8 @@ judged AS (
              ELSE 'sound' END AS verdict
     FROM scores)
 SELECT model_name, n, n - count(*) AS repeats,
-    {each("count(*) FILTER (verdict = '{name}') AS {name}", ("bad_label", "bad_probability", "bad_prediction", "sound"))}
-FROM judged JOIN (SELECT model_name, count(*) AS n FROM score_log GROUP BY model_name) USING (model_name)
+    {verdict_counts("bad_label", "bad_probability", "bad_prediction", "sound")}
+FROM verdicts JOIN (SELECT model_name, count(*) AS n FROM score_log GROUP BY model_name) USING (model_name)
 GROUP BY model_name, n"""
 
 CUSTOM_GAIN = f"""
@@ -81,7 +82,8 @@ SELECT model_name, scenario_id, threshold_pct, tp, fp, {_GAIN} AS gain FROM curv
 
 _CUTS = """cuts AS (
     SELECT model_name, p0 AS best_threshold,
-        coalesce(sum(sum(label)) OVER below, 0)::BIGINT AS tp, coalesce(sum(sum(1 - label)) OVER below, 0)::BIGINT AS fp,
+        coalesce(sum(sum(label)) OVER below, 0)::BIGINT AS tp,
+        coalesce(sum(sum(1 - label)) OVER below, 0)::BIGINT AS fp,
         sum(sum(label)) OVER whole::BIGINT - tp AS fn, sum(sum(1 - label)) OVER whole::BIGINT - fp AS tn
     FROM usable GROUP BY model_name, p0
     WINDOW whole AS (PARTITION BY model_name),

@@ -1,4 +1,4 @@
-"""Training random forests on the labelled records, and judging them on rows they have not seen."""
+"""Training random forests on the labelled records, and testing them on rows they have not seen."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession

@@ -20,7 +20,7 @@ TREE_BINS = 32
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each CSV field, judged by all of its values, with row and null counts."""
+    """The type of each CSV field, inferred from all of its values, with row and null counts."""
     return csv.infer_schema(csv_fields(spark, data_dir), CSV_HEADER)
 
 

@@ -13,6 +13,7 @@ from tabgrove.plans.shared_sql import (
     long_categories,
     long_numbers,
     number,
+    verdict_counts,
     vocabulary,
 )
 
@@ -42,15 +43,15 @@ _BAD_NUMBER = " OR ".join(
 
 CSV_LOAD_WITH_QUARANTINE = f"""
 WITH {CSV_FIELDS},
-judged AS (
+verdicts AS (
     SELECT file_id, income,
         CASE WHEN field_count <> 14 THEN 'bad_field_count' WHEN {_BAD_NUMBER} THEN 'bad_number'
              WHEN income IN ('<=50K', '>50K') THEN 'loaded' ELSE 'bad_income' END AS verdict
     FROM fields)
 SELECT file_id, count(verdict) AS data_lines,
-    {each("count(*) FILTER (verdict = '{name}') AS {name}", ("bad_field_count", "bad_number", "bad_income", "loaded"))},
+    {verdict_counts("bad_field_count", "bad_number", "bad_income", "loaded")},
     count(*) FILTER (verdict = 'loaded' AND income = '>50K') AS positives
-FROM (SELECT DISTINCT file_id FROM census_lines) LEFT JOIN judged USING (file_id) GROUP BY file_id"""
+FROM (SELECT DISTINCT file_id FROM census_lines) LEFT JOIN verdicts USING (file_id) GROUP BY file_id"""
 
 CENSUS_CSV_TO_TRAINING_TABLE = f"""
 WITH {CSV_CLEANED}, {encoded("cleaned", "cleaned", "line_id")}
@@ -164,7 +165,8 @@ _NULL_COUNTS = each(
 
 FEATURE_DRIFT_BY_MONTH = f"""
 WITH {DISTINCT_ARRIVALS},
-dated AS (SELECT *, date_trunc('month', collected_at)::DATE AS month_start FROM arrivals WHERE collected_at IS NOT NULL),
+dated AS (
+    SELECT *, date_trunc('month', collected_at)::DATE AS month_start FROM arrivals WHERE collected_at IS NOT NULL),
 both_sides AS (
     SELECT month_start, true AS is_new, {each("{name}", (*CATEGORICAL, *CONTINUOUS))} FROM dated
     UNION ALL

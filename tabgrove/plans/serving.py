@@ -1,6 +1,6 @@
 """Putting models to work: scoring, inspecting, refreshing and replacing them as forms arrive."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +97,10 @@ def merge_arrivals_into_records(
 
 
 def incremental_score_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep one current score per form, taking the arrivals in three loads by their time of receipt."""
+    """Keep one current score per form, taking the new arrivals in three loads by their time of receipt."""
     folder = folder or work_folder(spark, "current-scores")
     scores = CurrentScores(spark, folder, stored_forest(spark, data_dir), CENSUS.features)
-    arrivals = read_table(spark, data_dir, "census_arrivals")
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is not None:
-        span = last + timedelta(seconds=1) - first
-        scores.load_periods(arrivals, [first + span * step / LOADS for step in range(LOADS + 1)])
+    scores.catch_up(read_table(spark, data_dir, "census_arrivals"), LOADS)
     return scores.read()
 
 

@@ -40,7 +40,8 @@ margins AS (
 losses AS (
     SELECT tree_no, count(*) AS n, count(*) FILTER ((margin > 0)::INT = label) AS correct, avg({_LOSS}) AS log_loss
     FROM (SELECT *, 1 / (1 + exp(-margin)) AS p1 FROM margins) GROUP BY tree_no)
-SELECT *, tree_no = (SELECT min(tree_no) FROM losses WHERE log_loss <= (SELECT min(log_loss) FROM losses) + 1e-9) AS is_best
+SELECT *,
+    tree_no = (SELECT min(tree_no) FROM losses WHERE log_loss <= (SELECT min(log_loss) FROM losses) + 1e-9) AS is_best
 FROM losses"""
 
 MERGE_ARRIVALS_INTO_RECORDS = f"""

@@ -45,6 +45,11 @@ def outcome(label: str = "label") -> str:
         ELSE 'none' END"""
 
 
+def verdict_counts(*verdicts: str) -> str:
+    """How many rows have each `verdict`."""
+    return each("count(*) FILTER (verdict = '{name}') AS {name}", verdicts)
+
+
 def report(scores: str, key: str, row_loss: str = loss()) -> str:
     """The classification report of `scores` for each `key`."""
     return f"""
@@ -100,10 +105,9 @@ slots AS (
 
 def walk_ends(rows: str, key: str, nodes: str, zero_is_missing: bool) -> str:
     """The recursive table expressions `steps` and `ends`: where each row's walk of each tree ends."""
-    x = "CASE n.feature {} {} END".format(
-        each("WHEN '{name}' THEN (coalesce(r.{name}, 'unknown') IS NOT DISTINCT FROM n.category)::INT", CATEGORICAL, " "),
-        each("WHEN '{name}' THEN coalesce(r.{name}, n.fill_value)", CONTINUOUS, " "),
-    )
+    is_category = "WHEN '{name}' THEN (coalesce(r.{name}, 'unknown') IS NOT DISTINCT FROM n.category)::INT"
+    filled = "WHEN '{name}' THEN coalesce(r.{name}, n.fill_value)"
+    x = f"CASE n.feature {each(is_category, CATEGORICAL, ' ')} {each(filled, CONTINUOUS, ' ')} END"
     goes_right = f"{x} > n.threshold"
     if zero_is_missing:
         goes_right = f"CASE WHEN {x} = 0 THEN NOT n.missing_left ELSE {goes_right} END"

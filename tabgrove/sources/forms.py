@@ -1,7 +1,7 @@
 """Written tables that follow the feed of new, corrected and withdrawn forms."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.ml import Transformer
@@ -14,6 +14,8 @@ from tabgrove.operators.revisions import RECORD_ID, REVISION_ORDER, apply_arriva
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import SnapshotTable
 
+_UNTIL = "until-"
+
 
 class RecordTable:
     """The `records`, kept current under `folder`. Arrivals replace `columns` and leave the others.
@@ -77,12 +79,18 @@ class CurrentScores:
         scores = [F.when(~F.col("withdrawn"), F.col(c)).alias(c) for c in ("p1", "prediction")]
         self.table.upsert(scored.select(RECORD_ID, "arrival_id", "revision", "withdrawn", *scores), name)
 
-    def load_periods(self, arrivals: DataFrame, bounds: Sequence[datetime]) -> None:
-        """One load for what was received from each bound up to the next, starting where it left off."""
+    def catch_up(self, arrivals: DataFrame, loads: int) -> None:
+        """Take in all that was received after the last finished load, in `loads` equal spans of time."""
         received = F.col("received_at")
-        for start, end in pairwise(bounds):
-            in_period = (received >= utc_time(start)) & (received < utc_time(end))
-            self.load(arrivals.where(in_period), f"{start.isoformat()}_to_{end.isoformat()}")
+        ends = [name.removeprefix(_UNTIL) for name in self.table.finished_loads() if name.startswith(_UNTIL)]
+        if ends:
+            arrivals = arrivals.where(received >= utc_time(max(map(datetime.fromisoformat, ends))))
+        first, last = arrivals.agg(F.min(received), F.max(received)).first()
+        if first is not None:
+            span = last + timedelta.resolution - first
+            for start, end in pairwise(first + span * step / loads for step in range(loads + 1)):
+                in_span = (received >= utc_time(start)) & (received < utc_time(end))
+                self.load(arrivals.where(in_span), _UNTIL + end.isoformat())
         self.table.compact()
 
     def read(self) -> DataFrame:

@@ -50,12 +50,12 @@ class CsvLoads:
         reason = F.col("reason")
         kind = F.when(~is_data_line(), "skipped").when(reason.isNull(), "loaded").otherwise("rejected")
         is_loaded = F.col("kind") == "loaded"
-        judged = (
+        sorted_out = (
             split_fields(lines, self.header)
             .withColumn("reason", F.when(is_data_line(), self._defect()))
             .withColumn("kind", kind)
         )
-        rows = with_types(judged, self.types).select(
+        rows = with_types(sorted_out, self.types).select(
             "kind",
             "file_id",
             F.col("line_no").cast("bigint"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_SETTINGS_LOCK = Lock()
 
 
 class StreamJob:
@@ -71,7 +73,7 @@ class StreamJob:
         if context.master.startswith("local"):
             # Every shuffle partition opens a state store, and Spark never merges them.
             defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _unless_set(self.spark, defaults):
+        with _SETTINGS_LOCK, _unless_set(self.spark, defaults):
             checkpoint = self._path(f"checkpoints/{name}")
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 

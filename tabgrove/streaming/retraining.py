@@ -82,7 +82,7 @@ class Retrainer(StreamJob):
     """Collects verified labels, and retrains both models whenever they have grown by `min_growth`.
 
     A fixed fifth of the verified forms is never trained on. The two new models and the current one
-    are judged on those, and a new one is published only if it has the lowest log-loss. `records`
+    are compared on those, and a new one is published only if it has the lowest log-loss. `records`
     are the cleaned labelled records, and `arrivals` reads all forms that have arrived by now.
     """
 

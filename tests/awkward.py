@@ -15,17 +15,23 @@ from tabgrove.sources.tables import SCHEMAS
 NAN = float("nan")
 START = datetime(2024, 4, 20)
 
-# The last two sort differently by code point and by UTF-16 unit.
-CATEGORIES = ["a", "a", "a", "b", "b", "B", " b", "", "?", "unknown", None, "é", "é", "～", "\U0001f600"]
+# Among these are one letter in two Unicode forms, and two that UTF-16 orders against their code points.
+CATEGORIES = ["a", "a", "a", "b", "b", "B", " b", "", "?", "unknown", None, "\xe9", "e\u0301", "\uff5e", "\U0001f600"]
 NUMBERS = [0, 0, 0, 1, 2, 2, 3, 7, 40, -1, 999, 2**31 - 1, None]
 INCOMES = ["<=50K"] * 8 + [">50K"] * 4 + [None, "?", "<=50K.", " <=50K", "<=50k", "> 50k.", ""]
-NUMBER_TEXTS = ["0", "0", "3", "7", " 40", "37.5", ".5", "5.", "+300", "1.5e3", "-0", "12 ", ""] * 3 + [
-    "?", "NaN", "Infinity", "12k", '"1,200"', "1d", "0x1p3", "1e999", "٣", " ", '""', '"8"', "1_0", "5 ",
-]
-CATEGORY_TEXTS = ["a", "a", "b", " b", "?", "", '""', '"a"', '"x, y"', "01", "1", "#", "null", " a", "\U0001f600"]
-PROBABILITIES = [[p, 1 - p] for p in (0.0, 1.0, 0.5, 0.5, 0.29, 0.3, 0.1, 0.7, 0.375, 0.57, 0.9, 1e-20)] * 2 + [
-    None, [], [0.4], [None, 0.5], [0.5, None], [NAN, NAN], [60.0, 40.0], [0.3, 0.3], [-0.0, 1.0], [0.2, 0.8, 0.0],
-]
+DISTRICT_IDS = [0, 0, 1, 2, 3, 9, None]
+
+PLAIN_NUMBER_TEXTS = ["0", "0", "3", "7", " 40", "37.5", ".5", "5.", "+300", "1.5e3", "-0", "12 ", ""]
+ODD_NUMBER_TEXTS = ["?", "NaN", "Infinity", "12k", '"1,200"', "1d", "0x1p3", "1e999", "\u0663", " ", '""', '"8"', "1_0"]
+NUMBER_TEXTS = PLAIN_NUMBER_TEXTS * 3 + ODD_NUMBER_TEXTS + ["5\u2028"]
+CATEGORY_TEXTS = ["a", "a", "b", " b", "?", "", '""', '"a"', '"x, y"', "01", "1", "#", "null", "\xa0a", "\U0001f600"]
+
+SOUND_PROBABILITIES = [[p, 1 - p] for p in (0.0, 1.0, 0.5, 0.5, 0.29, 0.3, 0.1, 0.7, 0.375, 0.57, 0.9, 1e-20)]
+ODD_PROBABILITIES = [None, [], [0.4], [None, 0.5], [0.5, None], [NAN, NAN], [60.0, 40.0], [0.3, 0.3], [-0.0, 1.0]]
+PROBABILITIES = SOUND_PROBABILITIES * 2 + ODD_PROBABILITIES + [[0.2, 0.8, 0.0]]
+
+# The gain, the cost and the threshold.
+SCENARIOS = [(5, 2, 0.375), (1, 1, 0.5), (3, 0, 1.0), (0, 4, 0.0), (9, 9, 0.5)]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -44,9 +50,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, region in enumerate(["North", "North", "Süd", None])
         ],
         "gain_scenarios": [
-            {"scenario_id": number, "scenario_name": "s", "gain_true_positive": gain,
-             "cost_false_positive": cost, "threshold": threshold}
-            for number, (gain, cost, threshold) in enumerate([(5, 2, 0.375), (1, 1, 0.5), (3, 0, 1.0), (0, 4, 0.0), (9, 9, 0.5)])
+            {"scenario_id": number, "gain_true_positive": gain, "cost_false_positive": cost, "threshold": threshold}
+            for number, (gain, cost, threshold) in enumerate(SCENARIOS)
         ],
     }
 
@@ -84,10 +89,16 @@ def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _records(chance: random.Random) -> list[dict]:
-    # Two columns are degenerate: one is constant and one is always null.
+    """Two columns are degenerate: one is constant and one is always null."""
     return [
-        {"record_id": number, "district_id": chance.choice([0, 0, 1, 2, 3, 9, None]), **_features(chance),
-         "sex": "F", "capital_loss": None, "income": chance.choice(INCOMES)}
+        {
+            "record_id": number,
+            "district_id": chance.choice(DISTRICT_IDS),
+            **_features(chance),
+            "sex": "F",
+            "capital_loss": None,
+            "income": chance.choice(INCOMES),
+        }
         for number in range(300)
     ]
 
@@ -109,44 +120,65 @@ def _lines(chance: random.Random) -> list[dict]:
 
 def _arrivals(chance: random.Random) -> list[dict]:
     return [
-        {"arrival_id": number, "record_id": _record_id(chance), "revision": chance.randint(1, 3),
-         "withdrawn": chance.choice([None, False, False, False, True]), "district_id": chance.choice([0, 1, None]),
-         "collected_at": chance.choice([None, *[_time(chance, 50)] * 9]), "received_at": _time(chance, 60),
-         **_features(chance, ("new", "newer"))}
+        {
+            "arrival_id": number,
+            "record_id": _record_id(chance),
+            "revision": chance.randint(1, 3),
+            "withdrawn": chance.choice([None, False, False, False, True]),
+            "district_id": chance.choice([0, 1, None]),
+            "collected_at": chance.choice([None, *[_time(chance, 50)] * 9]),
+            "received_at": _time(chance, 60),
+            **_features(chance, ("new", "newer")),
+        }
         for number in range(300)
     ]
 
 
 def _checks(chance: random.Random) -> list[dict]:
     return [
-        {"check_id": number, "record_id": _record_id(chance), "checked_at": _time(chance, 55), "income": chance.choice(INCOMES)}
+        {
+            "check_id": number,
+            "record_id": _record_id(chance),
+            "checked_at": _time(chance, 55),
+            "income": chance.choice(INCOMES),
+        }
         for number in range(250)
     ]
 
 
 def _scores(chance: random.Random) -> list[dict]:
-    rows = []
-    for number in range(700):
-        scored_at = _time(chance, 20)
-        rows.append(
-            {"score_id": number, "record_id": _record_id(chance), "district_id": chance.choice([0, 0, 1, 2, 3, 9, None]),
-             "model_name": chance.choice(["m", "m", "M", "～", "\U0001f600"]), "scored_at": scored_at,
-             "logged_at": scored_at + (_time(chance, 4) - START), "label": chance.choice([0, 0, 0, 0, 1, 1, 1, 2, -1, None]),
-             "prediction": chance.choice([0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 2.0, 0.5, NAN, None]),
-             "probability": chance.choice(PROBABILITIES)}
-        )
-    useless = rows[0] | {"score_id": 700, "model_name": "useless", "label": None, "probability": None}
-    one_class = rows[0] | {"score_id": 701, "model_name": "one class", "label": 1, "prediction": 1.0, "probability": [0.2, 0.8]}
-    return [*rows, useless, one_class]
+    rows = [
+        {
+            "score_id": number,
+            "record_id": _record_id(chance),
+            "district_id": chance.choice(DISTRICT_IDS),
+            "model_name": chance.choice(["m", "m", "M", "\uff5e", "\U0001f600"]),
+            "scored_at": (scored_at := _time(chance, 20)),
+            "logged_at": scored_at + (_time(chance, 4) - START),
+            "label": chance.choice([0, 0, 0, 0, 1, 1, 1, 2, -1, None]),
+            "prediction": chance.choice([0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 2.0, 0.5, NAN, None]),
+            "probability": chance.choice(PROBABILITIES),
+        }
+        for number in range(700)
+    ]
+    useless = {"score_id": 700, "model_name": "useless", "label": None, "probability": None}
+    one_class = {"score_id": 701, "model_name": "one class", "label": 1, "prediction": 1.0, "probability": [0.2, 0.8]}
+    return [*rows, rows[0] | useless, rows[0] | one_class]
 
 
 def _nodes(chance: random.Random, value) -> list[dict]:
     """Trees with gaps: missing roots, missing children, unknown features and null categories."""
     rows = [
-        {"tree_no": tree_no, "node_no": node_no, "feature": chance.choice([*CENSUS.features, *CENSUS.features, "age", None]),
-         "category": chance.choice(CATEGORIES), "fill_value": chance.choice([0.0, 2.5]),
-         "threshold": chance.choice([0.5, 0.5, 0.5, 0.0, 1.0, 2.0, -1.0, 40.0]),
-         "missing_left": chance.random() < 0.5, "node_value": value()}
+        {
+            "tree_no": tree_no,
+            "node_no": node_no,
+            "feature": chance.choice([*CENSUS.features, *CENSUS.features, "age", None]),
+            "category": chance.choice(CATEGORIES),
+            "fill_value": chance.choice([0.0, 2.5]),
+            "threshold": chance.choice([0.5, 0.5, 0.5, 0.0, 1.0, 2.0, -1.0, 40.0]),
+            "missing_left": chance.random() < 0.5,
+            "node_value": value(),
+        }
         for tree_no in (1, 2, 4, 5, 8, 9, 10)
         for node_no in range(2 if tree_no == 5 else 1, 32)
         if node_no == 1 or chance.random() < 0.9

@@ -3,6 +3,8 @@
 import math
 from statistics import fmean
 
+import numpy as np
+
 from tabgrove.census import CENSUS
 
 RATE, SPLIT_PENALTY = 0.3, 0.5
@@ -33,32 +35,33 @@ def node_value(members, gradients, hessians) -> float:
 
 def best_split(rows, members, gradients, hessians, features, relative_ties=False):
     """(feature, category, threshold, missing_left, members on the right) of the best split, or None."""
+    members = np.array(sorted(members))
+    g, h = np.take(gradients, members), np.take(hessians, members)
 
-    def score(part):
-        return math.fsum(gradients[i] for i in part) ** 2 / (math.fsum(hessians[i] for i in part) + 1)
+    def score(side):
+        return g[side].sum() ** 2 / (h[side].sum() + 1)
 
     candidates = []
     for name in features:
-        values = sorted({rows[i][name] for i in members})
+        values = np.array([rows[i][name] for i in members], object if name in CENSUS.categorical else float)
         if name in CENSUS.categorical:
-            rules = [(v, None, None, {i for i in members if rows[i][name] == v}) for v in values]
+            rules = [(value, None, None, values == value) for value in sorted(set(values))]
         else:
             rules = [
-                (None, float(v), left, {i for i in members if (rows[i][name] > v if rows[i][name] else not left)})
-                for v in values
-                if v != 0
-                for left in (True, False)
+                (None, float(value), missing_left, np.where(values == 0, not missing_left, values > value))
+                for value in sorted(set(values) - {0})
+                for missing_left in (True, False)
             ]
-        for rule in rules:
-            sides = (set(members) - rule[-1], rule[-1])
-            if all(math.fsum(hessians[i] for i in side) >= 1 for side in sides):
-                gain = (sum(map(score, sides)) - score(members)) / 2 - SPLIT_PENALTY
-                candidates.append((gain, (name, *rule)))
-    highest = max((gain for gain, _ in candidates), default=0)
+        for *rule, right in rules:
+            if h[right].sum() >= 1 and h[~right].sum() >= 1:
+                gain = (score(right) + score(~right) - score(slice(None))) / 2 - SPLIT_PENALTY
+                candidates.append((gain, name, *rule, right))
+    highest = max((candidate[0] for candidate in candidates), default=0)
     if highest <= 1e-9:
         return None
     slack = 1e-9 * (highest if relative_ties else 1)
-    return next(split for gain, split in candidates if gain >= highest - slack)
+    _, *split, right = next(candidate for candidate in candidates if candidate[0] >= highest - slack)
+    return (*split, set(members[right].tolist()))
 
 
 def first_tree(rows: list[dict]) -> list[tuple]:

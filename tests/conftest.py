@@ -9,7 +9,8 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4)
+    session = local_session(cores=min(os.cpu_count(), 8))
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     yield session
     session.stop()
 
@@ -35,7 +36,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """About ten thousand rows per table, enough to judge a model's accuracy."""
+    """About ten thousand rows per table, enough to measure a model's accuracy."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -20,9 +20,14 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
+def query_rows(data_dir: str, statement: str) -> list[tuple]:
+    return _tuples(query(data_dir, statement))
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
-    actual, expected = df.toArrow(), query(data_dir, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = query(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))

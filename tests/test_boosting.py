@@ -70,9 +70,11 @@ def test_first_tree_is_the_same_when_values_are_coded_by_joins(spark, awkward_di
     assert_same_rows(boosters.boosting_first_tree(spark, awkward_dir).collect(), expected)
 
 
-def test_stumps_match_brute_force(spark, small_dir):
-    expected = brute_force.stumps(rows_of(spark, small_dir), rounds=100)
-    assert_same_rows(boosters.boosted_stumps(spark, small_dir).collect(), expected)
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+def test_stumps_match_brute_force(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = brute_force.stumps(rows_of(spark, data_dir), rounds=100)
+    assert_same_rows(boosters.boosted_stumps(spark, data_dir).collect(), expected)
 
 
 def test_trees_do_not_depend_on_how_the_work_is_spread(spark, small_dir, monkeypatch):
@@ -157,7 +159,8 @@ def test_booster_works_in_a_saved_pipeline(spark, awkward_dir, tmp_path):
     records = labelled_records(spark, awkward_dir)
     pipeline = Pipeline(stages=[BoostedTrees(CENSUS, SHORT)]).fit(records)
     pipeline.save(f"{tmp_path}/model")
-    before, after = (m.transform(records).select("record_id", "p1") for m in (pipeline, PipelineModel.load(f"{tmp_path}/model")))
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    before, after = (model.transform(records).select("record_id", "p1") for model in (pipeline, loaded))
     assert sorted(before.collect()) == sorted(after.collect())
 
 

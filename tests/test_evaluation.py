@@ -14,7 +14,7 @@ from tabgrove.plans.inputs import logged_scores
 from tabgrove.runtime import local_frame
 from tabgrove.sources.quarantine import CheckedScores
 from tabgrove.sources.tables import read_table
-from tests.sql import query
+from tests.sql import assert_matches_sql
 
 LABELS = [1, 1, 1, 1, 0, 0, 0, 0, 0, 0]
 P1 = [0.875, 0.75, 0.625, 0.25, 0.75, 0.625, 0.5, 0.25, 0.125, 0.125]
@@ -93,7 +93,8 @@ def row_bootstrap(label, prediction, p0, resamples=4000):
     """The 2.5% and 97.5% points of each metric, by drawing the rows themselves."""
     loss = -np.log(np.maximum(np.where(label == 0, p0, 1 - p0), 1e-15))
     drawn = np.random.default_rng(5).integers(len(label), size=(resamples, len(label)))
-    tp, fp, fn, tn = (((label == y) & (prediction == g))[drawn].sum(1) * 1.0 for y, g in [(1, 1), (0, 1), (1, 0), (0, 0)])
+    cells = [(label == y) & (prediction == guess) for y, guess in [(1, 1), (0, 1), (1, 0), (0, 0)]]
+    tp, fp, fn, tn = (cell[drawn].sum(axis=1, dtype=float) for cell in cells)
     mcc = (tp * tn - fp * fn) / np.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
     samples = {"accuracy": (tp + tn) / len(label), "mcc": mcc, "log_loss": loss[drawn].mean(1)}
     return {metric: np.percentile(values, [2.5, 97.5]) for metric, values in samples.items()}
@@ -119,7 +120,8 @@ def test_intervals_match_resampling_the_rows(spark, sure_misses):
 
 
 def test_an_undefined_metric_has_no_interval(spark, awkward_dir):
-    intervals = {(row.model_name, row.metric): row for row in evaluation.report_confidence_intervals(spark, awkward_dir).collect()}
+    rows = evaluation.report_confidence_intervals(spark, awkward_dir).collect()
+    intervals = {(row.model_name, row.metric): row for row in rows}
     assert tuple(intervals["one class", "mcc"])[2:] == (1, None, None, None)
     assert tuple(intervals["one class", "accuracy"])[2:] == (1, 1, 1, 1)
     assert ("useless", "accuracy") not in intervals
@@ -131,6 +133,6 @@ def test_checked_scores_are_written_once_with_their_reasons(spark, awkward_dir,
     checked.check(log)
     sound, rejected = checked.sound(), checked.quarantine()
     assert sound.columns == log.columns and rejected.columns == [*log.columns, "reason"]
-    written = [row.score_id for table in (sound, rejected) for row in table.collect()]
-    assert sorted(written) == sorted(query(awkward_dir, "SELECT DISTINCT score_id FROM score_log")["score_id"].to_pylist())
+    written = sound.select("score_id").union(rejected.select("score_id"))
+    assert_matches_sql(written, awkward_dir, "SELECT DISTINCT score_id FROM score_log")
     assert {row.reason for row in rejected.collect()} == {"bad_label", "bad_probability", "bad_prediction"}

@@ -75,7 +75,8 @@ def test_encoding_equals_spark_ml_stages_and_survives_saving(spark, small_dir, t
     )
     Pipeline(stages=[FeatureEncoder(CENSUS)]).fit(records).save(f"{tmp_path}/encoding")
     loaded = PipelineModel.load(f"{tmp_path}/encoding")
-    assert vectors(loaded.transform(records), "record_id") == vectors(built_in.fit(records).transform(records), "record_id")
+    expected = vectors(built_in.fit(records).transform(records), "record_id")
+    assert vectors(loaded.transform(records), "record_id") == expected
 
 
 def test_pipeline_learns_nothing_from_the_test_side(spark, awkward_dir):
@@ -104,7 +105,8 @@ def test_median_fills_the_gaps_and_nothing_else(spark, request, tables):
 
 def test_split_is_fair_and_never_moves_a_record(spark, medium_dir):
     sides = preparation.train_test_split(spark, medium_dir).toPandas()
-    for group in (sides.label == 0, sides.label == 1, sides.record_id % 2 == 0, sides.record_id < sides.record_id.median()):
+    ids = sides.record_id
+    for group in (sides.label == 0, sides.label == 1, ids % 2 == 0, ids < ids.median()):
         assert (sides.side[group] == "train").mean() == pytest.approx(0.7, abs=2 / np.sqrt(group.sum()))
     some = labelled_records(spark, medium_dir).where("record_id % 3 = 0").repartition(7).where(is_train(["record_id"]))
     expected = sides[(sides.record_id % 3 == 0) & (sides.side == "train")]
@@ -118,8 +120,8 @@ def test_copies_in_a_table_without_a_key_are_split_one_by_one(spark):
 
 def test_folds_and_samples_are_independent_of_the_split(spark):
     train = spark.range(50_000).where(is_train(["id"]))
-    drawn = train.select(fold_no(["id"], 5).alias("fold"), in_sample(["id"], 0.1).alias("few"), in_sample(["id"], 0.5).alias("many"))
-    drawn = drawn.toPandas()
+    draws = {"fold": fold_no(["id"], 5), "few": in_sample(["id"], 0.1), "many": in_sample(["id"], 0.5)}
+    drawn = train.withColumns(draws).toPandas()
     assert drawn.fold.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.01)
     assert (drawn.few.mean(), drawn.many.mean()) == pytest.approx((0.1, 0.5), abs=0.01)
     assert drawn.many[drawn.few].all()

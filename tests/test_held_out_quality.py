@@ -1,4 +1,6 @@
-"""The training jobs at their full settings, judged on rows that their models have not seen."""
+"""The training jobs at their full settings, measured on rows that their models have not seen."""
+
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,10 +12,37 @@ from tabgrove.plans import boosters, comparison, forests, serving, steps
 from tabgrove.plans.inputs import gain_scenarios, labelled_records
 from tabgrove.plans.shared_sql import LABEL, LATEST_ARRIVALS, loss, walk_ends
 from tabgrove.sources.registry import ModelRegistry
-from tests.sql import query
+from tests.background import started
+from tests.sql import query_rows
 
 RECORDS = 11_000
 
+PUBLISHING_JOBS = (boosters.boosting_parameter_search, boosters.boosting_early_stopping, serving.retrain_and_challenge)
+OTHER_JOBS = (
+    boosters.boosting_holdout_scores,
+    boosters.boosting_model_export,
+    boosters.boosting_resume_after_stop,
+    steps.forest_score,
+    steps.boosting_score,
+    forests.forest_cross_validation,
+    forests.forest_learning_curve,
+    forests.forest_feature_importance,
+    forests.gain_tuned_forest,
+)
+
+
+@pytest.fixture(scope="module")
+def registries(spark, tmp_path_factory):
+    return {job: ModelRegistry(spark, str(tmp_path_factory.mktemp(job.__name__))) for job in PUBLISHING_JOBS}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, registries):
+    work = {job: partial(job, spark, medium_dir) for job in OTHER_JOBS}
+    work |= {job: partial(job, spark, medium_dir, registry.folder.path) for job, registry in registries.items()}
+    with started(spark, work) as futures:
+        yield lambda job: futures[job].result()
+
 
 def assert_beats_guessing(row, margin: float, log_loss: float):
     assert row.accuracy > row.majority_baseline + margin
@@ -36,8 +65,8 @@ def test_whole_job_on_the_csv_lines(spark, medium_dir, capsys):
     assert all(text in printed for text in ("education.num", "features: vector", "only showing top 5 rows", "mcc"))
 
 
-def test_booster_on_the_held_out_records(spark, medium_dir):
-    scores = boosters.boosting_holdout_scores(spark, medium_dir).toPandas()
+def test_booster_on_the_held_out_records(result_of):
+    scores = result_of(boosters.boosting_holdout_scores).toPandas()
     test = scores[scores.side == "test"]
     assert scores.record_id.nunique() == len(scores) == RECORDS and scores.p1.count() == len(test)
     assert np.allclose(test.p1, 1 / (1 + np.exp(-test.margin)))
@@ -45,12 +74,12 @@ def test_booster_on_the_held_out_records(spark, medium_dir):
 
 
 @pytest.mark.parametrize("job", [steps.forest_score, steps.boosting_score])
-def test_single_scoring_steps(spark, medium_dir, job):
-    assert_scores_beat_guessing(job(spark, medium_dir).toPandas(), 0.05, 0.53)
+def test_single_scoring_steps(result_of, job):
+    assert_scores_beat_guessing(result_of(job).toPandas(), 0.05, 0.53)
 
 
-def test_exported_booster_is_a_sound_node_table(spark, medium_dir):
-    table = boosters.boosting_model_export(spark, medium_dir)
+def test_exported_booster_is_a_sound_node_table(spark, medium_dir, result_of):
+    table = result_of(boosters.boosting_model_export)
     nodes = table.toPandas()
     assert sorted(nodes.tree_no[nodes.node_no == 1]) == list(range(1, 101)) and nodes.node_no.max() < 2048
     splits = nodes[nodes.feature.notna()]
@@ -61,52 +90,53 @@ def test_exported_booster_is_a_sound_node_table(spark, medium_dir):
     assert_beats_guessing(report_models({"exported": model}, labelled_records(spark, medium_dir)).first(), 0.1, 0.4)
 
 
-def test_resumed_booster_keeps_improving(spark, medium_dir):
-    history = boosters.boosting_resume_after_stop(spark, medium_dir).toPandas().set_index("round_no").sort_index()
+def test_resumed_booster_keeps_improving(result_of):
+    history = result_of(boosters.boosting_resume_after_stop).toPandas().set_index("round_no").sort_index()
     assert list(history.run_no) == [1] * 50 + [2] * 50 and set(history.n) == {RECORDS}
     losses = history.log_loss
     assert losses[1] > losses[50] > losses[100] and losses[100] < 0.4 and abs(losses[51] - losses[50]) < 0.01
 
 
-def test_search_publishes_its_best_model(spark, medium_dir, tmp_path):
-    rows = boosters.boosting_parameter_search(spark, medium_dir, str(tmp_path)).collect()
+def test_search_publishes_its_best_model(result_of, registries):
+    rows = result_of(boosters.boosting_parameter_search).collect()
     [best] = [row for row in rows if row.is_best]
     assert len(rows) == 4 and best.log_loss == min(row.log_loss for row in rows) < 0.43
     for row in rows:
         assert_beats_guessing(row, 0.07, 0.5)
-    assert ModelRegistry(spark, str(tmp_path)).current().tag == f"depth-{best.max_depth}-rate-{best.rate}"
+    assert registries[boosters.boosting_parameter_search].current().tag == f"depth-{best.max_depth}-rate-{best.rate}"
 
 
-def test_early_stopping_publishes_the_best_round(spark, medium_dir, tmp_path):
-    rows = boosters.boosting_early_stopping(spark, medium_dir, str(tmp_path)).collect()
+def test_early_stopping_publishes_the_best_round(result_of, registries):
+    rows = result_of(boosters.boosting_early_stopping).collect()
     [best] = [row for row in rows if row.is_best]
     assert len(rows) == min(best.round_no + 10, 100) and best.watch_log_loss < 0.48
     assert best.watch_n == pytest.approx(0.1 * RECORDS, rel=0.2)
-    assert len(ModelRegistry(spark, str(tmp_path)).load().stages[0].trees) == best.round_no
+    assert len(registries[boosters.boosting_early_stopping].load().stages[0].trees) == best.round_no
 
 
-def test_every_fold_beats_guessing(spark, medium_dir):
-    folds = forests.forest_cross_validation(spark, medium_dir).collect()
+def test_every_fold_beats_guessing(result_of):
+    folds = result_of(forests.forest_cross_validation).collect()
     assert [row.fold_no for row in folds] == [1, 2, 3, 4, 5] and sum(row.n for row in folds) == RECORDS
     for row in folds:
         assert_beats_guessing(row, 0.04, 0.54)
 
 
-def test_more_records_help(spark, medium_dir):
-    curve = forests.forest_learning_curve(spark, medium_dir).collect()
+def test_more_records_help(result_of):
+    curve = result_of(forests.forest_learning_curve).collect()
     assert [row.train_rows for row in curve] == sorted(row.train_rows for row in curve)
     assert curve[-1].train_rows + curve[-1].n == RECORDS and curve[-1].log_loss < curve[0].log_loss
     for row in curve[2:]:
         assert_beats_guessing(row, 0.05, 0.53)
 
 
-def test_informative_features_rank_first(spark, medium_dir):
-    rank = {row.feature: row.rank_no for row in forests.forest_feature_importance(spark, medium_dir).collect()}
-    assert max(rank["marital_status"], rank["year_education"], rank["capital_gain"]) < min(rank["sex"], rank["native_country"])
+def test_informative_features_rank_first(result_of):
+    rank = {row.feature: row.rank_no for row in result_of(forests.forest_feature_importance).collect()}
+    informative = (rank["marital_status"], rank["year_education"], rank["capital_gain"])
+    assert max(informative) < min(rank["sex"], rank["native_country"])
 
 
-def test_tuned_thresholds_beat_selecting_nobody_and_everybody(spark, medium_dir):
-    tuned = {row.scenario_id: row for row in forests.gain_tuned_forest(spark, medium_dir).collect()}
+def test_tuned_thresholds_beat_selecting_nobody_and_everybody(spark, medium_dir, result_of):
+    tuned = {row.scenario_id: row for row in result_of(forests.gain_tuned_forest).collect()}
     for scenario_id, gain, cost, _ in gain_scenarios(spark, medium_dir):
         row = tuned[scenario_id]
         assert row.gain == row.tp * gain - row.fp * cost
@@ -114,7 +144,7 @@ def test_tuned_thresholds_beat_selecting_nobody_and_everybody(spark, medium_dir)
             assert row.gain > max(0, row.positives * gain - (row.n - row.positives) * cost)
 
 
-def test_challenge_publishes_the_lower_loss(spark, medium_dir, tmp_path):
+def test_challenge_publishes_the_lower_loss(medium_dir, result_of, registries):
     stored_on_later_forms = f"""
         WITH RECURSIVE {LATEST_ARRIVALS},
         checks AS (
@@ -125,10 +155,11 @@ def test_challenge_publishes_the_lower_loss(spark, medium_dir, tmp_path):
             WHERE withdrawn IS NOT TRUE AND collected_at >= '2024-05-01'),
         {walk_ends("forms", "record_id", "forest_nodes", zero_is_missing=False)}
         SELECT count(*), sum(label)::BIGINT, avg(((p1 > 0.5)::INT = label)::INT), avg({loss(p0="(1 - p1)", p1="p1")})
-        FROM (SELECT label, avg(node_value) AS p1 FROM forms JOIN forest_nodes_ends USING (record_id) GROUP BY record_id, label)"""
-    stored, retrained = serving.retrain_and_challenge(spark, medium_dir, str(tmp_path)).collect()
-    assert stored[1:5] == pytest.approx(tuple(query(medium_dir, stored_on_later_forms).to_pylist()[0].values()))
+        FROM (SELECT label, avg(node_value) AS p1
+              FROM forms JOIN forest_nodes_ends USING (record_id) GROUP BY record_id, label)"""
+    stored, retrained = result_of(serving.retrain_and_challenge).collect()
+    assert stored[1:5] == pytest.approx(query_rows(medium_dir, stored_on_later_forms)[0])
     assert retrained.accuracy > 1 - retrained.positives / retrained.n + 0.04
     winner = retrained if retrained.log_loss < stored.log_loss else stored
     assert [row.model for row in (stored, retrained) if row.publish] == [winner.model]
-    assert ModelRegistry(spark, str(tmp_path)).current().tag == winner.model
+    assert registries[serving.retrain_and_challenge].current().tag == winner.model

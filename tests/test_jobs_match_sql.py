@@ -13,6 +13,7 @@ from tabgrove.plans import (
     steps_sql,
 )
 from tabgrove.streaming import census, census_sql
+from tests.background import started
 from tests.sql import assert_matches_sql
 
 # A statement is named like its job, in capitals.
@@ -46,11 +47,23 @@ WITH_PATHS_FOR_LARGE_TABLES = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The results of the jobs whose tests were selected."""
+    tests = [test for test in request.session.items if test.originalname == "test_job_matches_its_statement"]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with started(spark, {job: lambda job=job: job(spark, data_dir).toArrow() for job in jobs}) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize(("job", "statement"), JOBS)
-def test_job_matches_its_statement(spark, request, tables, job, statement):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_statement(results, data_dir, job, statement):
+    assert_matches_sql(results[job].result(), data_dir, statement)
 
 
 @pytest.mark.parametrize(("job", "statement"), [job for job in JOBS if job.id in WITH_PATHS_FOR_LARGE_TABLES])

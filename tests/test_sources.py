@@ -18,11 +18,12 @@ from tabgrove.sources.tables import read_table
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import SnapshotTable, VersionedFolder
 from tests import awkward
-from tests.sql import assert_matches_sql, assert_same_rows, query
+from tests.sql import assert_matches_sql, assert_same_rows, query_rows
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"long.csv": ["a,b.c", *(f"{n},{'x' * (n % 40)}" if n % 50 else "" for n in range(3000))], "short.csv": ["a,b.c"]}
+    uneven_lines = [f"{n},{'x' * (n % 40)}" if n % 50 else "" for n in range(3000)]
+    files = {"long.csv": ["a,b.c", *uneven_lines], "short.csv": ["a,b.c"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
@@ -49,16 +50,16 @@ def test_fields_keep_quoted_commas_quotes_and_spaces(spark):
 
 
 def test_inferred_types_are_applied_except_to_categories(spark):
-    fields = spark.createDataFrame([("1", "3000000000", " 1", "01"), (None, "+2", "NaN", "1")], "a string, b string, c string, d string")
+    fields = spark.createDataFrame([("1", "3000000000", " 1", "01"), (None, "+2", "NaN", "1")], list("abcd"))
     typed = csv.with_inferred_types(fields, fields.columns, keep_text=["d"])
     assert typed.dtypes == [("a", "int"), ("b", "bigint"), ("c", "double"), ("d", "string")]
     assert tuple(typed.first()) == (1, 3_000_000_000, 1.0, "01")
 
 
 def test_described_schema_has_the_inferred_types(spark, awkward_dir):
-    inferred = query(awkward_dir, f"SELECT field_no, column_name, inferred_type FROM ({preparation_sql.CSV_SCHEMA_INFERENCE})")
+    inferred = [row[:3] for row in query_rows(awkward_dir, preparation_sql.CSV_SCHEMA_INFERENCE)]
     described = steps.describe_schema(spark, awkward_dir).drop("nullable").collect()
-    assert_same_rows(described, zip(*inferred.to_pydict().values()))
+    assert_same_rows(described, inferred)
 
 
 def test_loading_files_again_adds_no_row(spark, awkward_dir, tmp_path):
@@ -119,16 +120,26 @@ def test_merges_in_any_order_and_repeated_give_the_same_records(spark, awkward_d
     assert_matches_sql(result, awkward_dir, serving_sql.MERGE_ARRIVALS_INTO_RECORDS)
 
 
-def test_score_loads_go_on_with_the_first_unfinished_one(spark, awkward_dir, tmp_path):
+def test_score_loads_go_on_after_the_last_finished_one(spark, awkward_dir, tmp_path):
+    arrivals = read_table(spark, awkward_dir, "census_arrivals")
+    is_early = F.col("received_at") < utc_time(awkward.START + timedelta(days=20))
+    model = stored_forest(spark, awkward_dir)
+    CurrentScores(spark, str(tmp_path), model, CENSUS.features).catch_up(arrivals.where(is_early), loads=1)
+
+    scores = CurrentScores(spark, str(tmp_path), model, CENSUS.features)
+    # Were the early arrivals loaded again, these revisions would win.
+    tampered = arrivals.withColumn("revision", F.when(is_early, 9).otherwise(F.col("revision")))
+    for _ in range(2):
+        scores.catch_up(tampered, loads=2)
+    assert len(scores.table.finished_loads()) == 3
+    assert_matches_sql(scores.read(), awkward_dir, serving_sql.INCREMENTAL_SCORE_UPSERT)
+
+
+def test_score_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path):
     arrivals = read_table(spark, awkward_dir, "census_arrivals")
-    bounds = [awkward.START + timedelta(days=days) for days in (-1, 20, 40, 61)]
     scores = CurrentScores(spark, str(tmp_path), stored_forest(spark, awkward_dir), CENSUS.features)
-    scores.load_periods(arrivals, bounds[:2])
-    first_load = scores.table.folder.versions()
-    # Were the first period loaded again, these revisions would win.
-    changed = F.when(F.col("received_at") < utc_time(bounds[1]), 9).otherwise(F.col("revision"))
-    scores.load_periods(arrivals.withColumn("revision", changed), bounds)
-    assert scores.table.folder.versions()[:1] == first_load and len(scores.table.finished_loads()) == 3
+    for load in ("revision = 3", "revision >= 2", "revision = 1", "revision = 3"):
+        scores.load(arrivals.where(load), load)
     assert_matches_sql(scores.read(), awkward_dir, serving_sql.INCREMENTAL_SCORE_UPSERT)
 
 

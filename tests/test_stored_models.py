@@ -47,7 +47,7 @@ def test_a_feature_that_no_node_tests_has_no_importance(spark, tmp_path):
     tables = awkward.tables()
     kept = [node for node in tables["booster_nodes"] if node["feature"] != "education"]
     data_dir = awkward.write_tables(tmp_path, tables | {"booster_nodes": kept})
-    rises = {row.feature: row.loss_increase for row in serving.booster_permutation_importance(spark, data_dir).collect()}
+    rises = dict(serving.booster_permutation_importance(spark, data_dir).select("feature", "loss_increase").collect())
     assert rises["education"] == 0 and any(rises.values())
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs end with the same tables however their input is cut up and interrupted."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from tabgrove.streaming.intake import CsvIngest
 from tabgrove.streaming.monitoring import GainLedger
 from tabgrove.streaming.retraining import LiveScorer, Retrainer
 from tests import awkward
-from tests.sql import assert_matches_sql, assert_same_rows, query
+from tests.sql import assert_matches_sql, assert_same_rows, query_rows
 
 STREAMED = ("census_lines", "census_arrivals", "income_checks", "score_log")
 JOBS = [name for name in vars(census) if hasattr(census_sql, name.upper()) and name.startswith("stream_")]
@@ -73,23 +74,22 @@ def test_late_scores_are_set_aside_once(spark, awkward_dir, tmp_path):
 
 
 def test_late_scores_join_and_cancel_alerts(spark, tmp_path):
-    template, folder = awkward.tables()["score_log"][0], str(tmp_path / "job")
-
-    def alerts_after(part: str, *scores: tuple[int, int, bool]) -> list[tuple[int, int]]:
-        rows = [
-            template | {"score_id": score_id, "scored_at": awkward.START.replace(day=day), "label": 1, "prediction": float(right)}
-            for score_id, day, right in scores
-        ]
-        data_dir = awkward.write_tables(tmp_path / "data", {"score_log": rows}, part)
-        alerts = census.stream_baseline_alerts(spark, data_dir, folder).collect()
+    template, score_ids = awkward.tables()["score_log"][0], count()
+
+    def score(day: int, label: int) -> dict:
+        """A prediction of class 0."""
+        scored_at = awkward.START.replace(day=day)
+        return template | {"score_id": next(score_ids), "scored_at": scored_at, "label": label, "prediction": 0.0}
+
+    def alerts_after(*scores: dict) -> list[tuple[int, int]]:
+        data_dir = awkward.write_tables(tmp_path / "data", {"score_log": list(scores)}, str(scores[0]["score_id"]))
+        alerts = census.stream_baseline_alerts(spark, data_dir, str(tmp_path / "job")).collect()
         return sorted((alert.first_day.day, alert.last_day.day) for alert in alerts)
 
-    assert alerts_after("a", (1, 1, False), (2, 2, False), (3, 4, False), (4, 5, False)) == [(1, 2), (4, 5)]
-    assert alerts_after("b", (5, 3, False)) == [(1, 5)]
-    # Two right scores of class 0 make it the commoner class of day 2, and tie with guessing it.
-    rows = [template | {"score_id": n, "scored_at": awkward.START.replace(day=2), "label": 0, "prediction": 0.0} for n in (6, 7)]
-    awkward.write_tables(tmp_path / "data", {"score_log": rows}, "c")
-    assert alerts_after("d") == [(3, 5)]
+    assert alerts_after(*(score(day, label=1) for day in (1, 2, 4, 5))) == [(1, 2), (4, 5)]
+    assert alerts_after(score(3, label=1)) == [(1, 5)]
+    # Class 0 becomes the commoner one on day 2, so the model now ties with guessing it.
+    assert alerts_after(score(2, label=0), score(2, label=0)) == [(3, 5)]
 
 
 def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
@@ -102,13 +102,14 @@ def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
             (landing / f"{file_id}.csv").write_text(text, encoding="utf-8")
         job = CsvIngest(spark, str(tmp_path / "job"), CENSUS, file_id_type="string")
         job.catch_up(stream_csv(spark, str(landing), CSV_HEADER))
-    expected = query(awkward.write_tables(tmp_path / "data", {"census_lines": lines}), CSV_CLEAN_RECORDS)
-    assert_same_rows(job.table().drop("file_id").collect(), zip(*expected.drop(["line_id"]).to_pydict().values()))
+    expected = query_rows(awkward.write_tables(tmp_path / "data", {"census_lines": lines}), CSV_CLEAN_RECORDS)
+    assert_same_rows(job.table().drop("file_id").collect(), [row[1:] for row in expected])
     assert job.table().select("file_id").distinct().count() == 3
 
 
 def test_a_better_model_goes_into_service_without_stopping_the_scorer(spark, medium_dir, tmp_path):
-    tables = {name: read_table(spark, medium_dir, name).toArrow().to_pylist() for name in ("census_arrivals", "income_checks")}
+    names = ("census_arrivals", "income_checks")
+    tables = {name: read_table(spark, medium_dir, name).toArrow().to_pylist() for name in names}
     first, second = tables["census_arrivals"][:3000], tables["census_arrivals"][2900:]
     data_dir = awkward.write_tables(tmp_path / "data", tables | {"census_arrivals": first})
     registry = ModelRegistry(spark, str(tmp_path / "models"))
