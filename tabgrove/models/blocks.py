@@ -1,9 +1,9 @@
 """A table held on the executors as blocks of numpy columns, for fits that pass over it many times.
 
 Boosting makes up to a thousand short passes, each depending on the one before. Planning a query
-for each would take longer than the pass itself, so this is the one place that works with RDDs, as
-Spark ML's own learners do. Every step is a pure function of its block. A lost block is therefore
-rebuilt exactly, from a checkpoint in the shared folder that is at most a few steps old.
+for each would take longer than the pass itself, so these fits work with RDDs, as Spark ML's own
+learners do. Every step is a pure function of its block. A lost block is therefore rebuilt exactly,
+from a checkpoint in the shared folder that is at most `CHECKPOINT_EVERY` steps old.
 """
 
 import pickle

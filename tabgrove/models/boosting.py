@@ -3,8 +3,8 @@
 Spark ML's `GBTClassifier` has no split penalty, no leaf penalty and no learned side for missing
 values, so this is a learner of its own:
 
-1. One aggregate reduces the rows to their distinct combinations of bins, with class counts. Copies
-   of a row, however many, cost no more than one.
+1. One aggregate reduces the rows to their *patterns*, the distinct combinations of bins, with class
+   counts. Copies of a row, however many, cost no more than one.
 2. Each round draws its sample from those counts and computes gradients and hessians.
 3. The round's tree is grown from histograms of that sample, as `growth` describes, and its values
    are added to the margins.
@@ -124,13 +124,12 @@ def training_set(
     """
     binning = Binning.learn(labelled, encoding, settings.missing, settings.max_bins)
     bin_columns, bin_type = binning.columns, np.min_scalar_type(max(binning.sizes.values()))
-    label, watched = F.col(LABEL), F.lit(False) if watched is None else watched
-    kinds = [(label == value) & side for side in (~watched, watched) for value in (1, 0)]
+    watched = F.lit(False) if watched is None else watched
+    kinds = [(F.col(LABEL) == label) & side for side in (~watched, watched) for label in (1, 0)]
     margin = start_from.summed_values() if start_from else F.lit(0.0)
-    key = [*bin_columns, "margin"]
     patterns = (
-        binning.apply(labelled.withColumn("margin", margin))
-        .groupBy(*key)
+        binning.apply(labelled.withColumn("_margin", margin))
+        .groupBy(*bin_columns, "_margin")
         .agg(*(F.count_if(kind).alias(name) for name, kind in zip(_COUNTS, kinds)))
     )
 
@@ -138,7 +137,7 @@ def training_set(
         counts = {name: table[name].to_numpy() for name in _COUNTS}
         return {
             "bins": np.stack([table[name].to_numpy().astype(bin_type) for name in bin_columns]),
-            "margin": table["margin"].to_numpy(),
+            "margin": table["_margin"].to_numpy(),
             **{name: n.astype(np.min_scalar_type(n.max())) for name, n in counts.items()},
         }
 
@@ -205,7 +204,7 @@ class TrainingSet:
             feature = features[node.feature]
             value = values[feature, node.bin_no]
             if feature in encoding.categorical:
-                # The other categories go left also where their 0 is the missing marker.
+                # The category's input 1 must go right and the others' 0 left, whichever counts as missing.
                 rule = {"category": value, "threshold": CATEGORY_THRESHOLD}
                 return row._replace(feature=feature, missing_left=self.binning.missing != 1, **rule)
             rule = {"fill_value": encoding.fill_values[feature], "threshold": value}

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabgrove.functions import metrics
 from tabgrove.functions.probability import CELLS, is_binary
@@ -44,11 +45,14 @@ def confidence_intervals(
     def resample_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return _resampled_tallies(group, resamples, seed).assign(**dict(zip(by, key)))
 
-    group_schema = [field.simpleString().replace(":", " ", 1) for field in counts.select(*by).schema]
+    # The counts are tiny but resampling them is not, so the groups are not left to be coalesced.
+    if by:
+        counts = counts.repartition(scores.sparkSession.sparkContext.defaultParallelism, *by)
+    schema = StructType([*counts.select(*by).schema, *StructType.fromDDL(_TALLY_SCHEMA)])
     n = sum(map(F.col, CELLS))
     tallies = (
         counts.groupBy(*by)
-        .applyInPandas(resample_group, ", ".join([*group_schema, _TALLY_SCHEMA]))
+        .applyInPandas(resample_group, schema)
         .withColumns({"n": n, "loss_n": n, "correct": F.col("tp") + F.col("tn")})
         .select(*by, "resample", "n", metrics.accuracy(), metrics.mcc(), metrics.log_loss())
         .unpivot([*by, "resample", "n"], ["accuracy", "mcc", "log_loss"], "metric", "value")

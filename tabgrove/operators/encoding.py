@@ -33,7 +33,8 @@ class FeatureEncoder(Estimator):
 
     Categories are indexed by falling frequency with ties in code point order, or by code point
     alone without `by_frequency`. With `drop_last` the last one gets no slot. A category that was
-    not seen in fitting sets no slot either, or fails the job if `unseen` is `error`.
+    not seen in fitting sets no slot either, or fails the job if `unseen` is `error`. One with fewer
+    than `min_count` rows counts as not seen, which keeps the vectors of free-text columns short.
     """
 
     def __init__(
@@ -44,6 +45,7 @@ class FeatureEncoder(Estimator):
         by_frequency: bool = True,
         drop_last: bool = True,
         unseen: Literal["zeros", "error"] = "zeros",
+        min_count: int = 1,
     ):
         super().__init__()
         self.roles = roles
@@ -51,16 +53,17 @@ class FeatureEncoder(Estimator):
         self.by_frequency = by_frequency
         self.drop_last = drop_last
         self.unseen = unseen
+        self.min_count = min_count
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoding":
-        vocabulary = learn_vocabulary(dataset, self.roles.categorical, self.by_frequency)
+        vocabulary = learn_vocabulary(dataset, self.roles.categorical, self.by_frequency, self.min_count)
         fill_values = learn_fill_values(dataset, self.roles.continuous, self.strategy)
         return FeatureEncoding(
             self.roles.categorical, fill_values, vocabulary, self.drop_last, self.unseen
         )
 
 
-def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = True) -> Codebook:
+def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = True, min_count: int = 1) -> Codebook:
     """The categories of the named columns, counted in one scan, with null read as `unknown`."""
     if not names:
         schema = "feature string, value string, n bigint, code int"
@@ -69,6 +72,7 @@ def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = T
         long_form(fill_categoricals(df, names), names)
         .groupBy("feature", F.col("category").alias("value"))
         .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_count)
     )
     return Codebook.learn(counts, by_frequency)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabgrove.runtime import checkpointed
+from tabgrove.runtime import broadcast_if_small, checkpointed
 
 # The most rows that share a window in `with_running_totals`.
 PIECE_ROWS = 50_000
@@ -46,8 +46,7 @@ def with_running_totals(
     pieces = checkpointed(
         df.orderBy(*by, *order).withColumn("_piece", F.expr(f"monotonically_increasing_id() div {PIECE_ROWS}"))
     )
-    group = Window.partitionBy("_group")
-    pieces = pieces.select("*", _group(by))
+    pieces, group = pieces.select("*", _group(by)), Window.partitionBy("_group")
     if pieces.rdd.getNumPartitions() <= 1:
         # Spark found the whole table small enough for one task, so there is nothing to carry over.
         return pieces.coalesce(1).withColumns(_sums(amounts, group, order)).drop("_group", "_piece")
@@ -80,7 +79,7 @@ def first_near_best(
     a null score do not compete.
     """
     grouped = df.where(F.col(score).isNotNull()).select("*", _group(by))
-    peaks = grouped.groupBy("_group").agg(F.max(score).alias("_peak"))
+    peaks = broadcast_if_small(grouped.groupBy("_group").agg(F.max(score).alias("_peak")))
     return (
         grouped.join(peaks, "_group")
         .where(F.col(score) >= F.col("_peak") - tolerance)

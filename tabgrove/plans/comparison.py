@@ -17,7 +17,7 @@ from tabgrove.operators.splitting import split
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
 from tabgrove.roles import Roles
 from tabgrove.runtime import computed, in_parallel, spread, union_all, written
-from tabgrove.sources.csv import line_key, parse_lines, read_header, read_lines, with_inferred_types
+from tabgrove.sources.csv import common_header, line_key, parse_lines, read_lines, with_inferred_types
 from tabgrove.sources.tables import table_path
 
 PREVIEW_ROWS = 5
@@ -47,11 +47,11 @@ def compare_on_csv(
     are named by the files' header unless `header` is given. The encoding is learned from all lines,
     which uses their features but not their labels.
     """
-    header = header or read_header(spark, location)
     lines = read_lines(spark, location)
-    key = line_key(lines)
+    key, header = line_key(lines), header or common_header(lines)
+    roles.check_against(header)
     fields = written(parse_lines(lines, header).select(*key, *map(column, header)), "csv-fields")
-    text = [n for n in header if roles.renamed.get(n, n) in (*roles.categorical, roles.target)]
+    text = [name for name in header if roles.new_name(name) in (*roles.categorical, roles.target)]
     raw = with_inferred_types(fields, header, keep_text=text)
     input_rows = raw.count()
     _describe(f"Input: {input_rows:,} rows", raw.drop(*key))

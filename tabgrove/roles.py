@@ -1,6 +1,6 @@
 """What each column of a table means to a model."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 LABEL = "label"
@@ -26,3 +26,13 @@ class Roles:
     def features(self) -> tuple[str, ...]:
         """All features in feature order: the categorical ones, then the continuous ones."""
         return (*self.categorical, *self.continuous)
+
+    def new_name(self, raw_name: str) -> str:
+        """What a column of the raw table is called after renaming."""
+        return self.renamed.get(raw_name, raw_name)
+
+    def check_against(self, raw_names: Sequence[str]) -> None:
+        """Refuse roles that a raw table with these columns cannot fill."""
+        available = [name for name in map(self.new_name, raw_names) if name not in self.dropped]
+        if absent := [name for name in (*self.features, self.target) if name not in available]:
+            raise ValueError(f"The table lacks {absent}; its columns are {available}.")

@@ -10,9 +10,11 @@ from functools import reduce
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 100_000
 _MAX_SUMMARY_ROWS = 10_000
 
 
@@ -74,6 +76,15 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark an aggregate for broadcast if it turns out small, before the other side is shuffled.
+
+    Spark cannot foresee an aggregate's size. A large one is returned as it is, for a shuffled join.
+    """
+    rows = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= MAX_BROADCAST_ROWS else df
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrove.functions.values import column, parse_number
-from tabgrove.runtime import spread, written
+from tabgrove.runtime import collect_bounded, spread, written
 
 WELL_FORMED = "has_all_fields"
 
@@ -23,6 +23,7 @@ _TYPES = ("int", "bigint", "double", "string")
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _FIELD = r'(?:(?:"[^"]*")++(?=,|\z)|[^,]*)'
 _PARSER_MAX_FIELDS = 20_480
+_MAX_HEADER_SPELLINGS = 100
 _DIALECT = {"escape": '"'}
 _UNPARSED = "_unparsed"
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     Large files are read in many splits at once. A line's number is its place in its split plus the
     lines of the splits before, so no file is brought together in one task.
     """
-    if _is_archive(location):
+    if location.rstrip("/").endswith(".parquet"):
         return spread(spark.read.parquet(location))
     split = ["file_id", "split_start"]
     text = spark.read.text(location).select(
@@ -68,12 +69,14 @@ def line_key(lines: DataFrame) -> list[str]:
     return ["line_id"] if "line_id" in lines.columns else ["file_id", "line_no"]
 
 
-def read_header(spark: SparkSession, location: str) -> list[str]:
-    """The field names in the header of the CSV files or line archive at `location`."""
-    if not _is_archive(location):
-        return spark.read.options(**_DIALECT).csv(location, header=True).columns
-    header = spark.read.parquet(location).where(F.col("line_no") == 1).first()
-    return next(csv.reader([header.line]))
+def common_header(lines: DataFrame) -> tuple[str, ...]:
+    """The field names in the files' first lines. Fields go by position, so all files must agree."""
+    first_lines = lines.where(F.col("line_no") == 1).select("line").distinct()
+    spellings = collect_bounded(first_lines, _MAX_HEADER_SPELLINGS, "different header lines")
+    headers = {tuple(names) for names in csv.reader(row.line for row in spellings)}
+    if len(headers) != 1:
+        raise ValueError(f"The files must share one header, but have {sorted(headers) or 'none'}.")
+    return headers.pop()
 
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
@@ -146,10 +149,6 @@ def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return fields.withColumns({name: column(name).try_cast(to) for name, to in types.items()})
 
 
-def _is_archive(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
-
-
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 

@@ -72,7 +72,7 @@ class CsvLoads:
     def table(self) -> DataFrame:
         """The loaded lines, typed and under their final column names."""
         fields = [
-            f"{quoted(self.roles.renamed.get(name, name))} {self.types.get(name, 'string')}"
+            f"{quoted(self.roles.new_name(name))} {self.types.get(name, 'string')}"
             for name in self.header
         ]
         return self._read("lines/kind=loaded", "line_no bigint", *fields)
@@ -93,7 +93,7 @@ class CsvLoads:
         roles = self.roles
         bad_number = F.lit(False)
         for name in self.header:
-            if roles.renamed.get(name, name) in roles.continuous:
+            if roles.new_name(name) in roles.continuous:
                 bad_number |= column(name).isNotNull() & parse_number(column(name)).isNull()
         proper_target = F.coalesce(column(roles.target).isin(roles.negative, self.positive), F.lit(False))
         conditions = (~F.col(WELL_FORMED), bad_number, ~proper_target)

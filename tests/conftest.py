@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tabgrove import runtime
 from tabgrove.operators import codebook, grouping
 from tabgrove.session import local_session
 from tests import awkward
@@ -20,6 +21,7 @@ def as_if_large(spark, monkeypatch):
     """Make tiny tables take the paths of large ones: no broadcasts, and many partitions and pieces."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     monkeypatch.setattr(grouping, "PIECE_ROWS", 7)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(codebook, "COMMON_VALUES", 2)
     for key, value in settings.items():
         spark.conf.set(key, value)

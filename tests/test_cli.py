@@ -20,6 +20,12 @@ def test_compare_on_csv_files_with_other_columns(spark, tmp_path, capsys):
     assert "size.cm: integer" in capsys.readouterr().out
 
 
+def test_compare_names_the_columns_that_it_cannot_find(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("colour,bought\nred,no\n")
+    with pytest.raises(ValueError, match=r"lacks \['color'\]"):
+        cli.main(f"compare {tmp_path}/in.csv --target bought --categorical color --continuous".split())
+
+
 def test_run_shows_a_result(spark, small_dir, capsys):
     cli.main(["run", "row_count", small_dir])
     assert "1100" in capsys.readouterr().out

@@ -59,6 +59,12 @@ def test_an_unseen_category_sets_no_slot_or_fails_on_request(dirty):
         FeatureEncoder(DIRTY, unseen="error").fit(known).transform(new).collect()
 
 
+def test_rare_categories_can_be_left_without_a_slot(dirty):
+    cleaned = cleaning.clean(dirty, DIRTY, ["id"])
+    encoded = FeatureEncoder(DIRTY, drop_last=False, min_count=2).fit(cleaned).transform(cleaned)
+    assert {key: vector[:-2] for key, vector in vectors(encoded).items()} == {1: [1], 2: [1], 3: [0], 4: [0], 5: [0]}
+
+
 def test_encoding_equals_spark_ml_stages_and_survives_saving(spark, small_dir, tmp_path):
     records = labelled_records(spark, small_dir)
     indexed, encoded, imputed = (

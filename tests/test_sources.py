@@ -33,7 +33,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
     assert_same_rows([(row.file_id.rsplit("/")[-1], row.line_no, row.line) for row in read], expected)
-    assert csv.read_header(spark, str(tmp_path)) == ["a", "b.c"]
+
+
+def test_files_must_agree_on_their_header(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b.c\n1,2\n")
+    (tmp_path / "quoted.csv").write_text('\ufeff"a","b.c"\n3,4\n', encoding="utf-8")
+    assert csv.common_header(csv.read_lines(spark, str(tmp_path))) == ("a", "b.c")
+    (tmp_path / "swapped.csv").write_text("b.c,a\n5,6\n")
+    with pytest.raises(ValueError, match="must share one header"):
+        csv.common_header(csv.read_lines(spark, str(tmp_path)))
 
 
 def test_fields_keep_quoted_commas_quotes_and_spaces(spark):
@@ -77,6 +85,22 @@ def test_loading_files_again_adds_no_row(spark, awkward_dir, tmp_path):
     assert quarantine.join(lines, ["file_id", "line_no", "line"], "left_anti").isEmpty()
 
 
+def test_csv_files_are_loaded_with_a_quarantine(spark, tmp_path):
+    # Made-up lines: one sound, then one of each defect.
+    sound = '7,1,9,0,0,37.5,a,b,c,d,e,f,"g, h",>50K'
+    lines = [",".join(CSV_HEADER), sound, "", sound + ",", sound.replace("37.5", "n/a"), sound + "."]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
+    loads = CsvLoads(spark, f"{tmp_path}/loads", CSV_HEADER, CSV_TYPES, CENSUS, HIGH_INCOME, file_id_type="string")
+    loads.load(csv.read_lines(spark, f"{tmp_path}/new.csv"))
+    [loaded] = loads.table().collect()
+    assert (loaded.line_no, loaded.district_id, loaded.hours_per_week, loaded.occupation) == (2, 7, 37.5, "g, h")
+    assert sorted(tuple(row)[1:] for row in loads.quarantine().collect()) == [
+        (4, lines[3], "bad_field_count"),
+        (5, lines[4], "bad_number"),
+        (6, lines[5], "bad_income"),
+    ]
+
+
 def test_a_write_that_stops_midway_is_never_seen(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert not table.exists() and table.read().isEmpty()
