@@ -21,7 +21,7 @@ class RecordTable:
     """The `records`, kept current under `folder`. Arrivals replace `columns` and leave the others.
 
     `records` itself is only read. Each merge writes a new snapshot, so a merge that stops midway
-    leaves the table as it was.
+    leaves the table as it was. Snapshots keep withdrawn records, marked as such; `read` hides them.
     """
 
     def __init__(self, records: DataFrame, folder: str, columns: Sequence[str]):

@@ -123,7 +123,7 @@ class EncodingRefresh(StreamJob):
     subtracted again leaves no rounding behind.
     """
 
-    SCHEMA = "feature string, category string, n bigint, total decimal(38,9), category_index int"
+    SCHEMA = "feature string, category string, n bigint, category_index int, mean_value double, total decimal(38,9)"
 
     def __init__(self, records: DataFrame, folder: str, roles: Roles, interval: str | None = None):
         super().__init__(records.sparkSession, folder, interval)
@@ -147,8 +147,7 @@ class EncodingRefresh(StreamJob):
 
     def read(self) -> DataFrame:
         """A row per category with its count and index, and per continuous feature with its mean."""
-        mean = F.try_divide(F.col("total").cast("double"), "n").alias("mean_value")
-        return self.statistics.read().select("feature", "category", "n", "category_index", mean)
+        return self.statistics.read().drop("total")
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write the statistics first and the forms second, so a repeated batch can tell what is left."""
@@ -156,7 +155,7 @@ class EncodingRefresh(StreamJob):
         with cached(self._cleaned(latest_arrivals(arrivals, self.roles.features))) as incoming:
             if self.statistics.folder.latest().tag != batch:
                 changes = self._contributions(self._replacements(incoming))
-                self._write_statistics(changes.unionByName(self.statistics.read().drop("category_index")), batch)
+                self._write_statistics(changes.unionByName(self.statistics.read().select(changes.columns)), batch)
             self.changed_forms.upsert(incoming, batch)
 
     def _replacements(self, incoming: DataFrame) -> DataFrame:
@@ -195,7 +194,8 @@ class EncodingRefresh(StreamJob):
         )
         ranked = with_rank(totals, ["feature"], [F.desc("n"), "category"], "rank", "size")
         index = F.when(is_category, F.col("rank").cast("int")).alias("category_index")
-        self.statistics.replace(ranked.select("feature", "category", "n", "total", index), tag)
+        mean = F.try_divide(F.col("total").cast("double"), "n").alias("mean_value")
+        self.statistics.replace(ranked.select("feature", "category", "n", index, mean, "total"), tag)
 
     def _cleaned(self, forms: DataFrame) -> DataFrame:
         return cast_numerics(fill_categoricals(forms, self.roles.categorical), self.roles.continuous)

@@ -56,6 +56,33 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """As dirty as `tables`, but in 19 rows of 20 the income follows from two features."""
+    chance = random.Random(seed)
+
+    def income(form: dict) -> str | None:
+        is_high = form["education"] == "a" or form["hours_per_week"] in (40, 999)
+        return chance.choice(INCOMES) if chance.random() < 0.05 else ">50K" if is_high else "<=50K"
+
+    def csv_line(record: dict) -> str:
+        values = (record.get(CENSUS.new_name(name)) for name in CSV_HEADER)
+        return ",".join("" if value is None else f'"{value}"' for value in values)
+
+    records = [row | {"income": income(row)} for row in _records(chance, 1500)]
+    lines = [",".join(CSV_HEADER), "", "1,2", *map(csv_line, records)]
+    arrivals = [row | {"record_id": 2000 + row["arrival_id"]} for row in _arrivals(chance)]
+    checks = [
+        {"check_id": row["arrival_id"], "record_id": row["record_id"], "checked_at": START, "income": income(row)}
+        for row in arrivals
+    ]
+    return tables(seed) | {
+        "census_records": records,
+        "census_lines": [{"line_id": n, "file_id": 1, "line_no": n, "line": line} for n, line in enumerate(lines, 1)],
+        "census_arrivals": _with_copies(chance, arrivals),
+        "income_checks": _with_copies(chance, checks),
+    }
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
@@ -88,7 +115,7 @@ def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
     return rows
 
 
-def _records(chance: random.Random) -> list[dict]:
+def _records(chance: random.Random, count: int = 300) -> list[dict]:
     """Two columns are degenerate: one is constant and one is always null."""
     return [
         {
@@ -99,7 +126,7 @@ def _records(chance: random.Random) -> list[dict]:
             "capital_loss": None,
             "income": chance.choice(INCOMES),
         }
-        for number in range(300)
+        for number in range(count)
     ]
 
 
