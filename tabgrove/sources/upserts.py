@@ -52,11 +52,11 @@ class KeyedTable:
             self._write(self.read(), _COMPACTED)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The winning row of every key, or of the keys that occur in `keys`."""
+        """The winning row of every key, or only of those in the table `keys`."""
         versions = self._live_versions()
         rows = self.folder.read_parts(versions, "rows", self.schema)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+            rows = rows.join(keys, list(self.key), "left_semi")
         return latest_per_key(rows, self.key, self.order) if len(versions) > 1 else rows
 
     def _live_versions(self) -> list[Version]:

@@ -13,7 +13,7 @@ from tabgrove.operators.grouping import latest_per_key, with_rank
 from tabgrove.operators.profiling import long_form
 from tabgrove.operators.revisions import RECORD_ID, REVISION_ORDER, is_withdrawn, latest_arrivals
 from tabgrove.roles import Roles
-from tabgrove.runtime import cached
+from tabgrove.runtime import broadcast_if_small, cached
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import SnapshotTable
 from tabgrove.streaming.base import StreamJob, batch_tag, once_each
@@ -160,9 +160,8 @@ class EncodingRefresh(StreamJob):
 
     def _replacements(self, incoming: DataFrame) -> DataFrame:
         """The forms that `incoming` supersedes with the `sign` -1, and their successors with +1."""
-        known = self.records.join(incoming.select(RECORD_ID), RECORD_ID, "left_semi").unionByName(
-            self.changed_forms.read(keys=incoming)
-        )
+        keys = broadcast_if_small(incoming.select(RECORD_ID))
+        known = self.records.join(keys, RECORD_ID, "left_semi").unionByName(self.changed_forms.read(keys))
         form = F.struct(*REVISION_ORDER, "withdrawn", *self.roles.features)
         before = latest_per_key(known, [RECORD_ID], REVISION_ORDER).select(RECORD_ID, form.alias("old"))
         old, new = F.col("old"), F.col("new")
