@@ -80,6 +80,7 @@ def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = T
 def describe_vocabulary(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """The `value_counts` of the named columns, with the default `category_index` and `slot`."""
     ranked = with_rank(counts, ["feature"], [F.desc("n"), "category"], "category_index", "size")
+    # `first_slots` has one row per name, so it may be summed in one task and broadcast.
     position = F.array_position(F.lit(list(names)), F.col("feature"))
     earlier_features = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     first_slots = (
@@ -89,7 +90,7 @@ def describe_vocabulary(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     index = F.col("category_index")
     slot = F.when(index < F.col("size") - 1, F.col("first") + index).cast("int").alias("slot")
-    return ranked.join(first_slots, "feature").select(
+    return ranked.join(F.broadcast(first_slots), "feature").select(
         "feature", "category", "n", "positives", index.cast("int"), slot
     )
 
@@ -147,25 +148,16 @@ class FeatureEncoding(Model, SavedAsTable):
 
     def slots(self) -> DataFrame:
         """What each `slot` stands for: `feature`, and its `category` or its `fill_value`."""
-        entries = self.vocabulary.entries
-        first_slots = self.first_slots
-        blocks = [
-            (name, first_slots[name], count, self.fill_values.get(name))
-            for name, count in self.slot_counts.items()
-        ]
-        schema = "feature string, first_slot int, slots int, fill_value double"
-        code = F.coalesce("code", F.lit(0))
-        return (
-            local_frame(entries.sparkSession, blocks, schema)
-            .join(entries, "feature", "left")
-            .where(code < F.col("slots"))
-            .select(
-                (F.col("first_slot") + code).alias("slot"),
-                "feature",
-                F.col("value").alias("category"),
-                "fill_value",
-            )
+        entries, first_slots, counts = self.vocabulary.entries, self.first_slots, self.slot_counts
+        blocks = [(name, first_slots[name], counts[name]) for name in self.categorical]
+        numbers = [(first_slots[name], name, None, fill) for name, fill in self.fill_values.items()]
+        spark, schema = entries.sparkSession, "slot int, feature string, category string, fill_value double"
+        categories = (
+            entries.join(F.broadcast(local_frame(spark, blocks, "feature string, first int, slots int")), "feature")
+            .where(F.col("code") < F.col("slots"))
+            .select((F.col("first") + F.col("code")).alias("slot"), "feature", F.col("value").alias("category"))
         )
+        return local_frame(spark, numbers, schema).unionByName(categories, allowMissingColumns=True)
 
     def index_and_impute(self, df: DataFrame) -> DataFrame:
         """Add the `_indexed` and `_imputed` columns, the compact form of the feature vector."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabgrove.census import CENSUS
 from tabgrove.models import runs
 from tabgrove.models.boosting import BoostedTrees, BoostingSettings, training_set
+from tabgrove.models.diagnostics import loss_by_round
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.evaluation import report_models
 from tabgrove.operators.splitting import is_train, split
@@ -118,12 +119,12 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = FeatureEncoder(Roles(continuous=CENSUS.continuous)).fit(records)
     settings = replace(EXACT, max_depth=1, relative_ties=True)
     with training_set(records, encoding, settings) as data:
-        rounds = list(data.boost(settings, measure_loss=True))
-        roots = [node for node in data.nodes(rounds) if node.node_no == 1]
+        model = data.model(list(data.boost(settings)))
+    losses = dict(loss_by_round(model, spread(records)).select("tree_no", "log_loss").collect())
     rows = []
-    for done, root in zip(rounds, roots):
+    for root in (node for node in model.nodes if node.node_no == 1):
         rule = (root.threshold, root.missing_left) if root.feature else (None, None)
-        rows.append((done.round_no, root.feature, *rule, done.train_log_loss))
+        rows.append((root.tree_no, root.feature, *rule, losses.get(root.tree_no)))
     return local_frame(
         spark, rows, "round_no int, feature string, threshold double, missing_left boolean, log_loss double"
     )

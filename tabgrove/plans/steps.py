@@ -15,7 +15,7 @@ from tabgrove.operators.encoding import FEATURES, FeatureEncoder
 from tabgrove.operators.splitting import split, with_side
 from tabgrove.plans.inputs import PER_MODEL, RECORD_KEY, csv_fields, labelled_records, logged_scores
 from tabgrove.roles import LABEL
-from tabgrove.runtime import spread
+from tabgrove.runtime import broadcast_if_small, spread
 from tabgrove.sources.csv import with_inferred_types
 from tabgrove.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
     fitted = FeatureEncoder(CENSUS).fit(records)
     slots = encoding.nonzero_slots(fitted.transform(records).select(*RECORD_KEY, FEATURES))
-    named = slots.join(fitted.slots(), "slot")
+    named = slots.join(broadcast_if_small(fitted.slots()), "slot")
     return named.select(*RECORD_KEY, "slot", "feature", "category", "slot_value")
 
 

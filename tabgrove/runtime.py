@@ -77,9 +77,9 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark an aggregate for broadcast if it turns out small, before the other side is shuffled.
+    """Mark a derived table for broadcast if it turns out small, before the other side is shuffled.
 
-    Spark cannot foresee an aggregate's size. A large one is returned as it is, for a shuffled join.
+    Spark cannot foresee such a table's size. A large one is returned as it is, for a shuffled join.
     """
     rows = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= MAX_BROADCAST_ROWS else df

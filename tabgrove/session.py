@@ -3,31 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _builder() -> SparkSession.Builder:
-    return (
-        SparkSession.builder.appName("tabgrove")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Over TCP, each short Python task may wait 40 ms for a delayed acknowledgement.
-        .config("spark.python.unix.domain.socket.enabled", "true")
-        # Recording the Python line behind every column expression triples the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-    )
-
-
 def submitted_session() -> SparkSession:
-    """A session on the cluster that `spark-submit` names."""
+    """A session on the cluster, and with the settings, that `spark-submit` names."""
     return _builder().getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A session on this machine."""
+    """A quiet session on this machine."""
     return (
         _builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(cores))
+        # Over TCP, each short Python task may wait 40 ms for a delayed acknowledgement.
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        # Recording the Python line behind every column expression slows the building of plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.log.level", "ERROR")
         .getOrCreate()
     )
+
+
+def _builder() -> SparkSession.Builder:
+    return SparkSession.builder.appName("tabgrove").config("spark.ui.enabled", "false")

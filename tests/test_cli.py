@@ -13,7 +13,7 @@ def test_compare_on_csv_files_with_other_columns(spark, tmp_path, capsys):
         lines = [f"{code},{size},{'yes' if code == '01' and size > 3 else 'no'}" for code, size in rows]
         (tmp_path / "in" / name).write_text("\n".join(["code,size.cm,bought", *lines]))
     roles = "--target bought --negative no --categorical code --continuous size --rename size.cm size"
-    cli.main(f"compare {tmp_path}/in {roles} --trees 10 --rounds 15 --depth 3 --output {tmp_path}/out".split())
+    cli.main(f"compare {tmp_path}/in {roles} --trees 50 --rounds 15 --depth 3 --output {tmp_path}/out".split())
     reports = spark.read.parquet(f"{tmp_path}/out").collect()
     assert {row.model for row in reports} == {"random_forest", "gradient_boosting"}
     assert all((row.input_rows, row.width) == (600, 3) and row.accuracy > 0.95 for row in reports)
