@@ -126,13 +126,22 @@ def most_gainful_thresholds(
     )
     is_highest = F.col("fn") + F.col("tn") == F.col("positives") + F.col("negatives")
     cuts = F.when(is_highest, F.array(this_cut, everyone)).otherwise(F.array(this_cut))
-    candidates = for_each_scenario(all_cuts(scores, by).select(*by, F.inline(cuts)), scenarios)
-    result = F.struct("best_threshold", "tp", "fp", "gain")
+
+    def best_for(scenario: Scenario) -> Column:
+        gain = metrics.gain(scenario.gain_true_positive, scenario.cost_false_positive)
+        scenario_id = F.lit(scenario.scenario_id).cast("bigint").alias("scenario_id")
+        return F.min_by(F.struct(scenario_id, "best_threshold", "tp", "fp", gain), F.struct(-gain, "best_threshold"))
+
+    # Each scenario is an aggregate of its own, so the many cuts are not repeated for each.
+    no_results = "struct<scenario_id bigint, best_threshold double, tp bigint, fp bigint, gain bigint>"
+    results = F.array(*map(best_for, scenarios)) if scenarios else literal_array([], no_results)
     return (
-        candidates.withColumn("gain", scenario_gain())
-        .groupBy(*by, "scenario_id")
-        .agg(F.min_by(result, F.struct(-F.col("gain"), "best_threshold")).alias("best"))
-        .select(*by, "scenario_id", "best.*")
+        all_cuts(scores, by)
+        .select(*by, F.inline(cuts))
+        .groupBy(*by)
+        .agg(results.alias("results"))
+        .select(*by, F.inline("results"))
+        .where(F.col("scenario_id").isNotNull())
     )
 
 

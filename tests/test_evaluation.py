@@ -52,6 +52,14 @@ def test_a_score_on_the_threshold_is_not_selected(scores):
     assert gains == {1: 8, 2: 11, 3: 1.0}
 
 
+def test_best_thresholds_for_any_amounts(scores):
+    scenarios = [Scenario(1, 5, 2, 0), Scenario(2, 1, 9, 0), Scenario(3, -1, -1, 0), Scenario(4, 0, 0, 0)]
+    best = {row.scenario_id: row[1:] for row in thresholds.most_gainful_thresholds(scores, scenarios).collect()}
+    assert best == {1: (0.875, 4, 4, 12), 2: (0.25, 1, 0, 1), 3: (1.01, 4, 6, 2), 4: (0.125, 0, 0, 0)}
+    assert thresholds.most_gainful_thresholds(scores, []).isEmpty()
+    assert thresholds.most_gainful_thresholds(scores.limit(0), scenarios).isEmpty()
+
+
 def test_undefined_metrics_are_null(scores):
     assert tuple(report(scores.limit(0)).first()) == (0, 0, 0, 0, 0, None, None, None, None)
     assert report(scores.withColumn("prediction", F.lit(1.0))).first().mcc is None
