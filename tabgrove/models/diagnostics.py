@@ -86,11 +86,11 @@ def permutation_importance(
     shuffles = min(n, max(_MIN_SHUFFLES, ceil(_SHUFFLED_ROWS / n)))
     first = 0 if shuffles == n else 1
     drawn = labelled.select(*key, LABEL, *roles.features, uniform_draw(key, "shuffle", seed).alias("_draw"))
-    rows = with_rank(drawn, [], ["_draw", *key], "_place", "_size")
-    lenders = rows.select(F.col("_place").alias("_lender"), F.struct(*roles.features).alias("_lent"))
+    rows = with_rank(drawn, [], ["_draw", *key], "_seat", "_size")
+    lenders = rows.select(F.col("_seat").alias("_lender"), F.struct(*roles.features).alias("_lent"))
     paired = (
         rows.withColumn("_distance", F.explode(F.sequence(F.lit(first), F.lit(first + shuffles - 1))))
-        .withColumn("_lender", (F.col("_place") + F.col("_distance")) % n)
+        .withColumn("_lender", (F.col("_seat") + F.col("_distance")) % n)
         .join(lenders, "_lender")
     )
     # Scoring costs far more than these rows' size suggests, so they are not left to be coalesced.

@@ -10,6 +10,9 @@ from tabgrove.runtime import broadcast_if_small, checkpointed
 # The most rows that share a window in `with_running_totals`.
 PIECE_ROWS = 50_000
 
+_PIECE = ["_group", "_piece"]
+_HELPERS = [*_PIECE, "_place"]
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the highest `order` for each key.
@@ -42,32 +45,41 @@ def with_running_totals(
     them into short pieces. Each piece is summed on its own and shifted by the totals of the pieces
     before it. `order` must tell the rows of a group apart.
     """
-    # Spark takes the bounds of a sort from a sample, so they are fixed before two plans rely on them.
-    pieces = checkpointed(
-        df.orderBy(*by, *order).withColumn("_piece", F.expr(f"monotonically_increasing_id() div {PIECE_ROWS}"))
-    )
-    pieces, group = pieces.select("*", _group(by)), Window.partitionBy("_group")
-    if pieces.rdd.getNumPartitions() <= 1:
-        # Spark found the whole table small enough for one task, so there is nothing to carry over.
-        return pieces.coalesce(1).withColumns(_sums(amounts, group, order)).drop("_group", "_piece")
-
+    rows, is_small = _in_pieces(df, by, order)
+    if is_small:
+        return rows.withColumns(_sums(amounts, order)).drop(*_HELPERS)
     carried = (
-        pieces.groupBy("_group", "_piece")
+        rows.groupBy(*_PIECE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns(_sums(amounts, group, ["_piece"]))
+        .withColumns(_sums(amounts, ["_piece"]))
         .drop(*amounts)
     )
-    in_piece = Window.partitionBy("_group", "_piece").orderBy(*order)
+    in_piece = Window.partitionBy(*_PIECE).orderBy(*order)
     before = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, in_piece) for name in amounts}
-    return pieces.join(carried, ["_group", "_piece"]).withColumns(before).drop("_group", "_piece")
+    return rows.join(carried, _PIECE).withColumns(before).drop(*_HELPERS)
 
 
 def with_rank(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], rank: str, size: str
 ) -> DataFrame:
-    """Add each row's position in its group, from 0, as `rank`, and the group's row count as `size`."""
-    counted = with_running_totals(df.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return counted.withColumnsRenamed({"_row_before": rank, "_row_total": size}).drop("_row")
+    """Add each row's position in its group, from 0, as `rank`, and the group's row count as `size`.
+
+    It works like `with_running_totals`, but a row's place in its piece is known from the sort, so
+    the rows need no second shuffle.
+    """
+    rows, is_small = _in_pieces(df, by, order)
+    if is_small:
+        group = Window.partitionBy("_group")
+        ranks = {rank: F.col("_place") - F.min("_place").over(group), size: F.count("*").over(group)}
+        return rows.withColumns(ranks).drop(*_HELPERS)
+    shifts = (
+        rows.groupBy(*_PIECE)
+        .agg(F.count("*").alias("n"), F.min("_place").alias("first_place"))
+        .withColumns(_sums(["n"], ["_piece"]))
+        .select(*_PIECE, (F.col("n_before") - F.col("first_place")).alias(rank), F.col("n_total").alias(size))
+    )
+    shifted = rows.join(broadcast_if_small(shifts), _PIECE)
+    return shifted.withColumn(rank, F.col(rank) + F.col("_place")).drop(*_HELPERS)
 
 
 def first_near_best(
@@ -89,12 +101,25 @@ def first_near_best(
     )
 
 
+def _in_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, bool]:
+    """The sorted rows with `_HELPERS`, and whether Spark found them few enough for one task.
+
+    `_place` rises with the order, by 1 within a piece. Spark takes the bounds of a sort from a
+    sample, so the places are written down before two plans rely on them.
+    """
+    rows = checkpointed(df.orderBy(*by, *order).withColumn("_place", F.monotonically_increasing_id()))
+    is_small = rows.rdd.getNumPartitions() <= 1
+    rows = rows.select("*", _group(by), F.expr(f"_place div {PIECE_ROWS}").alias("_piece"))
+    return (rows.coalesce(1) if is_small else rows), is_small
+
+
 def _group(by: Sequence[str]) -> Column:
     """The group as one struct, so that its null parts match in a join."""
     return F.struct(F.lit(0).alias("_any"), *by).alias("_group")
 
 
-def _sums(amounts: Sequence[str], group: WindowSpec, order: Sequence[Column | str]) -> dict[str, Column]:
+def _sums(amounts: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
+    group = Window.partitionBy("_group")
     before = {f"{name}_before": _sum_before(name, group.orderBy(*order)) for name in amounts}
     return before | {f"{name}_total": F.sum(name).over(group) for name in amounts}
 

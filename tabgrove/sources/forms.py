@@ -80,7 +80,10 @@ class CurrentScores:
         self.table.upsert(scored.select(RECORD_ID, "arrival_id", "revision", "withdrawn", *scores), name)
 
     def catch_up(self, arrivals: DataFrame, loads: int) -> None:
-        """Take in all that was received after the last finished load, in `loads` equal spans of time."""
+        """Take in all that was received after the last finished load, in `loads` equal spans of time.
+
+        Rows that turn up later with an earlier time of receipt need a `load` of their own.
+        """
         received = F.col("received_at")
         ends = [name.removeprefix(_UNTIL) for name in self.table.finished_loads() if name.startswith(_UNTIL)]
         if ends:

@@ -6,11 +6,13 @@ snapshot, so a repeated batch only writes the same table again.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabgrove.functions import metrics
 from tabgrove.functions.probability import is_binary, outcome
@@ -22,7 +24,7 @@ from tabgrove.operators.revisions import labelled_checks
 from tabgrove.operators.thresholds import Scenario
 from tabgrove.roles import Roles
 from tabgrove.sources.tables import SCHEMAS
-from tabgrove.sources.versions import SnapshotTable, VersionedFolder
+from tabgrove.sources.versions import SnapshotTable, Version, VersionedFolder
 from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
 
@@ -86,8 +88,8 @@ class GainLedger(StreamJob):
     """What each model earned per day and scenario. Scores logged too late to act on are set aside.
 
     Lateness is a property of the score itself, not of when the job sees it, so there is no
-    watermark. The tallies are kept between the scenarios' thresholds: amounts may change from run
-    to run, but new thresholds need a new folder.
+    watermark. The tallies are kept between the scenarios' thresholds. New amounts apply from the
+    next micro-batch on; new thresholds get a checkpoint of their own, and so a fresh count.
     """
 
     LATE_AFTER = timedelta(hours=48)
@@ -105,13 +107,13 @@ class GainLedger(StreamJob):
 
     def start(self, score_log: DataFrame) -> list[StreamingQuery]:
         is_late = F.col("logged_at") > F.col("scored_at") + self.LATE_AFTER
-        band = thresholds.rounded_down([scenario.threshold for scenario in self.scenarios])
+        edges = sorted({scenario.threshold for scenario in self.scenarios})
         scores = bind_scores(score_log).select(
             "score_id",
             "model_name",
             F.col("scored_at").cast("date").alias("scored_day"),
             is_late.alias("is_late"),
-            F.when(~is_late, band).alias("p0"),
+            F.when(~is_late, thresholds.rounded_down(edges)).alias("p0"),
             "label",
         )
         tallies = (
@@ -123,8 +125,9 @@ class GainLedger(StreamJob):
                 *metrics.class_tallies(F.col("label")),
             )
         )
+        checkpoint = f"ledger-{crc32(repr(edges).encode()):08x}"
         return [
-            self._on_each_batch(tallies, "ledger", self._write_ledger, mode="complete"),
+            self._on_each_batch(tallies, checkpoint, self._write_ledger, mode="complete"),
             self._append(once_each(score_log.where(is_late), "score_id"), "late_scores"),
         ]
 
@@ -183,21 +186,31 @@ class VerifiedOutcomes(StreamJob):
 
     def _match(self, messages: DataFrame, batch_id: int) -> None:
         """Commit a batch's new messages together with the pairs that they complete."""
-        batch, finished = batch_tag(batch_id), self.batches.versions()
         first, last = messages.agg(F.min("time"), F.max("time")).first()
-        if first is None or (finished and finished[-1].tag == batch):
+        if first is None:
+            return
+        tag, finished = f"{batch_tag(batch_id)}_{first.isoformat()}_{last.isoformat()}", self.batches.versions()
+        if finished and finished[-1].tag == tag:
             return
         # Copies of a message have its time, so this stretch also holds all that the batch repeats.
-        earlier = self.batches.read_parts(finished, "messages", messages.schema).where(
-            F.col("time").between(utc_time(first - self.WITHIN), utc_time(last + self.WITHIN))
-        )
-        with self.batches.commit(batch) as version:
+        earlier = self._history(finished, first - self.WITHIN, last + self.WITHIN, messages.schema)
+        with self.batches.commit(tag) as version:
             unseen = messages.distinct().join(earlier, ["kind", "id"], "left_anti")
             unseen.sortWithinPartitions("kind", "time").write.parquet(f"{version.path}/messages")
             new = self.batches.read_parts([version], "messages", messages.schema)
             pairs = self._pairs(new, earlier.unionByName(new)).union(self._pairs(earlier, new))
             pairs.write.parquet(f"{version.path}/pairs")
 
+    def _history(self, batches: Sequence[Version], start: datetime, end: datetime, schema: StructType) -> DataFrame:
+        """The messages from `start` to `end`. The times in a batch's tag say whether to open it."""
+
+        def overlaps(batch: Version) -> bool:
+            first, last = map(datetime.fromisoformat, batch.tag.split("_")[1:])
+            return first <= end and last >= start
+
+        messages = self.batches.read_parts(list(filter(overlaps, batches)), "messages", schema)
+        return messages.where(F.col("time").between(utc_time(start), utc_time(end)))
+
     def _pairs(self, scores_among: DataFrame, checks_among: DataFrame) -> DataFrame:
         scores = scores_among.where(F.col("kind") == "score").select(
             F.col("id").alias("score_id"), "time", "record_id", "model_name", "prediction"

@@ -83,6 +83,18 @@ def test_report_is_one_scan_of_the_columns_it_needs(spark, small_dir, capsys):
     assert "struct<model_name:string,label:int,prediction:double,probability:array<double>>" in plan
 
 
+def test_worst_errors_are_cut_down_before_the_shuffle(spark, small_dir, capsys):
+    evaluation.confident_errors(spark, small_dir).explain()
+    assert "row_number(), 100, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [evaluation.custom_gain, evaluation.gain_curve])
+def test_scenarios_are_priced_in_one_scan_without_a_join(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Cartesian" not in plan
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_percentiles_are_scores_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

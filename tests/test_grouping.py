@@ -29,6 +29,16 @@ def test_a_hot_group_is_ranked_by_several_tasks(spark, as_if_large):
     assert len({row.task for row in ranked}) > 1
 
 
+def test_ranks_are_the_same_in_one_piece_and_in_many(spark, request):
+    rows = skewed_rows()
+    places = {key: [row[1] for row in rows if row[0] == key] for key, _, _ in rows}
+    expected = [(*row, places[row[0]].index(row[1]), len(places[row[0]])) for row in rows]
+    df = spark.createDataFrame(rows, "key string, place int, amount int")
+    assert_same_rows(with_rank(df, ["key"], ["place"], "rank", "size").collect(), expected)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(with_rank(df, ["key"], ["place"], "rank", "size").collect(), expected)
+
+
 def test_latest_row_wins_as_a_whole_even_with_nulls(spark):
     rows = [(1, 1, 9, "old"), (1, 2, 3, "tied"), (1, 2, 4, None), (None, 1, 1, "no key")]
     df = spark.createDataFrame(rows, "key int, revision int, id int, value string")

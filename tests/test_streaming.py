@@ -1,5 +1,6 @@
 """The streaming jobs end with the same tables however their input is cut up and interrupted."""
 
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -73,6 +74,31 @@ def test_late_scores_are_set_aside_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(ledger.late_scores().select("score_id"), awkward_dir, late)
 
 
+def test_ledger_is_counted_afresh_when_thresholds_change(spark, tmp_path):
+    tables, folder = awkward.tables(), str(tmp_path / "job")
+    census.stream_daily_gain(spark, awkward.write_tables(tmp_path / "data", tables), folder)
+    changed = [scenario | {"threshold": 0.295} for scenario in tables["gain_scenarios"]]
+    data_dir = awkward.write_tables(tmp_path / "data", {"gain_scenarios": changed})
+    assert_matches_sql(census.stream_daily_gain(spark, data_dir, folder), data_dir, census_sql.STREAM_DAILY_GAIN)
+
+
+def test_pairs_are_found_across_batches_far_apart_in_time(spark, tmp_path):
+    tables = awkward.tables()
+    score = tables["score_log"][0] | {"record_id": 1, "scored_at": awkward.START}
+    check = {"record_id": 1, "income": ">50K"}
+    month = timedelta(days=30)
+    batches = [
+        ([], [check | {"check_id": 1, "checked_at": awkward.START + month}]),
+        ([], [check | {"check_id": 2, "checked_at": awkward.START + 9 * month}]),
+        ([score], []),
+        ([score, score | {"score_id": -1, "scored_at": awkward.START + 8 * month}], []),
+    ]
+    for part, (scores, checks) in enumerate(batches):
+        data_dir = awkward.write_tables(tmp_path / "data", {"score_log": scores, "income_checks": checks}, str(part))
+        pairs = census.stream_match_verified_income(spark, data_dir, str(tmp_path / "job"))
+    assert_same_rows(pairs.select("score_id", "check_id").collect(), [(score["score_id"], 1), (-1, 2)])
+
+
 def test_late_scores_join_and_cancel_alerts(spark, tmp_path):
     template, score_ids = awkward.tables()["score_log"][0], count()
 
