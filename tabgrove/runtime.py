@@ -45,7 +45,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder, for scans of a few columns each."""
-    path = work_folder(df.sparkSession, purpose)
+    return _written_to(df, work_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `written` whose tables are removed when the `with` block ends."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield lambda df: _written_to(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
