@@ -1,0 +1,41 @@
+"""Joins and connected components in which one key may hold a large share of all rows."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 1024
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a table with few rows per key, dealing each key's rows out by the columns `spread_by`.
+
+    A table row is copied only to the salts that its key's rows have. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For links (`node`, `parent`) with parent < node: each linked node with the smallest one it reaches.
+
+    That smallest node has no row. In each round a node with several parents hangs them under the
+    smallest, and moves up to its grandparent, which halves every path. `keep` writes a round's
+    links to shared storage.
+    """
+    links = keep(links.select("node", "parent").distinct())
+    while True:
+        smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
+        # A node has at most one link from each block or copy that it was in, so this key is not hot.
+        hooked = links.join(smallest, "node").where(F.col("parent") != F.col("smallest"))
+        hooked = hooked.select(F.col("parent").alias("node"), F.col("smallest").alias("parent"), F.lit(True))
+        above = smallest.toDF("parent", "grandparent")
+        moved = salted_join(smallest.toDF("node", "parent"), above, "parent", ["node"], "left").select(
+            "node", F.coalesce("grandparent", "parent"), F.col("grandparent").isNotNull()
+        )
+        step = keep(moved.toDF("node", "parent", "changed").union(hooked).distinct())
+        if step.where("changed").isEmpty():
+            return step.drop("changed")
+        links = step.drop("changed")
