@@ -10,6 +10,8 @@ from tabgrove.runtime import broadcast_if_small, checkpointed
 # The most rows that share a window in `with_running_totals`.
 PIECE_ROWS = 50_000
 
+_SALTS = 1024
+
 _PIECE = ["_group", "_piece"]
 _HELPERS = [*_PIECE, "_place"]
 
@@ -24,6 +26,18 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return df.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the `rows` of each key out by the columns `spread_by`.
+
+    A row of `table` is copied only to the salts that its key's rows have. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
