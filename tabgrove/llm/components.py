@@ -1,21 +1,11 @@
-"""Joins and connected components in which one key may hold a large share of all rows."""
+"""Connected components of a table of links, in which one node may have a large share of them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 1024
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with few rows per key, dealing each key's rows out by the columns `spread_by`.
-
-    A table row is copied only to the salts that its key's rows have. `rows` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+from tabgrove.operators.grouping import salted_join
 
 
 def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -32,7 +22,7 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
         hooked = links.join(smallest, "node").where(F.col("parent") != F.col("smallest"))
         hooked = hooked.select(F.col("parent").alias("node"), F.col("smallest").alias("parent"), F.lit(True))
         above = smallest.toDF("parent", "grandparent")
-        moved = salted_join(smallest.toDF("node", "parent"), above, "parent", ["node"], "left").select(
+        moved = salted_join(smallest.toDF("node", "parent"), above, ["parent"], ["node"], "left").select(
             "node", F.coalesce("grandparent", "parent"), F.col("grandparent").isNotNull()
         )
         step = keep(moved.toDF("node", "parent", "changed").union(hooked).distinct())

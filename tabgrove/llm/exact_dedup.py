@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabgrove.llm.corpus import whole_text
-from tabgrove.llm.joins import salted_join
+from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, work_folder, written
 from tabgrove.streaming.base import StreamJob
 
@@ -73,7 +73,7 @@ class ExactDeduplicator(StreamJob):
         changes = self.spark.read.schema(_HOLDERS).parquet(self._path("holders"))
         holders = changes.groupBy("digest").agg(F.max("copies").alias("copies"), F.max("holder").alias("holder"))
         ledger = self._read_appended("ledger", _LEDGER)
-        repeated = salted_join(ledger, holders.where(F.col("copies") > 1), "digest", _LOCATOR, "left")
+        repeated = salted_join(ledger, holders.where(F.col("copies") > 1), ["digest"], _LOCATOR, "left")
         rows = self._checked(written(repeated, "digest-hits"))
         holder = F.coalesce("holder", F.struct("doc_id", *_LOCATOR))
         return rows.select(
@@ -112,7 +112,7 @@ class ExactDeduplicator(StreamJob):
         if not collisions:
             return rows
         divided = variants.where(differs).select("text", "copies", "holder")
-        corrected = salted_join(contents.drop("copies"), divided, "text", _LOCATOR).drop("text")
+        corrected = salted_join(contents.drop("copies"), divided, ["text"], _LOCATOR).drop("text")
         return rows.join(corrected, _LOCATOR, "anti").unionByName(corrected)
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm.batches import list_array, owners_of, slices
+from tabgrove.llm.components import connected_components
 from tabgrove.llm.corpus import ids_and_texts
-from tabgrove.llm.joins import connected_components, salted_join
 from tabgrove.llm.shingles import distinct_by_text, mixed, shingle_hashes
+from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, scratch_tables, written
 
 # What a document weighs in a block besides its shingles; this bounds the documents of a block.
@@ -84,7 +85,7 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = [F.min("doc_id").alias("parent"), *(F.first(name).alias(name) for name in ("n_shingles", "bands"))]
         sets = keep(linkable.groupBy("digest").agg(*firsts))
-        copies = salted_join(linkable.select("digest", "doc_id"), sets.select("digest", "parent"), "digest", ["doc_id"])
+        copies = salted_join(linkable.select("digest", "doc_id"), sets.select("digest", "parent"), ["digest"], ["doc_id"])
         copies = copies.where(F.col("doc_id") != F.col("parent")).select(F.col("doc_id").alias("node"), "parent")
 
         members = keep(_neighbourhoods(sets, settings))
@@ -141,7 +142,7 @@ def _neighbourhoods(sets: DataFrame, settings: NearDuplicateSettings) -> DataFra
     shared = buckets.where(F.col("last") > F.col("pivot")).select("bucket", "pivot", F.explode(used).alias("salt"))
     members = entries.join(shared.hint("shuffle_hash"), ["bucket", "salt"]).select("pivot", "doc_id", "weight").distinct()
     sizes = members.groupBy("pivot").agg(_n_blocks(F.sum("weight"), settings).alias("blocks"))
-    return salted_join(members, sizes, "pivot", ["doc_id"])
+    return salted_join(members, sizes, ["pivot"], ["doc_id"])
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def _blocks_across_components(members: DataFrame, components: DataFrame, setting
         _n_blocks(F.max("weight"), settings).alias("core_parts"),
         _n_blocks(F.sum("weight") - F.max("weight"), settings).alias("other_parts"),
     )
-    rows = salted_join(large, plans.where(F.col("other_parts") > 0), "pivot", ["doc_id"])
+    rows = salted_join(large, plans.where(F.col("other_parts") > 0), ["pivot"], ["doc_id"])
     in_core, draw, others = F.col("component") == F.col("core"), F.xxhash64("doc_id"), F.col("other_parts")
     all_parts = others + F.col("core_parts")
     own = F.when(in_core, others + F.pmod(draw, F.col("core_parts"))).otherwise(F.pmod(draw, others))
