@@ -6,8 +6,9 @@ rows with the same id and text exactly one stays.
 """
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -137,7 +138,13 @@ def _located(documents: DataFrame) -> DataFrame:
 
 
 def _normalised() -> Column:
-    return F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+    """Spark's `lower` also folds other letters, and its `translate` takes microseconds for each character."""
+
+    @F.arrow_udf("string")
+    def ascii_lower(texts: pa.Array) -> pa.Array:
+        return pc.ascii_lower(texts)
+
+    return ascii_lower(whole_text())
 
 
 def _copies_and_holder() -> list[Column]:
