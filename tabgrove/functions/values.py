@@ -11,6 +11,9 @@ from tabgrove.roles import UNKNOWN
 
 DEFAULT_SEED = 42
 
+# Up to this many edges are searched by nested comparisons, which Spark compiles; more by a loop.
+_MAX_UNROLLED_EDGES = 256
+
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
@@ -77,6 +80,8 @@ def edges_passed(name: str, edges: Sequence[float], *, inclusive: bool) -> Colum
 
     With `inclusive`, an edge equal to the value counts too. Null gives null.
     """
+    if len(edges) > _MAX_UNROLLED_EDGES:
+        return _edges_passed_by_loop(column(name), edges, inclusive)
     value, stays_below = quoted(name), "<" if inclusive else "<="
 
     def search(low: int, high: int) -> str:
@@ -87,3 +92,14 @@ def edges_passed(name: str, edges: Sequence[float], *, inclusive: bool) -> Colum
         return f"if({value} {stays_below} {edge}, {search(low, middle)}, {search(middle + 1, high)})"
 
     return F.expr(f"if({value} is null, null, {search(0, len(edges))})")
+
+
+def _edges_passed_by_loop(value: Column, edges: Sequence[float], inclusive: bool) -> Column:
+    table = literal_array(map(float, edges), "double")
+    strides = literal_array([2**power for power in reversed(range(len(edges).bit_length()))], "int")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        edge = F.get(table, passed + stride - 1)
+        return F.when(edge <= value if inclusive else edge < value, passed + stride).otherwise(passed)
+
+    return F.when(value.isNotNull(), F.aggregate(strides, F.lit(0), advance))

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
-_MAX_SUMMARY_ROWS = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,16 +48,23 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function like `written` whose tables are removed when the `with` block ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed when the `with` block ends."""
     folder = work_folder(spark, purpose)
     try:
-        yield lambda df: _written_to(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+        yield folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `written` whose tables are removed when the `with` block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda df: _written_to(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
 def _written_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -107,8 +113,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def computed(summary: DataFrame) -> DataFrame:
-    """Run a summary of a few rows now, so that using it again does not repeat the work behind it."""
-    rows = collect_bounded(summary, _MAX_SUMMARY_ROWS, "summary rows")
+    """Run a report of one row now, so that using it again does not repeat the work behind it."""
+    rows = collect_bounded(summary, 1, "report row")
     return local_frame(summary.sparkSession, rows, summary.schema.toDDL())
 
 

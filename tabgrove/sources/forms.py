@@ -2,30 +2,33 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import pairwise
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.functions.values import utc_time
+from tabgrove.functions.values import edges_passed, utc_time
 from tabgrove.operators.evaluation import with_probabilities
 from tabgrove.operators.revisions import RECORD_ID, REVISION_ORDER, apply_arrivals, latest_arrivals
 from tabgrove.sources.upserts import KeyedTable
-from tabgrove.sources.versions import SnapshotTable
+from tabgrove.sources.versions import SnapshotTable, Version, VersionedFolder
 
-_UNTIL = "until-"
+_SPAN = "span"
+_EPOCH = datetime(1970, 1, 1)
 
 
 class RecordTable:
     """The `records`, kept current under `folder`. Arrivals replace `columns` and leave the others.
 
-    `records` itself is only read. Each merge writes a new snapshot, so a merge that stops midway
-    leaves the table as it was. Snapshots keep withdrawn records, marked as such; `read` hides them.
+    `records` itself is only read. A merge writes just its own arrivals, which readers apply to the
+    latest snapshot. The first merge also writes the whole merged table as a snapshot, and so does
+    any that finds `max_pending` merges waiting. One that stops midway leaves the table readable.
+    Snapshots keep withdrawn records, marked as such; `read` hides them.
     """
 
-    def __init__(self, records: DataFrame, folder: str, columns: Sequence[str]):
+    def __init__(self, records: DataFrame, folder: str, columns: Sequence[str], max_pending: int = 50):
         self.columns = columns
+        self.max_pending = max_pending
         self.original = records.withColumns(
             {
                 "revision": F.lit(None).cast("int"),
@@ -34,11 +37,15 @@ class RecordTable:
                 "is_original": F.lit(True),
             }
         )
-        self.snapshots = SnapshotTable(records.sparkSession, folder, self.original.schema)
+        self.snapshots = SnapshotTable(records.sparkSession, f"{folder}/snapshots", self.original.schema)
+        self.merges = VersionedFolder(records.sparkSession, f"{folder}/merges")
 
     def merge(self, arrivals: DataFrame) -> None:
         """Apply the arrivals that are newer than what the table has. Others change nothing."""
-        self.snapshots.replace(apply_arrivals(self._with_withdrawn(), arrivals, self.columns))
+        with self.merges.commit() as version:
+            latest_arrivals(arrivals, self.columns).write.parquet(f"{version.path}/rows")
+        if not self.snapshots.exists() or len(self._pending()) > self.max_pending:
+            self.snapshots.replace(self._with_withdrawn(), tag=str(version.number))
 
     def read(self) -> DataFrame:
         """The records that stand, with the `change` that each has seen and the arrival behind it."""
@@ -51,7 +58,16 @@ class RecordTable:
         return standing.withColumn("change", change).drop("withdrawn", "is_original")
 
     def _with_withdrawn(self) -> DataFrame:
-        return self.snapshots.read() if self.snapshots.exists() else self.original
+        table = self.snapshots.read() if self.snapshots.exists() else self.original
+        if not (pending := self._pending()):
+            return table
+        schema = table.select(RECORD_ID, *REVISION_ORDER, "withdrawn", *self.columns).schema
+        return apply_arrivals(table, self.merges.read_parts(pending, "rows", schema), self.columns)
+
+    def _pending(self) -> list[Version]:
+        """The merges after the one that the latest snapshot's tag names."""
+        snapshot = self.snapshots.folder.latest()
+        return [merge for merge in self.merges.versions() if not snapshot or merge.number > int(snapshot.tag)]
 
 
 class CurrentScores:
@@ -80,22 +96,34 @@ class CurrentScores:
         self.table.upsert(scored.select(RECORD_ID, "arrival_id", "revision", "withdrawn", *scores), name)
 
     def catch_up(self, arrivals: DataFrame, loads: int) -> None:
-        """Take in all that was received after the last finished load, in `loads` equal spans of time.
+        """Take in all `arrivals`, by spans of their time of receipt.
 
-        Rows that turn up later with an earlier time of receipt need a `load` of their own.
+        Time before or after the spans of earlier calls is cut into `loads` equal spans. A load's name
+        holds its span and a checksum of its messages, so a span is loaded again if, and only if,
+        messages have turned up in it, however late.
         """
         received = F.col("received_at")
-        ends = [name.removeprefix(_UNTIL) for name in self.table.finished_loads() if name.startswith(_UNTIL)]
-        if ends:
-            arrivals = arrivals.where(received >= utc_time(max(map(datetime.fromisoformat, ends))))
-        first, last = arrivals.agg(F.min(received), F.max(received)).first()
-        if first is not None:
-            span = last + timedelta.resolution - first
-            for start, end in pairwise(first + span * step / loads for step in range(loads + 1)):
-                in_span = (received >= utc_time(start)) & (received < utc_time(end))
-                self.load(arrivals.where(in_span), _UNTIL + end.isoformat())
+        edges = self._span_edges(*arrivals.agg(F.min(received), F.max(received)).first(), loads)
+        timed = arrivals.withColumn("_micros", F.timestamp_diff("microsecond", utc_time(_EPOCH), received))
+        span_no = edges_passed("_micros", [(edge - _EPOCH) // timedelta.resolution for edge in edges], inclusive=True)
+        checksum = F.sum(F.xxhash64("arrival_id").cast("decimal(38,0)"))
+        for number, count, total in sorted(timed.groupBy(span_no).agg(F.count("*"), checksum).collect()):
+            start, end = edges[number - 1 : number + 1]
+            in_span = (received >= utc_time(start)) & (received < utc_time(end))
+            self.load(arrivals.where(in_span), f"{_SPAN}_{start.isoformat()}_{end.isoformat()}_{count}_{total}")
         self.table.compact()
 
     def read(self) -> DataFrame:
         """The current scores."""
         return self.table.read().where(~F.col("withdrawn")).drop("withdrawn")
+
+    def _span_edges(self, first: datetime | None, last: datetime | None, loads: int) -> list[datetime]:
+        """The ends of the finished spans, and of new ones that reach out to `first` and `last`."""
+        spans = [name.split("_") for name in self.table.finished_loads() if name.startswith(f"{_SPAN}_")]
+        edges = {datetime.fromisoformat(end) for span in spans for end in span[1:3]}
+        if first is not None:
+            low, high = min(edges, default=first), max(edges, default=first)
+            for start, end in ((first, low), (high, last + timedelta.resolution)):
+                if start < end:
+                    edges.update(start + (end - start) * step / loads for step in range(loads + 1))
+        return sorted(edges)

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabgrove.operators.grouping import latest_per_key
@@ -18,6 +19,9 @@ class KeyedTable:
     An upsert writes only its own rows, so it costs the same however large the table is, and neither
     repeating nor reordering upserts changes the outcome. Readers pick the winners. `compact` writes
     the winners out, which happens by itself once `max_pending` upserts have piled up.
+
+    Rows are filed under `buckets` hashes of their key, so that looking up a few keys opens only a
+    few files. A table keeps its number of buckets for life.
     """
 
     def __init__(
@@ -28,12 +32,14 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[str],
         max_pending: int = 50,
+        buckets: int = 1,
     ):
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
         self.key = key
         self.order = order
         self.max_pending = max_pending
+        self.buckets = buckets
 
     def finished_loads(self) -> list[str]:
         """The names of the upserts that are in the table, in the order they were made."""
@@ -47,23 +53,35 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Write the table with one row per key, so that reading it is a plain scan."""
-        if len(self._live_versions()) > 1:
+        """Write the table with one row per key, so that reading it is a plain scan.
+
+        Readers may still be scanning the rows that this replaces. Older ones that this object wrote are removed.
+        """
+        if len(live := self._live_versions()) > 1:
             self._write(self.read(), _COMPACTED)
+            self.folder.empty_own_versions(before=live[0].number)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, or only of those in the table `keys`."""
-        versions = self._live_versions()
-        rows = self.folder.read_parts(versions, "rows", self.schema)
+        versions, buckets = self._live_versions(), range(self.buckets)
+        if keys is not None and self.buckets > 1:
+            buckets = [bucket for [bucket] in keys.select(self._bucket()).distinct().collect()]
+        rows = self.folder.read_partitions(versions, "rows", "_bucket", buckets, self.schema)
         if keys is not None:
             rows = rows.join(keys, list(self.key), "left_semi")
         return latest_per_key(rows, self.key, self.order) if len(versions) > 1 else rows
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
     def _live_versions(self) -> list[Version]:
         versions = self.folder.versions()
         compactions = [index for index, version in enumerate(versions) if version.tag == _COMPACTED]
         return versions[max(compactions, default=0) :]
 
     def _write(self, rows: DataFrame, tag: str) -> None:
+        filed = rows.withColumn("_bucket", self._bucket())
+        if self.buckets > 1:
+            filed = filed.repartition("_bucket")
         with self.folder.commit(tag) as version:
-            rows.write.parquet(f"{version.path}/rows")
+            filed.write.partitionBy("_bucket").parquet(f"{version.path}/rows")

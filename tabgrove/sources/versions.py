@@ -65,6 +65,25 @@ class VersionedFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*found)
 
+    def read_partitions(
+        self, versions: Sequence[Version], part: str, column: str, values: Sequence[int], schema: str | StructType
+    ) -> DataFrame:
+        """Like `read_parts` for a `part` that is partitioned by `column`, but opens only those `values`.
+
+        `schema` does not include `column`.
+        """
+        choices = ",".join(map(str, values))
+        patterns = [self._hadoop_path(f"{version.path}/{part}/{column}={{{choices}}}") for version in versions if values]
+        found = [status.getPath().toString() for pattern in patterns for status in self._files.globStatus(pattern) or []]
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*found)
+
+    def empty_own_versions(self, before: int) -> None:
+        """Remove the rows of the versions below the number `before` that this object wrote; their tags stay."""
+        while self._written_here and self._written_here[0].number < before:
+            self._files.delete(self._hadoop_path(f"{self._written_here.pop(0).path}/rows"), True)
+
     def discard_own_versions(self, keep: int) -> None:
         """Remove all but the last `keep` versions that this object wrote; others are not touched."""
         while len(self._written_here) > keep:
