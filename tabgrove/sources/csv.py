@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrove.functions.values import column, parse_number
-from tabgrove.runtime import collect_bounded, spread, written
+from tabgrove.runtime import spread, written
 
 WELL_FORMED = "has_all_fields"
 
 # Each type holds all values of the types before it.
 _TYPES = ("int", "bigint", "double", "string")
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_FIELD = r'(?:(?:"[^"]*")++(?=,|\z)|[^,]*)'
-_PARSER_MAX_FIELDS = 20_480
-_MAX_HEADER_SPELLINGS = 100
+_FIELD = r'(?:"[^"]*+")*+[^,]*+'
 _DIALECT = {"escape": '"'}
 _UNPARSED = "_unparsed"
 
@@ -71,12 +69,17 @@ def line_key(lines: DataFrame) -> list[str]:
 
 def common_header(lines: DataFrame) -> tuple[str, ...]:
     """The field names in the files' first lines. Fields go by position, so all files must agree."""
-    first_lines = lines.where(F.col("line_no") == 1).select("line").distinct()
-    spellings = collect_bounded(first_lines, _MAX_HEADER_SPELLINGS, "different header lines")
-    headers = {tuple(names) for names in csv.reader(row.line for row in spellings)}
-    if len(headers) != 1:
-        raise ValueError(f"The files must share one header, but have {sorted(headers) or 'none'}.")
-    return headers.pop()
+    first_lines = lines.where(F.col("line_no") == 1).select("line")
+    [example] = first_lines.agg(F.min("line")).first()
+    if not example:
+        raise ValueError("The files must share one header, but one has none.")
+    header = tuple(next(csv.reader([example])))
+    places = [f"field_{number}" for number in range(len(header))]
+    names = F.array(*(F.coalesce(place, F.lit("")) for place in places))
+    other = split_fields(first_lines, places).where(~F.col(WELL_FORMED) | (names != F.lit(list(header)))).first()
+    if other is not None:
+        raise ValueError(f"The files must share one header, but have {example!r} and {other.line!r}.")
+    return header
 
 
 def stream_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
@@ -99,8 +102,7 @@ def split_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     schema = F.lit(_text_schema([*header, _UNPARSED]).toDDL())
     # Spark's parser fails on a line with too many fields, so it gets just one of the surplus ones.
     without_surplus = F.regexp_extract("line", rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(header)}}}", 0)
-    line = F.when(F.octet_length("line") < _PARSER_MAX_FIELDS, F.col("line")).otherwise(without_surplus)
-    parsed = lines.withColumn("_fields", F.from_csv(line, schema, options))
+    parsed = lines.withColumn("_fields", F.from_csv(without_surplus, schema, options))
     fields = {name: F.col("_fields")[name] for name in header}
     well_formed = F.col("_fields")[_UNPARSED].isNull()
     return parsed.withColumns({**fields, WELL_FORMED: well_formed}).drop("_fields")

@@ -8,6 +8,12 @@ from tabgrove.session import local_session
 from tests import awkward
 
 
+def _data_folder(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=min(os.cpu_count(), 8))
@@ -33,13 +39,13 @@ def as_if_large(spark, monkeypatch):
 @pytest.fixture(scope="session")
 def small_dir():
     """About a thousand rows per table."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About ten thousand rows per table, enough to measure a model's accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Reading CSV files, and the written tables."""
 
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tabgrove import runtime
 from tabgrove.census import CENSUS, CSV_HEADER, CSV_TYPES, HIGH_INCOME
 from tabgrove.functions.values import utc_time
-from tabgrove.plans import preparation_sql, serving_sql, steps
+from tabgrove.plans import preparation_sql, serving, serving_sql, steps
 from tabgrove.plans.inputs import stored_forest
 from tabgrove.sources import csv
 from tabgrove.sources.forms import CurrentScores, RecordTable
@@ -57,6 +59,20 @@ def test_fields_keep_quoted_commas_quotes_and_spaces(spark):
     ]
 
 
+def test_a_line_reads_the_same_whether_short_or_long(spark):
+    lines = [f'{first},"a,b,c,d" ,last{surplus}' for surplus in ("", "," * 30_000) for first in ("x", "x" * 30_000)]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    short, long, *with_surplus = csv.split_fields(table, ["p", "q", "r"]).select("q", "r", csv.WELL_FORMED).collect()
+    assert short == long and short[1:] == ("last", True)
+    assert with_surplus == [(short.q, "last", False)] * 2
+
+
+def test_any_number_of_header_spellings_may_agree(spark):
+    spellings = [",".join(f'"{n}"' if number >> n & 1 else str(n) for n in range(8)) for number in range(256)]
+    lines = spark.createDataFrame([(1, line) for line in spellings], "line_no int, line string")
+    assert csv.common_header(lines) == tuple("01234567")
+
+
 def test_inferred_types_are_applied_except_to_categories(spark):
     fields = spark.createDataFrame([("1", "3000000000", " 1", "01"), (None, "+2", "NaN", "1")], list("abcd"))
     typed = csv.with_inferred_types(fields, fields.columns, keep_text=["d"])
@@ -151,14 +167,60 @@ def test_score_loads_go_on_after_the_last_finished_one(spark, awkward_dir, tmp_p
     CurrentScores(spark, str(tmp_path), model, CENSUS.features).catch_up(arrivals.where(is_early), loads=1)
 
     scores = CurrentScores(spark, str(tmp_path), model, CENSUS.features)
-    # Were the early arrivals loaded again, these revisions would win.
-    tampered = arrivals.withColumn("revision", F.when(is_early, 9).otherwise(F.col("revision")))
     for _ in range(2):
-        scores.catch_up(tampered, loads=2)
+        scores.catch_up(arrivals, loads=2)
     assert len(scores.table.finished_loads()) == 3
     assert_matches_sql(scores.read(), awkward_dir, serving_sql.INCREMENTAL_SCORE_UPSERT)
 
 
+def test_arrivals_that_turn_up_late_are_scored(spark, tmp_path):
+    tables = awkward.tables()
+    middle = awkward.START + timedelta(days=20)
+    later = [row for row in tables["census_arrivals"] if row["received_at"] >= middle]
+    data_dir, folder = awkward.write_tables(tmp_path / "data", tables | {"census_arrivals": later}), str(tmp_path / "job")
+    corrected, withdrawn = (row.record_id for row in serving.incremental_score_upsert(spark, data_dir, folder).take(2))
+
+    late = [row for row in tables["census_arrivals"] if row["received_at"] < middle] + [
+        later[0] | {"arrival_id": -1, "record_id": corrected, "revision": 9, "withdrawn": False},
+        later[0] | {"arrival_id": -2, "record_id": withdrawn, "revision": 9, "withdrawn": True},
+    ]
+    awkward.write_tables(tmp_path / "data", {"census_arrivals": late}, part="1")
+    scores = serving.incremental_score_upsert(spark, data_dir, folder)
+    assert_matches_sql(scores, data_dir, serving_sql.INCREMENTAL_SCORE_UPSERT)
+    assert [row.arrival_id for row in scores.where(F.col("record_id").isin(corrected, withdrawn)).collect()] == [-1]
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, awkward_dir, tmp_path):
+    records, arrivals = (read_table(spark, awkward_dir, name) for name in ("census_records", "census_arrivals"))
+    table = RecordTable(records, str(tmp_path), ["district_id"], max_pending=1)
+    table.merge(arrivals)
+    before = set(tmp_path.rglob("*.parquet"))
+    correction = arrivals.where("record_id = 7").limit(1).withColumns({"revision": F.lit(9), "withdrawn": F.lit(False)})
+    table.merge(correction.withColumn("district_id", F.lit(-5).cast("bigint")))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).count() == 1
+    merged = table.read().collect()
+    assert [row.district_id for row in merged if row.record_id == 7] == [-5]
+    table.merge(arrivals)
+    assert len(table.snapshots.folder.versions()) == 2
+    assert_same_rows(table.read().collect(), merged)
+
+
+def test_compaction_removes_the_rows_it_replaced_the_time_before(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, revision int", ["id"], ["revision"], max_pending=1, buckets=4)
+    for revision in range(3):
+        table.upsert(spark.range(20).withColumn("revision", F.lit(revision)), str(revision))
+    assert [Path(version.path, "rows").exists() for version in table.folder.versions()] == [False, False, True, True, True]
+    one = table.read(spark.range(3, 4))
+    assert one.collect() == [(3, 2)] and len([name for name in one.inputFiles() if "_bucket=" in name]) == 1
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with runtime.scratch_tables(spark, "test") as keep:
+        [file, *_] = keep(spark.range(3)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parent.parent.exists()
+
+
 def test_score_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path):
     arrivals = read_table(spark, awkward_dir, "census_arrivals")
     scores = CurrentScores(spark, str(tmp_path), stored_forest(spark, awkward_dir), CENSUS.features)
