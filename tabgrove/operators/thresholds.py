@@ -3,24 +3,22 @@
 A threshold selects the scores whose p0, the probability of class 0, is strictly below it.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrove.functions import metrics
 from tabgrove.functions.values import edges_passed, literal_array
 from tabgrove.operators.evaluation import has_loss
 from tabgrove.operators.grouping import first_near_best, with_rank, with_running_totals
-from tabgrove.runtime import collect_bounded
 
 # A threshold above every probability.
 SELECT_ALL = 1.01
 
-# Scenarios are a short list kept by hand, and are written into the query plan.
-MAX_SCENARIOS = 1_000
-
 MCC_TOLERANCE = 1e-12
 
 
@@ -34,17 +32,43 @@ class Scenario(NamedTuple):
 
 
 def collect_scenarios(table: DataFrame) -> list[Scenario]:
-    """The rows of a scenario table."""
-    rows = collect_bounded(table.select(*Scenario._fields), MAX_SCENARIOS, "scenarios")
-    return [Scenario(*row) for row in rows]
+    """The rows of a scenario table. They are parameters of a job, and do not grow with its data."""
+    return [Scenario(*row) for row in table.select(*Scenario._fields).collect()]
 
 
 def for_each_scenario(summary: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
     """Repeat each row of an aggregated table once per scenario, with that scenario's columns."""
-    amounts = [amount for s in scenarios for amount in (s.gain_true_positive, s.cost_false_positive)]
-    money = "bigint" if all(isinstance(amount, int) for amount in amounts) else "double"
-    fields = f"scenario_id bigint, gain_true_positive {money}, cost_false_positive {money}, threshold double"
-    return summary.select("*", F.inline(literal_array((s._asdict() for s in scenarios), f"struct<{fields}>")))
+    return summary.select("*", F.inline(_as_array(scenarios)))
+
+
+def priced(
+    tallies: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
+    """For each group and scenario: the sums of the columns `totals`, and the `tp`, `fp` and `gain` at its threshold.
+
+    `tallies` are class tallies by p0 rounded down to the thresholds. Each passes the running totals
+    on to the scenarios between it and the one before, so the work is tallies plus results, not their product.
+    """
+    ordered = sorted(scenarios, key=lambda scenario: scenario.threshold)
+    passed = edges_passed("p0", [scenario.threshold for scenario in ordered], inclusive=True)
+    group = Window.partitionBy(*by)
+    rising = group.orderBy("_passed")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here, tp, fp = F.col("_passed"), F.sum("positives").over(so_far), F.sum("negatives").over(so_far)
+
+    def stretch(first: Column, stop: Column, tp: Column, fp: Column) -> Column:
+        return F.struct(first.alias("_first"), stop.alias("_stop"), tp.alias("tp"), fp.alias("fp"))
+
+    below = stretch(F.lag(here, 1, 0).over(rising), here, tp - F.col("positives"), fp - F.col("negatives"))
+    above_last = stretch(here, F.when(F.lead(here).over(rising).isNull(), len(ordered)).otherwise(here), tp, fp)
+    own_scenarios = F.slice(_as_array(ordered), F.col("_first") + 1, F.col("_stop") - F.col("_first"))
+    return (
+        tallies.withColumn("_passed", F.coalesce(passed, F.lit(len(ordered))))
+        .select(*by, *(F.sum(name).over(group).alias(name) for name in totals), F.array(below, above_last).alias("_both"))
+        .select(*by, *totals, F.inline("_both"))
+        .select("*", F.inline(own_scenarios))
+        .select(*by, "scenario_id", *totals, "tp", "fp", scenario_gain())
+    )
 
 
 def scenario_gain() -> Column:
@@ -72,13 +96,7 @@ def gain_by_scenario(
     scores: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = ()
 ) -> DataFrame:
     """What each scenario selects at its own threshold, and what that earns. One scan serves all."""
-    bands = _tally_between(scores, by, [scenario.threshold for scenario in scenarios])
-    return (
-        for_each_scenario(bands, scenarios)
-        .groupBy(*by, "scenario_id", "gain_true_positive", "cost_false_positive")
-        .agg(*selected_counts(F.col("threshold")))
-        .select(*by, "scenario_id", "tp", "fp", scenario_gain())
-    )
+    return priced(_tally_between(scores, by, [scenario.threshold for scenario in scenarios]), scenarios, by)
 
 
 def gain_by_threshold(
@@ -127,21 +145,15 @@ def most_gainful_thresholds(
     is_highest = F.col("fn") + F.col("tn") == F.col("positives") + F.col("negatives")
     cuts = F.when(is_highest, F.array(this_cut, everyone)).otherwise(F.array(this_cut))
 
-    def best_for(scenario: Scenario) -> Column:
-        gain = metrics.gain(scenario.gain_true_positive, scenario.cost_false_positive)
-        scenario_id = F.lit(scenario.scenario_id).cast("bigint").alias("scenario_id")
-        return F.min_by(F.struct(scenario_id, "best_threshold", "tp", "fp", gain), F.struct(-gain, "best_threshold"))
-
-    # Each scenario is an aggregate of its own, so the many cuts are not repeated for each.
-    no_results = "struct<scenario_id bigint, best_threshold double, tp bigint, fp bigint, gain bigint>"
-    results = F.array(*map(best_for, scenarios)) if scenarios else literal_array([], no_results)
+    candidates = _convex_corners(all_cuts(scores, by).select(*by, F.inline(cuts)), by)
+    gain = F.col("gain")
+    best = F.min_by(F.struct("best_threshold", "tp", "fp", gain), F.struct(-gain, "best_threshold"))
     return (
-        all_cuts(scores, by)
-        .select(*by, F.inline(cuts))
-        .groupBy(*by)
-        .agg(results.alias("results"))
-        .select(*by, F.inline("results"))
-        .where(F.col("scenario_id").isNotNull())
+        for_each_scenario(candidates, scenarios)
+        .withColumn("gain", scenario_gain())
+        .groupBy(*by, "scenario_id")
+        .agg(best.alias("best"))
+        .select(*by, "scenario_id", "best.*")
     )
 
 
@@ -197,3 +209,41 @@ def _tally_between(scores: DataFrame, by: Sequence[str], thresholds: Sequence[fl
     return scores.groupBy(*by, rounded_down(thresholds).alias("p0")).agg(
         *metrics.class_tallies(F.col("label"))
     )
+
+
+def _as_array(scenarios: Sequence[Scenario]) -> Column:
+    amounts = [amount for s in scenarios for amount in (s.gain_true_positive, s.cost_false_positive)]
+    money = "bigint" if all(isinstance(amount, int) for amount in amounts) else "double"
+    fields = f"scenario_id bigint, gain_true_positive {money}, cost_false_positive {money}, threshold double"
+    return literal_array((scenario._asdict() for scenario in scenarios), f"struct<{fields}>")
+
+
+def _convex_corners(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The few cuts that can be best: a gain is linear in (fp, tp), so it first peaks at a corner of their hull.
+
+    Each batch keeps the corners of its own cuts, which include those of all.
+    """
+
+    def corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[name].to_pylist() for name in ("fp", "tp", *by)]
+            groups = defaultdict(list)
+            for row, (fp, tp, *group) in enumerate(zip(*columns)):
+                groups[tuple(group)].append((fp, tp, row))
+            chains = [chain for points in map(sorted, groups.values()) for chain in (points, points[::-1])]
+            yield batch.take(pa.array(sorted({row for chain in chains for *_, row in _half_hull(chain)}), pa.int64()))
+
+    return cuts.mapInArrow(corners, cuts.schema)
+
+
+def _half_hull(points: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Andrew's monotone chain: the sorted points at which the boundary turns left."""
+    hull = []
+    for point in points:
+        while len(hull) > 1:
+            (x0, y0, _), (x1, y1, _) = hull[-2:]
+            if (x1 - x0) * (point[1] - y0) > (y1 - y0) * (point[0] - x0):
+                break
+            hull.pop()
+        hull.append(point)
+    return hull

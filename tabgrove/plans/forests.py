@@ -6,22 +6,13 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions import metrics
-from tabgrove.functions.values import literal_array
 from tabgrove.models.forest import RandomForest, export_forest, feature_importance
 from tabgrove.operators import thresholds
 from tabgrove.operators.evaluation import bind_scores, report
-from tabgrove.operators.splitting import fold_no, in_sample, split
+from tabgrove.operators.splitting import fold_no, in_sample, split, with_side
 from tabgrove.plans.inputs import RECORD_KEY, gain_scenarios, labelled_records
 from tabgrove.roles import LABEL
-from tabgrove.runtime import (
-    collect_bounded,
-    computed,
-    in_parallel,
-    local_frame,
-    spread,
-    union_all,
-    work_folder,
-)
+from tabgrove.runtime import computed, in_parallel, local_frame, scratch_folder, spread, union_all, work_folder
 from tabgrove.sources.tables import read_table
 from tabgrove.sources.versions import write_snapshot
 
@@ -31,8 +22,6 @@ TRAIN_PERCENTS = (1, 10, 50, 100)
 # The share of the training side on which thresholds are chosen. The forest does not learn from it.
 TUNING_SHARE = 0.2
 
-MAX_REGIONS = 10_000
-
 _HOLDOUT_SCHEMA = "n bigint, accuracy double, majority_baseline double, log_loss double"
 
 
@@ -114,27 +103,29 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test a forest for each region.
 
     Every forest is a distributed job of its own, so a region may be of any size. One scan sorts
-    the records into a table partitioned by region, and each job reads only its own part.
+    the records into a table partitioned by region, and each job reads only its own part. The
+    largest start first, and a small one needs two cores, so half as many run at once as there are cores.
     """
     districts = read_table(spark, data_dir, "districts").where(F.col("region_name").isNotNull())
-    names = collect_bounded(districts.select("region_name").distinct(), MAX_REGIONS, "regions")
-    names = sorted(row.region_name for row in names)
-    region_no = F.array_position(literal_array(names, "string"), F.col("region_name")) - 1
     records = labelled_records(spark, data_dir, keep=["district_id"]).join(
-        districts.select("district_id", region_no.alias("region_no")), "district_id"
+        districts.select("district_id", "region_name", F.concat(F.lit("r"), F.md5("region_name")).alias("region_key")),
+        "district_id",
     )
-    path = work_folder(spark, "records-by-region")
-    records.write.partitionBy("region_no").parquet(path)
-    records = spark.read.schema(records.schema).parquet(path)
-    sizes = records.groupBy("region_no").agg(F.count("*").alias("records"), *metrics.class_tallies(F.col(LABEL)))
-
-    def train_and_test(region: Row) -> tuple:
-        train, test = split(records.where(F.col("region_no") == region.region_no), RECORD_KEY)
-        holdout = _holdout_metrics(train, train.count(), test)
-        return names[region.region_no], region.records, region.positives, *holdout
-
-    largest_first = sorted(sizes.collect(), key=lambda region: -region.records)
-    rows = in_parallel(spark, train_and_test, largest_first)
+    with scratch_folder(spark, "records-by-region") as path:
+        records.write.partitionBy("region_key").parquet(path)
+        records = spark.read.schema(records.schema).parquet(path)
+        sizes = with_side(records, RECORD_KEY).groupBy("region_key", "region_name").agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("side") == "train").alias("train_rows"),
+            *metrics.class_tallies(F.col(LABEL)),
+        )
+
+        def train_and_test(region: Row) -> tuple:
+            train, test = split(records.where(F.col("region_key") == region.region_key), RECORD_KEY)
+            return region.region_name, region.records, region.positives, *_holdout_metrics(train, region.train_rows, test)
+
+        largest_first = sorted(sizes.collect(), key=lambda region: -region.records)
+        rows = in_parallel(spark, train_and_test, largest_first, max(spark.sparkContext.defaultParallelism // 2, 1))
     return local_frame(spark, rows, f"region_name string, records bigint, positives bigint, {_HOLDOUT_SCHEMA}")
 
 

@@ -6,25 +6,24 @@ snapshot, so a repeated batch only writes the same table again.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tabgrove.functions import metrics
 from tabgrove.functions.probability import is_binary, outcome
-from tabgrove.functions.values import utc_time
 from tabgrove.operators import thresholds
 from tabgrove.operators.breakdowns import runs_below_baseline
 from tabgrove.operators.evaluation import bind_scores, tally
+from tabgrove.operators.grouping import salted_join
 from tabgrove.operators.revisions import labelled_checks
 from tabgrove.operators.thresholds import Scenario
 from tabgrove.roles import Roles
 from tabgrove.sources.tables import SCHEMAS
-from tabgrove.sources.versions import SnapshotTable, Version, VersionedFolder
+from tabgrove.sources.versions import SnapshotTable, VersionedFolder
 from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
 
@@ -136,13 +135,7 @@ class GainLedger(StreamJob):
         return self._read_appended("late_scores", SCHEMAS["score_log"])
 
     def _write_ledger(self, tallies: DataFrame, _: int) -> None:
-        entry = ["model_name", "scored_day", "scenario_id"]
-        self.ledger.replace(
-            thresholds.for_each_scenario(tallies, self.scenarios)
-            .groupBy(*entry, "gain_true_positive", "cost_false_positive")
-            .agg(*metrics.summed("on_time", "late"), *thresholds.selected_counts(F.col("threshold")))
-            .select(*entry, "on_time", "late", "tp", "fp", thresholds.scenario_gain())
-        )
+        self.ledger.replace(thresholds.priced(tallies, self.scenarios, ["model_name", "scored_day"], ["on_time", "late"]))
 
 
 class VerifiedOutcomes(StreamJob):
@@ -150,8 +143,9 @@ class VerifiedOutcomes(StreamJob):
 
     Either side may come first or arbitrarily late, so no message can ever be forgotten. A join of
     two streams would keep them all in state, and would give all scores of a much-scored record to
-    one task. Here they are kept in Parquet instead, and each micro-batch is joined with the stretch
-    of that history which is near it in time. Spark splits the hot keys of such a join.
+    one task. Here they are kept in Parquet instead, filed by periods of 30 days, and a micro-batch
+    opens only its own periods and their neighbours. The join is on record and period, so scores
+    meet only the checks near them in time, and the scores of one record are spread by a salt.
     """
 
     WITHIN = timedelta(days=30)
@@ -186,30 +180,27 @@ class VerifiedOutcomes(StreamJob):
 
     def _match(self, messages: DataFrame, batch_id: int) -> None:
         """Commit a batch's new messages together with the pairs that they complete."""
-        first, last = messages.agg(F.min("time"), F.max("time")).first()
-        if first is None:
-            return
-        tag, finished = f"{batch_tag(batch_id)}_{first.isoformat()}_{last.isoformat()}", self.batches.versions()
+        tag, finished = batch_tag(batch_id), self.batches.versions()
         if finished and finished[-1].tag == tag:
             return
-        # Copies of a message have its time, so this stretch also holds all that the batch repeats.
-        earlier = self._history(finished, first - self.WITHIN, last + self.WITHIN, messages.schema)
+        # There are twelve periods in a year, however many messages. A message's copies share its period.
+        periods = [period for [period] in messages.select(self._period("time")).distinct().collect()]
+        if not periods:
+            return
+        near = sorted({period + step for period in periods for step in (-1, 0, 1)})
+        earlier = self.batches.read_partitions(finished, "messages", "period", near, messages.schema)
         with self.batches.commit(tag) as version:
             unseen = messages.distinct().join(earlier, ["kind", "id"], "left_anti")
-            unseen.sortWithinPartitions("kind", "time").write.parquet(f"{version.path}/messages")
-            new = self.batches.read_parts([version], "messages", messages.schema)
-            pairs = self._pairs(new, earlier.unionByName(new)).union(self._pairs(earlier, new))
+            filed = unseen.withColumn("period", self._period("time")).sortWithinPartitions("period", "kind")
+            filed.write.partitionBy("period").parquet(f"{version.path}/messages")
+            new = self.batches.read_partitions([version], "messages", "period", periods, messages.schema)
+            pairs = self._pairs(new, earlier.unionByName(new))
+            if finished:
+                pairs = pairs.union(self._pairs(earlier, new))
             pairs.write.parquet(f"{version.path}/pairs")
 
-    def _history(self, batches: Sequence[Version], start: datetime, end: datetime, schema: StructType) -> DataFrame:
-        """The messages from `start` to `end`. The times in a batch's tag say whether to open it."""
-
-        def overlaps(batch: Version) -> bool:
-            first, last = map(datetime.fromisoformat, batch.tag.split("_")[1:])
-            return first <= end and last >= start
-
-        messages = self.batches.read_parts(list(filter(overlaps, batches)), "messages", schema)
-        return messages.where(F.col("time").between(utc_time(start), utc_time(end)))
+    def _period(self, time: str) -> Column:
+        return F.floor(F.unix_date(F.col(time).cast("date")) / self.WITHIN.days)
 
     def _pairs(self, scores_among: DataFrame, checks_among: DataFrame) -> DataFrame:
         scores = scores_among.where(F.col("kind") == "score").select(
@@ -219,8 +210,11 @@ class VerifiedOutcomes(StreamJob):
             F.col("id").alias("check_id"), F.col("time").alias("checked_at"), "record_id", "label"
         )
         scored_at, label = F.col("time"), F.col("label")
+        own = self._period("time")
+        scores = scores.withColumn("period", F.explode(F.array(own, own + 1)))
+        checks = checks.withColumn("period", self._period("checked_at"))
         return (
-            scores.join(checks, "record_id")
+            salted_join(scores, checks, ["record_id", "period"], ["score_id"])
             .where(F.col("checked_at").between(scored_at, scored_at + self.WITHIN))
             .select(
                 "score_id",
