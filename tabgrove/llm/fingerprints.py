@@ -62,8 +62,9 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity. Two empty fingerprints show nothing in common, so they give 0."""
-    return F.size(F.array_intersect(first, second)) / F.greatest(F.size(F.array_union(first, second)), F.lit(1))
+    """The estimated Jaccard similarity. Equal fingerprints give 1, also if both are empty."""
+    shared, together = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
+    return F.coalesce(F.try_divide(shared, together), F.lit(1.0))
 
 
 def as_text(sketch: Column) -> Column:

@@ -32,4 +32,4 @@ def test_estimates_hold_between_very_unequal_texts_and_after_merging(spark):
         fingerprints.resemblance(nothing, nothing),
     ).collect()
     assert row[:3] == (pytest.approx(0.5, abs=0.12), pytest.approx(0.01, abs=0.004), pytest.approx(1, abs=0.03))
-    assert row[3:] == (None, 0.0)
+    assert row[3:] == (None, 1.0)
