@@ -15,9 +15,11 @@ from tabgrove.operators.revisions import RECORD_ID, REVISION_ORDER, is_withdrawn
 from tabgrove.roles import Roles
 from tabgrove.runtime import broadcast_if_small, cached
 from tabgrove.sources.upserts import KeyedTable
-from tabgrove.sources.versions import SnapshotTable
+from tabgrove.sources.versions import SnapshotTable, Version, VersionedFolder
 from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
+_TOTALS = "totals-"
+
 
 class CsvIngest(StreamJob):
     """Cleans CSV lines as they land and appends them to a labelled table.
@@ -118,12 +120,16 @@ class UnseenCategories(StreamJob):
 class EncodingRefresh(StreamJob):
     """Keeps the vocabularies and means of `records` current as forms arrive, change or are withdrawn.
 
-    The records are counted once. After that a micro-batch looks up only the forms it touches,
-    subtracts the values they had and adds the new ones. Sums are decimals, so a value that is
-    subtracted again leaves no rounding behind.
+    The records are counted once, and filed in buckets of about `BUCKET_ROWS`. After that a
+    micro-batch opens only the buckets of the forms it touches, and writes only what it changes: the
+    values that those forms had, negated, and the new ones. Readers add the changes up and rank
+    them. Sums are decimals, so a value that is subtracted again leaves no rounding behind.
     """
 
-    SCHEMA = "feature string, category string, n bigint, category_index int, mean_value double, total decimal(38,9)"
+    BUCKET_ROWS = 250_000
+    # After so many batches of changes, the next one writes the totals instead.
+    MAX_PENDING = 50
+    SCHEMA = "feature string, category string, n bigint, total decimal(38,9)"
 
     def __init__(self, records: DataFrame, folder: str, roles: Roles, interval: str | None = None):
         super().__init__(records.sparkSession, folder, interval)
@@ -135,33 +141,51 @@ class EncodingRefresh(StreamJob):
             F.lit(False).alias("withdrawn"),
             *roles.features,
         )
-        self.statistics = SnapshotTable(self.spark, self._path("statistics"), self.SCHEMA)
-        self.changed_forms = KeyedTable(
-            self.spark, self._path("changed_forms"), self.records.schema, [RECORD_ID], REVISION_ORDER
-        )
+        self.counts = VersionedFolder(self.spark, self._path("counts"))
+        self.forms: KeyedTable | None = None
 
     def start(self, arrivals: DataFrame) -> list[StreamingQuery]:
-        if not self.statistics.exists():
-            self._write_statistics(self._contributions(self.records.withColumn("sign", F.lit(1))), "records")
+        """The tag of the first counts records the number of buckets."""
+        if not self.counts.latest():
+            buckets = self.records.count() // self.BUCKET_ROWS + 1
+            self._write_counts(self._contributions(self.records.withColumn("sign", F.lit(1))), str(buckets))
+        buckets = int(self.counts.versions()[0].tag)
+        self.forms = KeyedTable(
+            self.spark, self._path("forms"), self.records.schema, [RECORD_ID], REVISION_ORDER, buckets=buckets
+        )
+        if not self.forms.finished_loads():
+            self.forms.upsert(self.records, "records")
         return [self._on_each_batch(arrivals, "statistics", self._apply)]
 
     def read(self) -> DataFrame:
         """A row per category with its count and index, and per continuous feature with its mean."""
-        return self.statistics.read().drop("total")
+        # Continuous features keep their row even when no value is left.
+        continuous = self.spark.range(1).select(F.explode(F.lit(list(self.roles.continuous))).alias("feature"))
+        changes = self.counts.read_parts(self._live_counts(), "rows", self.SCHEMA)
+        is_category = F.col("category").isNotNull()
+        totals = _summed(changes.unionByName(continuous, allowMissingColumns=True)).where(~is_category | (F.col("n") > 0))
+        ranked = with_rank(totals, ["feature"], [F.desc("n"), "category"], "rank", "size")
+        index = F.when(is_category, F.col("rank").cast("int")).alias("category_index")
+        mean = F.try_divide(F.col("total").cast("double"), "n").alias("mean_value")
+        return ranked.select("feature", "category", "n", index, mean)
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Write the statistics first and the forms second, so a repeated batch can tell what is left."""
+        """Write the counts first and the forms second, so a repeated batch can tell what is left."""
         batch = batch_tag(batch_id)
         with cached(self._cleaned(latest_arrivals(arrivals, self.roles.features))) as incoming:
-            if self.statistics.folder.latest().tag != batch:
-                changes = self._contributions(self._replacements(incoming))
-                self._write_statistics(changes.unionByName(self.statistics.read().select(changes.columns)), batch)
-            self.changed_forms.upsert(incoming, batch)
+            if self.counts.latest().tag.removeprefix(_TOTALS) != batch:
+                changes, live = self._contributions(self._replacements(incoming)), self._live_counts()
+                if len(live) > self.MAX_PENDING:
+                    earlier = self.counts.read_parts(live, "rows", self.SCHEMA)
+                    self._write_counts(changes.unionByName(earlier), _TOTALS + batch)
+                    self.counts.empty_own_versions(before=live[0].number)
+                else:
+                    self._write_counts(changes, batch)
+            self.forms.upsert(incoming, batch)
 
     def _replacements(self, incoming: DataFrame) -> DataFrame:
         """The forms that `incoming` supersedes with the `sign` -1, and their successors with +1."""
-        keys = broadcast_if_small(incoming.select(RECORD_ID))
-        known = self.records.join(keys, RECORD_ID, "left_semi").unionByName(self.changed_forms.read(keys))
+        known = self.forms.read(broadcast_if_small(incoming.select(RECORD_ID)))
         form = F.struct(*REVISION_ORDER, "withdrawn", *self.roles.features)
         before = latest_per_key(known, [RECORD_ID], REVISION_ORDER).select(RECORD_ID, form.alias("old"))
         old, new = F.col("old"), F.col("new")
@@ -181,20 +205,19 @@ class EncodingRefresh(StreamJob):
             "feature", "category", sign.cast("bigint").alias("n"), (sign * value).cast("decimal(38,9)").alias("total")
         )
 
-    def _write_statistics(self, contributions: DataFrame, tag: str) -> None:
-        # Continuous features keep their row even when no value is left.
-        continuous = self.spark.range(1).select(F.explode(F.lit(list(self.roles.continuous))).alias("feature"))
-        is_category = F.col("category").isNotNull()
-        totals = (
-            contributions.unionByName(continuous, allowMissingColumns=True)
-            .groupBy("feature", "category")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("total").alias("total"))
-            .where(~is_category | (F.col("n") > 0))
-        )
-        ranked = with_rank(totals, ["feature"], [F.desc("n"), "category"], "rank", "size")
-        index = F.when(is_category, F.col("rank").cast("int")).alias("category_index")
-        mean = F.try_divide(F.col("total").cast("double"), "n").alias("mean_value")
-        self.statistics.replace(ranked.select("feature", "category", "n", index, mean, "total"), tag)
+    def _live_counts(self) -> list[Version]:
+        versions = self.counts.versions()
+        return versions[max((at for at, v in enumerate(versions) if v.tag.startswith(_TOTALS)), default=0) :]
+
+    def _write_counts(self, contributions: DataFrame, tag: str) -> None:
+        with self.counts.commit(tag) as version:
+            _summed(contributions).write.parquet(f"{version.path}/rows")
 
     def _cleaned(self, forms: DataFrame) -> DataFrame:
         return cast_numerics(fill_categoricals(forms, self.roles.categorical), self.roles.continuous)
+
+
+def _summed(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("feature", "category").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("total").alias("total")
+    )

@@ -1,7 +1,7 @@
 """The streaming jobs end with the same tables however their input is cut up and interrupted."""
 
 from datetime import timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pytest
@@ -18,8 +18,9 @@ from tabgrove.sources.csv import stream_csv
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.tables import read_table, stream_table
 from tabgrove.sources.upserts import KeyedTable
+from tabgrove.sources.versions import VersionedFolder
 from tabgrove.streaming import census, census_sql
-from tabgrove.streaming.intake import CsvIngest
+from tabgrove.streaming.intake import CsvIngest, EncodingRefresh
 from tabgrove.streaming.monitoring import GainLedger
 from tabgrove.streaming.retraining import LiveScorer, Retrainer
 from tests import awkward
@@ -57,6 +58,7 @@ def test_encoding_refresh_survives_a_stop_between_its_two_writes(spark, tmp_path
     def stop(*_):
         raise RuntimeError("stopped")
 
+    monkeypatch.setattr(EncodingRefresh, "MAX_PENDING", 1)
     folder = str(tmp_path / "job")
     census.stream_encoding_refresh(spark, land(tmp_path / "data", 0, 3), folder)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -67,6 +69,37 @@ def test_encoding_refresh_survives_a_stop_between_its_two_writes(spark, tmp_path
     assert_matches_sql(result, data_dir, census_sql.STREAM_ENCODING_REFRESH)
 
 
+def test_one_arrival_opens_one_bucket_and_writes_only_its_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(EncodingRefresh, "BUCKET_ROWS", 40)
+    tables, folder = awkward.tables(), tmp_path / "job"
+    census.stream_encoding_refresh(spark, awkward.write_tables(tmp_path / "data", tables), str(folder))
+    opened, read_partitions = [], VersionedFolder.read_partitions
+    monkeypatch.setattr(VersionedFolder, "read_partitions", lambda *a: opened.append(a[4]) or read_partitions(*a))
+    correction = tables["census_arrivals"][0] | {"record_id": 7, "revision": 9, "withdrawn": False}
+    data_dir = awkward.write_tables(tmp_path / "data", {"census_arrivals": [correction]}, part="1")
+    result = census.stream_encoding_refresh(spark, data_dir, str(folder))
+    assert_matches_sql(result, data_dir, census_sql.STREAM_ENCODING_REFRESH)
+    assert list(map(len, opened)) == [1] and len({path.name for path in folder.glob("forms/*/rows/_bucket=*")}) > 5
+    assert spark.read.parquet(f"{max(folder.glob('counts/v*'))}/rows").count() <= 2 * len(CENSUS.features)
+
+
+def test_a_record_scored_for_years_gets_its_pairs_and_a_stray_date_opens_little(spark, tmp_path, monkeypatch):
+    template, folder = awkward.tables()["score_log"][0], str(tmp_path / "job")
+    day = timedelta(days=1)
+    scores = [template | {"score_id": n, "record_id": 1, "scored_at": awkward.START + 3 * n * day} for n in range(300)]
+    checks = [{"check_id": n, "record_id": 1, "income": "?", "checked_at": awkward.START + 5 * n * day} for n in range(180)]
+    data_dir = awkward.write_tables(tmp_path / "data", {"score_log": scores[1:], "income_checks": checks})
+    census.stream_match_verified_income(spark, data_dir, folder)
+
+    opened, read_partitions = [], VersionedFolder.read_partitions
+    monkeypatch.setattr(VersionedFolder, "read_partitions", lambda *a: opened.append(a[4]) or read_partitions(*a))
+    stray = template | {"score_id": -1, "record_id": 1, "scored_at": awkward.START + 40_000 * day}
+    awkward.write_tables(tmp_path / "data", {"score_log": [scores[0], stray]}, part="1")
+    pairs = census.stream_match_verified_income(spark, data_dir, folder).select("score_id", "check_id").collect()
+    assert_same_rows(pairs, [(s, c) for s, c in product(range(300), range(180)) if 0 <= 5 * c - 3 * s <= 30])
+    assert max(map(len, opened)) == 6
+
+
 def test_late_scores_are_set_aside_once(spark, awkward_dir, tmp_path):
     ledger = GainLedger(spark, str(tmp_path), gain_scenarios(spark, awkward_dir))
     ledger.catch_up(stream_table(spark, awkward_dir, "score_log"))
