@@ -20,9 +20,7 @@ from tabgrove.runtime import local_frame
 
 LOSS_TOLERANCE = 1e-9
 
-# A small table is shuffled more often, until about this many rows stand behind each estimate.
-_SHUFFLED_ROWS = 40_000
-_MIN_SHUFFLES = 2
+SHUFFLES = 4
 
 
 def loss_by_round(model: BoosterModel, labelled: DataFrame) -> DataFrame:
@@ -69,12 +67,14 @@ def permutation_importance(
     key: Sequence[str],
     used_features: Sequence[str] | None = None,
     seed: int = DEFAULT_SEED,
+    shuffles: int = SHUFFLES,
 ) -> DataFrame:
     """How much the log-loss rises when a feature's values are shuffled among the rows.
 
     The rows are put in a random order, and each borrows from the row a fixed distance ahead. Every
-    value is thus lent equally often, and one join serves all features. A tiny table is tried at
-    every distance, which gives the exact expectation. Features outside `used_features` get 0.
+    value is thus lent equally often, and one join serves all features. The mean is over `shuffles`
+    distances; as many as there are rows give the exact expectation. Features outside
+    `used_features` get 0.
     """
     spark = labelled.sparkSession
     shuffled = list(roles.features if used_features is None else used_features)
@@ -83,7 +83,7 @@ def permutation_importance(
     if n == 0:
         return local_frame(spark, [], schema)
 
-    shuffles = min(n, max(_MIN_SHUFFLES, ceil(_SHUFFLED_ROWS / n)))
+    shuffles = min(n, shuffles)
     first = 0 if shuffles == n else 1
     drawn = labelled.select(*key, LABEL, *roles.features, uniform_draw(key, "shuffle", seed).alias("_draw"))
     rows = with_rank(drawn, [], ["_draw", *key], "_seat", "_size")

@@ -40,13 +40,17 @@ class Node(NamedTuple):
     node_value: float = 0.0
 
 
-def collect_nodes(table: DataFrame) -> list[Node]:
-    """The nodes of a node table, which needs no `missing_left` if the model has no missing marker."""
+def collect_nodes(table: DataFrame, max_nodes: int | None = MAX_NODES) -> list[Node]:
+    """The nodes of a node table, which needs no `missing_left` if the model has no missing marker.
+
+    A table of more than `max_nodes` is refused rather than brought into one process.
+    """
     if "missing_left" not in table.columns:
         table = table.withColumn("missing_left", F.lit(False))
-    rows = table.select(*Node._fields).limit(MAX_NODES + 1).toArrow()
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"A model may have at most {MAX_NODES:,} nodes.")
+    table = table.select(*Node._fields)
+    rows = (table if max_nodes is None else table.limit(max_nodes + 1)).toArrow()
+    if max_nodes is not None and len(rows) > max_nodes:
+        raise ValueError(f"The model may have at most {max_nodes:,} nodes; raise max_nodes to load it.")
     return [Node(*values) for values in zip(*rows.to_pydict().values())]
 
 

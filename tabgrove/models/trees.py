@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.probability import probability_vector, sigmoid
 from tabgrove.functions.values import column
-from tabgrove.models.nodes import Node, collect_nodes, node_table
+from tabgrove.models.nodes import MAX_NODES, Node, collect_nodes, node_table
 from tabgrove.models.walk import prepare, walk
 from tabgrove.roles import Roles
 from tabgrove.sources.stages import SavedAsTable
@@ -32,9 +32,9 @@ class TreeModel(Model, SavedAsTable):
         self.inputs, self.trees = prepare(nodes, roles, missing)
 
     @classmethod
-    def from_table(cls, table: DataFrame, roles: Roles, **settings) -> Self:
+    def from_table(cls, table: DataFrame, roles: Roles, max_nodes: int | None = MAX_NODES, **settings) -> Self:
         """The model in a node table."""
-        return cls(collect_nodes(table), roles, **settings)
+        return cls(collect_nodes(table, max_nodes), roles, **settings)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a node table."""
@@ -75,7 +75,7 @@ class TreeModel(Model, SavedAsTable):
     @classmethod
     def _from_saved_state(cls, settings: dict, table: DataFrame) -> Self:
         roles = Roles(tuple(settings["categorical"]), tuple(settings["continuous"]))
-        return cls.from_table(table, roles, missing=settings["missing"])
+        return cls.from_table(table, roles, max_nodes=None, missing=settings["missing"])
 
 
 class ForestModel(TreeModel):

@@ -3,10 +3,12 @@ from statistics import fmean
 import pytest
 
 from tabgrove.census import CENSUS
-from tabgrove.models import nodes
+from tabgrove.models import diagnostics
+from tabgrove.models.trees import BoosterModel
 from tabgrove.models.nodes import NODE_SCHEMA
 from tabgrove.plans import serving, serving_sql
-from tabgrove.plans.inputs import stored_booster
+from tabgrove.plans.inputs import labelled_records, stored_booster
+from tabgrove.sources.tables import read_table
 from tabgrove.sources.versions import SnapshotTable
 from tests import awkward, brute_force
 from tests.sql import assert_matches_sql, assert_same_rows
@@ -25,8 +27,11 @@ def test_refitted_leaves_match_brute_force(spark, awkward_dir, tmp_path):
         assert written[place].node_value == pytest.approx(new_values.get(place, 0))
 
 
-@pytest.mark.parametrize(("records", "tolerance"), [(60, 1e-9), (300, 0.1 * 3 / 300**0.5)])
-def test_permutation_importance_matches_the_mean_over_all_lenders(spark, tmp_path, records, tolerance):
+@pytest.mark.parametrize(
+    ("records", "shuffles", "tolerance"),
+    [(60, 60, 1e-9), (300, 134, 0.1 * 3 / 300**0.5), (300, diagnostics.SHUFFLES, 3 / 300**0.5)],
+)
+def test_permutation_importance_matches_the_mean_over_all_lenders(spark, tmp_path, records, shuffles, tolerance):
     tables = awkward.tables()
     rows = tables["census_records"][:records]
     data_dir = awkward.write_tables(tmp_path, tables | {"census_records": rows})
@@ -35,7 +40,9 @@ def test_permutation_importance_matches_the_mean_over_all_lenders(spark, tmp_pat
     def loss_with(replacement: dict) -> float:
         return brute_force.mean_loss(labels, [brute_force.margin(row | replacement, trees) for row in rows])
 
-    result = {row.feature: row for row in serving.booster_permutation_importance(spark, data_dir).collect()}
+    model, labelled = stored_booster(spark, data_dir), labelled_records(spark, data_dir)
+    rises = diagnostics.permutation_importance(model, labelled, CENSUS, ["record_id"], shuffles=shuffles)
+    result = {row.feature: row for row in rises.collect()}
     assert list(result) == list(CENSUS.features)
     for name, row in result.items():
         losses = {value: loss_with({name: value}) for value in {r[name] for r in rows}}
@@ -73,7 +80,8 @@ def test_no_records_give_no_diagnostics(spark, tmp_path):
         assert job(spark, data_dir).isEmpty()
 
 
-def test_a_model_too_large_for_a_task_is_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(nodes, "MAX_NODES", 10)
+def test_a_model_too_large_for_a_task_is_refused(spark, awkward_dir):
+    table = read_table(spark, awkward_dir, "booster_nodes")
     with pytest.raises(ValueError, match="at most 10 nodes"):
-        stored_booster(spark, awkward_dir)
+        BoosterModel.from_table(table, CENSUS, max_nodes=10)
+    assert len(BoosterModel.from_table(table, CENSUS, max_nodes=None).nodes) == table.count()
