@@ -68,6 +68,8 @@ class StreamJob:
             ),
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
             f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+            # Otherwise each store reserves megabytes of disk, however little it holds.
+            f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         }
         context = self.spark.sparkContext
         if context.master.startswith("local"):
