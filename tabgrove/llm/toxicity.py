@@ -30,6 +30,8 @@ _MAX_OCCURRENCES = 3
 # Before any labels are seen, one and a half toxic words give even odds, whatever the length.
 _PRIOR_CALIBRATION = np.array([-1.5, 3.0, 0.0])
 _TYPICAL_WORDS = 300
+# Every word has some tiny marginal; added up, these would make any long enough text toxic.
+_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ def _cues(texts: list[Sentences], labels: list[np.ndarray]) -> pa.Array:
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: 1, and the logarithms of its expected toxic words and of its relative length."""
-    expected, lengths = sums_by_item(marginals, offsets), np.diff(offsets)
+    expected, lengths = sums_by_item(marginals * (marginals > _NOISE), offsets), np.diff(offsets)
     return np.stack([np.ones(len(lengths)), np.log(expected + 0.15), np.log1p(lengths / _TYPICAL_WORDS)], axis=1)
 
 
