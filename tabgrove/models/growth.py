@@ -21,18 +21,22 @@ from tabgrove.models.histograms import (
     ROWS,
     Layout,
     SplitRules,
-    by_node_and_feature,
     contenders,
     histogram_of,
+    in_pieces,
     merge,
     route,
+    surroundings,
     winners,
 )
 
 # The tasks' histograms are collected only if they cannot hold more cells than this in all. Beyond
-# it they are shuffled by node and feature, and merged and searched on the executors.
+# it they are shuffled in pieces, and merged and searched on the executors.
 MAX_COLLECTED_CELLS = 1_000_000
 
+# A piece has one node, one feature and at most this many bins, however many values the feature has.
+PIECE_BINS = 100_000
+
 # The most rows that a task is given to finish a subtree: a few megabytes.
 MAX_SUBTREE_ROWS = 100_000
 
@@ -157,9 +161,15 @@ def _search_level(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarr
     if block_count * len(tree.open_nodes) * layout.starts[-1] <= MAX_COLLECTED_CELLS:
         parts = [part for part in partial_histograms.collect() if part.size]
         return [search(merge(*parts))] if parts else []
-    pieces = partial_histograms.flatMap(partial(by_node_and_feature, layout=layout))
-    merged = pieces.reduceByKey(merge, min(block_count, len(tree.open_nodes) * len(layout.sizes)))
-    return [splits for _, splits in sorted(merged.mapValues(search).collect())]
+    pieces = partial_histograms.flatMap(partial(in_pieces, layout=layout, piece_bins=PIECE_BINS))
+    ranges = layout.sizes // PIECE_BINS + 1
+    merged = pieces.reduceByKey(merge, min(block_count, len(tree.open_nodes) * int(ranges.sum())))
+    around = {}
+    if ranges.max() > 1:
+        # Three sums for each piece; the search below reads the same shuffle files again.
+        around = surroundings(merged.mapValues(lambda piece: piece[1:].sum(axis=1)).collectAsMap())
+    found = merged.map(lambda piece: (piece[0], search(piece[1], around=around.get(piece[0]))))
+    return [splits for _, splits in sorted(found.collect())]
 
 
 def _with_subtrees(tree: _Growth, sample: RDD) -> list[GrownNode]:

@@ -6,7 +6,8 @@ are spread over tasks. The formulas are those of Chen and Guestrin, "XGBoost: A
 Boosting System", KDD 2016.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -115,21 +116,35 @@ def merge(*histograms: np.ndarray) -> np.ndarray:
     return _sum_by_cell(joined[0], joined[1:])
 
 
-def by_node_and_feature(histogram: np.ndarray, layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
-    """The result of `histogram_of` in pieces that can be searched on their own, each with a key."""
-    node, feature, _ = _locate(histogram[0], layout)
-    keys = node * len(layout.sizes) + feature
-    firsts = _run_starts(keys)
-    return zip(keys[firsts].tolist(), np.split(histogram, firsts[1:], axis=1))
+def in_pieces(histogram: np.ndarray, layout: Layout, piece_bins: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The result of `histogram_of` by node, feature and range of bins. The missing bin is range -1."""
+    node, feature, bin_no = _locate(histogram[0], layout)
+    is_apart = (bin_no == layout.sizes[feature]) & (layout.sizes[feature] >= piece_bins)
+    keys = np.stack([node, feature, np.where(is_apart, -1, bin_no // piece_bins)], axis=1)
+    firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    return zip(map(tuple, keys[firsts].tolist()), np.split(histogram, firsts[1:], axis=1))
+
+
+def surroundings(piece_sums: Mapping[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """For each piece, the sums of its node and feature: in earlier ranges, in the missing bin, and in all."""
+    around, nothing = {}, np.zeros(3, np.int64)
+    for (node, feature), keys in groupby(sorted(piece_sums), key=lambda key: key[:2]):
+        keys, before = list(keys), nothing
+        missing, total = piece_sums.get((node, feature, -1), nothing), sum(piece_sums[key] for key in keys)
+        for key in keys:
+            around[key] = np.stack([before, missing, total])
+            before = before + (piece_sums[key] if key[2] >= 0 else 0)
+    return around
 
 
 def contenders(
-    histogram: np.ndarray, layout: Layout, rules: SplitRules, allowed: np.ndarray
+    histogram: np.ndarray, layout: Layout, rules: SplitRules, allowed: np.ndarray, around: np.ndarray | None = None
 ) -> np.ndarray:
     """For each node of a merged histogram, the splits that tie for its highest gain.
 
     `allowed[node, slot]` says which slots a node may test; a single row stands for all nodes.
-    Every node gets an entry, with a gain of -inf if it cannot be split.
+    Every node gets an entry, with a gain of -inf if it cannot be split. A piece that holds only
+    some of a feature's bins comes with the sums `around` it.
     """
     node, feature, bin_no = _locate(histogram[0], layout)
     sums = histogram[1:].T
@@ -142,6 +157,8 @@ def contenders(
     total = up_to[last]
     is_missing = bin_no == layout.sizes[feature]
     missing = np.where(is_missing[last, None], sums[last], 0)
+    if around is not None:
+        up_to, missing, total = up_to + around[0], missing + around[1], np.broadcast_to(around[2], total.shape)
     categorical = layout.is_categorical[feature]
 
     # A cell gives two splits: with the missing rows left, and with them right. A category goes
