@@ -19,19 +19,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.functions.values import DEFAULT_SEED
+from tabgrove.functions.values import DEFAULT_SEED, column
 from tabgrove.models import growth
 from tabgrove.models.binning import Binning
 from tabgrove.models.blocks import Block, EvolvingBlocks, packed
 from tabgrove.models.growth import GrownNode
 from tabgrove.models.histograms import Layout, SplitRules, draw_sample, route, summed_loss
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
+from tabgrove.models.slots import VectorSlots
 from tabgrove.models.trees import BoosterModel
-from tabgrove.operators.encoding import FeatureEncoder, FeatureEncoding
+from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached
 
@@ -87,23 +88,32 @@ class Round(NamedTuple):
 
 
 class BoostedTrees(Estimator):
-    """Fits a `BoosterModel` to a table with a `label`.
+    """Fits a `BoosterModel` to the columns in `roles` and the 0 or 1 in `label_col`.
 
-    The encoding is learned from the training rows unless a fitted one is given.
+    The encoding is learned from the training rows unless a fitted one is given. Without `roles` it
+    learns from the vectors in `features_col`, and gives a `PipelineModel` that scores such vectors.
     """
 
     def __init__(
         self,
-        roles: Roles,
+        roles: Roles | None = None,
         settings: BoostingSettings = BoostingSettings(),
         encoding: FeatureEncoding | None = None,
+        label_col: str = LABEL,
+        features_col: str = FEATURES,
     ):
         super().__init__()
         self.roles = roles
         self.settings = settings
         self.encoding = encoding
-
-    def _fit(self, dataset: DataFrame) -> BoosterModel:
+        self.label_col = label_col
+        self.features_col = features_col
+
+    def _fit(self, dataset: DataFrame) -> BoosterModel | PipelineModel:
+        dataset = dataset.withColumn(LABEL, column(self.label_col))
+        if self.roles is None:
+            slots = VectorSlots.of(dataset, self.features_col)
+            return PipelineModel([slots, BoostedTrees(slots.roles, self.settings).fit(slots.transform(dataset))])
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         with training_set(dataset, encoding, self.settings) as data:
             return data.model(list(data.boost(self.settings)))

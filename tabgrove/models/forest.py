@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.functions.values import DEFAULT_SEED
-from tabgrove.models.nodes import CATEGORY_THRESHOLD, MAX_NODES, Node
+from tabgrove.functions.values import DEFAULT_SEED, column
+from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
+from tabgrove.models.slots import VectorSlots
 from tabgrove.models.trees import ForestModel
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
-from tabgrove.runtime import cached, collect_bounded, local_frame, work_folder
+from tabgrove.runtime import cached, local_frame, work_folder
 
 # Spark ML keeps a bin for every slot and a bootstrap count for every tree with each training row.
 # A partition holds up to about this many of those numbers. A small table gets two to eight.
@@ -36,46 +37,55 @@ class ForestSettings:
 
 
 class RandomForest(Estimator):
-    """Fits a `PipelineModel` of an encoding and a forest to a table with a `label`.
+    """Fits a `PipelineModel` of an encoding and a forest to the columns in `roles` and the 0 or 1 in `label_col`.
 
     The encoding is learned from the training rows unless a fitted one is given. Spark ML draws its
     bootstrap samples by position, so the rows are first laid out by their unique `key`: the same
     rows then give the same forest on any cluster, and after the loss of any executor.
+
+    With `roles` None it learns from the vectors in `features_col`, and the forest is the only stage.
     """
 
     def __init__(
         self,
-        roles: Roles,
+        roles: Roles | None,
         key: Sequence[str],
         settings: ForestSettings = ForestSettings(),
         encoding: FeatureEncoding | None = None,
+        label_col: str = LABEL,
+        features_col: str = FEATURES,
     ):
         super().__init__()
         self.roles = roles
         self.key = key
         self.settings = settings
         self.encoding = encoding
+        self.label_col = label_col
+        self.features_col = features_col
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        settings = self.settings
-        encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
+        dataset = dataset.withColumn(LABEL, column(self.label_col))
         row_count = dataset.count()
+        if self.roles is None:
+            width = len(VectorSlots.of(dataset, self.features_col).roles.features)
+            return PipelineModel([self._grow(self._laid_out(dataset, row_count, width), self.features_col)])
+        encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         if row_count == 0:
-            return PipelineModel([encoding, ForestModel.undecided(self.roles, settings.trees)])
+            return PipelineModel([encoding, ForestModel.undecided(self.roles, self.settings.trees)])
+        laid_out = self._laid_out(encoding.index_and_impute(dataset), row_count, encoding.width)
+        return PipelineModel([encoding, self._grow(encoding.assemble(encoding.one_hot_encode(laid_out)), FEATURES)])
 
-        cells = row_count * (encoding.width + settings.trees)
+    def _laid_out(self, rows: DataFrame, row_count: int, width: int) -> DataFrame:
+        cells = row_count * (width + self.settings.trees)
         partitions = max(min(2 + cells // _SMALL_PARTITION_CELLS, 8), ceil(cells / _MAX_PARTITION_CELLS))
-        laid_out = (
-            encoding.index_and_impute(dataset)
-            .repartition(partitions, *self.key)
-            .sortWithinPartitions(*self.key)
-        )
-        examples = encoding.assemble(encoding.one_hot_encode(laid_out)).select(
-            F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES), FEATURES
-        )
+        return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+
+    def _grow(self, rows: DataFrame, features_col: str) -> RandomForestClassificationModel:
+        settings = self.settings
+        examples = rows.select(F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES), features_col)
         classifier = RandomForestClassifier(
             labelCol=LABEL,
-            featuresCol=FEATURES,
+            featuresCol=features_col,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
@@ -83,7 +93,7 @@ class RandomForest(Estimator):
             cacheNodeIds=True,
         )
         with cached(examples):
-            return PipelineModel([encoding, classifier.fit(examples)])
+            return classifier.fit(examples)
 
 
 def export_forest(spark: SparkSession, model: PipelineModel) -> ForestModel:
@@ -104,7 +114,8 @@ def export_forest(spark: SparkSession, model: PipelineModel) -> ForestModel:
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("rule"),
     )
     trees = defaultdict(dict)
-    for row in collect_bounded(saved.join(encoding.slots(), "slot", "left"), MAX_NODES, "nodes"):
+    # These are the nodes of a model that this process already holds.
+    for row in saved.join(encoding.slots(), "slot", "left").collect():
         trees[row.tree_id + 1][row.id] = row
     nodes = [node for tree_no, rows in sorted(trees.items()) for node in _renumber(tree_no, rows)]
     return ForestModel(nodes, encoding.roles)

@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.functions.values import column
 from tabgrove.models.boosting import BoostingSettings, Round, training_set
 from tabgrove.models.nodes import NODE_SCHEMA, collect_nodes
 from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FeatureEncoder
-from tabgrove.roles import Roles
+from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import in_parallel, local_frame
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.versions import VersionedFolder
@@ -27,7 +28,8 @@ _ROUND_SCHEMA = (
 class ResumableBoosting:
     """Boosting that saves its finished rounds under `folder` and goes on from them after a stop.
 
-    It ends with the same model as a run that never stopped, which it publishes in `models`.
+    It ends with the same model as a run that never stopped, which it publishes in `models`. The
+    encoding and the bins follow from the rows, so it refuses to go on with other rows or settings.
     """
 
     def __init__(
@@ -51,12 +53,12 @@ class ResumableBoosting:
 
     def run(self, labelled: DataFrame, stop_after: int | None = None) -> None:
         """Grow the rounds that are not saved yet, up to the last or up to round `stop_after`."""
-        fingerprint = json.dumps(asdict(self.settings) | {"rounds": None})
+        fingerprint = json.dumps(asdict(self.settings) | {"rounds": None, "rows": self._checksum(labelled)})
         runs = self._saved_rounds().select("run_no", "settings").distinct().collect()
         if any(run.settings != fingerprint for run in runs):
-            raise ValueError("The saved rounds were grown with other settings.")
+            raise ValueError("The saved rounds were grown with other settings or on other rows.")
         run_no = max((run.run_no for run in runs), default=0) + 1
-        nodes = collect_nodes(self._saved_rounds().select(F.inline("nodes"))) if runs else []
+        nodes = collect_nodes(self._saved_rounds().select(F.inline("nodes")), max_nodes=None) if runs else []
         saved = BoosterModel(nodes, self.roles, self.settings.missing) if nodes else None
         last_round = min(stop_after or self.settings.rounds, self.settings.rounds)
 
@@ -78,6 +80,12 @@ class ResumableBoosting:
         if last_round == self.settings.rounds:
             self.models.publish(BoosterModel(nodes, self.roles, self.settings.missing), "final")
 
+    def _checksum(self, labelled: DataFrame) -> str:
+        """The same for the same labels and features in any order. As JSON, a null keeps its place."""
+        row = F.to_json(F.struct(LABEL, *map(column, self.roles.features)))
+        count, total = labelled.agg(F.count("*"), F.sum(F.xxhash64(row).cast("decimal(38,0)"))).first()
+        return f"{count}:{total}"
+
     def _saved_rounds(self) -> DataFrame:
         return self.saves.read_parts(self.saves.versions(), "rounds", _ROUND_SCHEMA)
 

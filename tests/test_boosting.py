@@ -2,11 +2,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.models import growth, runs
 from tabgrove.models.boosting import BoostedTrees, BoostingSettings, training_set
+from tabgrove.models.forest import ForestSettings, RandomForest
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.evaluation import bind_scores, report
 from tabgrove.plans import boosters
@@ -88,6 +90,35 @@ def test_trees_do_not_depend_on_how_the_work_is_spread(spark, small_dir, monkeyp
     assert learner.fit(records.orderBy(F.desc("record_id"))).nodes == with_subtree_tasks
 
 
+def test_exact_trees_are_the_same_when_a_feature_is_spread_over_tasks(spark, awkward_dir, monkeypatch):
+    for name, value in {"MAX_SUBTREE_ROWS": 0, "MAX_COLLECTED_CELLS": 0, "PIECE_BINS": 2}.items():
+        monkeypatch.setattr(growth, name, value)
+    expected = brute_force.first_tree(rows_of(spark, awkward_dir))
+    assert_same_rows(boosters.boosting_first_tree(spark, awkward_dir).collect(), expected)
+
+
+def test_both_learners_train_on_a_named_label_and_a_vector(spark, tmp_path):
+    rows = [(n, int(n % 9 >= 5), Vectors.sparse(3, {0: n % 2, 2: n % 9})) for n in range(180)]
+    table = spark.createDataFrame(rows, ["id", "income", "features"])
+    learners = {
+        "booster": BoostedTrees(settings=replace(SHORT, columns_per_tree=1), label_col="income"),
+        "forest": RandomForest(None, ["id"], ForestSettings(trees=30), label_col="income"),
+    }
+    for name, learner in learners.items():
+        learner.fit(table).save(str(tmp_path / name))
+        scored = PipelineModel.load(str(tmp_path / name)).transform(table)
+        assert report(bind_scores(scored, label="income")).first().accuracy == 1
+
+
+def test_a_run_is_not_resumed_on_other_rows(spark, tmp_path):
+    run = runs.ResumableBoosting(spark, str(tmp_path), ONE_NUMBER, replace(STUMP, rounds=2))
+    run.run(step_table(spark), stop_after=1)
+    with pytest.raises(ValueError, match="other rows"):
+        run.run(step_table(spark).replace(8.0, 9.0, "x"))
+    run.run(step_table(spark).orderBy(F.desc("x")))
+    assert run.history().count() == 2
+
+
 def test_training_loss_is_the_loss_of_the_exported_model(spark, awkward_dir):
     records = labelled_records(spark, awkward_dir)
     settings = replace(SHORT, max_bins=4, row_share=0.9)
