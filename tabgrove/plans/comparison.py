@@ -16,7 +16,7 @@ from tabgrove.operators.evaluation import report_models
 from tabgrove.operators.splitting import split
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
 from tabgrove.roles import Roles
-from tabgrove.runtime import computed, in_parallel, spread, union_all, written
+from tabgrove.runtime import computed, in_parallel, scratch_tables, spread, union_all
 from tabgrove.sources.csv import common_header, line_key, parse_lines, read_lines, with_inferred_types
 from tabgrove.sources.tables import table_path
 
@@ -50,17 +50,16 @@ def compare_on_csv(
     lines = read_lines(spark, location)
     key, header = line_key(lines), header or common_header(lines)
     roles.check_against(header)
-    fields = written(parse_lines(lines, header).select(*key, *map(column, header)), "csv-fields")
     text = [name for name in header if roles.new_name(name) in (*roles.categorical, roles.target)]
-    raw = with_inferred_types(fields, header, keep_text=text)
-    input_rows = raw.count()
-    _describe(f"Input: {input_rows:,} rows", raw.drop(*key))
-
-    labelled = clean(raw, roles, key)
-    encoding = FeatureEncoder(roles).fit(labelled)
-    _describe(f"Training table: {encoding.width} slots", select_model_input(encoding.transform(labelled)))
-
-    reports = compare_on_table(labelled, roles, key, forest, boosting, encoding)
+    with scratch_tables(spark, "csv-comparison") as keep:
+        fields = keep(parse_lines(lines, header).select(*key, *map(column, header)))
+        raw = with_inferred_types(fields, header, keep_text=text)
+        labelled = keep(clean(raw, roles, key))
+        input_rows = labelled.count()
+        _describe(f"Input: {input_rows:,} rows", raw.drop(*key))
+        encoding = FeatureEncoder(roles).fit(labelled)
+        _describe(f"Training table: {encoding.width} slots", select_model_input(encoding.transform(labelled)))
+        reports = compare_on_table(labelled, roles, key, forest, boosting, encoding)
     reports = reports.select(
         "model",
         F.lit(input_rows).cast("bigint").alias("input_rows"),

@@ -1,13 +1,12 @@
 """The single steps of the whole job, each on its own, to look at what it does to the census."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS, CSV_HEADER
 from tabgrove.functions.probability import CELLS
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings
+from tabgrove.models.boosting import BoostedTrees
 from tabgrove.models.forest import RandomForest, export_forest
 from tabgrove.models.nodes import describe_trees, missing_directions
 from tabgrove.operators import cleaning, encoding, evaluation, profiling
@@ -19,11 +18,6 @@ from tabgrove.runtime import broadcast_if_small, spread
 from tabgrove.sources.csv import with_inferred_types
 from tabgrove.sources.tables import read_table
 
-# A small booster for a quick look. It also samples columns by level and by node.
-SMALL_BOOSTER = BoostingSettings(
-    rounds=20, max_depth=4, columns_per_tree=0.9, columns_per_level=0.9, columns_per_node=0.9
-)
-
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five records with the lowest ids."""
@@ -102,9 +96,10 @@ def select_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of the records, summed up by the length and the sum of each vector."""
     records = labelled_records(spark, data_dir)
     table = encoding.select_model_input(FeatureEncoder(CENSUS).fit(records).transform(records), RECORD_KEY)
-    values = vector_to_array(FEATURES)
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return table.select(*RECORD_KEY, LABEL, F.size(values).alias("width"), total.alias("slot_sum"))
+    vector = F.unwrap_udt(FEATURES)
+    total = F.aggregate(vector["values"], F.lit(0.0), lambda so_far, value: so_far + value)
+    width = F.coalesce(vector["size"], F.size(vector["values"]))
+    return table.select(*RECORD_KEY, LABEL, width.alias("width"), total.alias("slot_sum"))
 
 
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,21 +119,21 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and root split of each tree of a small booster trained on the training side."""
+    """The size and root split of each tree of a booster trained on the training side."""
     train, _ = split(labelled_records(spark, data_dir), RECORD_KEY)
-    return describe_trees(BoostedTrees(CENSUS, SMALL_BOOSTER).fit(train).to_table(spark))
+    return describe_trees(BoostedTrees(CENSUS).fit(train).to_table(spark))
 
 
 def boosting_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a small booster learns to send each continuous feature's zeros left and right."""
-    booster = BoostedTrees(CENSUS, SMALL_BOOSTER).fit(labelled_records(spark, data_dir))
+    """How often a booster learns to send each continuous feature's zeros left and right."""
+    booster = BoostedTrees(CENSUS).fit(labelled_records(spark, data_dir))
     return missing_directions(booster.to_table(spark))
 
 
 def boosting_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small booster's scores for the test side."""
+    """A booster's scores for the test side."""
     train, test = split(labelled_records(spark, data_dir), RECORD_KEY)
-    scored = BoostedTrees(CENSUS, SMALL_BOOSTER).fit(train).transform(spread(test))
+    scored = BoostedTrees(CENSUS).fit(train).transform(spread(test))
     return evaluation.bind_scores(scored).select(*RECORD_KEY, LABEL, "margin", "p0", "p1", "prediction")
 
 

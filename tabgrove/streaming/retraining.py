@@ -27,9 +27,6 @@ from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import Version, VersionedFolder
 from tabgrove.streaming.base import StreamJob, batch_tag, once_each
 
-# Shallow trees suit frequent retraining: a round takes 4 passes instead of 10.
-QUICK_BOOSTING = BoostingSettings(rounds=40, max_depth=4)
-
 
 class LiveScorer(StreamJob):
     """Scores every message that does not withdraw its form, with the registry's current model."""
@@ -79,7 +76,9 @@ class LiveScorer(StreamJob):
 
 
 class Retrainer(StreamJob):
-    """Collects verified labels, and retrains both models whenever they have grown by `min_growth`.
+    """Collects verified labels, and retrains both models whenever more records have one.
+
+    With a `min_growth` such as 0.1, it waits until their number has grown by that share.
 
     A fixed fifth of the verified forms is never trained on. The two new models and the current one
     are compared on those, and a new one is published only if it has the lowest log-loss. `records`
@@ -100,9 +99,9 @@ class Retrainer(StreamJob):
         roles: Roles,
         registry: ModelRegistry,
         interval: str | None = None,
-        min_growth: float = 0.1,
+        min_growth: float = 0.0,
         forest: ForestSettings = ForestSettings(),
-        boosting: BoostingSettings = QUICK_BOOSTING,
+        boosting: BoostingSettings = BoostingSettings(),
     ):
         super().__init__(records.sparkSession, folder, interval)
         self.records = records

@@ -87,7 +87,7 @@ def test_the_deciding_features_come_first(rows_of):
     assert max(rows_of(steps.boosting_missing_values), key=lambda row: row.missing_left).feature == "hours_per_week"
 
 
-@pytest.mark.parametrize(("job", "trees", "depth"), [(steps.forest_train, 200, 5), (steps.boosting_train, 20, 4)])
+@pytest.mark.parametrize(("job", "trees", "depth"), [(steps.forest_train, 200, 5), (steps.boosting_train, 100, 10)])
 def test_trees_are_full_and_within_their_depth(rows_of, job, trees, depth):
     assert sorted(row.tree_no for row in rows_of(job)) == list(range(1, trees + 1))
     assert all(row.nodes == 2 * row.leaves - 1 and row.leaves <= 2**row.depth <= 2**depth for row in rows_of(job))
