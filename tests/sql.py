@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabgrove.sources.tables import SCHEMAS
-
 
 def query(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
