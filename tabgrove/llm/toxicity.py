@@ -63,9 +63,10 @@ def fit_toxicity(
     quotas = {True: max_documents // 3, False: max_documents - max_documents // 3}
     toxic, clean = (judged.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(n) for c, n in quotas.items())
     examples = ids_and_texts(documents).join(F.broadcast(toxic.union(clean)), "doc_id")
-    draw = F.xxhash64("text", "doc_id")
-    examples = examples.where(F.octet_length("text") <= max_bytes // 16).orderBy(draw).limit(max_documents)
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(draw))
+    # As a column the draw is computed once, and not in every comparison of the sorts.
+    examples = examples.where(F.octet_length("text") <= max_bytes // 16).withColumn("draw", F.xxhash64("text", "doc_id"))
+    examples = examples.orderBy("draw").limit(max_documents)
+    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
     sample = examples.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes).select("text", "toxic")
     return _fit(_without_near_copies(sample.toArrow().combine_chunks()))
 
