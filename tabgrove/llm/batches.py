@@ -22,6 +22,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         for start, stop in even_ranges(sizes, limit):
             yield batch.slice(start, stop - start)
+    # The worker outlives the task, and would keep these pages while others need them.
+    pa.default_memory_pool().release_unused()
 
 
 def even_ranges(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

@@ -61,14 +61,17 @@ def fit_toxicity(
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     judged = usable.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     quotas = {True: max_documents // 3, False: max_documents - max_documents // 3}
-    toxic, clean = (judged.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(n) for c, n in quotas.items())
-    examples = ids_and_texts(documents).join(F.broadcast(toxic.union(clean)), "doc_id")
+    toxic, clean = (drawn_rows(judged.where(F.col("toxic") == label), ["doc_id"], n) for label, n in quotas.items())
+    examples = ids_and_texts(documents).join(F.broadcast(toxic.union(clean).drop("draw")), "doc_id")
     # As a column the draw is computed once, and not in every comparison of the sorts.
     examples = examples.where(F.octet_length("text") <= max_bytes // 16).withColumn("draw", F.xxhash64("text", "doc_id"))
     examples = examples.orderBy("draw").limit(max_documents)
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
     sample = examples.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes).select("text", "toxic")
-    return _fit(_without_near_copies(sample.toArrow().combine_chunks()))
+    model = _fit(_without_near_copies(sample.toArrow().combine_chunks()))
+    # Arrow would keep the pages of the sample for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,7 +110,7 @@ def _read(texts: pa.Array) -> tuple[Words, Sentences]:
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """One example of those that share their least or greatest shingle; else a much-copied text would make cues."""
     seen, is_new = set(), []
-    for batch in slices(sample.to_batches()):
+    for batch in slices(sample.to_batches(), _TRAINING_BATCH_BYTES):
         hashes, offsets = shingle_hashes(batch["text"], 4)
         for shingles, toxic in zip(np.split(hashes, offsets[1:-1]), batch["toxic"].to_pylist(), strict=True):
             marks = {(toxic, int(shingles.min(initial=2**64 - 1))), (toxic, int(shingles.max(initial=0)))}
@@ -131,26 +134,45 @@ def _fit(sample: pa.Table) -> ToxicityModel:
 
 
 def _cues(texts: list[Sentences], labels: list[np.ndarray]) -> pa.Array:
-    """The word features that are far more frequent in toxic documents than chance explains."""
-    tallies, totals = [], np.ones(2)
+    """The word features that are far more frequent in toxic documents than chance explains.
+
+    Only those that toxic documents repeat are counted in the clean ones; most features occur once.
+    """
+    tallies, totals = [pa.table({"feature": pa.array([], pa.string()), "n": pa.array([], pa.float64())})], np.ones(2)
     for sentences, toxic in zip(texts, labels, strict=True):
-        owners, numbers = np.divmod(np.unique(owners_of(sentences.offsets) << 32 | sentences.numbers), 2**32)
-        totals += np.bincount(toxic[owners], minlength=2)
-        for column in word_features(sentences.words):
-            encoded = column.dictionary_encode(null_encoding="encode")
-            pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy()[numbers], return_counts=True)
-            cells = 2 * (pairs % 2**32) + toxic[pairs >> 32]
-            counts = np.bincount(cells, np.minimum(counts, _MAX_OCCURRENCES), 2 * len(encoded.dictionary))
-            tallies.append(pa.table({"feature": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]}))
-    if not tallies:
-        return pa.array([], pa.string())
-    sums = [("clean", "sum"), ("toxic", "sum")]
-    summed = pa.concat_tables(tallies).drop_null().group_by("feature", use_threads=False).aggregate(sums)
-    counts = np.stack([summed["clean_sum"].to_numpy(), summed["toxic_sum"].to_numpy()], axis=1)
+        tallies += _feature_counts(sentences, toxic)
+        tallies = [pa.concat_tables(tallies).group_by("feature", use_threads=False).aggregate([("n", "sum")])]
+        tallies = [tallies[0].rename_columns({"n_sum": "n"})]
+        totals += np.bincount(toxic[_distinct_words(sentences)[0]], minlength=2)
+    repeated = tallies[0].filter(pc.field("n") > 1)
+    features, counts = repeated["feature"].combine_chunks(), np.zeros((len(repeated) + 1, 2))
+    counts[:-1, 1] = repeated["n"].to_numpy()
+    for sentences, toxic in zip(texts, labels, strict=True):
+        tally = pa.concat_tables(_feature_counts(sentences, ~toxic))
+        np.add.at(counts[:, 0], pc.index_in(tally["feature"], features).fill_null(-1).to_numpy(), tally["n"].to_numpy())
+    counts = counts[:-1]
     expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
     evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     is_enriched = counts[:, 1] / totals[1] >= _MIN_ENRICHMENT * (counts[:, 0] + 0.5) / totals[0]
-    return summed["feature"].filter(is_enriched & (evidence >= _MIN_EVIDENCE)).combine_chunks()
+    return features.filter(is_enriched & (evidence >= _MIN_EVIDENCE))
+
+
+def _distinct_words(sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the text and of the word, for each different word of each text."""
+    pairs = np.sort(owners_of(sentences.offsets) << 32 | sentences.numbers)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+
+
+def _feature_counts(sentences: Sentences, chosen: np.ndarray) -> list[pa.Table]:
+    """For each column of features: how many different words of the chosen texts have each `feature`."""
+    owners, numbers = _distinct_words(sentences)
+    owners, numbers, tallies = owners[chosen[owners]], numbers[chosen[owners]], []
+    for column in word_features(sentences.words):
+        encoded = column.dictionary_encode(null_encoding="encode")
+        pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy()[numbers], return_counts=True)
+        counts = np.bincount(pairs % 2**32, np.minimum(counts, _MAX_OCCURRENCES), len(encoded.dictionary))
+        tallies.append(pa.table({"feature": encoded.dictionary, "n": counts.astype(np.float64)}).filter(counts > 0).drop_null())
+    return tallies
 
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
