@@ -1,6 +1,7 @@
 """The corpus tables of a data folder, and the vocabulary files of tokenizers."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,3 +38,13 @@ def whole_text(column: str = "text") -> Column:
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, so that no other column can clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+
+def drawn_rows(rows: DataFrame, key: Sequence[str], n: int) -> DataFrame:
+    """A repeatable sample of `n` rows, or all if there are fewer, with the hash of their `key` as `draw`.
+
+    A filter leaves about twice as many for the final choice, however many partitions there are.
+    """
+    share = min((2 * n + 100) / max(rows.count(), 1), 1.0)
+    drawn = rows.withColumn("draw", F.xxhash64(*key))
+    return drawn.where(F.col("draw") <= (2 * share - 1) * 2**63).orderBy("draw").limit(n)

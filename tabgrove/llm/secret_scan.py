@@ -11,7 +11,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.llm.corpus import ids_and_texts, whole_text
+from tabgrove.llm.corpus import drawn_rows, ids_and_texts, whole_text
 
 # The kinds of spans, in the order in which those with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -69,9 +69,8 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2_000, words_per
     They come from a repeatable draw of `max_documents` documents. Pairs of their words, joined as
     programmers join them, are ordinary; digests of the same words in common encodings are random.
     """
-    texts = ids_and_texts(documents).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     words = F.regexp_extract_all(F.left("text", F.lit(16 * words_per_document)), F.lit(r"\b[A-Za-z]{2,}\b"), 0)
-    drawn = texts.orderBy("draw").limit(max_documents).select("draw", words.alias("words"))
+    drawn = drawn_rows(ids_and_texts(documents), ["doc_id", "text"], max_documents).select("draw", words.alias("words"))
     pairs = drawn.select("draw", "words", F.posexplode(F.slice("words", 2, words_per_document)).alias("place", "second"))
     first, second, draw = F.get("words", F.col("place")), F.col("second"), F.xxhash64("draw", "place")
     digest = F.sha2(draw.cast("string"), 256)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrove.llm.batches import Words, bytes_of, find_words, list_array, owners_of, slices, sums_by_item
-from tabgrove.llm.corpus import ids_and_texts, whole_text
+from tabgrove.llm.corpus import drawn_rows, ids_and_texts, whole_text
 from tabgrove.llm.crf import ChainTagger, Sentences, continues_run, fit_tagger, word_features
 from tabgrove.llm.shingles import shingle_hashes
 
