@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -106,27 +107,52 @@ def cut_texts(data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray) ->
     return binary_array(data, bounds), np.searchsorted(bounds, offsets)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 class WordMemo:
     """Applies a costly function of words only to those that it has not met yet.
 
-    Beyond `capacity` words it forgets the later half; frequent words are met early and stay.
+    Words are found through their sorted hashes, and then compared in full. Beyond `capacity` words
+    it forgets the later half; frequent words are met early and stay.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 800_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.binary())
         self._values = compute(self._words)
+        # The last entry belongs to no word, and ends every search.
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
-            half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
-        known = len(self._words)
-        # A dictionary lists values in order of appearance, so the known words keep their places.
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._values = pa.concat_arrays([self._values, self._compute(encoded.dictionary[known:])])
-        self._words = encoded.dictionary
-        return self._values.take(encoded.indices[known:])
+            self._keep_first(len(self._words) // 2)
+        encoded = words.dictionary_encode()
+        hashes = word_hashes(encoded.dictionary)
+        order = np.argsort(hashes)
+        slots = np.empty(len(order), np.int32)
+        slots[order] = self._slots_of(encoded.dictionary.take(order), hashes[order])
+        return self._values.take(slots).take(encoded.indices)
+
+    def _slots_of(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where the values of distinct words lie, once the new ones are added. `hashes` ascend."""
+        places = np.searchsorted(self._hashes, hashes)
+        slots = self._slots[places]
+        stored = self._words.take(pa.array(slots, mask=(slots < 0) | (self._hashes[places] != hashes)))
+        new = np.flatnonzero(pc.not_equal(stored, words).fill_null(True).to_numpy(zero_copy_only=False))
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._slots = np.insert(self._slots, places[new], slots[new])
+        return slots
+
+    def _keep_first(self, count: int) -> None:
+        stays = self._slots < count
+        self._hashes, self._slots = self._hashes[stays], self._slots[stays]
+        self._words, self._values = self._words[:count], self._values[:count]
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

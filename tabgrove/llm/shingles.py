@@ -7,9 +7,8 @@ a shingle has its whole sequence as its one shingle, and a text without words ha
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from tabgrove.llm.batches import find_words, offsets_of
+from tabgrove.llm.batches import find_words, offsets_of, word_hashes
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -27,13 +26,12 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     """The hashes of all shingles of `width` words, repeats included, and the offsets of the texts among them."""
     words = find_words(pc.ascii_lower(texts), _WHITE_SPACE)
     encoded = words.values.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = word_hashes(encoded.dictionary)
     n_words = np.diff(words.offsets)
     # Zeros after each text fill up the shingle of a short one, and keep neighbours apart.
     gaps = np.arange(len(texts)) * width
     padded = np.zeros(len(encoded) + len(texts) * width + width, np.uint64)
-    padded[np.arange(len(encoded)) + np.repeat(gaps, n_words)] = word_hashes[encoded.indices.to_numpy()]
+    padded[np.arange(len(encoded)) + np.repeat(gaps, n_words)] = hashes[encoded.indices.to_numpy()]
     rolling = padded[:-width].copy()
     for shift in range(1, width):
         rolling *= _GOLDEN

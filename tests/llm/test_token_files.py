@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tabgrove.llm import batches
 from tabgrove.llm.batches import WordMemo
 from tabgrove.llm.corpus import tokenizer_path
 from tabgrove.llm.grammar import compress
@@ -68,3 +69,10 @@ def test_files_give_back_every_document_in_order(spark, small_dir, tmp_path, tok
     assert chosen == [row for row in found if row.doc_id in (6, 51, 250)]
     stored = sum(file.stat().st_size for file in (tmp_path / "tokens").rglob("*.parquet"))
     assert stored < 0.85 * 2 * sum(row.n_tokens for row in found)
+
+
+def test_memo_tells_words_with_the_same_hash_apart(monkeypatch):
+    monkeypatch.setattr(batches, "word_hashes", lambda words: np.full(len(words), 2**64 - 1, np.uint64))
+    memo = WordMemo(lambda words: words)
+    for words in ([b"a", b"b"], [b"b", b"c", b"a"]):
+        assert memo(pa.array(words)).to_pylist() == words
