@@ -10,11 +10,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # A task's working memory is a multiple of this, or of its longest text.
 SLICE_BYTES = 4 * 2**20
 _ROW_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand tasks a slice at a time, unless it has a limit of its own.
+
+    By default a batch is 10,000 texts, of which the JVM and Python each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` over batches of limited size."""
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,9 +45,9 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
 
 
 def even_ranges(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """Ranges of consecutive items with about equal total sizes, near `limit` at most."""
+    """Ranges of consecutive items with about equal total sizes, as near to `limit` as can be."""
     bounds = offsets_of(sizes)
-    parts = -(-int(bounds[-1]) // limit)
+    parts = max(round(int(bounds[-1]) / limit), 1)
     cuts = np.searchsorted(bounds, np.linspace(0, bounds[-1], parts + 1)[1:-1])
     return list(pairwise(np.unique([0, *cuts.tolist(), len(sizes)]).tolist()))
 

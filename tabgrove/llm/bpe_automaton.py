@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tabgrove.llm.batches import even_ranges, list_array, offsets_of, owners_of, per_worker, slices
+from tabgrove.llm.batches import even_ranges, list_array, map_batches, offsets_of, owners_of, per_worker, slices
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.piece_trie import PieceTrie, by_level
 from tabgrove.llm.tokenizing import ChunkEncoder, load_tokenizer, read_definition
@@ -100,7 +100,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": list_array(*encoder()(batch["text"]))})
 
-    return ids_and_texts(documents).mapInArrow(encoded, "doc_id long, ids array<int>")
+    return map_batches(ids_and_texts(documents), encoded, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -133,7 +133,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield part.append_column("text", pa.array([text.decode(errors="replace") for text in texts], pa.string()))
 
     rows = encoded.select(encoded.doc_id.cast("long"), encoded.ids.cast("array<int>"))
-    return rows.mapInArrow(decoded, "doc_id long, ids array<int>, text string")
+    return map_batches(rows, decoded, "doc_id long, ids array<int>, text string")
 
 
 def _number_arcs(bases: list[int], merges: list[tuple[int, int, int]], size: int) -> tuple[np.ndarray, list[int]]:

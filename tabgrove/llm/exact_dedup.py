@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabgrove.llm.batches import limit_arrow_batches
 from tabgrove.llm.corpus import whole_text
 from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, work_folder, written
@@ -50,6 +51,7 @@ class ExactDeduplicator(StreamJob):
         self.source = source.rstrip("/")
         self.digest = digest
         self.schema = spark.read.parquet(source).schema
+        limit_arrow_batches(spark)
 
     def start(self) -> list[StreamingQuery]:
         """Start the query that fills the ledger and the one that keeps the state."""

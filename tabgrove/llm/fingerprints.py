@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import list_array, slices
+from tabgrove.llm.batches import limit_arrow_batches, list_array, slices
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.shingles import distinct_by_text, shingle_hashes
 
@@ -47,6 +47,7 @@ def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_W
 
 def fingerprint_documents(documents: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id` and `fingerprint` for each row, also one with a null or repeated id. No shuffle."""
+    limit_arrow_batches(documents.sparkSession)
     sketch = fingerprint(F.col("text"), scale, shingle_words)
     return ids_and_texts(documents).select("doc_id", sketch.alias("fingerprint"))
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import list_array, owners_of, slices
+from tabgrove.llm.batches import list_array, map_batches, owners_of, slices
 from tabgrove.llm.components import connected_components
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.shingles import distinct_by_text, mixed, shingle_hashes
@@ -127,7 +127,7 @@ def _signed(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return map_batches(texts, sign, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _neighbourhoods(sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

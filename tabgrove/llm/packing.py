@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import binary_array, offsets_of, owners_of, slices
+from tabgrove.llm.batches import binary_array, map_batches, offsets_of, owners_of, slices
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.tokenizing import library_encoder, with_end_id
 
@@ -69,7 +69,7 @@ def pack_documents(
         return group.drop_columns("group").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", F.pmod(draw, F.lit(n_groups)))
+    pieces = map_batches(texts, cut, _PIECES).withColumn("group", F.pmod(draw, F.lit(n_groups)))
     return pieces.groupBy("group").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 

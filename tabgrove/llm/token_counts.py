@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tabgrove.llm.batches import WordMemo, bytes_of, cut_texts, even_ranges, per_worker, slices, sums_by_item
+from tabgrove.llm.batches import (
+    WordMemo,
+    bytes_of,
+    cut_texts,
+    even_ranges,
+    map_batches,
+    per_worker,
+    slices,
+    sums_by_item,
+)
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.piece_trie import PieceTrie, by_level
 
@@ -95,7 +104,7 @@ def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame
 
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(_SPACE_MARK), F.lit(" ")))
     texts = ids_and_texts(documents).withColumn("text", F.when(F.col("text") == "", "").otherwise(spaced))
-    return texts.mapInArrow(counted, "doc_id long, n_pretokens long, n_tokens long")
+    return map_batches(texts, counted, "doc_id long, n_pretokens long, n_tokens long")
 
 
 def _prefix_trie(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import binary_array, offsets_of, slices
+from tabgrove.llm.batches import binary_array, map_batches, offsets_of, slices
 from tabgrove.llm.corpus import ids_and_texts
 from tabgrove.llm.grammar import Grammar, compress
 from tabgrove.llm.tokenizing import library_encoder, with_end_id
@@ -50,7 +50,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
     options = {**_ROW_BY_ROW, "parquet.block.size": _ROW_GROUP_BYTES, "parquet.enable.dictionary": False}
-    ordered.mapInArrow(shards, _SHARDS).write.options(**options).parquet(f"{path}/shards")
+    map_batches(ordered, shards, _SHARDS).write.options(**options).parquet(f"{path}/shards")
     # One row for each task that wrote, so a single window can add them up.
     totals = _read_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
@@ -74,7 +74,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
                 yield _documents_of(batch.slice(row, 1).to_pylist()[0], doc_ids)
 
     parts = broadcast_if_small(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
-    return shards.join(parts, "part").mapInArrow(decoded, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(shards.join(parts, "part"), decoded, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:

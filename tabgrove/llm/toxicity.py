@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import Words, bytes_of, find_words, list_array, owners_of, slices, sums_by_item
+from tabgrove.llm.batches import Words, bytes_of, find_words, list_array, map_batches, owners_of, slices, sums_by_item
 from tabgrove.llm.corpus import drawn_rows, ids_and_texts, whole_text
 from tabgrove.llm.crf import ChainTagger, Sentences, continues_run, fit_tagger, word_features
 from tabgrove.llm.shingles import shingle_hashes
@@ -87,7 +87,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
 
     schema = "doc_id long, score double, spans array<struct<start: long, end: long, probability: double>>"
-    return ids_and_texts(documents).mapInArrow(scored, schema)
+    return map_batches(ids_and_texts(documents), scored, schema)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,7 +98,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
             yield batch.select(["row"]).filter(model.assess(batch["text"])[0] < threshold)
 
     rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    return rows.mapInArrow(passed, rows.select("row").schema).select("row.*")
+    return map_batches(rows, passed, rows.select("row").schema).select("row.*")
 
 
 def _read(texts: pa.Array) -> tuple[Words, Sentences]:
