@@ -130,7 +130,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 if emitted.null_count:
                     offsets = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))[offsets]
                 texts = pc.binary_join(list_array(emitted.drop_null(), offsets), separator).to_pylist()
-                yield part.append_column("text", pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+                yield part.append_column(
+                    "text", pa.array([text.decode(errors="replace") for text in texts], pa.string())
+                )
 
     rows = encoded.select(encoded.doc_id.cast("long"), encoded.ids.cast("array<int>"))
     return map_batches(rows, decoded, "doc_id long, ids array<int>, text string")
@@ -172,7 +174,8 @@ def _chunk_encoding(definition: str, automaton: TokenAutomaton) -> Callable[[pa.
     """A function from chunks of raw text to their lists of ids."""
     tokenizer = load_tokenizer(definition)
     special = {token.content: token_id for token_id, token in tokenizer.get_added_tokens_decoder().items()}
-    special_tokens = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
+    longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+    special_tokens = re.compile(f"({longest_first or '(?!)'})")
     normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
 
@@ -193,7 +196,9 @@ def _chunk_encoding(definition: str, automaton: TokenAutomaton) -> Callable[[pa.
 
     def encode_chunks(chunks: pa.Array) -> pa.ListArray:
         ranges = even_ranges(pc.binary_length(chunks).to_numpy(), _BYTES_PER_PASS) or [(0, 0)]
-        return pa.concat_arrays([encode_some(chunks[start:stop].cast(pa.string()).to_pylist()) for start, stop in ranges])
+        return pa.concat_arrays(
+            [encode_some(chunks[start:stop].cast(pa.string()).to_pylist()) for start, stop in ranges]
+        )
 
     return encode_chunks
 

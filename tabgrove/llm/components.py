@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
     links = keep(links.select("node", "parent").distinct())
     while True:
         smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-        # A node has at most one link from each block or copy that it was in, so this key is not hot.
+        # Links are spanning forests that point to smaller nodes, so it is parents that are hot, not nodes.
         hooked = links.join(smallest, "node").where(F.col("parent") != F.col("smallest"))
         hooked = hooked.select(F.col("parent").alias("node"), F.col("smallest").alias("parent"), F.lit(True))
         above = smallest.toDF("parent", "grandparent")

@@ -31,7 +31,9 @@ def word_features(words: pa.Array) -> list[pa.Array]:
     """Columns of features: the word in lower case with a mark at its end, and its proper prefixes or null."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words.cast(pa.string())), r"^[^\pL\pN]+|[^\pL\pN\pM]+$", "")
     lengths = pc.utf8_length(letters)
-    prefixes = [pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(letters, 0, n), None) for n in _PREFIX_LENGTHS]
+    prefixes = [
+        pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(letters, 0, n), None) for n in _PREFIX_LENGTHS
+    ]
     return [pc.binary_join_element_wise(letters, "$", ""), *prefixes]
 
 

@@ -73,7 +73,9 @@ def min_max_signatures(shingles: np.ndarray, offsets: np.ndarray, permutations:
     return signatures.reshape(len(signatures), 2 * permutations)
 
 
-def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
+) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and `kept`.
 
     A text without words is linked with nothing. Neither is a row with a null id, which is kept and
@@ -85,7 +87,8 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = [F.min("doc_id").alias("parent"), *(F.first(name).alias(name) for name in ("n_shingles", "bands"))]
         sets = keep(linkable.groupBy("digest").agg(*firsts))
-        copies = salted_join(linkable.select("digest", "doc_id"), sets.select("digest", "parent"), ["digest"], ["doc_id"])
+        digests, first_ids = linkable.select("digest", "doc_id"), sets.select("digest", "parent")
+        copies = salted_join(digests, first_ids, ["digest"], ["doc_id"])
         copies = copies.where(F.col("doc_id") != F.col("parent")).select(F.col("doc_id").alias("node"), "parent")
 
         members = keep(_neighbourhoods(sets, settings))
@@ -137,10 +140,13 @@ def _neighbourhoods(sets: DataFrame, settings: NearDuplicateSettings) -> DataFra
     # Buckets far outnumber documents, so the salts that each one uses travel as the bits of one number.
     entries = entries.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_BUCKET_SALTS)))
     salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt")))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), salts.alias("salts"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), salts.alias("salts")
+    )
     used = F.filter(F.sequence(F.lit(0), F.lit(_BUCKET_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
     shared = buckets.where(F.col("last") > F.col("pivot")).select("bucket", "pivot", F.explode(used).alias("salt"))
-    members = entries.join(shared.hint("shuffle_hash"), ["bucket", "salt"]).select("pivot", "doc_id", "weight").distinct()
+    in_shared = entries.join(shared.hint("shuffle_hash"), ["bucket", "salt"])
+    members = in_shared.select("pivot", "doc_id", "weight").distinct()
     sizes = members.groupBy("pivot").agg(_n_blocks(F.sum("weight"), settings).alias("blocks"))
     return salted_join(members, sizes, ["pivot"], ["doc_id"])
 

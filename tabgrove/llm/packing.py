@@ -66,7 +66,8 @@ def pack_documents(
         group = group.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids"))])
         bins, offsets = first_fit(group["length"].to_pylist(), capacity)
         sequence_ids = (group["group"][0].as_py() << _SEQUENCE_BITS) + np.array(bins, np.int64)
-        return group.drop_columns("group").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return placed.drop_columns("group")
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     pieces = map_batches(texts, cut, _PIECES).withColumn("group", F.pmod(draw, F.lit(n_groups)))
@@ -75,7 +76,9 @@ def pack_documents(
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """`sequence_id`, the `lengths` of its pieces in order, and `ids` padded to `capacity`."""
-    gathered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"))
+    gathered = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
+    )
     joined = F.unhex(F.array_join(F.transform("parts.ids", lambda ids: F.hex(ids)), ""))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     return gathered.select("sequence_id", F.col("parts.length").alias("lengths"), padded.alias("ids"))

@@ -95,10 +95,11 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity score, verdict and offending spans, and whether its label was held out."""
+    """Each document's toxicity score, verdict and spans as `start:end`, and whether its label was held out."""
     scored = toxicity.score_toxicity(read_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "spans")
+    spans = F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, spans)
 
 
 def mixture_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2_000, words_per
     """
     words = F.regexp_extract_all(F.left("text", F.lit(16 * words_per_document)), F.lit(r"\b[A-Za-z]{2,}\b"), 0)
     drawn = drawn_rows(ids_and_texts(documents), ["doc_id", "text"], max_documents).select("draw", words.alias("words"))
-    pairs = drawn.select("draw", "words", F.posexplode(F.slice("words", 2, words_per_document)).alias("place", "second"))
+    pairs = drawn.select(
+        "draw", "words", F.posexplode(F.slice("words", 2, words_per_document)).alias("place", "second")
+    )
     first, second, draw = F.get("words", F.col("place")), F.col("second"), F.xxhash64("draw", "place")
     digest = F.sha2(draw.cast("string"), 256)
     base64 = F.left(F.base64(F.unhex(digest)), F.lit(32))
@@ -88,7 +90,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2_000, words_per
     )
     keys = F.array(base64, F.translate(base64, "+/", "-_"), F.upper(base64), F.lower(base64), F.left(digest, F.lit(32)))
     labelled = F.array(
-        F.struct(F.get(identifiers, F.pmod(draw, F.size(identifiers))).alias("sample"), F.lit(False).alias("is_random")),
+        F.struct(
+            F.get(identifiers, F.pmod(draw, F.size(identifiers))).alias("sample"), F.lit(False).alias("is_random")
+        ),
         F.struct(F.get(keys, F.pmod(draw, F.size(keys))).alias("sample"), F.lit(True).alias("is_random")),
     )
     return pairs.select(F.inline(labelled))
@@ -116,7 +120,9 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
         return F.transform(
             F.filter(spans, adds_something),
-            lambda span: F.struct(F.get(names, span.rank).alias("kind"), span.start.alias("start"), span.end.alias("end")),
+            lambda span: F.struct(
+                F.get(names, span.rank).alias("kind"), span.start.alias("start"), span.end.alias("end")
+            ),
         )
 
     return _once(F.sort_array(F.concat(by_pattern, by_model)), listed)
@@ -161,7 +167,9 @@ def _spans(
             ends,
             lambda value, end: F.when(
                 wanted(value),
-                F.struct((end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")),
+                F.struct(
+                    (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")
+                ),
             ),
         )
         none = F.array().cast("array<struct<start: int, rank: int, end: int>>")
@@ -201,7 +209,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(totals, lambda total, at: combine(F.coalesce(F.get(totals, at - reach), F.lit(0)), total))
 
-    return _once(values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given)).cast("int")), given, widen))
+    return _once(
+        values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given)).cast("int")), given, widen)
+    )
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

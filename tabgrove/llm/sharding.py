@@ -41,21 +41,27 @@ def interleave_shards(
     cells = written(_with_before(cells, by_stratum, "cell").withColumn("n", F.sum("count").over(by_stratum)), "cells")
 
     # The ranks of a cell follow from its count, so the second ranking is counted without the rows.
-    ranks = cells.select("stratum", "n", F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("rank"))
+    ranks = cells.select(
+        "stratum", "n", F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("rank")
+    )
     bands = ranks.groupBy(F.floor(_fraction() * n_cells).alias("band")).count()
     everything = Window.partitionBy()
-    bands = _with_before(bands, everything, "band").select("band", "before", F.sum("count").over(everything).alias("total"))
+    bands = _with_before(bands, everything, "band").withColumn("total", F.sum("count").over(everything)).drop("count")
 
     in_cell = Window.partitionBy("stratum", "cell").orderBy("draw", F.xxhash64(F.to_json("row")))
     ranked = drawn.join(broadcast_if_small(cells), ["stratum", "cell"])
     ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(in_cell) - 1)
-    ranked = ranked.select("row", "stratum", _fraction().alias("fraction"), F.floor(_fraction() * n_cells).alias("band"))
+    ranked = ranked.select(
+        "row", "stratum", _fraction().alias("fraction"), F.floor(_fraction() * n_cells).alias("band")
+    )
     in_band = Window.partitionBy("band").orderBy("fraction", "stratum")
     placed = ranked.join(broadcast_if_small(bands), "band")
     placed = placed.withColumn("place", F.col("before") + F.row_number().over(in_band) - 1)
     placed = placed.withColumn("shard", _quotient(F.col("place") * n_shards, F.col("total")))
     first_place = _quotient(F.col("shard") * F.col("total") + n_shards - 1, F.lit(n_shards))
-    return placed.select("row.*", F.col("shard").cast("int").alias("shard"), (F.col("place") - first_place).alias("slot"))
+    return placed.select(
+        "row.*", F.col("shard").cast("int").alias("shard"), (F.col("place") - first_place).alias("slot")
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

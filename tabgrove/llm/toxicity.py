@@ -55,8 +55,9 @@ def fit_toxicity(
     """Learn from the texts of the documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
 
     The model is fitted in one process, on a repeatable draw of at most `max_documents` whole texts
-    of `max_bytes` in all, a third of them toxic if there are enough. Other labels and null ids are
-    ignored, and a document with both labels is toxic. Without toxic examples nothing is tagged.
+    of `max_bytes` in all, a third of them toxic if there are enough, and none over a sixteenth of
+    those bytes. Other labels and null ids are ignored, and a document with both labels is toxic.
+    Without toxic examples nothing is tagged.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     judged = usable.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
@@ -64,8 +65,8 @@ def fit_toxicity(
     toxic, clean = (drawn_rows(judged.where(F.col("toxic") == label), ["doc_id"], n) for label, n in quotas.items())
     examples = ids_and_texts(documents).join(F.broadcast(toxic.union(clean).drop("draw")), "doc_id")
     # As a column the draw is computed once, and not in every comparison of the sorts.
-    examples = examples.where(F.octet_length("text") <= max_bytes // 16).withColumn("draw", F.xxhash64("text", "doc_id"))
-    examples = examples.orderBy("draw").limit(max_documents)
+    examples = examples.withColumn("draw", F.xxhash64("text", "doc_id"))
+    examples = examples.where(F.octet_length("text") <= max_bytes // 16).orderBy("draw").limit(max_documents)
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
     sample = examples.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes).select("text", "toxic")
     model = _fit(_without_near_copies(sample.toArrow().combine_chunks()))
@@ -130,7 +131,9 @@ def _fit(sample: pa.Table) -> ToxicityModel:
         tagged.append((sentences, has_cue[sentences.numbers] & toxic[owners_of(sentences.offsets)]))
     tagger = fit_tagger(tagged)
     evidence = [_evidence(tagger.marginals(sentences), sentences.offsets) for sentences in texts]
-    return ToxicityModel(tagger, _calibrate(np.concatenate([np.empty((0, 3)), *evidence]), np.concatenate([[], *labels])))
+    return ToxicityModel(
+        tagger, _calibrate(np.concatenate([np.empty((0, 3)), *evidence]), np.concatenate([[], *labels]))
+    )
 
 
 def _cues(texts: list[Sentences], labels: list[np.ndarray]) -> pa.Array:
@@ -171,7 +174,9 @@ def _feature_counts(sentences: Sentences, chosen: np.ndarray) -> list[pa.Table]:
         encoded = column.dictionary_encode(null_encoding="encode")
         pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy()[numbers], return_counts=True)
         counts = np.bincount(pairs % 2**32, np.minimum(counts, _MAX_OCCURRENCES), len(encoded.dictionary))
-        tallies.append(pa.table({"feature": encoded.dictionary, "n": counts.astype(np.float64)}).filter(counts > 0).drop_null())
+        tallies.append(
+            pa.table({"feature": encoded.dictionary, "n": counts.astype(np.float64)}).filter(counts > 0).drop_null()
+        )
     return tallies
 
 

@@ -61,7 +61,9 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 def write_folder(folder, rows: Sequence[tuple], labels: Sequence[tuple] = ()) -> str:
     """A data folder with these documents, and labels of (`doc_id`, `toxic`)."""
     pq.write_table(as_table(rows), f"{folder}/documents.parquet")
-    columns = {"doc_id": pa.array([i for i, _ in labels], pa.int64()), "toxic": pa.array([t for _, t in labels], pa.int32())}
+    columns = {
+        "doc_id": pa.array([i for i, _ in labels], pa.int64()), "toxic": pa.array([t for _, t in labels], pa.int32())
+    }
     pq.write_table(pa.table(columns), f"{folder}/labels.parquet")
     return str(folder)
 

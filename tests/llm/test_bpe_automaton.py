@@ -25,7 +25,9 @@ def test_automaton_of_random_merges_encodes_every_short_word_as_merging_does(see
     words = ["".join(letters) for length in range(1, 11) for letters in product("ab", repeat=length)]
     ids, offsets = TokenAutomaton({"vocab": vocabulary, "merges": merges}).encode(words)
     merging = BPE(vocabulary, merges)
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[t.id for t in merging.tokenize(w)] for w in words]
+    assert [
+        part.tolist() for part in np.split(ids, offsets[1:-1])
+    ] == [[t.id for t in merging.tokenize(w)] for w in words]
 
 
 def test_merges_out_of_order_are_refused():

@@ -28,7 +28,9 @@ def test_state_outlives_a_restart_and_a_later_id_takes_over(spark, tmp_path):
     source, folder = tmp_path / "source", str(tmp_path / "job")
     source.mkdir()
     pq.write_table(corpora.as_table([(1, "a"), (5, "b"), (2, "c")]), source / "first.parquet")
-    assert verdicts(deduplicate_files(spark, str(source), folder)) == [(1, 1, 1, True), (2, 2, 1, True), (5, 5, 1, True)]
+    assert verdicts(deduplicate_files(spark, str(source), folder)) == [
+        (1, 1, 1, True), (2, 2, 1, True), (5, 5, 1, True)
+    ]
     pq.write_table(corpora.as_table([(9, "A"), (3, "B")]), source / "second.parquet")
     job = deduplicate_files(spark, str(source), folder)
     assert verdicts(job) == [(1, 9, 2, False), (2, 2, 1, True), (3, 5, 2, False), (5, 5, 2, True), (9, 9, 2, True)]

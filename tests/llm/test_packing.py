@@ -30,7 +30,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
     expected = Counter()
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "").ids, 1], "<u4")
-        expected.update((doc_id, start, len(ids), ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64))
+        expected.update(
+            (doc_id, start, len(ids), ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64)
+        )
     assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == expected
 
     sequences = defaultdict(bytes)

@@ -32,7 +32,9 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, medium_d
     for name, stage in filters:
         before, docs = docs, written(stage(spark, docs, medium_dir), name)
         assert docs.columns == columns
-        lost[name] = sorted((row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()), key=str)
+        lost[name] = sorted(
+            (row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()), key=str
+        )
     assert lost == {"toxicity": [100], "exact_dedup": [0, 101, 50, None], "near_dedup": [104], "secret_scan": []}
     assert docs.where("doc_id = 105").select("text", "n_chars").first() == ("the password = <SECRET> is old", 30)
     assert pack(spark, docs, medium_dir).where("start = 0").count() == docs.count()

@@ -21,7 +21,9 @@ PATTERNS = [
 ]
 HEX = "0123456789abcdef" * 2
 RANDOM = "q7ZxK9vB2mWp4RjT8sLcY3nF"
-PIECES = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "é🙂", "AKIA", "ABCDEF012345", HEX, HEX[:9], "\n", "."]
+PIECES = [
+    "token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "é🙂", "AKIA", "ABCDEF012345", HEX, HEX[:9], "\n", "."
+]
 
 
 def pattern_spans(text):
@@ -67,7 +69,9 @@ def test_model_tells_unseen_keys_from_identifiers(spark, model):
     names = ["getUserAccountSettings", "MAX_RETRY_ATTEMPTS_ALLOWED", "usr/share/doc/python3/README", "-" * 40]
     names += ["internationalization_helper", "Donaudampfschifffahrtsgesellschaft", "release-notes-2024-edition"]
     rows = [(place, f"see {string} here") for place, string in enumerate(keys + names)]
-    flagged = {row.doc_id for row in secret_scan.scan_secrets(corpora.documents(spark, rows), model).collect() if row.spans}
+    flagged = {
+        row.doc_id for row in secret_scan.scan_secrets(corpora.documents(spark, rows), model).collect() if row.spans
+    }
     assert len(flagged) >= 98 and max(flagged) < len(keys)
 
 

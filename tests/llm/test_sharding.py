@@ -21,7 +21,9 @@ def test_shards_are_even_gapless_and_have_the_mixture(table):
         own = [row for row in rows if row.shard == shard]
         assert len(own) in (125, 126) and sorted(row.slot for row in own) == list(range(len(own)))
         mixture = Counter(row.source for row in own)
-        assert [mixture[source] for source in ("hot", "mid", None)] == pytest.approx([75, 31.25, 10.4], rel=0.07, abs=1.5)
+        assert [
+            mixture[source] for source in ("hot", "mid", None)
+        ] == pytest.approx([75, 31.25, 10.4], rel=0.07, abs=1.5)
 
 
 def test_result_depends_on_the_seed_but_not_on_the_partitioning(spark, table, as_if_large):

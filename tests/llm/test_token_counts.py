@@ -20,7 +20,9 @@ def test_likeliest_segmentation_wins_then_the_shortest_and_unknown_bytes_count_s
 def test_counts_equal_those_of_a_search_for_each_pretoken(spark, small_dir):
     scores = read_piece_scores(tokenizer_path(PIECE_MODEL))
     fallback = {bytes([byte]): min(scores.values()) - 10 for byte in range(256)}
-    costs = {piece: round(-score * 1024) for piece, score in (fallback | {p.encode(): s for p, s in scores.items()}).items()}
+    costs = {
+        piece: round(-score * 1024) for piece, score in (fallback | {p.encode(): s for p, s in scores.items()}).items()
+    }
 
     def count(pretoken):
         best = [(0, 0)]
@@ -36,6 +38,8 @@ def test_counts_equal_those_of_a_search_for_each_pretoken(spark, small_dir):
 
 
 def test_total_is_near_that_of_the_vocabularys_own_tokenizer(spark, small_dir):
-    own = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)).encode([t for _, t in corpora.real_rows(small_dir)])
+    own = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)).encode(
+        [t for _, t in corpora.real_rows(small_dir)]
+    )
     total = sum(row.n_tokens for row in unigram_token_counts(spark, small_dir).collect())
     assert total == pytest.approx(sum(map(len, own)), rel=0.03)

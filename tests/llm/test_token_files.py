@@ -50,7 +50,9 @@ def test_chunked_encoding_equals_the_library(spark, tokenizer):
     @given(st.lists(st.lists(pieces, max_size=12).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, offsets = encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer.encode(text).ids for text in texts]
+        assert [
+            part.tolist() for part in np.split(ids, offsets[1:-1])
+        ] == [tokenizer.encode(text).ids for text in texts]
 
     check()
 

@@ -55,11 +55,13 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir).join(read_labels(spark, medium_dir), "doc_id").toPandas()
     held_out = scores[scores.held_out]
-    assert held_out.predicted[held_out.toxic == 1].mean() >= 0.8 and held_out.predicted[held_out.toxic == 0].mean() <= 0.02
+    flagged = held_out.groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.8 and flagged[0] <= 0.02
 
 
 def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     rows = corpora.real_rows(small_dir)
     labels = read_labels(spark, small_dir).select("doc_id", "toxic", queries.is_held_out()).collect()
     flipped = corpora.write_folder(tmp_path, rows, [(doc_id, toxic ^ held_out) for doc_id, toxic, held_out in labels])
-    assert sorted(queries.toxicity_scores(spark, flipped).collect()) == sorted(queries.toxicity_scores(spark, small_dir).collect())
+    before, after = (sorted(queries.toxicity_scores(spark, folder).collect()) for folder in (small_dir, flipped))
+    assert before == after
