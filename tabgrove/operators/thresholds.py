@@ -64,7 +64,9 @@ def priced(
     own_scenarios = F.slice(_as_array(ordered), F.col("_first") + 1, F.col("_stop") - F.col("_first"))
     return (
         tallies.withColumn("_passed", F.coalesce(passed, F.lit(len(ordered))))
-        .select(*by, *(F.sum(name).over(group).alias(name) for name in totals), F.array(below, above_last).alias("_both"))
+        .select(
+            *by, *(F.sum(name).over(group).alias(name) for name in totals), F.array(below, above_last).alias("_both")
+        )
         .select(*by, *totals, F.inline("_both"))
         .select("*", F.inline(own_scenarios))
         .select(*by, "scenario_id", *totals, "tp", "fp", scenario_gain())

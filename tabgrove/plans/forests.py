@@ -122,7 +122,8 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def train_and_test(region: Row) -> tuple:
             train, test = split(records.where(F.col("region_key") == region.region_key), RECORD_KEY)
-            return region.region_name, region.records, region.positives, *_holdout_metrics(train, region.train_rows, test)
+            holdout = _holdout_metrics(train, region.train_rows, test)
+            return region.region_name, region.records, region.positives, *holdout
 
         largest_first = sorted(sizes.collect(), key=lambda region: -region.records)
         rows = in_parallel(spark, train_and_test, largest_first, max(spark.sparkContext.defaultParallelism // 2, 1))

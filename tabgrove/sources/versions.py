@@ -73,8 +73,12 @@ class VersionedFolder:
         `schema` does not include `column`.
         """
         choices = ",".join(map(str, values))
-        patterns = [self._hadoop_path(f"{version.path}/{part}/{column}={{{choices}}}") for version in versions if values]
-        found = [status.getPath().toString() for pattern in patterns for status in self._files.globStatus(pattern) or []]
+        patterns = [
+            self._hadoop_path(f"{version.path}/{part}/{column}={{{choices}}}") for version in versions if values
+        ]
+        found = [
+            status.getPath().toString() for pattern in patterns for status in self._files.globStatus(pattern) or []
+        ]
         if not found:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*found)

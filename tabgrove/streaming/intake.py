@@ -163,7 +163,8 @@ class EncodingRefresh(StreamJob):
         continuous = self.spark.range(1).select(F.explode(F.lit(list(self.roles.continuous))).alias("feature"))
         changes = self.counts.read_parts(self._live_counts(), "rows", self.SCHEMA)
         is_category = F.col("category").isNotNull()
-        totals = _summed(changes.unionByName(continuous, allowMissingColumns=True)).where(~is_category | (F.col("n") > 0))
+        totals = _summed(changes.unionByName(continuous, allowMissingColumns=True))
+        totals = totals.where(~is_category | (F.col("n") > 0))
         ranked = with_rank(totals, ["feature"], [F.desc("n"), "category"], "rank", "size")
         index = F.when(is_category, F.col("rank").cast("int")).alias("category_index")
         mean = F.try_divide(F.col("total").cast("double"), "n").alias("mean_value")

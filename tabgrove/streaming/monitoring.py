@@ -135,7 +135,9 @@ class GainLedger(StreamJob):
         return self._read_appended("late_scores", SCHEMAS["score_log"])
 
     def _write_ledger(self, tallies: DataFrame, _: int) -> None:
-        self.ledger.replace(thresholds.priced(tallies, self.scenarios, ["model_name", "scored_day"], ["on_time", "late"]))
+        self.ledger.replace(
+            thresholds.priced(tallies, self.scenarios, ["model_name", "scored_day"], ["on_time", "late"])
+        )
 
 
 class VerifiedOutcomes(StreamJob):

@@ -45,13 +45,17 @@ def test_thousands_of_scenarios_match_sql(spark, data_dir, job, statement):
 def test_thousands_of_scenarios_each_get_their_curve_and_tuned_threshold(spark, data_dir):
     points = evaluation.gain_curve(spark, data_dir).groupBy("model_name").count().collect()
     assert {row["count"] for row in points} == {101 * N_SCENARIOS}
-    assert sorted(row.scenario_id for row in forests.gain_tuned_forest(spark, data_dir).collect()) == list(range(N_SCENARIOS))
+    assert sorted(
+        row.scenario_id for row in forests.gain_tuned_forest(spark, data_dir).collect()
+    ) == list(range(N_SCENARIOS))
 
 
 def test_one_large_region_among_many_tiny_ones(spark, tmp_path):
     records = awkward.learnable_tables()["census_records"]
     records = [row | {"district_id": place // 2 if place < 16 else 99} for place, row in enumerate(records)]
-    districts = [{"district_id": number, "district_name": "d", "region_name": f"r/{number}=%"} for number in (*range(8), 99)]
+    districts = [
+        {"district_id": number, "district_name": "d", "region_name": f"r/{number}=%"} for number in (*range(8), 99)
+    ]
     data_dir = awkward.write_tables(tmp_path, {"census_records": records, "districts": districts})
     regions = {row.region_name: row for row in forests.regional_forests(spark, data_dir).collect()}
     large = regions.pop("r/99=%")

@@ -177,7 +177,9 @@ def test_arrivals_that_turn_up_late_are_scored(spark, tmp_path):
     tables = awkward.tables()
     middle = awkward.START + timedelta(days=20)
     later = [row for row in tables["census_arrivals"] if row["received_at"] >= middle]
-    data_dir, folder = awkward.write_tables(tmp_path / "data", tables | {"census_arrivals": later}), str(tmp_path / "job")
+    data_dir, folder = awkward.write_tables(
+        tmp_path / "data", tables | {"census_arrivals": later}
+    ), str(tmp_path / "job")
     corrected, withdrawn = (row.record_id for row in serving.incremental_score_upsert(spark, data_dir, folder).take(2))
 
     late = [row for row in tables["census_arrivals"] if row["received_at"] < middle] + [
@@ -209,7 +211,9 @@ def test_compaction_removes_the_rows_it_replaced_the_time_before(spark, tmp_path
     table = KeyedTable(spark, str(tmp_path), "id bigint, revision int", ["id"], ["revision"], max_pending=1, buckets=4)
     for revision in range(3):
         table.upsert(spark.range(20).withColumn("revision", F.lit(revision)), str(revision))
-    assert [Path(version.path, "rows").exists() for version in table.folder.versions()] == [False, False, True, True, True]
+    assert [
+        Path(version.path, "rows").exists() for version in table.folder.versions()
+    ] == [False, False, True, True, True]
     one = table.read(spark.range(3, 4))
     assert one.collect() == [(3, 2)] and len([name for name in one.inputFiles() if "_bucket=" in name]) == 1
 

@@ -87,7 +87,9 @@ def test_a_record_scored_for_years_gets_its_pairs_and_a_stray_date_opens_little(
     template, folder = awkward.tables()["score_log"][0], str(tmp_path / "job")
     day = timedelta(days=1)
     scores = [template | {"score_id": n, "record_id": 1, "scored_at": awkward.START + 3 * n * day} for n in range(300)]
-    checks = [{"check_id": n, "record_id": 1, "income": "?", "checked_at": awkward.START + 5 * n * day} for n in range(180)]
+    checks = [
+        {"check_id": n, "record_id": 1, "income": "?", "checked_at": awkward.START + 5 * n * day} for n in range(180)
+    ]
     data_dir = awkward.write_tables(tmp_path / "data", {"score_log": scores[1:], "income_checks": checks})
     census.stream_match_verified_income(spark, data_dir, folder)
 

@@ -18,7 +18,9 @@ def score(score_id, model_name, record_id, district_id, day, label, prediction,
     probability = None if p0 is None else [p0, 1 - p0]
     times = {"scored_at": january(day), "logged_at": january(day)}
     ids = {"score_id": score_id, "record_id": record_id, "district_id": district_id}
-    return ids | times | {"model_name": model_name, "label": label, "prediction": prediction, "probability": probability}
+    return ids | times | {
+        "model_name": model_name, "label": label, "prediction": prediction, "probability": probability
+    }
 
 
 def rows(columns: str, *values: tuple) -> list[dict]:
