@@ -51,7 +51,10 @@ def test_patterns_match_a_plain_search(spark, tmp_path):
         spans = pattern_spans(text)
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PATTERNS]
         expected[doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), tuple(spans)] += 1
-    found = [(*row[:5], tuple(s for s in row.spans.split(",") if s and not s.startswith("random"))) for row in report.collect()]
+    found = [
+        (*row[:5], tuple(span for span in row.spans.split(",") if span and not span.startswith("random")))
+        for row in report.collect()
+    ]
     assert Counter(found) == expected
     assert not re.search("Python|Arrow|Pandas|Exchange", corpora.plan_of(report))
 
