@@ -123,7 +123,10 @@ def test_report_by_geography(result):
 def test_report_by_category(result):
     assert_same_rows(
         result(evaluation.report_by_category, "feature = 'sex'"),
-        [("a", "sex", "unknown", 2, 2, 0, 0, 0, 1.0, 1.0, None), ("b", "sex", "unknown", 1, 0, 0, 1, 0, 0.0, 0.0, None)],
+        [
+            ("a", "sex", "unknown", 2, 2, 0, 0, 0, 1.0, 1.0, None),
+            ("b", "sex", "unknown", 1, 0, 0, 1, 0, 0.0, 0.0, None),
+        ],
     )
 
 
