@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions.values import utc_time
-from tabgrove.models import diagnostics, refit
+from tabgrove.models import attribution, diagnostics, refit
 from tabgrove.models.forest import RandomForest
 from tabgrove.models.trees import ForestModel
 from tabgrove.operators import revisions
@@ -43,6 +43,16 @@ def stored_booster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*RECORD_KEY, "margin", "p1", "prediction")
 
 
+def explain_booster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moved the stored booster's margin for each arrival, and which moved it most.
+
+    A message counts once however often it was delivered, and withdrawals are not explained.
+    """
+    arrivals = read_table(spark, data_dir, "census_arrivals").where(~F.col("withdrawn").eqNullSafe(True))
+    forms = arrivals.select("arrival_id", *CENSUS.features).distinct()
+    return attribution.explain_margins(stored_booster(spark, data_dir), forms, keep=["arrival_id"])
+
+
 def stored_models_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of both stored models on the labelled records."""
     models = {FOREST: _forest_in_service(spark, data_dir), BOOSTER: stored_booster(spark, data_dir)}

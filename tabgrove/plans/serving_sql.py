@@ -1,6 +1,7 @@
 """What the jobs in `serving` return, in DuckDB's SQL."""
 
-from tabgrove.plans.shared_sql import FEATURES, LATEST_ARRIVALS, RECORDS, loss, report, walk_ends
+from tabgrove.census import CENSUS
+from tabgrove.plans.shared_sql import FEATURES, LATEST_ARRIVALS, RECORDS, each, loss, report, walk_ends
 
 _FOREST_WALKS = walk_ends("records", "record_id", "forest_nodes", zero_is_missing=False)
 _BOOSTER_WALKS = walk_ends("records", "record_id", "booster_nodes", zero_is_missing=True)
@@ -18,6 +19,25 @@ SELECT record_id, coalesce(sum(node_value), 0) AS margin, 1 / (1 + exp(-margin))
     (margin > 0)::DOUBLE AS prediction
 FROM records LEFT JOIN booster_nodes_ends USING (record_id) GROUP BY record_id"""
 
+_PART = "coalesce(sum(credit) FILTER (feature = '{name}'), 0) AS {name}_part"
+_NEAR_LARGEST = "WHEN abs({name}_part) >= largest - 1e-9 THEN '{name}'"
+
+EXPLAIN_BOOSTER_SCORES = f"""
+WITH RECURSIVE forms AS (SELECT DISTINCT ON (arrival_id) * FROM census_arrivals WHERE withdrawn IS NOT TRUE),
+{walk_ends("forms", "arrival_id", "booster_nodes", zero_is_missing=True)},
+credits AS (
+    SELECT arrival_id, parent.feature, step.node_value - coalesce(parent.node_value, 0) AS credit
+    FROM booster_nodes_steps step
+    LEFT JOIN booster_nodes parent ON parent.tree_no = step.tree_no AND parent.node_no = step.node_no // 2
+        AND parent.node_no > 0),
+parts AS (
+    SELECT arrival_id, coalesce(sum(credit) FILTER (feature IS NULL), 0) AS base, {each(_PART, CENSUS.features)},
+        coalesce(sum(credit), 0) AS margin
+    FROM forms LEFT JOIN credits USING (arrival_id) GROUP BY arrival_id)
+SELECT * EXCLUDE (largest),
+    CASE WHEN largest <= 1e-9 THEN NULL {each(_NEAR_LARGEST, CENSUS.features, " ")} END AS top_feature
+FROM (SELECT *, greatest({each("abs({name}_part)", CENSUS.features)}) AS largest FROM parts)"""
+
 STORED_MODELS_COMPARISON = f"""
 WITH RECURSIVE {RECORDS}, {_FOREST_WALKS}, {_BOOSTER_WALKS},
 probabilities AS (

@@ -3,11 +3,12 @@ from statistics import fmean
 import pytest
 
 from tabgrove.census import CENSUS
-from tabgrove.models import diagnostics
+from tabgrove.models import attribution, diagnostics
+from tabgrove.models.nodes import NODE_SCHEMA, Node
 from tabgrove.models.trees import BoosterModel
-from tabgrove.models.nodes import NODE_SCHEMA
 from tabgrove.plans import serving, serving_sql
 from tabgrove.plans.inputs import labelled_records, stored_booster
+from tabgrove.roles import Roles
 from tabgrove.sources.tables import read_table
 from tabgrove.sources.versions import SnapshotTable
 from tests import awkward, brute_force
@@ -63,6 +64,7 @@ def test_a_feature_that_no_node_tests_has_no_importance(spark, tmp_path):
     [
         (serving.stored_forest_scores, serving_sql.STORED_FOREST_SCORES),
         (serving.stored_booster_scores, serving_sql.STORED_BOOSTER_SCORES),
+        (serving.explain_booster_scores, serving_sql.EXPLAIN_BOOSTER_SCORES),
         (serving.stored_models_comparison, serving_sql.STORED_MODELS_COMPARISON),
         (serving.booster_loss_by_round, serving_sql.BOOSTER_LOSS_BY_ROUND),
         (serving.incremental_score_upsert, serving_sql.INCREMENTAL_SCORE_UPSERT),
@@ -74,6 +76,27 @@ def test_models_without_trees(spark, tmp_path, job, statement):
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
 
 
+def test_margins_are_explained_step_by_step(spark):
+    nodes = [
+        Node(1, 1, "size", fill_value=9.0, threshold=5.0, missing_left=False, node_value=0.5),
+        Node(1, 2, node_value=0.5),
+        Node(1, 3, "colour", "red", threshold=0.5, missing_left=True, node_value=1.5),
+        Node(1, 6, node_value=1.25),
+        Node(1, 7, node_value=0.5),
+        Node(2, 1, node_value=-0.25),
+        Node(3, 2, node_value=8.0),
+    ]
+    model = BoosterModel(nodes, Roles(("colour",), ("size",)))
+    rows = spark.createDataFrame([(1, "red", 3), (2, "red", None), (3, None, 0)], "id int, colour string, size int")
+    explained = attribution.explain_margins(model, rows, keep=["id"])
+    assert explained.columns == ["id", "base", "colour_part", "size_part", "margin", "top_feature"]
+    assert sorted(explained.collect()) == [
+        (1, 0.25, 0.0, 0.0, 0.25, None),
+        (2, 0.25, -1.0, 1.0, 0.25, "colour"),
+        (3, 0.25, -0.25, 1.0, 1.0, "size"),
+    ]
+
+
 def test_no_records_give_no_diagnostics(spark, tmp_path):
     data_dir = awkward.write_tables(tmp_path, awkward.tables() | {"census_records": []})
     for job in (serving.booster_leaf_refit, serving.booster_permutation_importance, serving.booster_loss_by_round):
