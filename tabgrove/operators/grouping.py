@@ -16,6 +16,11 @@ _PIECE = ["_group", "_piece"]
 _HELPERS = [*_PIECE, "_place"]
 
 
+def group_struct(by: Sequence[str]) -> Column:
+    """The group as one struct, so that its null parts match in a join."""
+    return F.struct(F.lit(0).alias("_any"), *by)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the highest `order` for each key.
 
@@ -38,6 +43,14 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join that no hot key slows down: by broadcast if `table` turns out small, else salted."""
+    small = broadcast_if_small(table)
+    if small is table:
+        return salted_join(rows, table, key, spread_by, "left")
+    return rows.join(small, list(key), "left")
+
+
 def top_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
@@ -104,7 +117,7 @@ def first_near_best(
     The tolerance keeps rounding from deciding between candidates that are equally good. Rows with
     a null score do not compete.
     """
-    grouped = df.where(F.col(score).isNotNull()).select("*", _group(by))
+    grouped = df.where(F.col(score).isNotNull()).select("*", group_struct(by).alias("_group"))
     peaks = broadcast_if_small(grouped.groupBy("_group").agg(F.max(score).alias("_peak")))
     return (
         grouped.join(peaks, "_group")
@@ -123,15 +136,10 @@ def _in_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     """
     rows = checkpointed(df.orderBy(*by, *order).withColumn("_place", F.monotonically_increasing_id()))
     is_small = rows.rdd.getNumPartitions() <= 1
-    rows = rows.select("*", _group(by), F.expr(f"_place div {PIECE_ROWS}").alias("_piece"))
+    rows = rows.select("*", group_struct(by).alias("_group"), F.expr(f"_place div {PIECE_ROWS}").alias("_piece"))
     return (rows.coalesce(1) if is_small else rows), is_small
 
 
-def _group(by: Sequence[str]) -> Column:
-    """The group as one struct, so that its null parts match in a join."""
-    return F.struct(F.lit(0).alias("_any"), *by).alias("_group")
-
-
 def _sums(amounts: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
     group = Window.partitionBy("_group")
     before = {f"{name}_before": _sum_before(name, group.orderBy(*order)) for name in amounts}

@@ -1,9 +1,13 @@
 """Evaluating the models in service from their score log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
-from tabgrove.operators import bootstrap, breakdowns, comparisons, evaluation, revisions, thresholds
+from tabgrove.functions.values import utc_time
+from tabgrove.operators import bootstrap, breakdowns, comparisons, evaluation, recalibration, revisions, thresholds
 from tabgrove.plans.inputs import PER_MODEL, gain_scenarios, logged_scores
 from tabgrove.runtime import work_folder
 from tabgrove.sources.quarantine import CheckedScores
@@ -11,6 +15,7 @@ from tabgrove.sources.tables import read_table
 
 ERRORS_TO_REVIEW = 100
 PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
+RECALIBRATE_FROM = datetime(2024, 5, 1)
 
 _RECENCY = ("scored_at", "score_id")
 
@@ -43,6 +48,19 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(logged_scores(spark, data_dir), PER_MODEL)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, start: datetime = RECALIBRATE_FROM) -> DataFrame:
+    """Mend each model's scores from `start` on with an order-keeping correction learned from its earlier ones.
+
+    A score counts once however often it was logged. Labels from `start` on play no part.
+    """
+    scores, is_later = logged_scores(spark, data_dir), F.col("scored_at") >= utc_time(start)
+    earlier = scores.where(~is_later & evaluation.has_loss()).select("score_id", *PER_MODEL, "p0", "label").distinct()
+    later = scores.where(is_later).select("score_id", *PER_MODEL, "p0").distinct()
+    steps = recalibration.learn_corrections(earlier, PER_MODEL)
+    corrected = recalibration.apply_corrections(later, steps, PER_MODEL, ["score_id"])
+    return corrected.select("score_id", *PER_MODEL, "learned_from", "calibrated_p1")
+
+
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each model's p0 within each true class."""
     return evaluation.score_percentiles(logged_scores(spark, data_dir), PER_MODEL, PERCENTS)
