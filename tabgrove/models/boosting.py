@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from tabgrove.models.histograms import Layout, SplitRules, draw_sample, route, s
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.slots import VectorSlots
 from tabgrove.models.trees import BoosterModel
+from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached
@@ -87,13 +88,16 @@ class Round(NamedTuple):
     watch_log_loss: float | None = None
 
 
-class BoostedTrees(Estimator):
+class BoostedTrees(Learner):
     """Fits a `BoosterModel` to the columns in `roles` and the 0 or 1 in `label_col`.
 
     The encoding is learned from the training rows unless a fitted one is given. Without `roles` it
     learns from the vectors in `features_col`, and gives a `PipelineModel` that scores such vectors.
+    Every setting is also a parameter of the same name.
     """
 
+    settings_type = BoostingSettings
+
     def __init__(
         self,
         roles: Roles | None = None,
@@ -102,21 +106,20 @@ class BoostedTrees(Estimator):
         label_col: str = LABEL,
         features_col: str = FEATURES,
     ):
-        super().__init__()
+        super().__init__(settings, label_col, features_col)
         self.roles = roles
-        self.settings = settings
         self.encoding = encoding
-        self.label_col = label_col
-        self.features_col = features_col
 
     def _fit(self, dataset: DataFrame) -> BoosterModel | PipelineModel:
-        dataset = dataset.withColumn(LABEL, column(self.label_col))
+        settings, label = self.settings, column(self.getLabelCol())
         if self.roles is None:
-            slots = VectorSlots.of(dataset, self.features_col)
-            return PipelineModel([slots, BoostedTrees(slots.roles, self.settings).fit(slots.transform(dataset))])
+            slots = VectorSlots.of(dataset, self.getFeaturesCol())
+            examples = slots.transform(dataset).select(label.alias(LABEL), *slots.roles.features)
+            return PipelineModel([slots, BoostedTrees(slots.roles, settings).fit(examples)])
+        dataset = dataset.withColumn(LABEL, label)
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
-        with training_set(dataset, encoding, self.settings) as data:
-            return data.model(list(data.boost(self.settings)))
+        with training_set(dataset, encoding, settings) as data:
+            return data.model(list(data.boost(settings)))
 
 
 @contextmanager

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.functions.values import DEFAULT_SEED, column
+from tabgrove.functions.values import DEFAULT_SEED, column, quoted
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.slots import VectorSlots
 from tabgrove.models.trees import ForestModel
+from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached, local_frame, work_folder
@@ -36,16 +37,19 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
-class RandomForest(Estimator):
+class RandomForest(Learner):
     """Fits a `PipelineModel` of an encoding and a forest to the columns in `roles` and the 0 or 1 in `label_col`.
 
     The encoding is learned from the training rows unless a fitted one is given. Spark ML draws its
     bootstrap samples by position, so the rows are first laid out by their unique `key`: the same
     rows then give the same forest on any cluster, and after the loss of any executor.
 
-    With `roles` None it learns from the vectors in `features_col`, and the forest is the only stage.
+    With `roles` None it learns from the vectors in `features_col`, and needs no encoding. Without
+    rows, both classes get the same probability. Every setting is also a parameter of the same name.
     """
 
+    settings_type = ForestSettings
+
     def __init__(
         self,
         roles: Roles | None,
@@ -55,37 +59,43 @@ class RandomForest(Estimator):
         label_col: str = LABEL,
         features_col: str = FEATURES,
     ):
-        super().__init__()
+        super().__init__(settings, label_col, features_col)
         self.roles = roles
         self.key = key
-        self.settings = settings
         self.encoding = encoding
-        self.label_col = label_col
-        self.features_col = features_col
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        dataset = dataset.withColumn(LABEL, column(self.label_col))
         row_count = dataset.count()
         if self.roles is None:
-            width = len(VectorSlots.of(dataset, self.features_col).roles.features)
-            return PipelineModel([self._grow(self._laid_out(dataset, row_count, width), self.features_col)])
+            return self._fit_vectors(dataset, row_count)
+        dataset = dataset.withColumn(LABEL, column(self.getLabelCol()))
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         if row_count == 0:
             return PipelineModel([encoding, ForestModel.undecided(self.roles, self.settings.trees)])
         laid_out = self._laid_out(encoding.index_and_impute(dataset), row_count, encoding.width)
-        return PipelineModel([encoding, self._grow(encoding.assemble(encoding.one_hot_encode(laid_out)), FEATURES)])
+        return PipelineModel([encoding, self._grow(encoding.assemble(encoding.one_hot_encode(laid_out)))])
+
+    def _fit_vectors(self, dataset: DataFrame, row_count: int) -> PipelineModel:
+        label_col, features_col = self.getLabelCol(), self.getFeaturesCol()
+        slots = VectorSlots.of(dataset, features_col)
+        if row_count == 0:
+            return PipelineModel([slots, ForestModel.undecided(slots.roles, self.settings.trees)])
+        laid_out = self._laid_out(dataset, row_count, len(slots.roles.features))
+        # Without its metadata every slot is a number, so the forest depends on the values alone.
+        examples = laid_out.select(column(label_col).alias(LABEL), column(features_col).alias(FEATURES, metadata={}))
+        return PipelineModel([self._grow(examples).setFeaturesCol(quoted(features_col))])
 
     def _laid_out(self, rows: DataFrame, row_count: int, width: int) -> DataFrame:
         cells = row_count * (width + self.settings.trees)
         partitions = max(min(2 + cells // _SMALL_PARTITION_CELLS, 8), ceil(cells / _MAX_PARTITION_CELLS))
         return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
 
-    def _grow(self, rows: DataFrame, features_col: str) -> RandomForestClassificationModel:
+    def _grow(self, rows: DataFrame) -> RandomForestClassificationModel:
         settings = self.settings
-        examples = rows.select(F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES), features_col)
+        examples = rows.select(F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES), FEATURES)
         classifier = RandomForestClassifier(
             labelCol=LABEL,
-            featuresCol=features_col,
+            featuresCol=FEATURES,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,

@@ -213,6 +213,12 @@ def select_model_input(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return encoded.select(*keep, LABEL, FEATURES)
 
 
+def vector_width(vector: Column) -> Column:
+    """The number of slots of a dense or sparse vector."""
+    parts = F.unwrap_udt(vector)
+    return F.coalesce(parts["size"], F.size(parts["values"]))
+
+
 def nonzero_slots(df: DataFrame, vector: str = FEATURES) -> DataFrame:
     """Replace a dense or sparse vector with one row per non-zero `slot` and its `slot_value`."""
     others = [column(name) for name in df.columns if name != vector]

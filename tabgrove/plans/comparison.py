@@ -11,14 +11,15 @@ from tabgrove.functions.values import column
 from tabgrove.models.boosting import BoostedTrees, BoostingSettings
 from tabgrove.models.forest import ForestSettings, RandomForest
 from tabgrove.operators.cleaning import clean
-from tabgrove.operators.encoding import FeatureEncoder, FeatureEncoding, select_model_input
-from tabgrove.operators.evaluation import report_models
+from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding, select_model_input, vector_width
+from tabgrove.operators.evaluation import report_models, with_probabilities
 from tabgrove.operators.splitting import split
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
-from tabgrove.roles import Roles
-from tabgrove.runtime import computed, in_parallel, scratch_tables, spread, union_all
+from tabgrove.roles import LABEL, Roles
+from tabgrove.runtime import computed, in_parallel, scratch_tables, spread, union_all, work_folder
 from tabgrove.sources.csv import common_header, line_key, parse_lines, read_lines, with_inferred_types
 from tabgrove.sources.tables import table_path
+from tabgrove.sources.versions import write_snapshot
 
 PREVIEW_ROWS = 5
 
@@ -33,6 +34,47 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_on_table(labelled_records(spark, data_dir), CENSUS, RECORD_KEY)
 
 
+def train_on_feature_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the records as labels and feature vectors, and train and apply both learners on that table alone."""
+    records = labelled_records(spark, data_dir)
+    encoded = FeatureEncoder(CENSUS).fit(records).transform(spread(records))
+    examples = select_model_input(encoded, RECORD_KEY).withColumnRenamed(LABEL, CENSUS.target)
+    table = write_snapshot(examples, folder or work_folder(spark, "feature-table"))
+    return score_feature_table(table, RECORD_KEY, label_col=CENSUS.target)
+
+
+def score_feature_table(
+    table: DataFrame,
+    key: Sequence[str],
+    label_col: str = LABEL,
+    features_col: str = FEATURES,
+    forest: ForestSettings = ForestSettings(),
+    boosting: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Train both learners on 70% of a table of labels and dense or sparse vectors, and score the rest.
+
+    Each row gives its `key`, its label, the `width` of its vector and its `side`. `forest_p1` and
+    `boosting_p1` are the probabilities of class 1 on the test side, and null on the training side.
+    """
+    train, test = split(table, key)
+    columns = {"label_col": label_col, "features_col": features_col}
+    learners = {
+        "forest_p1": RandomForest(None, key, forest, **columns),
+        "boosting_p1": BoostedTrees(None, boosting, **columns),
+    }
+    models = in_parallel(table.sparkSession, lambda learner: learner.fit(train), learners.values())
+    # Key and label travel in a struct, where the columns that the models add cannot replace them.
+    width = vector_width(column(features_col)).alias("width")
+    described = F.struct(*map(column, key), column(label_col), width).alias("_row")
+    scored = spread(test).select(described, column(features_col))
+    for name, model in zip(learners, models):
+        kept = [column(earlier) for earlier in scored.columns]
+        scored = with_probabilities(model.transform(scored)).select(*kept, F.col("p1").alias(name))
+    unscored = train.select(described).select("_row.*", F.lit("train").alias("side"))
+    scored = scored.select("_row.*", F.lit("test").alias("side"), *learners)
+    return scored.unionByName(unscored, allowMissingColumns=True)
+
+
 def compare_on_csv(
     spark: SparkSession,
     location: str,

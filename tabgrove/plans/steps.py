@@ -96,9 +96,8 @@ def select_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of the records, summed up by the length and the sum of each vector."""
     records = labelled_records(spark, data_dir)
     table = encoding.select_model_input(FeatureEncoder(CENSUS).fit(records).transform(records), RECORD_KEY)
-    vector = F.unwrap_udt(FEATURES)
-    total = F.aggregate(vector["values"], F.lit(0.0), lambda so_far, value: so_far + value)
-    width = F.coalesce(vector["size"], F.size(vector["values"]))
+    total = F.aggregate(F.unwrap_udt(FEATURES)["values"], F.lit(0.0), lambda so_far, value: so_far + value)
+    width = encoding.vector_width(F.col(FEATURES))
     return table.select(*RECORD_KEY, LABEL, width.alias("width"), total.alias("slot_sum"))
 
 
