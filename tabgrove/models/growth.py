@@ -109,7 +109,10 @@ class _Growth:
         self.tree_slots = self._drawn(np.arange(plan.width), plan.column_shares[0], _TREE_DRAW)
 
     def locator(self) -> Callable[[dict], np.ndarray]:
-        """Finds each row's position among the open nodes, which is negative if it is in none."""
+        """Finds each row's position among the open nodes, which is negative if it is in none.
+
+        It starts from the root: that is quicker than caching the sample again with each level's positions.
+        """
         routing, steps = routing_table(self.nodes, self.plan.layout), self.depth
         first_open = len(self.nodes) - len(self.open_nodes)
         return lambda sample: route(routing, steps, sample["bins"]) - first_open

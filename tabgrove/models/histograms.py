@@ -14,6 +14,9 @@ import numpy as np
 
 GRADIENT, HESSIAN, ROWS = range(3)
 
+# A feature that is missing in all but this share of the rows, like most one-hot slots, is summed as sparse.
+_SPARSE_SHARE = 0.2
+
 # A possible split of an open node. `bin` counts within the feature.
 SPLIT = np.dtype(
     [
@@ -100,10 +103,19 @@ def histogram_of(sample: dict, nodes: np.ndarray, features: Sequence[int], layou
     """
     rows = np.flatnonzero(nodes >= 0)
     nodes, sums, starts = nodes.take(rows), sample["sums"].take(rows, axis=1), layout.starts
-    parts = []
+    parts, node_sums = [], None
     for feature in features:
-        width = layout.sizes[feature] + 1
-        part = _sum_by_cell(nodes * width + sample["bins"][feature].take(rows), sums)
+        missing_bin, bins = int(layout.sizes[feature]), sample["bins"][feature].take(rows)
+        width, is_present = missing_bin + 1, bins != missing_bin
+        if np.count_nonzero(is_present) > _SPARSE_SHARE * len(rows):
+            part = _sum_by_cell(nodes * width + bins, sums)
+        else:
+            # A node's missing bin holds what its other bins leave over, so the missing rows need no visit.
+            node_sums = _sum_by_cell(nodes, sums) if node_sums is None else node_sums
+            present = np.flatnonzero(is_present)
+            firsts, amounts = nodes.take(present) * width, sums.take(present, axis=1)
+            cells = [firsts + bins.take(present), firsts + missing_bin, node_sums[0] * width + missing_bin]
+            part = _sum_by_cell(np.concatenate(cells), np.concatenate([amounts, -amounts, node_sums[1:]], axis=1))
         node, bin_no = np.divmod(part[0], width)
         part[0] = node * starts[-1] + starts[feature] + bin_no
         parts.append(part)
