@@ -14,15 +14,16 @@ from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import SnapshotTable, Version, VersionedFolder
 
 _SPAN = "span"
+_BEFORE_ALL_MERGES = "0"
 _EPOCH = datetime(1970, 1, 1)
 
 
 class RecordTable:
     """The `records`, kept current under `folder`. Arrivals replace `columns` and leave the others.
 
-    `records` itself is only read. A merge writes just its own arrivals, which readers apply to the
-    latest snapshot. The first merge also writes the whole merged table as a snapshot, and so does
-    any that finds `max_pending` merges waiting. One that stops midway leaves the table readable.
+    `records` itself is only read. The first merge writes the whole merged table as a snapshot. A
+    later one writes just its own arrivals, which readers apply to that snapshot, and a new snapshot
+    only if it finds `max_pending` merges waiting. One that stops midway leaves the table readable.
     Snapshots keep withdrawn records, marked as such; `read` hides them.
     """
 
@@ -42,9 +43,12 @@ class RecordTable:
 
     def merge(self, arrivals: DataFrame) -> None:
         """Apply the arrivals that are newer than what the table has. Others change nothing."""
+        if not self.snapshots.exists():
+            self.snapshots.replace(apply_arrivals(self.original, arrivals, self.columns), tag=_BEFORE_ALL_MERGES)
+            return
         with self.merges.commit() as version:
             latest_arrivals(arrivals, self.columns).write.parquet(f"{version.path}/rows")
-        if not self.snapshots.exists() or len(self._pending()) > self.max_pending:
+        if len(self._pending()) > self.max_pending:
             self.snapshots.replace(self._with_withdrawn(), tag=str(version.number))
 
     def read(self) -> DataFrame:
