@@ -68,13 +68,13 @@ def learn_vocabulary(df: DataFrame, names: Sequence[str], by_frequency: bool = T
     if not names:
         schema = "feature string, value string, n bigint, code int"
         return Codebook(local_frame(df.sparkSession, [], schema), {}, {})
-    counts = (
-        long_form(fill_categoricals(df, names), names)
-        .groupBy("feature", F.col("category").alias("value"))
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
-    )
-    return Codebook.learn(counts, by_frequency)
+    return Codebook.learn(category_counts(df, names).where(F.col("n") >= min_count), by_frequency)
+
+
+def category_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each group, `feature` and `value` of the named columns, its `n` rows. Null is read as `unknown`."""
+    cells = long_form(fill_categoricals(df, names), names, keep=by)
+    return cells.groupBy(*by, "feature", F.col("category").alias("value")).agg(F.count("*").alias("n"))
 
 
 def describe_vocabulary(counts: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions import metrics
+from tabgrove.functions.values import present_number
 from tabgrove.models.forest import RandomForest, export_forest, feature_importance
 from tabgrove.operators import thresholds
+from tabgrove.operators.codebook import Codebook
+from tabgrove.operators.encoding import FeatureEncoding, category_counts
 from tabgrove.operators.evaluation import bind_scores, report
-from tabgrove.operators.splitting import fold_no, in_sample, split, with_side
+from tabgrove.operators.splitting import fold_no, in_sample, is_train, split
 from tabgrove.plans.inputs import RECORD_KEY, gain_scenarios, labelled_records
 from tabgrove.roles import LABEL
 from tabgrove.runtime import computed, in_parallel, local_frame, scratch_folder, spread, union_all, work_folder
@@ -104,6 +107,7 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every forest is a distributed job of its own, so a region may be of any size. One scan sorts
     the records into a table partitioned by region, and each job reads only its own part. The
+    category counts and means behind the encodings come from grouped passes over all regions. The
     largest start first, and a small one needs two cores, so half as many run at once as there are cores.
     """
     districts = read_table(spark, data_dir, "districts").where(F.col("region_name").isNotNull())
@@ -112,17 +116,22 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
         "district_id",
     )
     with scratch_folder(spark, "records-by-region") as path:
-        records.write.partitionBy("region_key").parquet(path)
-        records = spark.read.schema(records.schema).parquet(path)
-        sizes = with_side(records, RECORD_KEY).groupBy("region_key", "region_name").agg(
+        records, in_train = _filed_by_region(records, f"{path}/records"), is_train(RECORD_KEY)
+        counts = category_counts(records.where(in_train), CENSUS.categorical, by=["region_key"])
+        counts = _filed_by_region(counts, f"{path}/counts")
+        sizes = records.groupBy("region_key", "region_name").agg(
             F.count("*").alias("records"),
-            F.count_if(F.col("side") == "train").alias("train_rows"),
+            F.count_if(in_train).alias("train_rows"),
             *metrics.class_tallies(F.col(LABEL)),
+            *(F.avg(F.when(in_train, present_number(F.col(name)))).alias(name) for name in CENSUS.continuous),
         )
 
         def train_and_test(region: Row) -> tuple:
-            train, test = split(records.where(F.col("region_key") == region.region_key), RECORD_KEY)
-            holdout = _holdout_metrics(train, region.train_rows, test)
+            in_region = F.col("region_key") == region.region_key
+            means = {name: region[name] or 0.0 for name in CENSUS.continuous}
+            encoding = FeatureEncoding(CENSUS.categorical, means, Codebook.learn(counts.where(in_region), True))
+            train, test = split(records.where(in_region), RECORD_KEY)
+            holdout = _holdout_metrics(train, region.train_rows, test, encoding)
             return region.region_name, region.records, region.positives, *holdout
 
         largest_first = sorted(sizes.collect(), key=lambda region: -region.records)
@@ -130,17 +139,24 @@ def regional_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, f"region_name string, records bigint, positives bigint, {_HOLDOUT_SCHEMA}")
 
 
-def _forest(train: DataFrame) -> PipelineModel:
-    return RandomForest(CENSUS, RECORD_KEY).fit(train)
+def _filed_by_region(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.partitionBy("region_key").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _forest(train: DataFrame, encoding: FeatureEncoding | None = None) -> PipelineModel:
+    return RandomForest(CENSUS, RECORD_KEY, encoding=encoding).fit(train)
 
 
 def _scores(forest: PipelineModel, labelled: DataFrame) -> DataFrame:
     return bind_scores(forest.transform(spread(labelled)))
 
 
-def _holdout_metrics(train: DataFrame, train_rows: int, test: DataFrame) -> tuple:
+def _holdout_metrics(
+    train: DataFrame, train_rows: int, test: DataFrame, encoding: FeatureEncoding | None = None
+) -> tuple:
     """The columns of `_HOLDOUT_SCHEMA`. The metrics are null if either side is empty."""
     if train_rows == 0:
         return test.count(), None, None, None
-    reported = report(_scores(_forest(train), test)).first()
+    reported = report(_scores(_forest(train, encoding), test)).first()
     return reported.n, reported.accuracy, reported.majority_baseline, reported.log_loss
