@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 100_000
 
+_work_root: ContextVar[str | None] = ContextVar("work_root", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -33,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, for a job that was not told where to write."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_work_root.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -65,6 +68,20 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
         yield lambda df: _written_to(df, f"{folder}/{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_work(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Remove, when the `with` block ends, every `work_folder` and `written` table that this thread made in it.
+
+    Lazy results read such tables, so store them within the block, at a path that was chosen outside it.
+    """
+    with scratch_folder(spark, purpose) as folder:
+        outer = _work_root.set(folder)
+        try:
+            yield
+        finally:
+            _work_root.reset(outer)
+
+
 def _written_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
