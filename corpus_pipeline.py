@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabgrove.llm import exact_dedup, near_dedup, packing, secret_scan, toxicity
 from tabgrove.llm.corpus import read_documents, tokenizer_path
 from tabgrove.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, toxicity_model
-from tabgrove.runtime import scratch_tables, written
+from tabgrove.runtime import scratch_tables, scratch_work, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Only the last stage's table is kept."""
+    """Apply all stages to the documents of a data folder. Only the last stage's table is kept.
+
+    What a stage writes for itself, such as a copy of its input, goes before the next stage begins.
+    """
     *filters, (last_name, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
     with scratch_tables(spark, "corpus-pipeline") as keep:
-        for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
+        for name, stage in filters:
+            with scratch_work(spark, name):
+                docs = keep(stage(spark, docs, sf_dir))
         return written(last_stage(spark, docs, sf_dir), last_name)

@@ -1,12 +1,15 @@
 """The insults and credentials in this file are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tabgrove.llm import queries
 from tabgrove.llm.corpus import read_documents
-from tabgrove.runtime import written
+from tabgrove.runtime import shared_folder, written
 from tests.llm import corpora
 
 QUERIES = [
@@ -40,9 +43,13 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, medium_d
     assert pack(spark, docs, medium_dir).where("start = 0").count() == docs.count()
 
 
-def test_run_packs_most_of_a_real_corpus(spark, small_dir):
-    kept = corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count()
+def test_run_packs_most_of_a_real_corpus_and_keeps_no_other_table(spark, small_dir):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    pieces = corpus_pipeline.run(spark, small_dir)
+    kept = pieces.select("doc_id").distinct().count()
     assert 0.7 < kept / pq.read_metadata(f"{small_dir}/documents.parquet").num_rows < 0.95
+    assert set(shared.rglob("*.parquet")) - before == {Path(urlparse(file).path) for file in pieces.inputFiles()}
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
