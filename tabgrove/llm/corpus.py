@@ -15,10 +15,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judgements of some of the documents: `doc_id`, and `toxic` as 0 or 1."""
+    """Judgements of some of the documents: `doc_id`, and `quality` and `toxic` as 0 or 1."""
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that models are evaluated on: `item_id` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Where a vocabulary file lies: in `folder`, or else in the one that TOKENIZER_DIR names.
 

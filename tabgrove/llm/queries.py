@@ -6,8 +6,20 @@ The results carry digests in place of bulky outputs, so that two runs are cheap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.llm import bpe_automaton, exact_dedup, near_dedup, packing, secret_scan, sharding, token_counts, toxicity
-from tabgrove.llm.corpus import read_documents, read_labels, tokenizer_path, whole_text
+from tabgrove.llm import (
+    bpe_automaton,
+    exact_dedup,
+    filter_audit,
+    lexical_search,
+    near_dedup,
+    packing,
+    secret_scan,
+    sentence_pieces,
+    sharding,
+    token_counts,
+    toxicity,
+)
+from tabgrove.llm.corpus import read_benchmark, read_documents, read_labels, tokenizer_path, whole_text
 from tabgrove.llm.token_files import read_token_files, write_token_files
 from tabgrove.runtime import work_folder, written
 from tabgrove.sources.tables import table_path
@@ -109,3 +121,41 @@ def mixture_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     sharded = sharding.interleave_shards(written(entries, "manifest"), N_SHARDS, key=("doc_id", "text_crc32"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+
+
+def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document into pieces with byte spans, and decode it; gives digests of ids, text and spans."""
+    model_file = tokenizer_path(PIECE_MODEL)
+    encoded = sentence_pieces.encode_with_offsets(read_documents(spark, sf_dir), model_file)
+    return sentence_pieces.decode_pieces(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.element_at("bounds", -1) - F.element_at("bounds", 1)).cast("long").alias("spanned_bytes"),
+        F.xxhash64("bounds").alias("bounds_hash"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each language, what five filters remove in each of their orders, and how many good or toxic documents.
+
+    They remove texts that are short (A), repetitive (B), full of capitals (C), marked up (D) or copies (E).
+    """
+    signals = filter_audit.quality_signals(read_documents(spark, sf_dir), part=F.col("lang"))
+    judged = filter_audit.with_judgements(signals, read_labels(spark, sf_dir), ["quality", "toxic"])
+    failures = {
+        "A": F.col("words") < 100,
+        "B": 100 * F.col("distinct_words") < 80 * F.col("words"),
+        "C": 100 * F.col("capitals") > 10 * F.col("code_points"),
+        "D": F.col("has_markup"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    audit = filter_audit.audit_filters(judged, failures, F.col("part"), losses)
+    return audit.select(*audit.drop("shapley").columns, "shapley")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return lexical_search.search(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir))

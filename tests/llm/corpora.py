@@ -8,7 +8,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "file", "digest", "score", "spans", "ids", "start", "kept", "parent", "cell", "_salt", "a.b")
+CLASHING = (
+    *("row", "file", "digest", "score", "spans", "ids", "start", "kept", "parent", "cell", "_salt", "a.b"),
+    *("bounds", "part", "mask", "words", "count", "toxic", "terms", "rank"),
+)
 
 ODD_TEXTS = [
     None,
@@ -58,13 +61,19 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(as_table(rows)).repartition(3)
 
 
-def write_folder(folder, rows: Sequence[tuple], labels: Sequence[tuple] = ()) -> str:
-    """A data folder with these documents, and labels of (`doc_id`, `toxic`)."""
+def write_folder(folder, rows: Sequence[tuple], labels: Sequence[tuple] = (), items: Sequence[tuple] = ()) -> str:
+    """A data folder with these documents, labels of (`doc_id`, `toxic`), and benchmark items.
+
+    Documents that are not toxic are labelled as good.
+    """
     pq.write_table(as_table(rows), f"{folder}/documents.parquet")
     columns = {
-        "doc_id": pa.array([i for i, _ in labels], pa.int64()), "toxic": pa.array([t for _, t in labels], pa.int32())
+        "doc_id": pa.array([doc_id for doc_id, _ in labels], pa.int64()),
+        "quality": pa.array([None if toxic is None else 1 - toxic for _, toxic in labels], pa.int32()),
+        "toxic": pa.array([toxic for _, toxic in labels], pa.int32()),
     }
     pq.write_table(pa.table(columns), f"{folder}/labels.parquet")
+    pq.write_table(as_table(items).rename_columns({"doc_id": "item_id"}), f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -22,6 +22,9 @@ QUERIES = [
     queries.near_duplicates,
     queries.toxicity_scores,
     queries.mixture_shards,
+    queries.sentence_piece_round_trip,
+    queries.filter_interactions,
+    queries.benchmark_search,
 ]
 
 
