@@ -1,6 +1,7 @@
 """The census tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabgrove.census import CENSUS
 
@@ -53,11 +54,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, those there now and those that land later."""
-    # The file source takes a plain path for a folder; as a pattern it also matches a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(pattern)
-    )
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+    """A stream of one Parquet file, or of a folder of them, which may be partitioned."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location):
+        # The file source takes a plain path only for a folder that exists; anything else needs a pattern.
+        name = location.getName().replace(",", r"\,")
+        path = f"{location.getParent().toString()}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
