@@ -8,9 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgrove.census import CENSUS
-from tabgrove.models.boosting import BoostingSettings
-from tabgrove.models.forest import ForestSettings
-from tabgrove.plans import boosters, comparison, evaluation, forests, preparation, serving, steps
+from tabgrove.models.settings import BoostingSettings, ForestSettings
+from tabgrove.plans import boosters, comparison, evaluation, forests, preparation, serving, steps, wide
 from tabgrove.session import local_session, submitted_session
 from tabgrove.streaming import census
 
@@ -19,7 +18,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in (comparison, preparation, forests, boosters, evaluation, serving, census, steps)
+        for module in (comparison, preparation, forests, boosters, wide, evaluation, serving, census, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -56,6 +56,11 @@ def category(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
 
 
+def crossed(*values: Column) -> Column:
+    """One category for each combination of some values. A null is a value of its own."""
+    return F.to_json(F.array(*(value.cast("string") for value in values)))
+
+
 def binary_label(target: Column, negative: str, null_as: int | None = 1) -> Column:
     """0 for exactly `negative`, 1 for any other value, and `null_as` for null."""
     return (

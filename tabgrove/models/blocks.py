@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabgrove.runtime import shared_folder
 
-Block = dict[str, np.ndarray | int]
+Block = dict[str, np.ndarray]
 
 MAX_BLOCK_ROWS = 1_000_000
 CHECKPOINT_EVERY = 20
@@ -32,16 +32,16 @@ _CACHE_SMALL_BLOCKS_EVERY = 5
 _DIRECT_SUM_BLOCKS = 64
 
 
-def block_count(rows: int) -> int:
-    """Two to eight blocks while they are small, then full ones. It never depends on the cluster."""
-    return max(min(2 + rows // _SMALL_BLOCK_ROWS, 8), ceil(rows / MAX_BLOCK_ROWS))
+def block_count(rows: int, cores: int, visits: int = 1) -> int:
+    """Two blocks to one for each core while they are small, then full ones. A pass `visits` each row so often."""
+    return max(min(2 + rows * visits // _SMALL_BLOCK_ROWS, cores), ceil(rows / MAX_BLOCK_ROWS))
 
 
 @contextmanager
 def packed(
-    distinct_rows: DataFrame, row_count: int, key: Sequence[str], pack: Callable[[pa.Table], Block]
+    distinct_rows: DataFrame, row_count: int, key: Sequence[str], pack: Callable[[pa.Table], Block], visits: int = 1
 ) -> Iterator[RDD]:
-    """The rows as cached blocks, each numbered in `block_no`.
+    """The rows as cached blocks.
 
     Rows are dealt out and ordered by their unique `key`, so the blocks are of even size and the
     same on every run.
@@ -51,15 +51,13 @@ def packed(
         if batches := list(batches):
             yield pa.record_batch({"block": [pickle.dumps(pack(pa.Table.from_batches(batches)))]})
 
-    def unpack_partition(block_no: int, rows: Iterator) -> Iterator[Block]:
-        return (pickle.loads(row.block) | {"block_no": block_no} for row in rows)
-
-    shared_folder(distinct_rows.sparkSession)
+    spark = distinct_rows.sparkSession
+    shared_folder(spark)
     blocks = (
-        distinct_rows.repartition(block_count(row_count), *key)
+        distinct_rows.repartition(block_count(row_count, spark.sparkContext.defaultParallelism, visits), *key)
         .sortWithinPartitions(*key)
         .mapInArrow(pack_partition, "block binary")
-        .rdd.mapPartitionsWithIndex(unpack_partition)
+        .rdd.map(lambda row: pickle.loads(row.block))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -68,7 +66,17 @@ def packed(
         yield blocks
     finally:
         blocks.unpersist()
-        _remove_checkpoint(distinct_rows.sparkSession, blocks)
+        _remove_checkpoint(spark, blocks)
+
+
+@contextmanager
+def cached_if(is_worth_it: bool, blocks: RDD) -> Iterator[RDD]:
+    """Keep `blocks` on the executors for the length of a `with` block, if many passes will read them."""
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK) if is_worth_it else blocks
+    finally:
+        if is_worth_it:
+            blocks.unpersist()
 
 
 class EvolvingBlocks:

@@ -8,10 +8,12 @@ values, so this is a learner of its own:
 2. Each round draws its sample from those counts and computes gradients and hessians.
 3. The round's tree is grown from histograms of that sample, as `growth` describes, and its values
    are added to the margins.
+
+Vectors, which may have thousands of mostly empty slots, take the same steps in `sparse.boosting`.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,59 +28,22 @@ from pyspark.sql import functions as F
 from tabgrove.functions.values import DEFAULT_SEED, column
 from tabgrove.models import growth
 from tabgrove.models.binning import Binning
-from tabgrove.models.blocks import Block, EvolvingBlocks, packed
+from tabgrove.models.blocks import Block, EvolvingBlocks, cached_if, packed
 from tabgrove.models.growth import GrownNode
-from tabgrove.models.histograms import Layout, SplitRules, draw_sample, route, summed_loss
+from tabgrove.models.histograms import Layout, draw_sample, route, summed_loss
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
-from tabgrove.models.slots import VectorSlots
+from tabgrove.models.settings import BoostingSettings
+from tabgrove.models.sparse.boosting import boost
+from tabgrove.models.sparse.table import vector_examples
 from tabgrove.models.trees import BoosterModel
 from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached
 
-# Gains this close count as equal, and a gain this small as none.
-GAIN_TOLERANCE = 1e-9
-
 _COUNTS = ("positives", "negatives", "watch_positives", "watch_negatives")
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How trees are grown.
-
-    A split must lower the loss by more than `split_penalty` and leave a hessian sum of at least
-    `min_child_weight` on both sides. A node's value is `-rate * G / (H + leaf_penalty)`. Each tree
-    sees `row_share` of the rows and `columns_per_tree` of the encoded columns, each level
-    `columns_per_level` of those, and each node `columns_per_node` of its level's. Inputs equal to
-    `missing` take the side that each split learns for them. With `max_bins` None, every value is a
-    candidate threshold. Ties go by feature order, then bin order, then missing values left; with
-    `relative_ties`, gains tie by their ratio rather than their difference.
-    """
-
-    rounds: int = 100
-    max_depth: int = 10
-    rate: float = 0.3
-    split_penalty: float = 0.5
-    leaf_penalty: float = 1.0
-    min_child_weight: float = 1.0
-    row_share: float = 0.4
-    columns_per_tree: float = 0.5
-    columns_per_level: float = 1.0
-    columns_per_node: float = 1.0
-    missing: float | None = 0.0
-    max_bins: int | None = 32
-    relative_ties: bool = False
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self):
-        shares = (self.row_share, self.columns_per_tree, self.columns_per_level, self.columns_per_node)
-        if not all(0 < share <= 1 for share in shares):
-            raise ValueError("Row and column shares must be above 0 and at most 1.")
-        if not 1 <= self.max_depth <= 30:
-            raise ValueError("max_depth must be from 1 to 30.")
-
-
 class Round(NamedTuple):
     """A round's tree and, if they were measured, the mean losses once it is added."""
 
@@ -92,8 +57,8 @@ class BoostedTrees(Learner):
     """Fits a `BoosterModel` to the columns in `roles` and the 0 or 1 in `label_col`.
 
     The encoding is learned from the training rows unless a fitted one is given. Without `roles` it
-    learns from the vectors in `features_col`, and gives a `PipelineModel` that scores such vectors.
-    Every setting is also a parameter of the same name.
+    learns from the non-zero entries of the vectors in `features_col`, and gives a `PipelineModel`
+    that scores such vectors. Every setting is also a parameter of the same name.
     """
 
     settings_type = BoostingSettings
@@ -111,12 +76,11 @@ class BoostedTrees(Learner):
         self.encoding = encoding
 
     def _fit(self, dataset: DataFrame) -> BoosterModel | PipelineModel:
-        settings, label = self.settings, column(self.getLabelCol())
+        settings, label_col, features_col = self.settings, self.getLabelCol(), self.getFeaturesCol()
         if self.roles is None:
-            slots = VectorSlots.of(dataset, self.getFeaturesCol())
-            examples = slots.transform(dataset).select(label.alias(LABEL), *slots.roles.features)
-            return PipelineModel([slots, BoostedTrees(slots.roles, settings).fit(examples)])
-        dataset = dataset.withColumn(LABEL, label)
+            nodes = boost(vector_examples(dataset, label_col, features_col), settings)
+            return PipelineModel([BoosterModel.of_slots(nodes, features_col, missing=settings.missing)])
+        dataset = dataset.withColumn(LABEL, column(label_col))
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         with training_set(dataset, encoding, settings) as data:
             return data.model(list(data.boost(settings)))
@@ -144,6 +108,7 @@ def training_set(
         binning.apply(labelled.withColumn("_margin", margin))
         .groupBy(*bin_columns, "_margin")
         .agg(*(F.count_if(kind).alias(name) for name, kind in zip(_COUNTS, kinds)))
+        .withColumn("_key", F.xxhash64(*bin_columns))
     )
 
     def pack(table: pa.Table) -> Block:
@@ -151,6 +116,7 @@ def training_set(
         return {
             "bins": np.stack([table[name].to_numpy().astype(bin_type) for name in bin_columns]),
             "margin": table["_margin"].to_numpy(),
+            "keys": table["_key"].to_numpy(),
             **{name: n.astype(np.min_scalar_type(n.max())) for name, n in counts.items()},
         }
 
@@ -185,8 +151,8 @@ class TrainingSet:
     def boost(self, settings: BoostingSettings, measure_loss: bool = False) -> Iterator[Round]:
         """Grow one tree per round, up to round `settings.rounds`. The caller may stop at any point.
 
-        A round's random draws depend on the seed and its number alone, so a run that is stopped and
-        taken up again ends with the same trees.
+        A round's random draws depend on the seed, its number and the patterns alone, so a run that
+        is stopped and taken up again, on any cluster, ends with the same trees.
         """
         with EvolvingBlocks(self.spark, self.blocks, self.pattern_count) as blocks:
             for round_no in range(self.first_round, settings.rounds + 1):
@@ -236,31 +202,15 @@ class TrainingSet:
             first_slots=np.array(list(encoding.first_slots.values())),
             is_categorical=np.array([name in encoding.categorical for name in sizes]),
         )
-        rules = SplitRules(
-            # The finest unit in which the gradients of all rows still add up within 64 bits.
-            unit=2.0 ** -min(62 - self.train_rows.bit_length(), 52),
-            leaf_penalty=settings.leaf_penalty,
-            split_penalty=settings.split_penalty,
-            min_child_weight=settings.min_child_weight,
-            tie_tolerance=GAIN_TOLERANCE,
-            relative_ties=settings.relative_ties,
-        )
+        rules = settings.split_rules(self.train_rows)
         shares = (settings.columns_per_tree, settings.columns_per_level, settings.columns_per_node)
         seed = (settings.seed, round_no)
         return growth.TreePlan(layout, rules, encoding.width, settings.max_depth, settings.rate, shares, seed)
 
-    @contextmanager
-    def _sample(self, blocks: EvolvingBlocks, plan: growth.TreePlan, share: float) -> Iterator[RDD]:
+    def _sample(self, blocks: EvolvingBlocks, plan: growth.TreePlan, share: float) -> AbstractContextManager[RDD]:
         """A round's sample. It is cached if it is too large for a tree to be done in a few passes."""
-        seed = (*plan.seed, growth.ROW_DRAW)
-        sample = blocks.current.map(partial(draw_sample, share=share, seed=seed, unit=plan.rules.unit))
-        if plan.max_depth == 1 or self.train_rows * share <= growth.MAX_SUBTREE_ROWS:
-            yield sample
-            return
-        try:
-            yield sample.persist(StorageLevel.MEMORY_AND_DISK)
-        finally:
-            sample.unpersist()
+        sample = blocks.current.map(partial(draw_sample, share=share, seed=plan.seed, unit=plan.rules.unit))
+        return cached_if(plan.max_depth > 1 and self.train_rows * share > growth.MAX_SUBTREE_ROWS, sample)
 
     def _losses(self, blocks: EvolvingBlocks) -> list[float | None]:
         row_counts = (self.train_rows, self.watch_rows)

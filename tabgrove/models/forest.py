@@ -1,59 +1,69 @@
-"""Random forests, trained by Spark ML on the one-hot encoding."""
+"""Random forests, grown from histograms of the non-zero slots.
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+All trees take their next level in the same pass, so a forest of depth 5 needs five. A row costs its
+entries, however long the vectors are and however many trees there are: bootstrap samples are drawn
+again from hashes in each pass rather than stored.
+"""
 
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
+from math import ceil, sqrt
+
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabgrove.functions.values import DEFAULT_SEED, column, quoted
+from tabgrove.models.blocks import Block
+from tabgrove.models.draws import NODE_DRAW, RowSampler
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
-from tabgrove.models.slots import VectorSlots
+from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slots import slot_name, slot_of
+from tabgrove.models.sparse.growth import GrowthPlan, grow, node_rows
+from tabgrove.models.sparse.table import encoded_examples, sparse_table, vector_examples
 from tabgrove.models.trees import ForestModel
 from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
-from tabgrove.runtime import cached, local_frame, work_folder
+from tabgrove.runtime import local_frame
+
+# Deep trees are grown a few at a time, so that a pass has about this many open nodes at most.
+MAX_OPEN_NODES = 8192
 
-# Spark ML keeps a bin for every slot and a bootstrap count for every tree with each training row.
-# A partition holds up to about this many of those numbers. A small table gets two to eight.
-_MAX_PARTITION_CELLS = 64_000_000
-_SMALL_PARTITION_CELLS = 1_000_000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+class Gini:
+    """Judges nodes by their sums of class-1 rows and of all rows."""
 
+    def fills_child(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] > 0
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Trees use Gini impurity, a bootstrap sample, and the square root of the slots at each node."""
+    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The fall in impurity times the node's rows. In this form, equal shares give exactly 0."""
+        weight = 2.0 * left[1] * right[1] / np.maximum(left[1] + right[1], 1)
+        return weight * (self.value(left) - self.value(right)) ** 2
 
-    trees: int = 200
-    max_depth: int = 5
-    max_bins: int = 32
-    seed: int = DEFAULT_SEED
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        positives, rows = sums
+        return np.where(rows > 0, positives / np.maximum(rows, 1), 0.5)
 
 
 class RandomForest(Learner):
     """Fits a `PipelineModel` of an encoding and a forest to the columns in `roles` and the 0 or 1 in `label_col`.
 
-    The encoding is learned from the training rows unless a fitted one is given. Spark ML draws its
-    bootstrap samples by position, so the rows are first laid out by their unique `key`: the same
-    rows then give the same forest on any cluster, and after the loss of any executor.
+    The encoding is learned from the training rows unless a fitted one is given. Without `roles` it
+    learns from the dense or sparse vectors in `features_col`, and needs no encoding.
 
-    With `roles` None it learns from the vectors in `features_col`, and needs no encoding. Without
-    rows, both classes get the same probability. Every setting is also a parameter of the same name.
+    The same rows give the same forest on any cluster and after the loss of any executor. Rows with
+    another label play no part, and without rows both classes get the same probability. Every
+    setting is also a parameter of the same name.
     """
 
     settings_type = ForestSettings
 
     def __init__(
         self,
-        roles: Roles | None,
-        key: Sequence[str],
+        roles: Roles | None = None,
         settings: ForestSettings = ForestSettings(),
         encoding: FeatureEncoding | None = None,
         label_col: str = LABEL,
@@ -61,106 +71,70 @@ class RandomForest(Learner):
     ):
         super().__init__(settings, label_col, features_col)
         self.roles = roles
-        self.key = key
         self.encoding = encoding
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        row_count = dataset.count()
+        label_col, features_col = self.getLabelCol(), self.getFeaturesCol()
         if self.roles is None:
-            return self._fit_vectors(dataset, row_count)
-        dataset = dataset.withColumn(LABEL, column(self.getLabelCol()))
+            examples = vector_examples(dataset, label_col, features_col)
+            return PipelineModel([_grown(examples, self.settings, features_col)])
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
-        if row_count == 0:
-            return PipelineModel([encoding, ForestModel.undecided(self.roles, self.settings.trees)])
-        laid_out = self._laid_out(encoding.index_and_impute(dataset), row_count, encoding.width)
-        return PipelineModel([encoding, self._grow(encoding.assemble(encoding.one_hot_encode(laid_out)))])
+        examples = encoded_examples(dataset, label_col, encoding)
+        return PipelineModel([encoding, _grown(examples, self.settings, FEATURES)])
 
-    def _fit_vectors(self, dataset: DataFrame, row_count: int) -> PipelineModel:
-        label_col, features_col = self.getLabelCol(), self.getFeaturesCol()
-        slots = VectorSlots.of(dataset, features_col)
-        if row_count == 0:
-            return PipelineModel([slots, ForestModel.undecided(slots.roles, self.settings.trees)])
-        laid_out = self._laid_out(dataset, row_count, len(slots.roles.features))
-        # Without its metadata every slot is a number, so the forest depends on the values alone.
-        examples = laid_out.select(column(label_col).alias(LABEL), column(features_col).alias(FEATURES, metadata={}))
-        return PipelineModel([self._grow(examples).setFeaturesCol(quoted(features_col))])
-
-    def _laid_out(self, rows: DataFrame, row_count: int, width: int) -> DataFrame:
-        cells = row_count * (width + self.settings.trees)
-        partitions = max(min(2 + cells // _SMALL_PARTITION_CELLS, 8), ceil(cells / _MAX_PARTITION_CELLS))
-        return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
-
-    def _grow(self, rows: DataFrame) -> RandomForestClassificationModel:
-        settings = self.settings
-        examples = rows.select(F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES), FEATURES)
-        classifier = RandomForestClassifier(
-            labelCol=LABEL,
-            featuresCol=FEATURES,
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            cacheNodeIds=True,
-        )
-        with cached(examples):
-            return classifier.fit(examples)
-
-
-def export_forest(spark: SparkSession, model: PipelineModel) -> ForestModel:
-    """A trained forest as a node table model, which names columns and categories instead of slots."""
+
+def export_forest(model: PipelineModel) -> ForestModel:
+    """An encoding and its forest as one model, which names columns and categories instead of slots."""
     encoding, forest = model.stages
-    if isinstance(forest, ForestModel):
-        return forest
-    # Spark ML exposes the class counts of its nodes only in its saved form.
-    path = work_folder(spark, "forest")
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree_id"),
-        "nodeData.id",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        F.col("nodeData.impurityStats").alias("class_counts"),
-        F.col("nodeData.split.featureIndex").alias("slot"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("rule"),
-    )
-    trees = defaultdict(dict)
-    # These are the nodes of a model that this process already holds.
-    for row in saved.join(encoding.slots(), "slot", "left").collect():
-        trees[row.tree_id + 1][row.id] = row
-    nodes = [node for tree_no, rows in sorted(trees.items()) for node in _renumber(tree_no, rows)]
-    return ForestModel(nodes, encoding.roles)
+    meanings = encoding.meanings([slot_of(name) for name in forest.roles.features])
+
+    def named(node: Node) -> Node:
+        if node.feature is None:
+            return node
+        feature, category = meanings[slot_of(node.feature)]
+        if category is None:
+            return node._replace(feature=feature, fill_value=encoding.fill_values[feature])
+        return node._replace(feature=feature, category=category, threshold=CATEGORY_THRESHOLD)
+
+    return ForestModel(list(map(named, forest.nodes)), encoding.roles)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the forest's impurity reduction, summed over its slots, and its rank."""
     encoding, forest = model.stages
-    by_slot = [] if isinstance(forest, ForestModel) else forest.featureImportances.toArray()
-    first_slots = encoding.first_slots
-    features = [
-        (name, slots, float(sum(by_slot[first_slots[name] : first_slots[name] + slots])))
-        for name, slots in encoding.slot_counts.items()
-    ]
+    gains = Counter()
+    for name, gain in forest.gains.items():
+        gains[encoding.feature_at(slot_of(name))] += gain
+    features = [(name, slots, gains[name] / (gains.total() or 1)) for name, slots in encoding.slot_counts.items()]
     ranked = sorted(features, key=lambda feature: -feature[2])
     rows = [(*feature, rank_no) for rank_no, feature in enumerate(ranked, start=1)]
     return local_frame(spark, rows, "feature string, slots int, importance double, rank_no int")
 
 
-def _renumber(tree_no: int, saved_by_id: dict) -> list[Node]:
-    """The nodes of one saved tree, numbered by their place in it."""
-    nodes, queue = [], [(1, saved_by_id[0])]
-    for node_no, saved in queue:
-        sampled = sum(saved.class_counts)
-        node = Node(tree_no, node_no, node_value=saved.class_counts[1] / sampled if sampled else 0.5)
-        if saved.feature is not None:
-            children = [saved_by_id[saved.leftChild], saved_by_id[saved.rightChild]]
-            if saved.category is None:
-                node = node._replace(fill_value=saved.fill_value, threshold=saved.rule[0])
-            else:
-                node = node._replace(category=saved.category, threshold=CATEGORY_THRESHOLD)
-                # Spark ML may send the category left, whereas the node table always sends it right.
-                if saved.rule == [1.0]:
-                    children.reverse()
-            node = node._replace(feature=saved.feature)
-            queue += [(2 * node_no, children[0]), (2 * node_no + 1, children[1])]
-        nodes.append(node)
-    return nodes
+def node_slots(width: int, seed: int, tree_no: int, node_nos: Sequence[int]) -> np.ndarray:
+    """For each node, the slots that it may test: as many as the square root of all."""
+    draws = (np.random.default_rng([seed, tree_no, NODE_DRAW, node_no]) for node_no in node_nos)
+    return np.array([draw.choice(width, ceil(sqrt(width)), replace=False) for draw in draws])
+
+
+def _grown(examples: DataFrame, settings: ForestSettings, features_col: str) -> ForestModel:
+    at_once = min(max(MAX_OPEN_NODES >> settings.max_depth - 1, 1), settings.trees)
+    with sparse_table(examples, None, settings.max_bins, at_once) as table:
+        space = table.bins.space
+        amounts, slots = partial(_class_counts, settings), partial(node_slots, space.width, settings.seed)
+        plan = GrowthPlan(space, Gini(), settings.max_depth, 2, amounts, slots)
+        groups = batched(range(1, settings.trees + 1), at_once)
+        trees = [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos)]
+        nodes = node_rows(trees, table.bins, plan.criterion)
+    gains = Counter()
+    for splits in (level.splits for tree in trees for level in tree.levels):
+        for code, gain in zip(splits.code[splits.is_made].tolist(), splits.gain[splits.is_made].tolist()):
+            gains[slot_name(code >> space.bits)] += gain
+    return ForestModel.of_slots(nodes, features_col, gains=dict(gains))
+
+
+def _class_counts(settings: ForestSettings, block: Block, tree_nos: Sequence[int]) -> Iterator[np.ndarray]:
+    sample = RowSampler(block["keys"], block["counts"], None if settings.bootstrap else 1)
+    for tree_no in tree_nos:
+        counts = sample((settings.seed, tree_no))
+        yield np.stack([counts * block["labels"], counts])

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
+from tabgrove.models.draws import LEVEL_DRAW, NODE_DRAW, TREE_DRAW, drawn_share
 from tabgrove.models.histograms import (
     GRADIENT,
     HESSIAN,
@@ -43,9 +44,6 @@ MAX_SUBTREE_ROWS = 100_000
 # The shuffle costs as much as two passes, so it pays only with more levels than that to go.
 _MIN_SUBTREE_LEVELS = 3
 
-# What a random draw is for, as part of its seed.
-ROW_DRAW, _TREE_DRAW, _LEVEL_DRAW, _NODE_DRAW = range(4)
-
 
 class TreePlan(NamedTuple):
     """All that decides a tree besides its rows. `column_shares` are per tree, level and node."""
@@ -106,7 +104,7 @@ class _Growth:
         self.nodes = [root]
         self.open_nodes = [root]
         self.depth = root.node_no.bit_length() - 1
-        self.tree_slots = self._drawn(np.arange(plan.width), plan.column_shares[0], _TREE_DRAW)
+        self.tree_slots = self._drawn(np.arange(plan.width), plan.column_shares[0], TREE_DRAW)
 
     def locator(self) -> Callable[[dict], np.ndarray]:
         """Finds each row's position among the open nodes, which is negative if it is in none.
@@ -120,10 +118,10 @@ class _Growth:
     def level_work(self) -> tuple[Callable, Callable]:
         """How to measure the open nodes, and how to search their histogram."""
         layout, (_, per_level, per_node) = self.plan.layout, self.plan.column_shares
-        slots = self._drawn(self.tree_slots, per_level, _LEVEL_DRAW, self.depth)
+        slots = self._drawn(self.tree_slots, per_level, LEVEL_DRAW, self.depth)
         allowed = np.zeros((len(self.open_nodes) if per_node < 1 else 1, self.plan.width), bool)
         for row, node in zip(allowed, self.open_nodes):
-            row[self._drawn(slots, per_node, _NODE_DRAW, node.node_no)] = True
+            row[self._drawn(slots, per_node, NODE_DRAW, node.node_no)] = True
         # Without any slot, some feature must still be measured to learn the root's value.
         features = np.unique(np.searchsorted(layout.first_slots, slots, "right") - 1).tolist() or [0]
         return (
@@ -151,10 +149,7 @@ class _Growth:
         return float(0.0 - self.plan.rate * sums[GRADIENT] * rules.unit / damped_hessian), int(sums[ROWS])
 
     def _drawn(self, slots: np.ndarray, share: float, *purpose: int) -> np.ndarray:
-        if share == 1 or not len(slots):
-            return slots
-        random = np.random.default_rng([*self.plan.seed, *purpose])
-        return random.choice(slots, max(1, int(share * len(slots))), replace=False)
+        return drawn_share(slots, share, (*self.plan.seed, *purpose))
 
 
 def _search_level(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarray]:

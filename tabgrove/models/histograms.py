@@ -12,8 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabgrove.models.draws import RowSampler
+
 GRADIENT, HESSIAN, ROWS = range(3)
 
+# Gains this close count as equal, and a gain this small as none.
+GAIN_TOLERANCE = 1e-9
+
 # A feature that is missing in all but this share of the rows, like most one-hot slots, is summed as sparse.
 _SPARSE_SHARE = 0.2
 
@@ -65,17 +70,22 @@ def summed_loss(margin: np.ndarray, positives: np.ndarray, negatives: np.ndarray
     return (positives * np.logaddexp(0, -margin) + negatives * np.logaddexp(0, margin)).sum()
 
 
+def gradient_sums(margin: np.ndarray, positives: np.ndarray, negatives: np.ndarray, unit: float) -> np.ndarray:
+    """The three sums of the rows counted at each margin."""
+    p, rows = logistic(margin), positives + negatives
+    p0, p1, curvature = np.rint(np.stack([1 - p, p, p * (1 - p)]) / unit).astype(np.int64)
+    return np.stack([negatives * p1 - positives * p0, rows * curvature, rows])
+
+
 def draw_sample(block: dict, share: float, seed: Sequence[int], unit: float) -> dict:
     """The `bins` and `sums` of a block's rows, each row taken with chance `share`."""
-    counts = np.stack([block["positives"], block["negatives"]]).astype(np.int64)
+    counts = np.concatenate([block["positives"], block["negatives"]]).astype(np.int64)
     if share < 1:
-        counts = np.random.default_rng([*seed, block["block_no"]]).binomial(counts, share)
+        held = np.flatnonzero(counts)
+        counts[held] = RowSampler(np.concatenate([block["keys"], ~block["keys"]])[held], counts[held], share)(seed)
+    counts = counts.reshape(2, -1)
     drawn = np.flatnonzero(counts.any(axis=0))
-    positives, negatives = counts.take(drawn, axis=1)
-    p = logistic(block["margin"].take(drawn))
-    p0, p1, curvature = np.rint(np.stack([1 - p, p, p * (1 - p)]) / unit).astype(np.int64)
-    rows = positives + negatives
-    sums = np.stack([negatives * p1 - positives * p0, rows * curvature, rows])
+    sums = gradient_sums(block["margin"].take(drawn), *counts.take(drawn, axis=1), unit)
     return {"bins": block["bins"].take(drawn, axis=1), "sums": sums}
 
 
@@ -183,7 +193,7 @@ def contenders(
     lighter = np.minimum(left, right)
     valid = (lighter[..., ROWS] > 0) & (lighter[..., HESSIAN] * rules.unit >= rules.min_child_weight)
     valid &= np.stack([testable, testable & ~categorical], axis=1)
-    improvement = _score(left, rules) + _score(right, rules) - _score(total, rules)[:, None]
+    improvement = structure_score(left, rules) + structure_score(right, rules) - structure_score(total, rules)[:, None]
     gain = np.where(valid, improvement / 2 - rules.split_penalty, -np.inf).ravel()
 
     cell, side = np.divmod(_near_best(node.repeat(2), gain, rules), 2)
@@ -205,7 +215,8 @@ def winners(splits: np.ndarray, rules: SplitRules) -> np.ndarray:
     return tied[_run_starts(tied["node"])]
 
 
-def _score(sums: np.ndarray, rules: SplitRules) -> np.ndarray:
+def structure_score(sums: np.ndarray, rules: SplitRules) -> np.ndarray:
+    """Twice the loss that a leaf saves on rows with these sums, which lie along the last axis."""
     gradient, hessian = sums[..., GRADIENT] * rules.unit, sums[..., HESSIAN] * rules.unit
     return gradient**2 / np.maximum(hessian + rules.leaf_penalty, rules.unit)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions import metrics
 from tabgrove.models.blocks import Block, EvolvingBlocks, packed
-from tabgrove.models.boosting import BoostingSettings
 from tabgrove.models.histograms import logistic
+from tabgrove.models.settings import BoostingSettings
 from tabgrove.models.trees import BoosterModel
 from tabgrove.models.walk import Tree, walk
 from tabgrove.roles import LABEL

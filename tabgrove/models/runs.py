@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import column
-from tabgrove.models.boosting import BoostingSettings, Round, training_set
+from tabgrove.models.boosting import Round, training_set
 from tabgrove.models.nodes import NODE_SCHEMA, collect_nodes
+from tabgrove.models.settings import BoostingSettings
 from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.roles import LABEL, Roles

@@ -1,34 +1,63 @@
-"""A feature vector as plain columns, for learners that work on columns."""
-
-from pyspark.ml import Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+"""Feature vectors as their stored entries, so that nothing costs more for a longer vector."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabgrove.functions.values import column
-from tabgrove.roles import Roles
+_PREFIX = "slot_"
+
+
+def slot_name(slot: int) -> str:
+    """What a node table calls a slot of the vector."""
+    return f"{_PREFIX}{slot}"
+
+
+def slot_of(name: str) -> int:
+    """The slot behind a `slot_name`."""
+    return int(name.removeprefix(_PREFIX))
+
+
+def entry_columns(vector: Column) -> list[Column]:
+    """A vector's `indices`, which are null if it is dense, and its `values`."""
+    parts = F.unwrap_udt(vector)
+    return [parts["indices"].alias("indices"), parts["values"].alias("values")]
+
+
+def stored_entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, slot and value of each non-zero entry of `entry_columns`, in that order.
+
+    NaN counts as zero, and a null vector as all zeros.
+    """
+    lengths = pc.list_value_length(batch["values"]).fill_null(0).to_numpy()
+    rows, values = np.arange(len(batch)).repeat(lengths), pc.list_flatten(batch["values"]).to_numpy()
+    slots = np.arange(len(values)) - (np.cumsum(lengths) - lengths).repeat(lengths)
+    is_sparse = batch["indices"].is_valid().to_numpy(zero_copy_only=False)
+    slots[is_sparse.repeat(lengths)] = pc.list_flatten(batch["indices"]).to_numpy()
+    is_stored = (values != 0) & ~np.isnan(values)
+    return rows[is_stored], slots[is_stored], values[is_stored]
+
 
+class SparseInput(NamedTuple):
+    """One slot of a batch: the rows in which it is not zero, and its values there."""
 
-class VectorSlots(Transformer, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the column `slot_<i>` for each of the `width` elements of a vector column."""
+    rows: np.ndarray
+    values: np.ndarray
 
-    width = Param(Params._dummy(), "width", "the length of the vectors", TypeConverters.toInt)
 
-    @classmethod
-    def of(cls, dataset: DataFrame, features_col: str) -> "VectorSlots":
-        """For the vectors of `dataset`, which all have one length."""
-        first = dataset.select(F.size(vector_to_array(column(features_col)))).first()
-        return cls()._set(featuresCol=features_col, width=first[0] if first else 1)
+class SlotInputs(NamedTuple):
+    """The slots that a model of vectors tests, by name."""
 
-    @property
-    def roles(self) -> Roles:
-        """The slots as continuous features."""
-        return Roles(continuous=tuple(f"slot_{slot}" for slot in range(self.getOrDefault(self.width))))
+    names: Sequence[str]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = dataset.withColumn("_slots", vector_to_array(column(self.getFeaturesCol())))
-        slots = {name: F.get("_slots", slot) for slot, name in enumerate(self.roles.continuous)}
-        return values.withColumns(slots).drop("_slots")
+    def of(self, batch: pa.RecordBatch) -> dict[str, SparseInput]:
+        """A batch of `entry_columns` by slot."""
+        rows, slots, values = stored_entries(batch)
+        order, tested = np.argsort(slots), np.array([slot_of(name) for name in self.names], np.int64)
+        starts, stops = np.searchsorted(slots[order], [tested, tested + 1]).tolist()
+        rows, values = rows[order], values[order]
+        return {name: SparseInput(rows[a:b], values[a:b]) for name, a, b in zip(self.names, starts, stops)}

@@ -1,35 +1,55 @@
 """Models that score rows straight from a node table.
 
-They read the raw feature columns, so they need no fitted encoding, and they keep no state, so they
-also score streams. Like Spark's own classifiers they add `probability` and `prediction`.
+They read the raw feature columns or a vector, so they need no fitted encoding, and they keep no
+state, so they also score streams. Like Spark's own classifiers they add `rawPrediction`,
+`probability` and `prediction`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.functions.probability import probability_vector, sigmoid
 from tabgrove.functions.values import column
+from tabgrove.models.histograms import logistic
 from tabgrove.models.nodes import MAX_NODES, Node, collect_nodes, node_table
+from tabgrove.models.slots import SlotInputs, entry_columns, slot_of
 from tabgrove.models.walk import prepare, walk
 from tabgrove.roles import Roles
 from tabgrove.sources.stages import SavedAsTable
 
 
 class TreeModel(Model, SavedAsTable):
-    """Trees over the features in `roles`. An input equal to `missing` follows `missing_left`."""
+    """Trees over the features in `roles`. An input equal to `missing` follows `missing_left`.
 
-    def __init__(self, nodes: Sequence[Node], roles: Roles, missing: float | None):
+    With `features_col` the features are slots of that vector, in which NaN counts as 0.
+    """
+
+    def __init__(self, nodes: Sequence[Node], roles: Roles, missing: float | None, features_col: str | None = None):
         super().__init__()
         self.nodes = nodes
         self.roles = roles
         self.missing = missing
-        self.inputs, self.trees = prepare(nodes, roles, missing)
+        self.features_col = features_col
+        inputs, self.trees = prepare(nodes, roles, missing)
+        self.inputs = inputs if features_col is None else SlotInputs(roles.continuous)
+
+    @classmethod
+    def of_slots(cls, nodes: Sequence[Node], features_col: str, **settings) -> Self:
+        """The model of vectors whose nodes test slots, by their `slot_name`."""
+        tested = sorted({node.feature for node in nodes} - {None}, key=slot_of)
+        return cls(nodes, Roles(continuous=tuple(tested)), features_col=features_col, **settings)
+
+    @property
+    def getNumTrees(self) -> int:
+        """The number of trees, under the name that Spark's ensembles give it."""
+        return len(self.trees)
 
     @classmethod
     def from_table(cls, table: DataFrame, roles: Roles, max_nodes: int | None = MAX_NODES, **settings) -> Self:
@@ -47,6 +67,8 @@ class TreeModel(Model, SavedAsTable):
 
     def input_columns(self) -> list[Column]:
         """The feature columns, in the types that a walk expects."""
+        if self.features_col is not None:
+            return entry_columns(column(self.features_col))
         return [column(name).cast("string").alias(name) for name in self.roles.categorical] + [
             column(name).cast("double").alias(name) for name in self.roles.continuous
         ]
@@ -64,55 +86,88 @@ class TreeModel(Model, SavedAsTable):
 
         return sum_of_trees(F.struct(*self.input_columns()))
 
+    def link(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For tasks: the function from sums of node values to probabilities of class 1."""
+        raise NotImplementedError
+
     def _saved_state(self, spark: SparkSession) -> tuple[dict, DataFrame]:
         settings = {
             "categorical": self.roles.categorical,
             "continuous": self.roles.continuous,
             "missing": self.missing,
+            "features_col": self.features_col,
         }
         return settings, self.to_table(spark).coalesce(1)
 
     @classmethod
     def _from_saved_state(cls, settings: dict, table: DataFrame) -> Self:
-        roles = Roles(tuple(settings["categorical"]), tuple(settings["continuous"]))
-        return cls.from_table(table, roles, max_nodes=None, missing=settings["missing"])
+        roles = Roles(tuple(settings.pop("categorical")), tuple(settings.pop("continuous")))
+        return cls.from_table(table, roles, max_nodes=None, **settings)
 
 
 class ForestModel(TreeModel):
-    """Averages its trees. Adds `votes`, `p1`, `probability` and `prediction`.
+    """Averages its trees. Adds `votes`, `p1`, `rawPrediction`, `probability` and `prediction`.
 
-    Without trees, `votes` is 0 and the others are null.
+    `rawPrediction` has each class's shares summed over the trees, and `votes` is that of class 1.
+    Without trees both are 0 and the others are null. `gains` says, where it is known, how far the
+    splits on each feature lowered the impurity.
     """
 
-    def __init__(self, nodes: Sequence[Node], roles: Roles, missing: float | None = None):
-        super().__init__(nodes, roles, missing)
+    def __init__(
+        self,
+        nodes: Sequence[Node],
+        roles: Roles,
+        missing: float | None = None,
+        features_col: str | None = None,
+        gains: Mapping[str, float] | None = None,
+    ):
+        super().__init__(nodes, roles, missing, features_col)
+        self.gains = gains or {}
 
     @classmethod
     def undecided(cls, roles: Roles, trees: int = 1) -> Self:
         """A forest that gives both classes the same probability."""
         return cls([Node(no, 1, node_value=0.5) for no in range(1, trees + 1)], roles)
 
+    def link(self) -> Callable[[np.ndarray], np.ndarray]:
+        count = len(self.trees)
+        return lambda votes: votes / count if count else np.full_like(votes, 0.5)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         p1 = F.col("p1")
         return (
             dataset.withColumn("votes", self.summed_values())
             .withColumn("p1", F.try_divide("votes", F.lit(len(self.trees))))
+            .withColumn("rawPrediction", array_to_vector(F.array(len(self.trees) - F.col("votes"), "votes")))
             .withColumn("probability", probability_vector(p1))
             .withColumn("prediction", (p1 > 0.5).cast("double"))
         )
 
+    def _saved_state(self, spark: SparkSession) -> tuple[dict, DataFrame]:
+        settings, table = super()._saved_state(spark)
+        return settings | {"gains": self.gains}, table
+
 
 class BoosterModel(TreeModel):
-    """Sums its trees into log-odds. Adds `margin`, `p1`, `probability` and `prediction`."""
+    """Sums its trees into log-odds. Adds `margin`, `p1`, `rawPrediction`, `probability` and `prediction`.
+
+    `rawPrediction` has the log-odds of both classes: minus the margin, and the margin.
+    """
+
+    def __init__(
+        self, nodes: Sequence[Node], roles: Roles, missing: float | None = 0.0, features_col: str | None = None
+    ):
+        super().__init__(nodes, roles, missing, features_col)
 
-    def __init__(self, nodes: Sequence[Node], roles: Roles, missing: float | None = 0.0):
-        super().__init__(nodes, roles, missing)
+    def link(self) -> Callable[[np.ndarray], np.ndarray]:
+        return logistic
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         margin = F.col("margin")
         return (
             dataset.withColumn("margin", self.summed_values())
             .withColumn("p1", sigmoid(margin))
+            .withColumn("rawPrediction", array_to_vector(F.array(0.0 - margin, margin)))
             .withColumn("probability", probability_vector(F.col("p1")))
             .withColumn("prediction", (margin > 0).cast("double"))
         )

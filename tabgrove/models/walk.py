@@ -1,7 +1,8 @@
 """Walking a batch of rows down the trees of a node table, inside a task.
 
 As SQL, a model of 10,000 nodes would be an expression far too large to compile. Here each distinct
-test is evaluated once per batch, and all rows of the batch step down a tree together.
+test is evaluated once per batch, and all rows of the batch step down a tree together. A test of a
+vector's slot looks only at the entries stored there, so no vector is ever made dense.
 """
 
 from collections import defaultdict
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tabgrove.models.nodes import Node
+from tabgrove.models.slots import SparseInput
 from tabgrove.roles import UNKNOWN, Roles
 
 _OUTCOMES_KEPT = 4096
@@ -73,14 +75,14 @@ class Inputs(NamedTuple):
 def prepare(nodes: Iterable[Node], roles: Roles, missing: float | None) -> tuple[Inputs, list[Tree]]:
     """A node table's inputs and its trees in order. Trees without a root are left out."""
     codes = {name: {} for name in roles.categorical}
-    asked = {}
+    continuous, asked = set(roles.continuous), {}
 
     def question(node: Node) -> Question | None:
         if node.feature in codes:
             tested = codes[node.feature]
             known = node.category is not None
             code = tested.setdefault(node.category, len(tested)) if known else _NO_CATEGORY
-        elif node.feature in roles.continuous:
+        elif node.feature in continuous:
             code = None
         else:
             return None
@@ -118,13 +120,18 @@ def prepare(nodes: Iterable[Node], roles: Roles, missing: float | None) -> tuple
 
 
 def walk(
-    trees: Iterable[Tree], columns: Mapping[str, np.ndarray], row_count: int
+    trees: Iterable[Tree], columns: Mapping[str, np.ndarray | SparseInput], row_count: int
 ) -> Iterator[tuple[Tree, np.ndarray]]:
     """For each tree, the position among its nodes where each row's walk ends."""
 
     @lru_cache(_OUTCOMES_KEPT)
     def sends_right(question: Question) -> np.ndarray:
-        return question.sends_right(columns[question.feature])
+        values = columns[question.feature]
+        if isinstance(values, np.ndarray):
+            return question.sends_right(values)
+        outcomes = question.sends_right(np.zeros(1)).repeat(row_count)
+        outcomes[values.rows] = question.sends_right(values.values)
+        return outcomes
 
     rows = np.arange(row_count)
     for tree in trees:

@@ -159,6 +159,17 @@ class FeatureEncoding(Model, SavedAsTable):
         )
         return local_frame(spark, numbers, schema).unionByName(categories, allowMissingColumns=True)
 
+    def feature_at(self, slot: int) -> str:
+        """The feature that a slot belongs to."""
+        return [name for name, first in self.first_slots.items() if first <= slot][-1]
+
+    def meanings(self, slots: Sequence[int]) -> dict[int, tuple[str, str | None]]:
+        """The feature of each of a few slots, and its category if the feature has any."""
+        firsts = self.first_slots
+        places = {slot: (name := self.feature_at(slot), slot - firsts[name]) for slot in slots}
+        categories = self.vocabulary.values_of([place for place in places.values() if place[0] in self.categorical])
+        return {slot: (place[0], categories.get(place)) for slot, place in places.items()}
+
     def index_and_impute(self, df: DataFrame) -> DataFrame:
         """Add the `_indexed` and `_imputed` columns, the compact form of the feature vector."""
         indexed = index_categories(df, self.vocabulary, self.categorical)

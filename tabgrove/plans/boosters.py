@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.models import runs
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings, training_set
+from tabgrove.models.boosting import BoostedTrees, training_set
 from tabgrove.models.diagnostics import loss_by_round
+from tabgrove.models.settings import BoostingSettings
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.evaluation import report_models
 from tabgrove.operators.splitting import is_train, split

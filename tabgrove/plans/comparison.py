@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS, CSV_HEADER
 from tabgrove.functions.values import column
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings
-from tabgrove.models.forest import ForestSettings, RandomForest
+from tabgrove.models.boosting import BoostedTrees
+from tabgrove.models.forest import RandomForest
+from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.operators.cleaning import clean
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding, select_model_input, vector_width
 from tabgrove.operators.evaluation import report_models, with_probabilities
@@ -59,7 +60,7 @@ def score_feature_table(
     train, test = split(table, key)
     columns = {"label_col": label_col, "features_col": features_col}
     learners = {
-        "forest_p1": RandomForest(None, key, forest, **columns),
+        "forest_p1": RandomForest(None, forest, **columns),
         "boosting_p1": BoostedTrees(None, boosting, **columns),
     }
     models = in_parallel(table.sparkSession, lambda learner: learner.fit(train), learners.values())
@@ -125,7 +126,7 @@ def compare_on_table(
     train, test = split(labelled, key)
     encoding = encoding or FeatureEncoder(roles).fit(train)
     learners: dict[str, Estimator] = {
-        FOREST: RandomForest(roles, key, forest, encoding),
+        FOREST: RandomForest(roles, forest, encoding),
         BOOSTER: BoostedTrees(roles, boosting, encoding),
     }
     test = spread(test)

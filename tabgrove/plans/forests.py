@@ -46,7 +46,7 @@ def forest_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_model_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train the forest on all records and write it as a node table."""
-    forest = export_forest(spark, _forest(labelled_records(spark, data_dir)))
+    forest = export_forest(_forest(labelled_records(spark, data_dir)))
     nodes = forest.to_table(spark).drop("missing_left")
     return write_snapshot(nodes.coalesce(1), folder or work_folder(spark, "forest-nodes"))
 
@@ -145,7 +145,7 @@ def _filed_by_region(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _forest(train: DataFrame, encoding: FeatureEncoding | None = None) -> PipelineModel:
-    return RandomForest(CENSUS, RECORD_KEY, encoding=encoding).fit(train)
+    return RandomForest(CENSUS, encoding=encoding).fit(train)
 
 
 def _scores(forest: PipelineModel, labelled: DataFrame) -> DataFrame:

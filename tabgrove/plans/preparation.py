@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS, CSV_HEADER, CSV_TYPES, HIGH_INCOME
-from tabgrove.models.boosting import BoostingSettings
+from tabgrove.models.settings import BoostingSettings
 from tabgrove.operators import drift, encoding, imputation, profiling, screening
 from tabgrove.operators.cleaning import clean
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder

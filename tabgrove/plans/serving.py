@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions.values import utc_time
-from tabgrove.models import attribution, diagnostics, refit
+from tabgrove.models import attribution, dependence, diagnostics, refit
 from tabgrove.models.forest import RandomForest
-from tabgrove.models.trees import ForestModel
+from tabgrove.models.trees import ForestModel, TreeModel
 from tabgrove.operators import revisions
 from tabgrove.operators.cleaning import cast_numerics
 from tabgrove.operators.evaluation import report_models, with_probabilities
@@ -21,7 +21,7 @@ from tabgrove.plans.inputs import (
     stored_booster,
     stored_forest,
 )
-from tabgrove.runtime import local_frame, spread, work_folder, written
+from tabgrove.runtime import local_frame, spread, union_all, work_folder, written
 from tabgrove.sources.forms import CurrentScores, RecordTable
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.tables import read_table
@@ -53,10 +53,24 @@ def explain_booster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.explain_margins(stored_booster(spark, data_dir), forms, keep=["arrival_id"])
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored model makes of each value of each feature: its mean p1 if all records had that value.
+
+    A categorical feature's value is in `category` and a continuous one's in `number_value`.
+    """
+    records = labelled_records(spark, data_dir)
+    number = F.col("value").cast("int").alias("number_value")
+    return union_all(
+        dependence.partial_dependence(model, records).select(
+            F.lit(name).alias("model"), "feature", "category", number, "n", "mean_p1"
+        )
+        for name, model in _stored_models(spark, data_dir).items()
+    )
+
+
 def stored_models_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of both stored models on the labelled records."""
-    models = {FOREST: _forest_in_service(spark, data_dir), BOOSTER: stored_booster(spark, data_dir)}
-    return report_models(models, spread(labelled_records(spark, data_dir)))
+    return report_models(_stored_models(spark, data_dir), spread(labelled_records(spark, data_dir)))
 
 
 def booster_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +99,7 @@ def train_publish_and_score(spark: SparkSession, data_dir: str, folder: str | No
     """Train and publish the forest with its encoding, load it again, and score every arrival."""
     folder = folder or work_folder(spark, "published-forest")
     registry = ModelRegistry(spark, f"{folder}/models")
-    registry.publish(RandomForest(CENSUS, RECORD_KEY).fit(labelled_records(spark, data_dir)), FOREST)
+    registry.publish(RandomForest(CENSUS).fit(labelled_records(spark, data_dir)), FOREST)
 
     arrivals = read_table(spark, data_dir, "census_arrivals")
     forms = spread(arrivals.select("arrival_id", "record_id", *CENSUS.features))
@@ -132,7 +146,7 @@ def retrain_and_challenge(spark: SparkSession, data_dir: str, folder: str | None
     train = records.unionByName(forms.where(~is_later).drop("collected_at"))
     models = {
         "stored": _forest_in_service(spark, data_dir),
-        "retrained": RandomForest(CENSUS, RECORD_KEY).fit(train),
+        "retrained": RandomForest(CENSUS).fit(train),
     }
     reports = {row.model: row for row in report_models(models, spread(forms.where(is_later))).collect()}
     stored, retrained = reports["stored"].log_loss, reports["retrained"].log_loss
@@ -145,6 +159,10 @@ def retrain_and_challenge(spark: SparkSession, data_dir: str, folder: str | None
     )
 
 
+def _stored_models(spark: SparkSession, data_dir: str) -> dict[str, TreeModel]:
+    return {FOREST: _forest_in_service(spark, data_dir), BOOSTER: stored_booster(spark, data_dir)}
+
+
 def _forest_in_service(spark: SparkSession, data_dir: str) -> ForestModel:
     """The stored forest, or an undecided one if it has no trees, so that it can always be reported."""
     forest = stored_forest(spark, data_dir)

@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several jobs share."""
 
+from collections.abc import Sequence
+
 from tabgrove.census import CENSUS, CSV_HEADER
 
 CATEGORICAL = CENSUS.categorical
@@ -60,12 +62,12 @@ FROM (SELECT {key}, count(*) AS n, {cells()},
       FROM {scores} GROUP BY {key})"""
 
 
-def long_categories(table: str, keep: str) -> str:
+def long_categories(table: str, keep: str, names: Sequence[str] = CATEGORICAL) -> str:
     """One row per row of `table` and categorical feature, with null read as `unknown`."""
     return each(
         f"SELECT {keep}, {{no}} AS feature_no, '{{name}}' AS feature, "
         f"coalesce({{name}}, 'unknown') AS category FROM {table}",
-        CATEGORICAL,
+        names,
         " UNION ALL ",
     )
 
@@ -79,25 +81,25 @@ def long_numbers(table: str, keep: str) -> str:
     )
 
 
-def vocabulary(table: str) -> str:
+def vocabulary(table: str, names: Sequence[str] = CATEGORICAL) -> str:
     """The categories of `table` with their counts, indices and slots."""
     return f"""
 SELECT *, CASE WHEN has_slot THEN (sum(has_slot::INT) OVER (ORDER BY feature_no, category_index) - 1)::INT END AS slot
 FROM (SELECT feature_no, feature, category, count(*) AS n, sum(label)::BIGINT AS positives,
         (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) - 1)::INT AS category_index,
         category_index < count(*) OVER (PARTITION BY feature) - 1 AS has_slot
-      FROM ({long_categories(table, "label")}) GROUP BY feature_no, feature, category)"""
+      FROM ({long_categories(table, "label", names)}) GROUP BY feature_no, feature, category)"""
 
 
-def encoded(fitted_on: str, table: str, key: str) -> str:
+def encoded(fitted_on: str, table: str, key: str, categorical: Sequence[str] = CATEGORICAL) -> str:
     """The table expressions `vocabulary`, `size` and `slots`, the non-zero slots of `table`."""
     return f"""
-vocabulary AS ({vocabulary(fitted_on)}),
+vocabulary AS ({vocabulary(fitted_on, categorical)}),
 size AS (SELECT count(slot)::INT + {len(CONTINUOUS)} AS width FROM vocabulary),
 means AS (SELECT feature, avg(value) AS mean FROM ({long_numbers(fitted_on, "label")}) GROUP BY feature),
 slots AS (
     SELECT {key}, slot, feature, category, 1::DOUBLE AS slot_value
-    FROM ({long_categories(table, key)}) JOIN vocabulary USING (feature, category) WHERE has_slot
+    FROM ({long_categories(table, key, categorical)}) JOIN vocabulary USING (feature, category) WHERE has_slot
     UNION ALL
     SELECT {key}, (SELECT width FROM size) - {len(CONTINUOUS) + 1} + feature_no, feature, NULL, coalesce(value, mean, 0)
     FROM ({long_numbers(table, key)}) LEFT JOIN means USING (feature) WHERE coalesce(value, mean, 0) <> 0)"""

@@ -104,14 +104,14 @@ def select_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and root split of each tree of a forest trained on the training side."""
     train, _ = split(labelled_records(spark, data_dir), RECORD_KEY)
-    forest = export_forest(spark, RandomForest(CENSUS, RECORD_KEY).fit(train))
+    forest = export_forest(RandomForest(CENSUS).fit(train))
     return describe_trees(forest.to_table(spark))
 
 
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest's scores for the test side: each class's share summed over the trees, and normalised."""
     train, test = split(labelled_records(spark, data_dir), RECORD_KEY)
-    forest = export_forest(spark, RandomForest(CENSUS, RECORD_KEY).fit(train))
+    forest = export_forest(RandomForest(CENSUS).fit(train))
     scored = evaluation.bind_scores(forest.transform(spread(test)))
     votes = [(len(forest.trees) - F.col("votes")).alias("votes_0"), F.col("votes").alias("votes_1")]
     return scored.select(*RECORD_KEY, LABEL, *votes, "p0", "p1", "prediction")

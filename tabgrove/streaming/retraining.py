@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings
-from tabgrove.models.forest import ForestSettings, RandomForest
+from tabgrove.models.boosting import BoostedTrees
+from tabgrove.models.forest import RandomForest
+from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.operators import revisions
 from tabgrove.operators.cleaning import cast_numerics
 from tabgrove.operators.encoding import FeatureEncoder
@@ -117,7 +118,7 @@ class Retrainer(StreamJob):
     def start(self, income_checks: DataFrame) -> list[StreamingQuery]:
         """Start retraining. If there is no model yet, a forest on the records goes into service first."""
         if self.registry.current() is None:
-            forest = RandomForest(self.roles, [RECORD_ID], self.forest).fit(self.records)
+            forest = RandomForest(self.roles, self.forest).fit(self.records)
             self.registry.publish(forest, "random_forest")
         checks = revisions.labelled_checks(income_checks, self.roles)
         return [self._on_each_batch(checks, "labels", self._take_in)]
@@ -141,7 +142,7 @@ class Retrainer(StreamJob):
         train = self.records.unionByName(added)
         encoding = FeatureEncoder(self.roles).fit(train)
         learners = {
-            "random_forest": RandomForest(self.roles, [RECORD_ID], self.forest, encoding),
+            "random_forest": RandomForest(self.roles, self.forest, encoding),
             "gradient_boosting": BoostedTrees(self.roles, self.boosting, encoding),
         }
         trained = in_parallel(self.spark, lambda learner: learner.fit(train), learners.values())

@@ -1,6 +1,8 @@
 """Slow and plain versions of the tree algorithms, on lists of rows."""
 
 import math
+from collections import Counter
+from fractions import Fraction
 from statistics import fmean
 
 import numpy as np
@@ -131,3 +133,38 @@ def refitted_leaves(rows: list[dict], nodes: list[dict]) -> list[tuple]:
             for i in members:
                 margins[i] += value
     return leaves
+
+
+def gini_tree(matrix: np.ndarray, labels: np.ndarray, max_depth: int, slots_of) -> list[tuple]:
+    """(node_no, slot, threshold, share of class 1) of each node. A node tries the slots `slots_of(node_no)`."""
+
+    def impurity(members: np.ndarray) -> Fraction:
+        positives = int(labels[members].sum())
+        return Fraction(2 * positives * (len(members) - positives), len(members))
+
+    nodes, queue = [], [(1, np.arange(len(labels)))]
+    for node_no, members in queue:
+        candidates = [
+            (slot, threshold, members[matrix[members, slot] <= threshold], members[matrix[members, slot] > threshold])
+            for slot in (sorted(slots_of(node_no)) if node_no < 2**max_depth else ())
+            for threshold in sorted(set(matrix[members, slot]))[:-1]
+        ]
+        best = min(candidates, key=lambda split: impurity(split[2]) + impurity(split[3]), default=None)
+        if best and impurity(best[2]) + impurity(best[3]) < impurity(members):
+            nodes.append((node_no, int(best[0]), float(best[1]), float(labels[members].mean())))
+            queue += [(2 * node_no, best[2]), (2 * node_no + 1, best[3])]
+        else:
+            nodes.append((node_no, None, None, float(labels[members].mean())))
+    return nodes
+
+
+def partial_dependence(rows: list[dict], p1_of) -> list[tuple]:
+    """(feature, category, number, n, mean p1), by scoring all rows again with every value."""
+    found = []
+    for name in CENSUS.features:
+        is_category = name in CENSUS.categorical
+        counts = Counter("unknown" if is_category and row[name] is None else row[name] for row in rows)
+        for value in counts.keys() - {None}:
+            mean = fmean(p1_of(row | {name: value}) for row in rows)
+            found.append((name, *((value, None) if is_category else (None, value)), counts[value], mean))
+    return found

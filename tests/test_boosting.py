@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.models import growth, runs
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings, training_set
-from tabgrove.models.forest import ForestSettings, RandomForest
+from tabgrove.models.boosting import BoostedTrees, training_set
+from tabgrove.models.forest import RandomForest
+from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.operators.evaluation import bind_scores, report
 from tabgrove.plans import boosters
@@ -102,7 +103,7 @@ def test_both_learners_train_on_a_named_label_and_a_vector(spark, tmp_path):
     table = spark.createDataFrame(rows, ["id", "income", "features"])
     learners = {
         "booster": BoostedTrees(settings=replace(SHORT, columns_per_tree=1), label_col="income"),
-        "forest": RandomForest(None, ["id"], ForestSettings(trees=30), label_col="income"),
+        "forest": RandomForest(None, ForestSettings(trees=30), label_col="income"),
     }
     for name, learner in learners.items():
         learner.fit(table).save(str(tmp_path / name))

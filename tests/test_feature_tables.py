@@ -6,8 +6,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-from tabgrove.models.boosting import BoostedTrees, BoostingSettings
-from tabgrove.models.forest import ForestSettings, RandomForest
+from tabgrove.models.boosting import BoostedTrees
+from tabgrove.models.forest import RandomForest
+from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.plans.comparison import score_feature_table, train_on_feature_table
 
 FOREST = ForestSettings(trees=10)
@@ -37,7 +38,7 @@ def test_scores_depend_on_neither_names_nor_storage_nor_test_labels(spark):
 
 
 def test_settings_are_set_by_name(spark):
-    forest = RandomForest(None, ["id"]).setParams(trees=4)
+    forest = RandomForest().setParams(trees=4)
     assert forest.settings == ForestSettings(trees=4)
     assert forest.fit(examples(spark), {forest.trees: 3}).stages[-1].getNumTrees == 3
     assert forest.settings.trees == 4
@@ -48,7 +49,7 @@ def test_settings_are_set_by_name(spark):
 def test_a_parameter_search_finds_the_depth_that_the_rule_needs(spark):
     booster = BoostedTrees().setParams(rounds=1, row_share=1, columns_per_tree=1)
     grid = ParamGridBuilder().addGrid(booster.max_depth, [1, 2]).build()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator()
     search = TrainValidationSplit(estimator=booster, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
     shallow, deep = search.fit(examples(spark)).validationMetrics
     assert shallow < deep == 1

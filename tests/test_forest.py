@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
-from tabgrove.models.forest import ForestSettings, RandomForest, export_forest, feature_importance
+from tabgrove.models.forest import RandomForest, export_forest, feature_importance
+from tabgrove.models.settings import ForestSettings
 from tabgrove.operators.evaluation import with_probabilities
 from tabgrove.plans import forests, serving
 from tabgrove.plans.inputs import RECORD_KEY, labelled_records
@@ -10,7 +11,7 @@ from tabgrove.sources.registry import ModelRegistry
 from tests import awkward, brute_force
 from tests.sql import assert_same_rows
 
-SMALL = RandomForest(CENSUS, RECORD_KEY, ForestSettings(trees=12))
+SMALL = RandomForest(CENSUS, ForestSettings(trees=12))
 
 
 def p1_by_record(model, records):
@@ -20,7 +21,7 @@ def p1_by_record(model, records):
 def test_exported_nodes_score_like_the_forest_they_came_from(spark, awkward_dir):
     records = labelled_records(spark, awkward_dir)
     forest = SMALL.fit(records)
-    exported, expected = export_forest(spark, forest), p1_by_record(forest, records)
+    exported, expected = export_forest(forest), p1_by_record(forest, records)
     assert p1_by_record(exported, records) == pytest.approx(expected)
 
     trees = brute_force.trees_of([node._asdict() for node in exported.nodes])
@@ -59,7 +60,7 @@ def test_published_forest_scores_every_arrival_once(spark, awkward_dir, tmp_path
     scores = serving.train_publish_and_score(spark, awkward_dir, str(tmp_path)).collect()
     arrivals = {row["arrival_id"]: row for row in awkward.tables()["census_arrivals"]}
     assert_same_rows([row[:2] for row in scores], [(key, row["record_id"]) for key, row in arrivals.items()])
-    published = export_forest(spark, ModelRegistry(spark, f"{tmp_path}/models").load())
+    published = export_forest(ModelRegistry(spark, f"{tmp_path}/models").load())
     trees = brute_force.trees_of([node._asdict() for node in published.nodes])
     for score in scores:
         ends = [brute_force.end_of_walk(arrivals[score.arrival_id], tree, False) for tree in trees.values()]

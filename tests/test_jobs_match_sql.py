@@ -11,6 +11,8 @@ from tabgrove.plans import (
     serving_sql,
     steps,
     steps_sql,
+    wide,
+    wide_sql,
 )
 from tabgrove.streaming import census, census_sql
 from tests.background import started
@@ -24,6 +26,7 @@ JOBS = [
         (evaluation, evaluation_sql),
         (serving, serving_sql),
         (steps, steps_sql),
+        (wide, wide_sql),
         (census, census_sql),
     ]
     for name, job in vars(jobs).items()

@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS, CSV_HEADER
-from tabgrove.models.boosting import BoostingSettings
-from tabgrove.models.forest import ForestSettings
+from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.models.trees import ForestModel
 from tabgrove.plans.inputs import gain_scenarios, labelled_records
 from tabgrove.plans.preparation_sql import CSV_CLEAN_RECORDS
