@@ -5,10 +5,14 @@ from dataclasses import dataclass
 import numpy as np
 
 from tabgrove.llm.batches import offsets_of
+from tabgrove.models.draws import mixed
 
 # A rule is stored as two symbols and a length, so a rarer pair would cost more than it saves.
-_MIN_USES = 5
-_SLOT_BITS = 18
+MIN_USES = 5
+
+# A round replaces the pairs that are within this many doublings of the most frequent one.
+_ROUND_SPAN = 3
+_LEVELS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,11 @@ class Grammar:
     lengths: np.ndarray
     sequence: np.ndarray
 
+    @property
+    def symbol_bits(self) -> int:
+        """The bits that a symbol needs, but at least a byte's."""
+        return max((len(self.terminals) + len(self.rules) - 1).bit_length(), 8)
+
     def decode(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The ids of some ranges of the input, one range after the other. Only their symbols are expanded."""
         sizes = np.concatenate([np.ones(len(self.terminals), np.int32), self.lengths.astype(np.int32)])
@@ -51,67 +60,91 @@ class Grammar:
         return self.terminals.take(leaves)
 
 
-def compress(ids: np.ndarray, rounds: int = 6, rules_per_round: int = 5_000) -> Grammar:
-    """Replace the most frequent pairs by new symbols, round after round, while any pair is worth a rule.
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace the most frequent pairs by new symbols, round after round, until none occurs `MIN_USES` times.
 
-    A round takes many pairs at once, so that it is a few passes over an array. Where two of them
-    overlap, the more frequent one is replaced.
+    A round takes all pairs of about the highest frequency at once; where two overlap, the more
+    frequent one is replaced. Only the pairs next to a replacement are looked up anew. A place whose
+    pair is too rare is never visited again, since every pair that could arise there is rarer still.
     """
     used = np.bincount(ids) > 0
     terminals = np.flatnonzero(used).astype("<u4")
-    symbol_type = np.dtype("<u2" if len(terminals) + rounds * rules_per_round <= 2**16 else "<u4")
-    sequence = (np.cumsum(used) - 1).astype(symbol_type).take(ids)
-    rules, sizes = np.empty((0, 2), symbol_type), np.ones(len(terminals), "<u4")
-    for _ in range(rounds):
-        sequence, pairs = _replace_frequent_pairs(sequence, len(sizes), rules_per_round)
-        if not len(pairs):
-            break
-        rules = np.concatenate([rules, pairs])
-        sizes = np.concatenate([sizes, sizes[pairs].sum(axis=1, dtype="<u4")])
-    return Grammar(terminals, rules, sizes[len(terminals) :], sequence)
-
-
-def _replace_frequent_pairs(sequence: np.ndarray, next_symbol: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shortened sequence, and the pairs that its new symbols stand for."""
-    bits = 8 * sequence.itemsize
-    wide = sequence.astype(f"<u{2 * sequence.itemsize}")
-    keys = wide[:-1] | (wide[1:] << bits)
-    chosen = _most_frequent(keys, most)
-    if not len(chosen):
-        return sequence, np.empty((0, 2), sequence.dtype)
-    ranks = _ranks_among(keys, chosen)
-    wins = ranks < len(chosen)
-    wins[1:] &= ranks[1:] <= ranks[:-1]
-    wins[:-1] &= ranks[:-1] <= ranks[1:]
-    # Only a run of one symbol gives neighbours the same rank; every other pair of it is replaced.
-    odd_overlaps = 2 * np.flatnonzero(wins[1::2] & wins[: len(wins) - 1 : 2]) + 1
-    wins[odd_overlaps] = False
-    wins[1:-1:2] &= ~wins[2::2]
-    places = np.flatnonzero(wins)
-    won = ranks.take(places)
-    is_used = np.bincount(won, minlength=len(chosen)) > 0
-    shortened, stays = sequence.copy(), np.ones(len(sequence), np.bool_)
-    shortened[places] = (next_symbol - 1 + np.cumsum(is_used)).astype(sequence.dtype).take(won)
-    stays[1:] = ~wins
-    return shortened.compress(stays), chosen[is_used].view(sequence.dtype).reshape(-1, 2)
-
-
-def _most_frequent(keys: np.ndarray, most: int) -> np.ndarray:
-    """The keys that occur often enough for a rule, the most frequent first and ties by value."""
-    ordered = np.sort(keys)
-    ends = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, len(ordered))
-    counts = np.diff(ends, prepend=0)
-    frequent = np.flatnonzero(counts >= _MIN_USES)
-    return ordered[ends[frequent[np.argsort(-counts[frequent], kind="stable")[:most]]] - 1]
-
-
-def _ranks_among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each key's place in `chosen`, else len(chosen). A key whose hash slot is taken waits for the next round."""
-    bits = 8 * keys.itemsize
-    multiplier = keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)
-    slots, firsts = np.unique((chosen * multiplier) >> (bits - _SLOT_BITS), return_index=True)
-    table = np.full(2**_SLOT_BITS, len(chosen), np.min_scalar_type(len(chosen)))
-    table[slots] = firsts
-    ranks = table.take((keys * multiplier) >> (bits - _SLOT_BITS))
-    misses = chosen.take(ranks, mode="clip") != keys
-    return np.maximum(ranks, misses * table.dtype.type(len(chosen)))
+    symbols, stays = (np.cumsum(used) - 1).astype("<u4").take(ids), np.ones(len(ids), np.bool_)
+    rules, sizes = [np.empty((0, 2), "<u4")], np.ones(len(terminals), "<u4")
+    # The places still in play: where their two symbols lie, and the number of the pair that these form.
+    lefts = np.arange(max(len(ids) - 1, 0), dtype=np.int32)
+    rights = lefts + 1
+    pairs, spelled = _numbered_pairs(symbols[:-1], symbols[1:])
+    while len(in_play := np.flatnonzero(pairs >= 0)):
+        lefts, rights, pairs = lefts.take(in_play), rights.take(in_play), pairs.take(in_play)
+        touches_next = np.append(rights[:-1] == lefts[1:], False)
+        places, counts = _chosen_places(pairs, touches_next, len(spelled))
+        is_rule = np.bincount(pairs[places], minlength=len(spelled)) > 0
+        symbols[lefts[places]], stays[rights[places]] = (len(sizes) - 1 + np.cumsum(is_rule))[pairs[places]], False
+        rules.append(spelled[is_rule])
+        sizes = np.append(sizes, sizes[rules[-1]].sum(axis=1, dtype="<u4"))
+
+        goes_on = counts >= MIN_USES
+        pairs, spelled = np.where(goes_on, np.cumsum(goes_on, dtype=np.int32) - 1, -1).take(pairs), spelled[goes_on]
+        before, after = places[touches_next[places - 1]] - 1, places[touches_next[places]] + 1
+        lefts[after], is_changed = lefts[after - 1], np.zeros(len(pairs), np.bool_)
+        is_changed[before] = is_changed[after] = True
+        changed = np.flatnonzero(is_changed)
+        numbers, new_pairs = _numbered_pairs(symbols[lefts[changed]], symbols[rights[changed]], len(spelled))
+        pairs[places], pairs[changed], spelled = -1, numbers, np.concatenate([spelled, new_pairs])
+    return Grammar(terminals, np.concatenate(rules), sizes[len(terminals) :], symbols[stays])
+
+
+def pack_symbols(symbols: np.ndarray, bits: int) -> bytes:
+    """Each symbol in `bits` bits, from 8 to 32, the lowest first."""
+    spread = np.unpackbits(symbols.astype("<u4").ravel().view(np.uint8), bitorder="little").reshape(-1, 32)
+    return np.packbits(spread[:, :bits].ravel(), bitorder="little").tobytes()
+
+
+def unpack_symbols(packed: bytes, bits: int) -> np.ndarray:
+    """The symbols that `pack_symbols` was given."""
+    starts = np.arange(8 * len(packed) // bits) * bits
+    words = np.ndarray(len(packed), "<i8", packed + bytes(8), strides=1)
+    return (words[starts >> 3] >> (starts & 7) & 2**bits - 1).astype("<u4")
+
+
+def _numbered_pairs(lefts: np.ndarray, rights: np.ndarray, first_number: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each place's pair, or -1 if that is too rare for a rule, and the pairs so numbered."""
+    symbol_bits = int(max(lefts.max(initial=0), rights.max(initial=0))).bit_length()
+    keys, place_bits = lefts.astype(np.int64) << symbol_bits | rights, len(lefts).bit_length()
+    if 2 * symbol_bits + place_bits < 64:
+        # Sorting keys with their places attached is several times faster than sorting places by key.
+        tagged = np.sort(keys << place_bits | np.arange(len(keys)))
+        order, keys = tagged & 2**place_bits - 1, tagged >> place_bits
+    else:
+        order, keys = np.argsort(keys), np.sort(keys)
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1) != 0)
+    counts = np.diff(firsts, append=len(keys))
+    is_frequent, numbers = counts >= MIN_USES, np.empty(len(keys), np.int32)
+    numbers[order] = np.where(is_frequent, np.cumsum(is_frequent, dtype=np.int32) + first_number - 1, -1).repeat(counts)
+    examples = order[firsts[is_frequent]]
+    return numbers, np.stack([lefts[examples], rights[examples]], axis=1)
+
+
+def _chosen_places(pairs: np.ndarray, touches_next: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that a round replaces, and how often each pair occurs without overlapping itself."""
+    # In a run of one symbol, every second pair overlaps the one before it.
+    repeats = np.flatnonzero(touches_next[:-1] & (pairs[:-1] == pairs[1:])) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-2) > 1, repeats, 0))
+    overlapping = repeats[(repeats - run_starts) % 2 == 0]
+    counts = np.bincount(pairs, minlength=n_pairs) - np.bincount(pairs[overlapping], minlength=n_pairs)
+
+    # Nearly equal counts are ordered by a hash, so that a much-copied passage shrinks everywhere at once.
+    levels = (_LEVELS_PER_DOUBLING * np.log2(np.maximum(counts, 1))).astype(np.int64)
+    ranks = levels << 48 | (mixed(np.arange(n_pairs, dtype=np.uint64)) >> np.uint64(16)).view(np.int64)
+    is_due = (counts >= MIN_USES) & (levels > levels.max() - _ROUND_SPAN * _LEVELS_PER_DOUBLING)
+    contends = is_due.take(pairs)
+    contends[overlapping] = False
+    places = np.flatnonzero(contends)
+    ranked, wins = ranks.take(pairs.take(places)), np.ones(len(places), np.bool_)
+    are_rivals = (np.diff(places) == 1) & touches_next.take(places[:-1])
+    wins[1:] &= ~are_rivals | (ranked[1:] > ranked[:-1])
+    wins[:-1] &= ~are_rivals | (ranked[:-1] >= ranked[1:])
+    places = places[wins]
+    won = pairs.take(places)
+    return places[(np.bincount(won, minlength=n_pairs) >= MIN_USES).take(won)], counts

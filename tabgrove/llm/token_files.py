@@ -1,10 +1,11 @@
 """Tokenised corpora as files of Re-Pair grammars, from which any document decodes on its own.
 
 A corpus is a folder of two Parquet tables. `shards` has a row for each run of documents that are
-consecutive by `doc_id`: their ids and token counts, and the grammar of all their tokens as four
-arrays of little-endian unsigned integers. A task writes one `part` of consecutive shards, and
-`parts` says how many tokens come before each part. `parts` is written last, so a corpus without
-it is unfinished.
+consecutive by `doc_id`: their ids and token counts, and the grammar of all their tokens. Its
+terminals and expansion lengths are little-endian unsigned 32-bit integers, and its symbols take
+just the bits that their number needs. A task writes one `part` of consecutive shards, and `parts`
+says how many tokens come before each part. `parts` is written last, so a corpus without it is
+unfinished.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from tabgrove.llm.batches import binary_array, map_batches, offsets_of, slices
 from tabgrove.llm.corpus import ids_and_texts
-from tabgrove.llm.grammar import Grammar, compress
+from tabgrove.llm.grammar import Grammar, compress, pack_symbols, unpack_symbols
 from tabgrove.llm.tokenizing import library_encoder, with_end_id
 from tabgrove.runtime import broadcast_if_small
 
 _SHARDS = (
     "part int, start_in_part long, n_tokens long, first_id long, last_id long, doc_ids array<long>, "
-    "doc_tokens array<long>, symbol_bytes int, terminals binary, rules binary, lengths binary, sequence binary"
+    "doc_tokens array<long>, symbol_bits int, terminals binary, rules binary, lengths binary, sequence binary"
 )
 _PARTS = "part int, part_start long"
 # Shards are megabytes each, so Parquet's writer must look at its buffers after every row.
@@ -35,7 +36,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     """Encode each whole text, append `end_id`, and write all ids to a new folder in ascending `doc_id` order.
 
     A null or empty text gives just `end_id`. Null ids come first. Rows with the same id are all
-    written, in the order of a hash of their texts.
+    written, in the order of a hash of their texts. A very long text makes its shard larger; it is
+    never cut. Other columns are ignored, and an empty table gives a corpus without shards.
     """
     spark = documents.sparkSession
     encoder = library_encoder(spark, tokenizer_file)
@@ -92,19 +94,21 @@ def _shard_row(part: int, start: int, doc_ids: pa.Array, offsets: np.ndarray, gr
             "last_id": pa.array(known_ids[-1:], pa.int64()),
             "doc_ids": pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())),
             "doc_tokens": pa.array([np.diff(offsets)], pa.list_(pa.int64())),
-            "symbol_bytes": pa.array([grammar.sequence.itemsize], pa.int32()),
-            **{name: pa.array([values.tobytes()], pa.binary()) for name, values in vars(grammar).items()},
+            "symbol_bits": pa.array([grammar.symbol_bits], pa.int32()),
+            "terminals": [grammar.terminals.tobytes()],
+            "rules": [pack_symbols(grammar.rules, grammar.symbol_bits)],
+            "lengths": [grammar.lengths.tobytes()],
+            "sequence": [pack_symbols(grammar.sequence, grammar.symbol_bits)],
         }
     )
 
 
 def _documents_of(shard: dict, wanted: Sequence[int] | None) -> pa.RecordBatch:
-    symbol_type = f"<u{shard['symbol_bytes']}"
     grammar = Grammar(
         terminals=np.frombuffer(shard["terminals"], "<u4"),
-        rules=np.frombuffer(shard["rules"], symbol_type).reshape(-1, 2),
+        rules=unpack_symbols(shard["rules"], shard["symbol_bits"]).reshape(-1, 2),
         lengths=np.frombuffer(shard["lengths"], "<u4"),
-        sequence=np.frombuffer(shard["sequence"], symbol_type),
+        sequence=unpack_symbols(shard["sequence"], shard["symbol_bits"]),
     )
     doc_ids, counts = pa.array(shard["doc_ids"], pa.int64()), np.array(shard["doc_tokens"], np.int64)
     offsets = offsets_of(counts)

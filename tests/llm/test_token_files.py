@@ -1,4 +1,6 @@
 from collections import Counter
+from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabgrove.llm import batches
+from tabgrove.llm import batches, queries
 from tabgrove.llm.batches import WordMemo
 from tabgrove.llm.corpus import tokenizer_path
-from tabgrove.llm.grammar import compress
+from tabgrove.llm.grammar import MIN_USES, compress, pack_symbols, unpack_symbols
 from tabgrove.llm.queries import BYTE_TOKENIZER
 from tabgrove.llm.token_files import read_token_files, write_token_files
 from tabgrove.llm.tokenizing import library_encoder
@@ -22,18 +24,69 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), max_size=300), st.sampled_from([3, 5_000, 70_000]), st.data())
-def test_any_range_of_a_grammar_decodes(ids, rules_per_round, data):
-    grammar = compress(np.array(ids, "<u4") * 1000, rules_per_round=rules_per_round)
+def places_by_pair(sequence: list[int]) -> dict[tuple[int, int], list[int]]:
+    """Where each pair occurs without overlapping itself."""
+    found = {}
+    for place, pair in enumerate(pairwise(sequence)):
+        if found.setdefault(pair, [])[-1:] != [place - 1]:
+            found[pair].append(place)
+    return found
+
+
+def plain_re_pair(sequence: list[int]) -> tuple[int, int]:
+    """The numbers of rules and of symbols left, if the one most frequent pair is replaced at a time."""
+    rules = 0
+    while len(places := max(places_by_pair(sequence).values(), key=len, default=[])) >= MIN_USES:
+        rules, replaced = rules + 1, set(places)
+        sequence = [-rules if at in replaced else old for at, old in enumerate(sequence) if at - 1 not in replaced]
+    return rules, len(sequence)
+
+
+def is_finished(grammar) -> bool:
+    return all(len(places) < MIN_USES for places in places_by_pair(grammar.sequence.tolist()).values())
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 2), max_size=9), st.integers(1, 9)), max_size=20), st.data())
+def test_any_range_of_a_finished_grammar_decodes(phrases, data):
+    ids = [symbol for phrase, repeats in phrases for symbol in phrase * repeats]
+    grammar = compress(np.array(ids, "<u4") * 1000)
     start, stop = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
     decoded = grammar.decode(np.array([0, start]), np.array([len(ids), stop]))
-    assert (decoded // 1000).tolist() == ids + ids[start:stop]
+    assert (decoded // 1000).tolist() == ids + ids[start:stop] and is_finished(grammar)
 
 
 def test_rules_nest_and_know_their_lengths():
-    grammar = compress(np.tile(np.array([7, 7, 7, 7], "<u4"), 640))
-    assert grammar.lengths.tolist() == [2, 4, 8, 16, 32, 64] and len(grammar.sequence) == 40
+    grammar = compress(np.full(2_560, 7, "<u4"))
+    assert grammar.lengths.tolist() == [2, 4, 8, 16, 32, 64, 128, 256, 512]
+    assert (len(grammar.rules), len(grammar.sequence)) == plain_re_pair([7] * 2_560) == (9, 5)
+
+
+def test_a_grammar_is_about_as_small_as_that_of_plain_re_pair(tokenizer):
+    ids = tokenizer.encode(corpora.prose(1, 1_500) + corpora.prose(2, 30) * 12).ids
+    grammar, (rules, symbols) = compress(np.array(ids, "<u4")), plain_re_pair(ids)
+    assert is_finished(grammar)
+    assert len(grammar.sequence) + 4 * len(grammar.rules) == pytest.approx(symbols + 4 * rules, rel=0.02)
+
+
+def test_a_thousand_copies_cost_about_as_much_as_one():
+    grammar = compress(np.tile(np.arange(700, dtype="<u4"), 1_000))
+    assert len(grammar.rules) < 720 and len(grammar.sequence) < 40
+
+
+@given(st.integers(8, 32), st.lists(st.integers(0, 2**32 - 1)))
+def test_symbols_of_any_width_are_packed_without_waste(bits, values):
+    symbols = np.array([value % 2**bits for value in values], "<u4")
+    packed = pack_symbols(symbols, bits)
+    assert len(packed) == -(-bits * len(symbols) // 8) and unpack_symbols(packed, bits).tolist() == symbols.tolist()
+
+
+def test_the_query_gives_each_documents_place_and_checksum(spark, tmp_path, tokenizer):
+    rows = list(enumerate([*corpora.ODD_TEXTS, corpora.prose(5, 150_000)]))
+    ids = [np.array([*tokenizer.encode(text or "").ids, 2], "<u4") for _, text in rows]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(doc_id, start, len(own), crc32(own)) for (doc_id, _), start, own in zip(rows, starts, ids)]
+    assert sorted(queries.token_file_round_trip(spark, corpora.write_folder(tmp_path, rows[::-1])).collect()) == expected
 
 
 def test_memo_stays_right_after_forgetting():
