@@ -4,12 +4,15 @@
 2. All documents that share a band key with the same smallest document form its neighbourhood.
 3. Neighbourhoods are cut into blocks of bounded size. A task compares the sets of one block and
    gives only a spanning forest of its links, never pairs of candidates.
-4. Where a neighbourhood of several blocks still spans several components, those outside its
-   largest component are compared with all the others, block against block. So no bucket is
-   capped, and a large group of near copies costs time in proportion to its size.
+4. Where a neighbourhood of several blocks still spans several components, its documents are grouped
+   anew, by the rare shingles that similar sets must share. This loses no link, and lets documents
+   that only have a template in common drop out before any text moves.
+5. In each new group, the documents outside its largest component are compared with all the others,
+   block against block. So no bucket is capped, and a large group of near copies costs time in
+   proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 from tabgrove.llm.batches import list_array, map_batches, owners_of, slices
 from tabgrove.llm.components import connected_components
 from tabgrove.llm.corpus import ids_and_texts
-from tabgrove.llm.shingles import distinct_by_text, mixed, shingle_hashes
+from tabgrove.llm.rare_shingles import prefix_entries
+from tabgrove.llm.shingles import distinct_by_text, shingle_hashes
+from tabgrove.models.draws import mixed
 from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, scratch_tables, written
 
@@ -31,6 +36,8 @@ _SHINGLES_PER_STEP = 1024
 # Shingles of more documents than this are counted by a matrix product, the others pair by pair.
 _FEW_OWNERS = 12
 _BUCKET_SALTS = 64
+# A text that more blocks of a neighbourhood need is copied to them by several tasks.
+_BLOCKS_PER_LANE = 64
 
 
 @dataclass(frozen=True)
@@ -80,6 +87,7 @@ def near_duplicate_classes(
 
     A text without words is linked with nothing. Neither is a row with a null id, which is kept and
     has a null component. Rows with the same id are one document, with the links of all its texts.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(documents)
     with scratch_tables(documents.sparkSession, "near-dedup") as keep:
@@ -93,11 +101,14 @@ def near_duplicate_classes(
 
         members = keep(_neighbourhoods(sets, settings))
         candidates = keep(texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "semi"))
-        links = _confirmed(_blocks(members), candidates, settings)
-        components = connected_components(links.union(copies), keep)
-        unsettled = keep(_blocks_across_components(members, components, settings))
+        components = connected_components(keep(_confirmed(_blocks(members), candidates, settings)).union(copies), keep)
+        unsettled = keep(_unsettled(members, components))
         if not unsettled.isEmpty():
-            components = connected_components(_confirmed(unsettled, candidates, settings).union(components), keep)
+            doubtful = keep(candidates.join(broadcast_if_small(unsettled), "doc_id"))
+            blocks = keep(_blocks_across_components(_by_rare_shingles(doubtful, settings, keep), settings))
+            links = keep(_confirmed(blocks, doubtful, settings))
+            if not links.isEmpty():
+                components = connected_components(links.union(components), keep)
 
         rows = signed.join(components, signed.doc_id == components.node, "left")
         component_id = F.coalesce("parent", "doc_id").alias("component_id")
@@ -137,18 +148,44 @@ def _neighbourhoods(sets: DataFrame, settings: NearDuplicateSettings) -> DataFra
     """Each `pivot` with the `doc_id` and `weight` of its neighbours, itself included, and its number of `blocks`."""
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     entries = sets.select(F.explode("bands").alias("bucket"), F.col("parent").alias("doc_id"), weight)
+    members = _gathered(entries, F.max("doc_id") > F.min("doc_id"), ["weight"])
+    sizes = members.groupBy("pivot").agg(_n_blocks(F.sum("weight"), settings).alias("blocks"))
+    return salted_join(members, sizes, ["pivot"], ["doc_id"])
+
+
+def _gathered(entries: DataFrame, is_wanted: Column, carried: list[str]) -> DataFrame:
+    """The `doc_id`s of each wanted `bucket` under its smallest as `pivot`. Buckets with the same pivot become one."""
     # Buckets far outnumber documents, so the salts that each one uses travel as the bits of one number.
     entries = entries.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_BUCKET_SALTS)))
     salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt")))
     buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), salts.alias("salts")
+        F.min("doc_id").alias("pivot"), is_wanted.alias("wanted"), salts.alias("salts")
     )
     used = F.filter(F.sequence(F.lit(0), F.lit(_BUCKET_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
-    shared = buckets.where(F.col("last") > F.col("pivot")).select("bucket", "pivot", F.explode(used).alias("salt"))
-    in_shared = entries.join(shared.hint("shuffle_hash"), ["bucket", "salt"])
-    members = in_shared.select("pivot", "doc_id", "weight").distinct()
-    sizes = members.groupBy("pivot").agg(_n_blocks(F.sum("weight"), settings).alias("blocks"))
-    return salted_join(members, sizes, ["pivot"], ["doc_id"])
+    wanted = buckets.where("wanted").select("bucket", "pivot", F.explode(used).alias("salt"))
+    return entries.join(wanted.hint("shuffle_hash"), ["bucket", "salt"]).select("pivot", "doc_id", *carried).distinct()
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """`doc_id`, `weight` and `component` of those in a neighbourhood of several blocks and several components."""
+    large = members.where(F.col("blocks") > 1).join(components, members.doc_id == components.node, "left")
+    large = large.select("pivot", "doc_id", "weight", F.coalesce("parent", "doc_id").alias("component"))
+    divided = large.groupBy("pivot").agg(_spans_components().alias("divided")).where("divided")
+    documents = salted_join(large, divided, ["pivot"], ["doc_id"]).groupBy("doc_id", "component")
+    return documents.agg(F.max("weight").alias("weight"))
+
+
+def _by_rare_shingles(
+    texts: DataFrame, settings: NearDuplicateSettings, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Neighbourhoods in which any two similar texts of different components meet."""
+    entries = keep(prefix_entries(texts, settings.shingle_words, settings.percent))
+    entries = entries.withColumnRenamed("shingle", "bucket")
+    return keep(_gathered(entries, F.bool_or("is_early") & _spans_components(), ["weight", "component"]))
+
+
+def _spans_components() -> Column:
+    return F.max("component") > F.min("component")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -158,21 +195,19 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("pivot", "doc_id", F.explode(blocks).alias("block"))
 
 
-def _blocks_across_components(members: DataFrame, components: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _blocks_across_components(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Blocks in which any two neighbours meet, unless both are in their neighbourhood's largest component."""
-    large = members.where(F.col("blocks") > 1).join(components, members.doc_id == components.node, "left")
-    large = large.select("pivot", "doc_id", "weight", F.coalesce("parent", "doc_id").alias("component"))
-    weights = large.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     plans = weights.groupBy("pivot").agg(
         F.max(F.struct("weight", "component")).component.alias("core"),
         _n_blocks(F.max("weight"), settings).alias("core_parts"),
         _n_blocks(F.sum("weight") - F.max("weight"), settings).alias("other_parts"),
     )
-    rows = salted_join(large, plans.where(F.col("other_parts") > 0), ["pivot"], ["doc_id"])
+    rows = salted_join(members, plans.where(F.col("other_parts") > 0), ["pivot"], ["doc_id"])
     in_core, draw, others = F.col("component") == F.col("core"), F.xxhash64("doc_id"), F.col("other_parts")
     all_parts = others + F.col("core_parts")
     own = F.when(in_core, others + F.pmod(draw, F.col("core_parts"))).otherwise(F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(all_parts) - 1)
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(all_parts) - 1), own)
     blocks = F.transform(partners, lambda partner: F.least(own, partner) * all_parts + F.greatest(own, partner))
     return rows.select("pivot", "doc_id", F.explode(blocks).alias("block"))
 
@@ -193,8 +228,10 @@ def _confirmed(blocks: DataFrame, texts: DataFrame, settings: NearDuplicateSetti
         parents = doc_ids[_first_reached(linked)]
         return pa.table({"node": doc_ids[doc_ids != parents], "parent": parents[doc_ids != parents]})
 
-    by_document = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "block")).alias("places"))
-    placed = texts.join(by_document, "doc_id").select("doc_id", "text", F.inline("places"))
+    lane = F.floor(F.col("block") / _BLOCKS_PER_LANE).alias("lane")
+    lanes = blocks.groupBy("doc_id", lane).agg(F.collect_list(F.struct("pivot", "block")).alias("places"))
+    direct, relayed = (texts.join(lanes.where(wanted), "doc_id") for wanted in ("lane = 0", "lane > 0"))
+    placed = direct.union(relayed.repartition("doc_id", "lane")).select("doc_id", "text", F.inline("places"))
     return placed.groupBy("pivot", "block").applyInArrow(spanning_links, "node long, parent long")
 
 

@@ -9,17 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tabgrove.llm.batches import find_words, offsets_of, word_hashes
+from tabgrove.models.draws import mixed
 
 _WHITE_SPACE = b" \t\n\v\f\r"
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """A permutation of 64-bit values in which every output bit depends on every input bit."""
-    hashes = (hashes ^ (hashes >> np.uint64(30))) * _MIX_1
-    hashes = (hashes ^ (hashes >> np.uint64(27))) * _MIX_2
-    return hashes ^ (hashes >> np.uint64(31))
+# An odd multiplier: 2**64 over the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tabgrove.llm import near_dedup, queries
 from tabgrove.llm.components import connected_components
 from tabgrove.llm.near_dedup import (
     NearDuplicateSettings,
@@ -12,6 +15,7 @@ from tabgrove.llm.near_dedup import (
     min_max_signatures,
     near_duplicate_classes,
 )
+from tabgrove.llm.rare_shingles import rarest_shingles
 from tabgrove.runtime import scratch_tables
 from tests.llm import corpora
 
@@ -56,6 +60,37 @@ def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, block_w
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 2)
 
 
+def test_the_query_equals_all_pairs(spark, small_dir, tmp_path):
+    long = corpora.prose(13, 150_000)
+    rows = [*hard_rows(), (60, long), (61, edited(long, 0, 5_000))]
+    rows += [(doc_id + 1000, text) for doc_id, text in corpora.real_rows(small_dir)]
+    found = queries.near_duplicates(spark, corpora.write_folder(tmp_path, rows))
+    assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 2)
+
+
+def test_texts_that_only_share_a_template_are_not_compared_block_against_block(spark, monkeypatch):
+    shipped, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *given: shipped.append(given[0].count()) or confirmed(*given))
+    texts = [f"{corpora.prose(12, 80)} {corpora.prose(100 + seed, 20)}" for seed in range(3_000)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[-100:]]))
+    chosen = NearDuplicateSettings(shingle_words=2, block_weight=20_000)
+    dropped = near_duplicate_classes(corpora.documents(spark, rows), chosen).where("NOT kept").collect()
+    assert sorted((row.doc_id, row.component_id) for row in dropped) == [(n, n - 100) for n in range(3_000, 3_100)]
+    assert shipped[0] < 15 * len(rows) and shipped[1] < 300
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.integers(1, 30), st.integers(0, 6), st.integers(0, 6), st.randoms())
+def test_similar_sets_share_a_shingle_that_is_early_in_the_smaller(shared, own, more, draw):
+    first, second = np.arange(own + shared), np.arange(own, own + shared + own + more)
+    percent = 100 * shared // (shared + 2 * own + more)
+    shingles, offsets = np.append(first, second), np.array([0, len(first), len(first) + len(second)])
+    worst, any_order = np.bincount(shingles), np.array([draw.randint(0, 3) for _ in range(60)])
+    for frequencies in (worst, any_order):
+        owners, prefixes, is_early = rarest_shingles(shingles, offsets, frequencies[shingles], percent)
+        assert set(prefixes[(owners == 0) & is_early]) & set(prefixes[owners == 1])
+
+
 def test_one_document_of_each_real_class_stays(spark, small_dir, as_if_large):
     rows = corpora.real_rows(small_dir)
     table = corpora.documents(spark, rows)
