@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabgrove.runtime import broadcast_if_small, written
 
 _CELLS_PER_PARTITION = 8
+_PHASE_BITS = 20
 
 
 def interleave_shards(
@@ -19,7 +20,8 @@ def interleave_shards(
     fractional rank (r + phase) / n, where the source's phase lies from 0 to 1. The order by that
     rank is cut into shards whose counts are at most one apart, so any stretch of it holds each
     source in proportion. A null source is a source like any other. Rows with the same key are
-    ordered by a hash of all their columns, so the result does not depend on the partitioning.
+    ordered by a hash of all their columns, so the result does not depend on the partitioning. Texts
+    play no other part, whatever their length, and an empty table gives no rows.
 
     Both rankings are cut into cells, which are counted first and then sorted one by one. No task
     sorts a whole source.
@@ -40,20 +42,15 @@ def interleave_shards(
     cells = drawn.groupBy("stratum", "cell").count()
     cells = written(_with_before(cells, by_stratum, "cell").withColumn("n", F.sum("count").over(by_stratum)), "cells")
 
-    # The ranks of a cell follow from its count, so the second ranking is counted without the rows.
-    ranks = cells.select(
-        "stratum", "n", F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("rank")
-    )
-    bands = ranks.groupBy(F.floor(_fraction() * n_cells).alias("band")).count()
+    bands = _band_counts(cells, n_cells)
     everything = Window.partitionBy()
     bands = _with_before(bands, everything, "band").withColumn("total", F.sum("count").over(everything)).drop("count")
 
     in_cell = Window.partitionBy("stratum", "cell").orderBy("draw", F.xxhash64(F.to_json("row")))
     ranked = drawn.join(broadcast_if_small(cells), ["stratum", "cell"])
     ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(in_cell) - 1)
-    ranked = ranked.select(
-        "row", "stratum", _fraction().alias("fraction"), F.floor(_fraction() * n_cells).alias("band")
-    )
+    fraction = (F.col("rank") + _phase() / 2**_PHASE_BITS) / F.col("n")
+    ranked = ranked.select("row", "stratum", fraction.alias("fraction"), _band(F.col("rank"), n_cells).alias("band"))
     in_band = Window.partitionBy("band").orderBy("fraction", "stratum")
     placed = ranked.join(broadcast_if_small(bands), "band")
     placed = placed.withColumn("place", F.col("before") + F.row_number().over(in_band) - 1)
@@ -75,10 +72,30 @@ def _with_before(counts: DataFrame, group: Window, order: str) -> DataFrame:
     return counts.withColumn("before", F.sum("count").over(group.orderBy(order)) - F.col("count"))
 
 
-def _fraction() -> Column:
+def _band_counts(cells: DataFrame, n_bands: int) -> DataFrame:
+    """The rows in each band of fractional ranks. A cell's ranks are a range, which mostly meets one or two bands."""
+    first, stop, band = F.col("before"), F.col("before") + F.col("count"), F.col("band")
+
+    def first_rank(of_band: Column) -> Column:
+        return _quotient(of_band * F.col("n") - _lead(n_bands) + n_bands - 1, F.lit(n_bands))
+
+    met = cells.withColumn("band", F.explode(F.sequence(_band(first, n_bands), _band(stop - 1, n_bands))))
+    overlap = F.least(stop, first_rank(band + 1)) - F.greatest(first, first_rank(band))
+    return met.groupBy("band").agg(F.sum(overlap).alias("count"))
+
+
+def _band(rank: Column, n_bands: int) -> Column:
+    """The fractional rank times `n_bands`, rounded down, in whole numbers."""
+    return _quotient(rank * n_bands + _lead(n_bands), F.col("n"))
+
+
+def _lead(n_bands: int) -> Column:
+    return F.shiftright(_phase() * n_bands, _PHASE_BITS)
+
+
+def _phase() -> Column:
     """With one phase for all, the rows of many tiny sources would meet at the same ranks."""
-    phase = F.shiftrightunsigned("stratum", 44) / 2**20
-    return (F.col("rank") + phase) / F.col("n")
+    return F.shiftrightunsigned("stratum", 64 - _PHASE_BITS)
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

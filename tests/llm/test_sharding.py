@@ -1,8 +1,12 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tabgrove.llm import queries
 from tabgrove.llm.sharding import interleave_shards, write_shards
 from tests.llm import corpora
 
@@ -26,6 +30,30 @@ def test_shards_are_even_gapless_and_have_the_mixture(table):
         ] == pytest.approx([75, 31.25, 10.4], rel=0.07, abs=1.5)
 
 
+def test_places_equal_a_plain_sort_by_fractional_rank(table):
+    table, by_source = table.where("doc_id IS NOT NULL"), defaultdict(list)
+    hashed = table.select("doc_id", F.xxhash64(F.lit(0), "source"), F.xxhash64(F.lit(0), "doc_id"))
+    for doc_id, stratum, draw in hashed.collect():
+        by_source[stratum].append((draw % 2**64, doc_id))
+    ranked = sorted(
+        ((rank + Fraction(stratum % 2**64 >> 44, 2**20)) / len(members), stratum, doc_id)
+        for stratum, members in by_source.items()
+        for rank, (_, doc_id) in enumerate(sorted(members))
+    )
+    shards = [place * 7 // len(ranked) for place in range(len(ranked))]
+    expected = [(shard, place - shards.index(shard), ranked[place][2]) for place, shard in enumerate(shards)]
+    assert sorted(interleave_shards(table, 7).select("shard", "slot", "doc_id").collect()) == expected
+
+
+def test_the_query_describes_every_odd_row(spark, tmp_path):
+    rows = [*corpora.odd_rows(), (60, corpora.prose(5, 150_000)), *((doc_id, "copy") for doc_id in range(100, 200))]
+    found = queries.mixture_shards(spark, corpora.write_folder(tmp_path, rows)).collect()
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    expected = Counter((doc_id, len(text) + 16, crc32(text), "rows", None) for doc_id, text in texts)
+    assert Counter((*row[:4], row.grown_shard) for row in found) == expected
+    assert sorted((row.shard, row.slot) for row in found) == [(shard, slot) for shard in range(40) for slot in range(3)]
+
+
 def test_result_depends_on_the_seed_but_not_on_the_partitioning(spark, table, as_if_large):
     rows = Counter(interleave_shards(table, 5).collect())
     assert Counter(interleave_shards(table, 5, seed=1).collect()) != rows
