@@ -23,8 +23,9 @@ SHINGLE_WORDS = 5
 def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The text's distinct shingle hashes below 2**64 / `scale`, as an ascending array of longs.
 
-    It is empty for a null or empty text, and may be for a text of a few words. Only fingerprints
-    of the same settings can be compared or merged.
+    A short text may have none. It then gets a *marker*, a negative number made of its least hash,
+    so that it does not look like every other short text. Only a null text or one without words has
+    an empty fingerprint. Only fingerprints of the same settings can be compared or merged.
     """
     if scale < 2:
         raise ValueError("The scale must be at least 2.")
@@ -33,8 +34,13 @@ def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_W
     def of_slice(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_hashes(texts, shingle_words)
         below = np.flatnonzero(hashes < limit)
-        hashes, offsets = distinct_by_text(hashes[below], np.searchsorted(below, offsets))
-        return list_array(hashes.view(np.int64), offsets)
+        sample, sample_offsets = distinct_by_text(hashes[below], np.searchsorted(below, offsets))
+        with_words = np.flatnonzero(np.diff(offsets))
+        markers = np.minimum.reduceat(hashes, offsets[with_words]) >> np.uint64(1) | np.uint64(2**63)
+        is_bare = np.diff(sample_offsets)[with_words] == 0
+        marked = np.insert(sample, sample_offsets[with_words[is_bare]], markers[is_bare])
+        shifts = np.searchsorted(with_words[is_bare], np.arange(len(offsets)))
+        return list_array(marked.view(np.int64), sample_offsets + shifts)
 
     @F.arrow_udf("array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -46,7 +52,10 @@ def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_W
 
 
 def fingerprint_documents(documents: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id` and `fingerprint` for each row, also one with a null or repeated id. No shuffle."""
+    """`doc_id` and `fingerprint` for each row, also one with a null or repeated id. No shuffle.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     limit_arrow_batches(documents.sparkSession)
     sketch = fingerprint(F.col("text"), scale, shingle_words)
     return ids_and_texts(documents).select("doc_id", sketch.alias("fingerprint"))
@@ -54,12 +63,13 @@ def fingerprint_documents(documents: DataFrame, scale: int = SCALE, shingle_word
 
 def merged(first: Column, second: Column) -> Column:
     """The fingerprint of the shingles of both texts together."""
-    return F.sort_array(F.array_union(first, second))
+    both = F.sort_array(F.array_union(first, second))
+    return F.when(F.array_max(both) >= 0, _sampled(both)).otherwise(F.slice(both, 1, 1))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that the other has too; null for an empty `part`."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that the other has too; null if `part` sampled none."""
+    return F.try_divide(F.size(F.array_intersect(_sampled(part), whole)), F.size(_sampled(part)))
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -71,3 +81,7 @@ def resemblance(first: Column, second: Column) -> Column:
 def as_text(sketch: Column) -> Column:
     """A fingerprint as its hashes in hexadecimal, joined by commas."""
     return F.array_join(F.transform(sketch, lambda value: F.hex(value)), ",")
+
+
+def _sampled(sketch: Column) -> Column:
+    return F.filter(sketch, lambda value: value >= 0)

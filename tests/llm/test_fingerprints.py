@@ -14,7 +14,8 @@ def test_fingerprint_is_every_shingle_hash_below_the_threshold(spark):
         words = (text or "").encode().lower().split()
         shingles = {b" ".join(words[at : at + 5]).decode() for at in range(max(len(words) - 4, 1)) if words}
         hashes, _ = shingle_hashes(pa.array(list(shingles), pa.string()), 5)
-        return sorted(value for value in hashes.tolist() if value < 2**62)
+        markers = [value // 2 - 2**63 for value in sorted(hashes.tolist())[:1]]
+        return sorted(value for value in hashes.tolist() if value < 2**62) or markers
 
     found = fingerprints.fingerprint_documents(corpora.documents(spark, rows), scale=4).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(repr((doc_id, expected(text))) for doc_id, text in rows)
@@ -33,3 +34,16 @@ def test_estimates_hold_between_very_unequal_texts_and_after_merging(spark):
     ).collect()
     assert row[:3] == (pytest.approx(0.5, abs=0.12), pytest.approx(0.01, abs=0.004), pytest.approx(1, abs=0.03))
     assert row[3:] == (None, 1.0)
+
+
+def test_short_texts_resemble_only_their_equals_and_leave_no_trace_in_a_merge(spark):
+    table = spark.createDataFrame([("good morning", "good night", corpora.prose(1, 90_000))], ["a", "b", "c"])
+    one, other, long = (fingerprints.fingerprint(F.col(name), scale=10_000) for name in "abc")
+    [row] = table.select(
+        fingerprints.resemblance(one, other),
+        fingerprints.resemblance(one, one),
+        fingerprints.containment(one, one),
+        fingerprints.merged(one, long) == long,
+        fingerprints.merged(one, other) == F.least(one, other),
+    ).collect()
+    assert row == (0, 1, None, True, True)
