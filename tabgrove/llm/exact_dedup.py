@@ -2,10 +2,12 @@
 
 Texts are equal if they are identical after lower-casing A-Z, and a null text equals the empty one.
 Of equal texts the row with the largest `doc_id` stays. A null id ranks below all others, and of
-rows with the same id and text exactly one stays.
+rows with the same id and text exactly one stays. Texts of any length are compared whole, other
+columns play no part, and an empty table gives no rows.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,12 +19,17 @@ from tabgrove.llm.batches import limit_arrow_batches
 from tabgrove.llm.corpus import whole_text
 from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, work_folder, written
-from tabgrove.streaming.base import StreamJob
+from tabgrove.sources.tables import stream_parquet
+from tabgrove.sources.versions import VersionedFolder
+from tabgrove.streaming.base import StreamJob, batch_tag
 
 _LOCATOR = ["file", "row"]
 _ARRIVAL = "doc_id long, file string, row long"
 _LEDGER = f"digest string, {_ARRIVAL}"
-_HOLDERS = f"digest string, copies long, holder struct<{_ARRIVAL}>"
+_BATCH = f"{_LEDGER}, copies long, holder struct<{_ARRIVAL}>, witness struct<file string, row long>"
+
+# Up to this many files are named in the plan that fetches texts, so that no other file is opened.
+_MAX_NAMED_FILES = 10_000
 
 
 def sha256(text: Column) -> Column:
@@ -35,8 +42,12 @@ class ExactDeduplicator(StreamJob):
 
     Each new row is hashed once and entered in a ledger with its locator: its file and its number
     in it. The state store, RocksDB unless the session names another, holds for each digest the
-    number of copies and the id and locator of the one that stays. It holds no text and never
-    expires. Copies are counted before the shuffle, so a flood of one text is no hot key.
+    number of copies, the id and locator of the one that stays, and the locator of a *witness*, the
+    first that came. It holds no text and never expires. Copies are counted before the shuffle, so a
+    flood of one text is no hot key.
+
+    Each micro-batch fetches its own hits and their witnesses through the locators, and compares
+    them in full before it is committed. A collision of digests therefore never drops a document.
     """
 
     def __init__(
@@ -51,33 +62,36 @@ class ExactDeduplicator(StreamJob):
         self.source = source.rstrip("/")
         self.digest = digest
         self.schema = spark.read.parquet(source).schema
+        self.batches = VersionedFolder(spark, self._path("batches"))
         limit_arrow_batches(spark)
 
     def start(self) -> list[StreamingQuery]:
         """Start the query that fills the ledger and the one that keeps the state."""
-        # The file source takes a plain path for a folder; as a pattern it also matches a single file.
-        parent, _, name = self.source.rpartition("/")
-        documents = self.spark.readStream.schema(self.schema).parquet(f"{parent}/{{{name}}}")
+        documents = stream_parquet(self.spark, self.source, self.schema)
         entries = _located(documents).select(self.digest(_normalised()).alias("digest"), "doc_id", *_LOCATOR)
         ledger = self._append(entries, "ledger")
         if not self.interval:
             ledger.awaitTermination()
         arrivals = self.spark.readStream.schema(_LEDGER).parquet(self._path("ledger"))
-        changes = arrivals.groupBy("digest").agg(*_copies_and_holder())
-        self._record(changes=self.spark.createDataFrame([], _HOLDERS).limit(0))
-        return [ledger, self._on_each_batch(changes, "holders", self._record, "update")]
+        changes = arrivals.groupBy("digest").agg(*_copies_and_holder(), F.first(F.struct(*_LOCATOR)).alias("witness"))
+        # A batch holds its new rows, and then the state of each of their digests that has several.
+        batches = arrivals.unionByName(changes.where(F.col("copies") > 1), allowMissingColumns=True)
+        return [ledger, self._on_each_batch(batches, "holders", self._take_in, "update")]
 
     def verdicts(self) -> DataFrame:
         """For each row taken in: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `file` and `row`.
 
-        Rows that share a digest are read again through their locators and compared in full, so a
-        collision of digests never drops a document.
+        No text is read, except those of digests that were found to collide.
         """
-        changes = self.spark.read.schema(_HOLDERS).parquet(self._path("holders"))
+        versions = self.batches.versions()
+        arrivals, changes = _parts(self.batches.read_parts(versions, "rows", _BATCH))
+        self._require_in_place(arrivals)
         holders = changes.groupBy("digest").agg(F.max("copies").alias("copies"), F.max("holder").alias("holder"))
-        ledger = self._read_appended("ledger", _LEDGER)
-        repeated = salted_join(ledger, holders.where(F.col("copies") > 1), ["digest"], _LOCATOR, "left")
-        rows = self._checked(written(repeated, "digest-hits"))
+        rows = salted_join(arrivals, holders, ["digest"], _LOCATOR, "left")
+        collisions = self.batches.read_parts(versions, "collisions", "digest string")
+        if not collisions.isEmpty():
+            divided = self._divided_by_text(salted_join(arrivals, collisions.distinct(), ["digest"], _LOCATOR))
+            rows = rows.join(divided, _LOCATOR, "anti").unionByName(divided)
         holder = F.coalesce("holder", F.struct("doc_id", *_LOCATOR))
         return rows.select(
             "doc_id",
@@ -89,34 +103,48 @@ class ExactDeduplicator(StreamJob):
         )
 
     def kept_documents(self) -> DataFrame:
-        """The rows of the source that no copy has replaced, with all their columns."""
-        dropped = broadcast_if_small(written(self.verdicts().where(~F.col("kept")).select(*_LOCATOR), "copies"))
+        """The rows that were taken in and that no copy has replaced, with all their columns."""
+        verdicts = written(self.verdicts().select(*_LOCATOR, "kept"), "verdicts")
+        files = broadcast_if_small(verdicts.select(F.col("file").alias("taken_in")).distinct())
+        dropped = broadcast_if_small(verdicts.where(~F.col("kept")))
         documents = self._documents()
-        place = documents.metadataColumn("_metadata")
-        return documents.join(dropped, (place.file_path == dropped.file) & (place.row_index == dropped.row), "anti")
-
-    def _record(self, changes: DataFrame, _batch_id: int | None = None) -> None:
-        """A digest's count and holder only grow, so a batch that is written twice changes nothing."""
-        changes.write.mode("append").parquet(self._path("holders"))
+        rows = documents.select(F.struct("*").alias("columns"), *_locator(documents))
+        return rows.join(files, rows.file == files.taken_in, "semi").join(dropped, _LOCATOR, "anti").select("columns.*")
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        if any(version.tag == batch_tag(batch_id) for version in self.batches.versions()):
+            # The state store commits only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.batches.commit(batch_tag(batch_id)) as version:
+            batch.write.parquet(f"{version.path}/rows")
+            arrivals, changes = _parts(self.spark.read.schema(_BATCH).parquet(f"{version.path}/rows"))
+            hits = salted_join(arrivals, changes.select("digest"), ["digest"], _LOCATOR).select("digest", *_LOCATOR)
+            contents = self._fetched(hits.union(changes.select("digest", "witness.*")))
+            collisions = contents.select("digest", "text").distinct().groupBy("digest").count().where("count > 1")
+            collisions.select("digest").write.parquet(f"{version.path}/collisions")
 
     def _documents(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.source)
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """`rows`, with the groups of any digest that covers different bytes divided by those bytes."""
-        hits = rows.where(F.col("copies").isNotNull())
-        wanted = broadcast_if_small(hits.select("digest", "copies", *_LOCATOR))
-        contents = _located(self._documents()).join(wanted, _LOCATOR).withColumn("text", _normalised())
-        variants = contents.groupBy("digest", F.col("copies").alias("claimed"), "text").agg(*_copies_and_holder())
-        differs = F.col("copies") != F.col("claimed")
-        found, collisions = variants.agg(F.sum("copies"), F.count_if(differs)).first()
-        if (found or 0) != hits.count():
+    def _fetched(self, wanted: DataFrame) -> DataFrame:
+        """The `doc_id` and normalised `text` at each locator of `wanted`, with its `digest`."""
+        wanted, located = broadcast_if_small(wanted.select("digest", *_LOCATOR).distinct()), _located(self._documents())
+        files = [row.file for row in wanted.select("file").distinct().limit(_MAX_NAMED_FILES + 1).collect()]
+        if len(files) <= _MAX_NAMED_FILES:
+            located = located.where(F.col("file").isin(files))
+        return located.join(wanted, _LOCATOR).withColumn("text", _normalised())
+
+    def _divided_by_text(self, arrivals: DataFrame) -> DataFrame:
+        contents = self._fetched(arrivals)
+        groups = contents.groupBy("text").agg(*_copies_and_holder())
+        return salted_join(contents, groups, ["text"], _LOCATOR).drop("text")
+
+    def _require_in_place(self, arrivals: DataFrame) -> None:
+        """Locators hold only as long as their files have the rows that they had."""
+        then, now = (rows.groupBy("file").count() for rows in (arrivals, _located(self._documents())))
+        if not then.join(now, ["file", "count"], "anti").isEmpty():
             raise RuntimeError(f"Rows that were taken in are no longer at their place in {self.source}.")
-        if not collisions:
-            return rows
-        divided = variants.where(differs).select("text", "copies", "holder")
-        corrected = salted_join(contents.drop("copies"), divided, ["text"], _LOCATOR).drop("text")
-        return rows.join(corrected, _LOCATOR, "anti").unionByName(corrected)
 
 
 def deduplicate_files(spark: SparkSession, source: str, folder: str | None = None) -> ExactDeduplicator:
@@ -127,16 +155,41 @@ def deduplicate_files(spark: SparkSession, source: str, folder: str | None = Non
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The rows that stay, with all their columns. They are first written out, so that each has a locator."""
-    source = work_folder(documents.sparkSession, "documents")
-    documents.write.parquet(source)
+    """The rows that stay, with all their columns.
+
+    Each row needs a locator, so anything but a plain scan of a Parquet folder is first written out.
+    """
+    source = _scanned_folder(documents)
+    if source is None:
+        source = work_folder(documents.sparkSession, "documents")
+        documents.write.parquet(source)
     return deduplicate_files(documents.sparkSession, source).kept_documents()
 
 
-def _located(documents: DataFrame) -> DataFrame:
+def _scanned_folder(documents: DataFrame) -> str | None:
+    folders = {unquote(file).rpartition("/")[0] for file in documents.inputFiles()}
+    if len(folders) != 1:
+        return None
+    [folder] = folders
+    for spelling in dict.fromkeys([folder, folder.replace("file:///", "file:/"), folder.removeprefix("file://")]):
+        if documents.sameSemantics(documents.sparkSession.read.schema(documents.schema).parquet(spelling)):
+            return spelling
+    return None
+
+
+def _parts(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that arrived, and the changes of state."""
+    arrivals = batches.where(F.col("copies").isNull()).select("digest", "doc_id", *_LOCATOR)
+    return arrivals, batches.where(F.col("copies").isNotNull()).select("digest", "copies", "holder", "witness")
+
+
+def _locator(documents: DataFrame) -> list[Column]:
     place = documents.metadataColumn("_metadata")
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return documents.select(doc_id, "text", place.file_path.alias("file"), place.row_index.alias("row"))
+    return [place.file_path.alias("file"), place.row_index.alias("row")]
+
+
+def _located(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *_locator(documents))
 
 
 def _normalised() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.llm import queries, queries_sql
 from tabgrove.llm.exact_dedup import ExactDeduplicator, deduplicate_files, drop_exact_copies
+from tabgrove.runtime import written
 from tests.llm import corpora
 
 
@@ -58,3 +59,38 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     assert Counter((row.doc_id, row.text, row.file) for row in kept.collect()) == Counter(
         [(1, "a", "extra"), (None, "b", "extra"), (3, "", "extra")]
     )
+
+
+def test_a_collision_with_an_earlier_batch_is_found_by_reading_only_the_new_hits(spark, tmp_path, monkeypatch):
+    fetched, fetch = [], ExactDeduplicator._fetched
+    source = tmp_path / "source"
+    source.mkdir()
+
+    def noting(job, wanted):
+        fetched.append(sorted(row.text for row in fetch(job, wanted).collect()))
+        return fetch(job, wanted)
+
+    monkeypatch.setattr(ExactDeduplicator, "_fetched", noting)
+    for name, rows in {"b": [(1, "ab"), (2, "AB"), (3, "old"), (4, "old")], "a": [(0, "cd"), (9, "alone")]}.items():
+        pq.write_table(corpora.as_table(rows), source / f"{name}.parquet")
+        job = ExactDeduplicator(spark, str(source), str(tmp_path / "job"), digest=lambda text: F.hex(F.length(text)))
+        job.catch_up()
+    assert fetched == [["ab", "ab", "old", "old"], ["ab", "cd"]]
+    assert [row[:2] for row in verdicts(job)] == [(0, 0), (1, 2), (2, 2), (3, 4), (4, 4), (9, 9)]
+
+
+def test_a_partitioned_folder_with_a_comma_is_read_and_later_files_are_not_kept(spark, tmp_path):
+    source = str(tmp_path / "web,books")
+    table = corpora.documents(spark, [(doc_id, f"text {doc_id % 10}") for doc_id in range(30)])
+    table.write.partitionBy("source").parquet(source)
+    job = deduplicate_files(spark, source)
+    corpora.documents(spark, [(99, "text 1")]).write.partitionBy("source").mode("append").parquet(source)
+    kept = job.kept_documents().select(*(f"`{name}`" for name in table.columns))
+    assert sorted(kept.collect()) == sorted(table.where("doc_id >= 20").collect())
+
+
+def test_a_stored_table_is_not_copied_but_a_part_of_it_is(spark):
+    stored = written(corpora.documents(spark, [(1, "a"), (2, "A"), (3, "a")]), "stored")
+    whole, part = drop_exact_copies(stored), drop_exact_copies(stored.where("doc_id < 3"))
+    assert set(whole.inputFiles()) == set(stored.inputFiles())
+    assert [[row.doc_id for row in kept.collect()] for kept in (whole, part)] == [[3], [2]]
