@@ -5,13 +5,14 @@ character Markov model of random strings explains it much better than one of ord
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm.corpus import drawn_rows, ids_and_texts, whole_text
+from tabgrove.runtime import cached
 
 # The kinds of spans, in the order in which those with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -27,6 +28,21 @@ _KEY_CHARACTERS = "A-Za-z0-9+/_=-"
 _ALPHABET_SIZE = 67
 _ASCII = 128
 
+# Words that are common in program text, whatever the language of the prose around it.
+_CODE_WORDS = """
+    abstract access adapter add application array async auth backup base batch binary block body buffer build byte
+    cache callback channel check class client close code column command common component config connection content
+    context controller copy core count create current data database debug default delete device directory document
+    element enable engine error event exception exec export extension factory field file filter find first flag
+    format frame function get global group handler hash header host http image index info init input instance
+    interface item java job json key layout length level library limit line list load local lock log main manager
+    map max memory message method model module name network next node number object open option output package
+    page parse path plugin policy pool port process project property provider proxy public query queue range read
+    remove request resource response result row runtime schema script search server service session set size
+    socket source stack start state status storage stream string style support sync system table target task
+    template test text thread timeout type update user util value version view widget window worker write
+""".split()
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -46,14 +62,27 @@ class RandomnessModel:
         return F.aggregate(_transitions(candidate), F.lit(0.0), lambda total, step: total + F.get(table, step))
 
 
-def fit_randomness(samples: DataFrame) -> RandomnessModel:
+def fit_randomness(samples: DataFrame, false_alarms: float = 0.001) -> RandomnessModel:
     """Learn from labelled strings: `sample`, and `is_random` as a boolean.
 
+    A fifth of the ordinary samples that are long enough to be scanned are held out, and the
+    threshold is raised until at most the share `false_alarms` of them pass it.
+
     Nulls and characters outside the key alphabet are ignored. Without any samples the two models
     are the same, and nothing looks random. At most 2 * 67 * 67 counts leave the cluster.
     """
-    cleaned = F.regexp_replace("sample", f"[^{_KEY_CHARACTERS}]", "")
-    steps = samples.where(F.col("is_random").isNotNull()).select("is_random", F.explode(_transitions(cleaned)))
+    sample = F.regexp_replace("sample", f"[^{_KEY_CHARACTERS}]", "")
+    is_scanned = ~F.col("is_random") & (F.length(sample) >= RandomnessModel.min_length)
+    held_out = is_scanned & (F.pmod(F.xxhash64(sample), F.lit(5)) == 0)
+    with cached(samples.select("is_random", sample.alias("sample"), held_out.alias("held_out")).dropna()) as labelled:
+        model = _fitted(labelled.where(~F.col("held_out")))
+        ratios = labelled.where("held_out").select(model.log_ratio(F.col("sample")).alias("ratio"))
+        [highest] = ratios.agg(F.percentile_approx("ratio", 1 - false_alarms, 100_000)).first()
+    return replace(model, threshold=max(model.threshold, highest or 0.0))
+
+
+def _fitted(samples: DataFrame) -> RandomnessModel:
+    steps = samples.select("is_random", F.explode(_transitions(F.col("sample"))))
     counts = {(is_random, step): n for is_random, step, n in steps.groupBy(*steps.columns).count().collect()}
 
     def log_probabilities(is_random: bool) -> list[float]:
@@ -63,39 +92,63 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(r - o for r, o in zip(log_probabilities(True), log_probabilities(False), strict=True)))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 2_000, words_per_document: int = 48) -> DataFrame:
+def labelled_samples(documents: DataFrame, max_documents: int = 2_000, samples_per_document: int = 48) -> DataFrame:
     """Samples for `fit_randomness` where nobody has labelled any, in the corpus's own languages.
 
-    They come from a repeatable draw of `max_documents` documents. Pairs of their words, joined as
-    programmers join them, are ordinary; digests of the same words in common encodings are random.
+    A repeatable draw of `max_documents` documents gives `samples_per_document` of each kind. An
+    ordinary one joins words from anywhere in the text with words of program text, acronyms and
+    numbers, as programmers do. A random one is a digest in one of the common encodings.
     """
-    words = F.regexp_extract_all(F.left("text", F.lit(16 * words_per_document)), F.lit(r"\b[A-Za-z]{2,}\b"), 0)
-    drawn = drawn_rows(ids_and_texts(documents), ["doc_id", "text"], max_documents).select("draw", words.alias("words"))
-    pairs = drawn.select(
-        "draw", "words", F.posexplode(F.slice("words", 2, words_per_document)).alias("place", "second")
+    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,30}\b"), 0)
+    draws = F.transform(F.sequence(F.lit(1), F.lit(samples_per_document)), lambda number: F.xxhash64("draw", number))
+
+    def with_parts(found: Column) -> Column:
+        return F.transform(draws, lambda draw: F.struct(draw.alias("draw"), _name_parts(found, draw).alias("parts")))
+
+    drawn = drawn_rows(ids_and_texts(documents), ["doc_id", "text"], max_documents)
+    parts, draw = F.col("parts"), F.col("draw")
+    capitalised = F.transform(parts, lambda part: F.concat(F.upper(F.left(part, F.lit(1))), F.substr(part, F.lit(2))))
+    identifiers = F.array(
+        F.concat_ws("", capitalised),
+        F.concat_ws("", F.get(parts, 0), F.slice(capitalised, 2, F.size(parts))),
+        *(F.concat_ws(separator, parts) for separator in ("", "_", "-", "/")),
+        F.upper(F.concat_ws("_", parts)),
+        F.repeat(_one_of(F.lit(list("-=_+/0xX")), F.xxhash64(draw)), 8),
     )
-    first, second, draw = F.get("words", F.col("place")), F.col("second"), F.xxhash64("draw", "place")
     digest = F.sha2(draw.cast("string"), 256)
     base64 = F.left(F.base64(F.unhex(digest)), F.lit(32))
-    number = F.pmod(draw, F.lit(10_000)).cast("string")
-    identifiers = F.array(
-        F.concat(first, F.initcap(second)),
-        F.concat(F.initcap(first), F.initcap(second)),
-        F.concat_ws("_", first, second),
-        F.upper(F.concat_ws("_", first, second)),
-        F.concat_ws("-", first, second, number),
-        F.concat_ws("/", first, second, number),
-        F.concat(first, second, number),
-        F.repeat(F.get(F.array(*map(F.lit, "-=_+/0xX")), F.col("place") % 8), 8),
-    )
     keys = F.array(base64, F.translate(base64, "+/", "-_"), F.upper(base64), F.lower(base64), F.left(digest, F.lit(32)))
-    labelled = F.array(
-        F.struct(
-            F.get(identifiers, F.pmod(draw, F.size(identifiers))).alias("sample"), F.lit(False).alias("is_random")
-        ),
-        F.struct(F.get(keys, F.pmod(draw, F.size(keys))).alias("sample"), F.lit(True).alias("is_random")),
-    )
-    return pairs.select(F.inline(labelled))
+    labelled = [
+        F.struct(_one_of(options, draw).alias("sample"), F.lit(is_random).alias("is_random"))
+        for options, is_random in ((identifiers, False), (keys, True))
+    ]
+    return drawn.select(F.inline(_once(words, with_parts))).select(F.inline(F.array(*labelled)))
+
+
+def _name_parts(words: Column, draw: Column) -> Column:
+    """The two to six parts of a made-up name."""
+    code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
+
+    def part(number: Column) -> Column:
+        choice = F.xxhash64(draw, number)
+        code_word = _one_of(code_words, choice)
+        letters = F.concat(*(F.char(F.pmod(F.shiftright(choice, 8 * at), F.lit(26)) + ord("a")) for at in range(3)))
+        digits = F.pmod(choice, _one_of(F.lit([10, 100, 10_000]), F.shiftright(choice, 32))).cast("string")
+        kind = F.pmod(F.xxhash64(choice), F.lit(16))
+        return (
+            F.when(kind < 7, code_word)
+            .when(kind < 12, F.coalesce(_one_of(words, choice), code_word))
+            .when(kind == 12, letters)
+            .when(kind == 13, F.upper(letters))
+            .when(kind == 14, digits)
+            .otherwise(F.concat(F.left(letters, F.lit(1)), digits))
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.pmod(F.shiftright(draw, 16), F.lit(5)) + 1), part)
+
+
+def _one_of(options: Column, draw: Column) -> Column:
+    return F.get(options, F.pmod(draw, F.greatest(F.size(options), F.lit(1))).cast("int"))
 
 
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
@@ -129,7 +182,11 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
 
 def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
-    """`doc_id` and `spans` for each row, also one with a null or repeated id. An empty text has none. No shuffle."""
+    """`doc_id` and `spans` for each row, also one with a null or repeated id. No shuffle.
+
+    A null or empty text has none, and one of any length is scanned whole. Other columns are ignored,
+    and an empty table gives no rows.
+    """
     texts = ids_and_texts(documents)
     return texts.select("doc_id", secret_spans(F.col("text"), model).alias("spans"))
 

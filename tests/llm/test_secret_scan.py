@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import importlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 from math import log
 
 import pytest
@@ -78,6 +80,28 @@ def test_model_tells_unseen_keys_from_identifiers(spark, model):
     assert len(flagged) >= 98 and max(flagged) < len(keys)
 
 
+def test_real_identifiers_rarely_raise_an_alarm(spark, model):
+    modules = "ssl socket os asyncio sqlite3 xml.dom urllib.request pyarrow pyspark.ml.feature".split()
+    names = {name for module in modules for name in dir(importlib.import_module(module)) if len(name) >= 20}
+    compounds = ["XMLHttpRequestFactoryImpl", "x86_64-unknown-linux-gnu", "kubectl_config_view_json"]
+    scanned = secret_scan.scan_secrets(corpora.documents(spark, list(enumerate([*compounds, *names]))), model)
+    flagged = [row.doc_id for row in scanned.collect() if row.spans]
+    assert len(names) > 250 and len(flagged) <= 0.01 * len(names) and min(flagged, default=3) >= 3
+
+
+def test_the_models_spans_equal_a_plain_scan(spark, model):
+    draw = random.Random(3)
+    keys = [base64.b64encode(draw.randbytes(draw.randint(3, 18))).decode() for _ in range(50)]
+    texts = ["".join(draw.choices([*keys, *["é🙂", " ", ".", "read_config_file"] * 25], k=12)) for _ in range(200)]
+
+    def is_random(run: str) -> bool:
+        return sum(model.log_ratios[128 * ord(a) + ord(b)] for a, b in pairwise(run)) > model.threshold
+
+    expected = [[m.span() for m in re.finditer("[A-Za-z0-9+/_=-]{20,}", text) if is_random(m[0])] for text in texts]
+    found = sorted(secret_scan.scan_secrets(corpora.documents(spark, list(enumerate(texts))), model).collect())
+    assert [[span[1:] for span in row.spans] for row in found] == expected and sum(map(len, expected)) > 50
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark, model):
     secret = [(100, f'é🙂 token = "{HEX}" and {RANDOM}'), (101, f"AKIA{'B' * 16}, password:{HEX}.x-{HEX} end")]
     table = corpora.documents(spark, corpora.odd_rows()[:8] + secret)
