@@ -56,8 +56,8 @@ def fit_toxicity(
 
     The model is fitted in one process, on a repeatable draw of at most `max_documents` whole texts
     of `max_bytes` in all, a third of them toxic if there are enough, and none over a sixteenth of
-    those bytes. Other labels and null ids are ignored, and a document with both labels is toxic.
-    Without toxic examples nothing is tagged.
+    those bytes. Near copies within the draw count once. Other labels and null ids are ignored, and a
+    document with both labels is toxic. Without toxic examples nothing is tagged.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     judged = usable.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
@@ -66,10 +66,12 @@ def fit_toxicity(
     examples = ids_and_texts(documents).join(F.broadcast(toxic.union(clean).drop("draw")), "doc_id")
     # As a column the draw is computed once, and not in every comparison of the sorts.
     examples = examples.withColumn("draw", F.xxhash64("text", "doc_id"))
-    examples = examples.where(F.octet_length("text") <= max_bytes // 16).orderBy("draw").limit(max_documents)
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw"))
-    sample = examples.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes).select("text", "toxic")
-    model = _fit(_without_near_copies(sample.toArrow().combine_chunks()))
+    # The bounds are applied to sizes, so that no text is gathered only to be left out.
+    sizes = examples.groupBy("draw").agg(F.max(F.octet_length("text")).alias("size"))
+    sizes = sizes.where(F.col("size") <= max_bytes // 16).orderBy("draw").limit(max_documents)
+    chosen = sizes.withColumn("bytes", F.sum("size").over(Window.orderBy("draw"))).where(F.col("bytes") <= max_bytes)
+    sample = examples.join(F.broadcast(chosen), "draw", "semi").select("draw", "text", "toxic").distinct()
+    model = _fit(_without_near_copies(sample.toArrow().sort_by("draw").combine_chunks()))
     # Arrow would keep the pages of the sample for the rest of the application.
     pa.default_memory_pool().release_unused()
     return model
@@ -79,7 +81,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, a `score` from 0 to 1, and `spans` as (`start`, `end`, `probability`).
 
     Only the text counts. A null or empty one has no spans and a low score. Null and repeated ids
-    pass through. No shuffle.
+    pass through. A text of any length is tagged whole, and an empty table gives no rows. No shuffle.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
