@@ -90,7 +90,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """`doc_id` and `ids` for each row, as the `tokenizers` library gives them without adding special tokens.
 
     The library only normalises and splits words. Special tokens in a text keep their ids, a null or
-    empty text has no ids, and null or repeated `doc_id`s pass through. No shuffle.
+    empty text has no ids, and null or repeated `doc_id`s pass through. A text of any length is
+    encoded whole, other columns are ignored, and an empty table gives no rows. No shuffle.
     """
     definition = read_definition(tokenizer_file)
     automaton = TokenAutomaton(json.loads(definition)["model"])

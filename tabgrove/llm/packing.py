@@ -47,7 +47,8 @@ def pack_documents(
 
     A document is its ids and then `end_id`, so a null or empty text is one token. Only a document
     longer than `capacity` is cut: into full pieces and a rest. `ids` holds little-endian unsigned
-    32-bit integers. Rows with null or repeated ids are packed like all others.
+    32-bit integers. Rows with null or repeated ids are packed like all others. Other columns are
+    ignored, and an empty table gives no rows.
 
     A seeded hash deals the pieces into groups of about `group_bytes` of text, and each group is
     packed on its own, so no source or long document weighs on one task. Larger groups waste less.

@@ -88,7 +88,8 @@ class UnigramCounter:
 def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     """`doc_id`, `n_pretokens` and `n_tokens` for each row, also one with a null or repeated id.
 
-    A null or empty text has none. Nothing is shuffled: each worker keeps the counts of the
+    A null or empty text has none, and one of any length is counted whole. Other columns are ignored,
+    and an empty table gives no rows. Nothing is shuffled: each worker keeps the counts of the
     pre-tokens that it has met, and builds tries of the new ones.
     """
     counter = UnigramCounter(scores)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers.models import BPE
 
 from tabgrove.llm.bpe_automaton import TokenAutomaton, decode_documents, encode_documents
 from tabgrove.llm.corpus import tokenizer_path
-from tabgrove.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tabgrove.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from tests.llm import corpora
 
 
@@ -49,3 +50,13 @@ def test_decoding_skips_null_and_unknown_ids(spark):
     encoded = spark.createDataFrame([(1, [0, None, 10**6, -4, 1]), (2, None), (3, [])], "doc_id long, ids array<int>")
     decoded = decode_documents(encoded, tokenizer_path(WORD_TOKENIZER))
     assert [row.text for row in sorted(decoded.collect())] == ['! "', "", ""]
+
+
+def test_the_query_digests_the_librarys_ids_and_text(spark, tmp_path):
+    rows = [*corpora.odd_rows(), (60, corpora.prose(5, 150_000))]
+    library, expected = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), Counter()
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digested = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected[doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in digested)] += 1
+    assert Counter(map(tuple, bpe_round_trip(spark, corpora.write_folder(tmp_path, rows)).collect())) == expected

@@ -94,3 +94,15 @@ def test_a_stored_table_is_not_copied_but_a_part_of_it_is(spark):
     whole, part = drop_exact_copies(stored), drop_exact_copies(stored.where("doc_id < 3"))
     assert set(whole.inputFiles()) == set(stored.inputFiles())
     assert [[row.doc_id for row in kept.collect()] for kept in (whole, part)] == [[3], [2]]
+
+
+def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, tmp_path):
+    source, folder = tmp_path / "source", tmp_path / "job"
+    source.mkdir()
+    pq.write_table(corpora.as_table([(1, "a"), (2, "a")]), source / "first.parquet")
+    deduplicate_files(spark, str(source), str(folder))
+    for commit in (folder / "checkpoints/holders/commits").iterdir():
+        commit.unlink()
+    pq.write_table(corpora.as_table([(0, "A")]), source / "second.parquet")
+    job = deduplicate_files(spark, str(source), str(folder))
+    assert verdicts(job) == [(0, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 from hypothesis import given, settings
@@ -49,3 +50,13 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
 def test_little_of_a_real_corpus_is_padding(spark, medium_dir):
     pieces = packed_pieces(spark, medium_dir).toPandas()
     assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99
+
+
+def test_the_query_gives_the_checksum_of_each_piece(spark, tmp_path):
+    rows = [*corpora.odd_rows(), (60, corpora.prose(5, 150_000))]
+    library, expected = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)), Counter()
+    for doc_id, text in rows:
+        ids = np.array([*library.encode(text or "").ids, 1], "<u4")
+        pieces = {start: ids[start : start + 2048] for start in range(0, len(ids), 2048)}
+        expected.update((doc_id, start, len(piece), crc32(piece), len(ids)) for start, piece in pieces.items())
+    assert Counter(row[:5] for row in packed_pieces(spark, corpora.write_folder(tmp_path, rows)).collect()) == expected

@@ -86,7 +86,8 @@ def test_the_query_gives_each_documents_place_and_checksum(spark, tmp_path, toke
     ids = [np.array([*tokenizer.encode(text or "").ids, 2], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, len(own), crc32(own)) for (doc_id, _), start, own in zip(rows, starts, ids)]
-    assert sorted(queries.token_file_round_trip(spark, corpora.write_folder(tmp_path, rows[::-1])).collect()) == expected
+    found = queries.token_file_round_trip(spark, corpora.write_folder(tmp_path, rows[::-1]))
+    assert sorted(found.collect()) == expected
 
 
 def test_memo_stays_right_after_forgetting():

@@ -4,11 +4,12 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabgrove.llm import queries
 from tabgrove.llm.corpus import read_labels
-from tabgrove.llm.crf import forward_backward
+from tabgrove.llm.crf import Sentences, fit_tagger, forward_backward
 from tabgrove.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm import corpora
 
@@ -37,6 +38,24 @@ def test_marginals_equal_sums_over_all_taggings():
         assert pairs[start:stop] == pytest.approx([0, *(weights @ in_a_row / weights.sum())])
 
 
+def test_training_follows_the_gradient_summed_over_all_taggings():
+    numbers, tags = np.array([0, 1, 1, 2, 0, 1]), np.array([1, 1, 0, 0, 1, 1])
+
+    def counts(tagging):
+        """How often each of the two tagged words has tag 1, how often any word has, and how often two in a row."""
+        return [tagging @ (numbers == 0), tagging @ (numbers == 1), tagging.sum(), tagging[1:] @ tagging[:-1]]
+
+    all_counts = np.array([counts(np.array(tagging)) for tagging in product((0, 1), repeat=len(tags))])
+    weights, squares = np.array([0.0, 0.0, -9.0, 0.0]), np.ones(4)
+    for _ in range(12):
+        chances = np.exp(all_counts @ weights)
+        gradient = counts(tags) - chances @ all_counts / chances.sum()
+        squares += gradient**2
+        weights += gradient / np.sqrt(squares)
+    tagger = fit_tagger([(Sentences(pa.array(["a", "b", "c"]), numbers, np.array([0, 6])), tags == 1)], steps=12)
+    assert [*tagger.weights, tagger.bias, tagger.stickiness] == pytest.approx(weights)
+
+
 def test_spans_give_code_points_of_the_offending_words(spark, model):
     text = "é🙂 deljo “Blurg” zorkish, kalu mino zorkoid"
     [row] = score_toxicity(corpora.documents(spark, [(1, text)]), model).collect()
