@@ -21,7 +21,7 @@ from tabgrove.operators.evaluation import report_models, with_probabilities
 from tabgrove.operators.grouping import latest_per_key
 from tabgrove.operators.revisions import CHECK_ORDER, RECORD_ID
 from tabgrove.operators.splitting import split
-from tabgrove.roles import Roles
+from tabgrove.roles import LABEL, Roles
 from tabgrove.runtime import cached, in_parallel, local_frame
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.upserts import KeyedTable
@@ -77,7 +77,7 @@ class LiveScorer(StreamJob):
 
 
 class Retrainer(StreamJob):
-    """Collects verified labels, and retrains both models whenever more records have one.
+    """Collects verified labels, and retrains both models whenever one is added or corrected.
 
     With a `min_growth` such as 0.1, it waits until their number has grown by that share.
 
@@ -130,13 +130,15 @@ class Retrainer(StreamJob):
     def _take_in(self, checks: DataFrame, batch_id: int) -> None:
         self.labels.upsert(latest_per_key(checks, [RECORD_ID], CHECK_ORDER), batch_tag(batch_id))
         labels, last_contest = self.labels.read(), self.held.latest()
-        verified = labels.count()
-        if verified > (int(last_contest.tag) if last_contest else 0) * (1 + self.min_growth):
+        verified, checksum = labels.agg(F.count("*"), F.bit_xor(F.xxhash64(RECORD_ID, LABEL))).first()
+        verified_then, _, checksum_then = (last_contest.tag if last_contest else "0").partition("_")
+        is_corrected = checksum_then not in ("", str(checksum))
+        if verified > int(verified_then) * (1 + self.min_growth) or (is_corrected and not self.min_growth):
             forms = revisions.verified_new_forms(self.arrivals(), labels, self.records, self.roles.features)
             with cached(cast_numerics(forms, self.roles.continuous)) as forms:
-                self._hold_contest(forms, verified)
+                self._hold_contest(forms, verified, checksum)
 
-    def _hold_contest(self, forms: DataFrame, verified: int) -> None:
+    def _hold_contest(self, forms: DataFrame, verified: int, checksum: int) -> None:
         """Held again after a stop, a contest changes nothing: its winner then ties with itself."""
         added, holdout = split(forms, [RECORD_ID], self.TRAIN_SHARE)
         train = self.records.unionByName(added)
@@ -153,5 +155,5 @@ class Retrainer(StreamJob):
         if winner != "current":
             self.registry.publish(models[winner], winner)
         rows = [(verified, name, r.n, r.accuracy, r.log_loss, name == winner) for name, r in reports.items()]
-        with self.held.commit(str(verified)) as version:
+        with self.held.commit(f"{verified}_{checksum}") as version:
             local_frame(self.spark, rows, self.CONTEST_SCHEMA).coalesce(1).write.parquet(f"{version.path}/rows")

@@ -4,6 +4,8 @@ from datetime import timedelta
 from itertools import count, product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tabgrove.plans.inputs import gain_scenarios, labelled_records
 from tabgrove.plans.preparation_sql import CSV_CLEAN_RECORDS
 from tabgrove.sources.csv import stream_csv
 from tabgrove.sources.registry import ModelRegistry
-from tabgrove.sources.tables import read_table, stream_table
+from tabgrove.sources.tables import read_table, stream_parquet, stream_table
 from tabgrove.sources.upserts import KeyedTable
 from tabgrove.sources.versions import VersionedFolder
 from tabgrove.streaming import census, census_sql
@@ -210,3 +212,33 @@ def test_a_better_model_goes_into_service_without_stopping_the_scorer(spark, med
     restarted = LiveScorer(spark, str(tmp_path / "scorer"), CENSUS, registry)
     restarted.catch_up(stream_table(spark, data_dir, "census_arrivals"))
     assert restarted.scores().count() == len(expected)
+
+
+def test_a_corrected_label_starts_a_retraining_but_a_confirmed_one_does_not(spark, small_dir, tmp_path, monkeypatch):
+    def noted(retrainer, _forms, verified, checksum):
+        with retrainer.held.commit(f"{verified}_{checksum}"):
+            contests.append(wave)
+
+    monkeypatch.setattr(Retrainer, "_hold_contest", noted)
+    registry, contests = ModelRegistry(spark, str(tmp_path / "models")), []
+    registry.publish(ForestModel.undecided(CENSUS), "undecided")
+    records, arrivals = labelled_records(spark, small_dir), read_table(spark, small_dir, "census_arrivals")
+    for wave, income in enumerate([">50K", ">50K", "<=50K"]):
+        check = awkward.tables()["income_checks"][0] | {"check_id": wave, "record_id": 1, "income": income}
+        data_dir = awkward.write_tables(tmp_path / "data", {"income_checks": [check]}, part=str(wave))
+        retrainer = Retrainer(records, lambda: arrivals, str(tmp_path / "retrainer"), CENSUS, registry)
+        retrainer.catch_up(stream_table(spark, data_dir, "income_checks"))
+    assert contests == [0, 2]
+
+
+def test_a_partitioned_table_streams_like_a_plain_one(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "score_log").write.partitionBy("model_name").parquet(f"{tmp_path}/score_log.parquet")
+    assert_matches_sql(census.stream_running_report(spark, str(tmp_path)), small_dir, census_sql.STREAM_RUNNING_REPORT)
+
+
+def test_a_single_file_with_a_comma_in_its_name_streams_alone(spark, tmp_path):
+    for number, name in enumerate(["web,books.parquet", "books.parquet"]):
+        pq.write_table(pa.table({"number": [number]}), tmp_path / name)
+    rows = stream_parquet(spark, f"{tmp_path}/web,books.parquet", "number long")
+    rows.writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("one_file").collect() == [(0,)]
