@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept, and its result is written to the shared folder,
 so a lost executor never repeats an earlier stage. All stages but the last keep the columns of
-`documents`. Null and empty texts are not toxic, are copies of each other, and pack as one token.
+`documents`, whatever their names. Every stage reads texts of any length whole, and turns an empty
+table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +16,34 @@ from tabgrove.runtime import scratch_tables, scratch_work, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model of the folder's labels rejects."""
+    """Remove the documents that a model of the folder's labels rejects.
+
+    Each row is judged by its text alone, whatever its id. Null and empty texts are not toxic.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: the one with the largest id."""
+    """Keep one row of each text: the one with the largest id.
+
+    Null and empty texts are copies of each other, null ids rank lowest, and one of repeated rows stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Rows without words or with a null id stay. Rows with the same id stay or go together.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and bring `n_chars` up to date where there is such a column."""
+    """Replace secrets by a marker, and bring `n_chars` up to date where there is such a column.
+
+    No row is dropped, whatever its id, and a null text stays null.
+    """
     redacted = secret_scan.redact_secrets(docs, secret_scan.fit_randomness(secret_scan.labelled_samples(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -39,7 +52,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids and a checksum of them."""
+    """The pieces of sequences of 2,048 tokens, with their ids and a checksum of them.
+
+    Every row is packed, whatever its id. A null or empty text is one token, the end id.
+    """
     pieces = packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
