@@ -128,7 +128,8 @@ class _Sweep:
         self._bits = np.array([self._bit_of.get(question.feature, others) for question in paths.questions], np.uint16)
         self._depending, self._by_class, fixed = {}, {}, []
         for name, inputs in stand_ins.items():
-            allowed = paths.objections(paths.outcomes({name: inputs}, len(inputs)), self._bits) & self._bit_of[name] == 0
+            objections = paths.objections(paths.outcomes({name: inputs}, len(inputs)), self._bits)
+            allowed = objections & self._bit_of[name] == 0
             depends = ~allowed.all(axis=1)
             self._depending[name], self._by_class[name] = depends, allowed[depends].T * paths.values[depends]
             fixed.append(paths.values * ~depends)
