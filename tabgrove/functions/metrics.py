@@ -29,9 +29,13 @@ def loss_tallies(loss: Column) -> list[Column]:
     return [F.sum(loss).alias("loss_sum"), F.count(loss).alias("loss_n")]
 
 
-def class_tallies(label: Column) -> list[Column]:
-    """The rows of class 1 and class 0, as `positives` and `negatives`."""
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
+def class_tallies(label: Column, copies: str | None = None) -> list[Column]:
+    """The rows of class 1 and class 0, as `positives` and `negatives`. A row may stand for several `copies`."""
+
+    def tally(is_of_class: Column) -> Column:
+        return F.count_if(is_of_class) if copies is None else F.sum(F.when(is_of_class, F.col(copies)).otherwise(0))
+
+    return [tally(label == 1).alias("positives"), tally(label == 0).alias("negatives")]
 
 
 def summed(*tallies: str) -> list[Column]:

@@ -7,6 +7,7 @@ again from hashes in each pass rather than stored.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import batched
 from math import ceil, sqrt
@@ -14,19 +15,21 @@ from math import ceil, sqrt
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabgrove.models.blocks import Block
 from tabgrove.models.draws import NODE_DRAW, RowSampler
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slots import slot_name, slot_of
-from tabgrove.models.sparse.growth import GrowthPlan, grow, node_rows
-from tabgrove.models.sparse.table import encoded_examples, sparse_table, vector_examples
+from tabgrove.models.sparse.columns import SparseColumns
+from tabgrove.models.sparse.growth import GrownTree, GrowthPlan, grow, node_rows
+from tabgrove.models.sparse.table import SparseTable, encoded_examples, sparse_table, vector_examples
 from tabgrove.models.trees import ForestModel
 from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
 from tabgrove.roles import LABEL, Roles
-from tabgrove.runtime import local_frame
+from tabgrove.runtime import local_frame, written
 
 # Deep trees are grown a few at a time, so that a pass has about this many open nodes at most.
 MAX_OPEN_NODES = 8192
@@ -73,14 +76,28 @@ class RandomForest(Learner):
         self.roles = roles
         self.encoding = encoding
 
+    def fit_with_out_of_bag(self, dataset: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        """The model, and the training rows as scored by the trees whose samples left them out.
+
+        Such scores are as fair as those of held-out rows, and cost the model no rows. They have
+        `label`, `p0` and the number of `copies` that share both. A row that every tree saw has no `p0`.
+        """
+        stages, examples, features_col = self._prepared(dataset)
+        with _grown(examples, self.settings) as (table, trees):
+            scores = _out_of_bag_scores(dataset.sparkSession, table, trees, self.settings)
+            return PipelineModel([*stages, _model(table, trees, features_col)]), written(scores, "out-of-bag")
+
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        label_col, features_col = self.getLabelCol(), self.getFeaturesCol()
+        stages, examples, features_col = self._prepared(dataset)
+        with _grown(examples, self.settings) as (table, trees):
+            return PipelineModel([*stages, _model(table, trees, features_col)])
+
+    def _prepared(self, dataset: DataFrame) -> tuple[list[FeatureEncoding], DataFrame, str]:
+        """The stages before the forest, the examples, and the column of vectors that the forest reads."""
         if self.roles is None:
-            examples = vector_examples(dataset, label_col, features_col)
-            return PipelineModel([_grown(examples, self.settings, features_col)])
+            return [], vector_examples(dataset, self.getLabelCol(), self.getFeaturesCol()), self.getFeaturesCol()
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
-        examples = encoded_examples(dataset, label_col, encoding)
-        return PipelineModel([encoding, _grown(examples, self.settings, FEATURES)])
+        return [encoding], encoded_examples(dataset, self.getLabelCol(), encoding), FEATURES
 
 
 def export_forest(model: PipelineModel) -> ForestModel:
@@ -117,20 +134,45 @@ def node_slots(width: int, seed: int, tree_no: int, node_nos: Sequence[int]) ->
     return np.array([draw.choice(width, ceil(sqrt(width)), replace=False) for draw in draws])
 
 
-def _grown(examples: DataFrame, settings: ForestSettings, features_col: str) -> ForestModel:
+@contextmanager
+def _grown(examples: DataFrame, settings: ForestSettings) -> Iterator[tuple[SparseTable, list[GrownTree]]]:
+    """The trees, and the rows that they were grown on, which stay cached for the length of a `with` block."""
     at_once = min(max(MAX_OPEN_NODES >> settings.max_depth - 1, 1), settings.trees)
     with sparse_table(examples, None, settings.max_bins, at_once) as table:
         space = table.bins.space
         amounts, slots = partial(_class_counts, settings), partial(node_slots, space.width, settings.seed)
         plan = GrowthPlan(space, Gini(), settings.max_depth, 2, amounts, slots)
         groups = batched(range(1, settings.trees + 1), at_once)
-        trees = [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos)]
-        nodes = node_rows(trees, table.bins, plan.criterion)
+        yield table, [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos)]
+
+
+def _model(table: SparseTable, trees: list[GrownTree], features_col: str) -> ForestModel:
     gains = Counter()
     for splits in (level.splits for tree in trees for level in tree.levels):
         for code, gain in zip(splits.code[splits.is_made].tolist(), splits.gain[splits.is_made].tolist()):
-            gains[slot_name(code >> space.bits)] += gain
-    return ForestModel.of_slots(nodes, features_col, gains=dict(gains))
+            gains[slot_name(code >> table.bins.space.bits)] += gain
+    return ForestModel.of_slots(node_rows(trees, table.bins, Gini()), features_col, gains=dict(gains))
+
+
+def _out_of_bag_scores(
+    spark: SparkSession, table: SparseTable, trees: list[GrownTree], settings: ForestSettings
+) -> DataFrame:
+    """A tree that drew k times among c copies counts with (1 - 1/c)**k, the chance that it missed a given one."""
+    space = table.bins.space
+
+    def scored(block: Block) -> tuple[list, list, list, list]:
+        columns, copies = SparseColumns.of_block(block), block["counts"]
+        votes, voters = np.zeros((2, len(copies)))
+        for tree, (_, drawn) in zip(trees, _class_counts(settings, block, [tree.tree_no for tree in trees])):
+            missed = (1 - 1 / copies) ** drawn * settings.bootstrap
+            votes += missed * tree.answers(columns, len(copies), space, Gini())
+            voters += missed
+        return block["labels"].astype(int).tolist(), copies.tolist(), votes.tolist(), voters.tolist()
+
+    schema = f"{LABEL} array<int>, copies array<long>, votes array<double>, voters array<double>"
+    blocks = spark.createDataFrame(table.blocks.map(scored), schema, verifySchema=False)
+    p0 = (1 - F.try_divide("votes", "voters")).alias("p0")
+    return blocks.select(F.inline(F.arrays_zip(*blocks.columns))).select(LABEL, p0, "copies")
 
 
 def _class_counts(settings: ForestSettings, block: Block, tree_nos: Sequence[int]) -> Iterator[np.ndarray]:

@@ -116,12 +116,13 @@ def gain_by_threshold(
     )
 
 
-def all_cuts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def all_cuts(scores: DataFrame, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """One row per distinct p0, with the confusion counts of taking it as the threshold.
 
-    `positives` and `negatives` count the rows with just that p0.
+    `positives` and `negatives` count the rows with just that p0. `copies` may name a column that
+    says how many rows each score stands for.
     """
-    tallies = scores.where(has_loss()).groupBy(*by, "p0").agg(*metrics.class_tallies(F.col("label")))
+    tallies = scores.where(has_loss()).groupBy(*by, "p0").agg(*metrics.class_tallies(F.col("label"), copies))
     return with_running_totals(tallies, by, ["p0"], ["positives", "negatives"]).select(
         *by,
         "p0",
@@ -135,7 +136,7 @@ def all_cuts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def most_gainful_thresholds(
-    scores: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = ()
+    scores: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = (), copies: str | None = None
 ) -> DataFrame:
     """For each scenario, the lowest threshold with the highest gain, out of all possible cuts."""
     this_cut = F.struct(F.col("p0").alias("best_threshold"), "tp", "fp")
@@ -147,7 +148,7 @@ def most_gainful_thresholds(
     is_highest = F.col("fn") + F.col("tn") == F.col("positives") + F.col("negatives")
     cuts = F.when(is_highest, F.array(this_cut, everyone)).otherwise(F.array(this_cut))
 
-    candidates = _convex_corners(all_cuts(scores, by).select(*by, F.inline(cuts)), by)
+    candidates = _convex_corners(all_cuts(scores, by, copies).select(*by, F.inline(cuts)), by)
     gain = F.col("gain")
     best = F.min_by(F.struct("best_threshold", "tp", "fp", gain), F.struct(-gain, "best_threshold"))
     return (

@@ -22,9 +22,6 @@ from tabgrove.sources.versions import write_snapshot
 FOLDS = 5
 TRAIN_PERCENTS = (1, 10, 50, 100)
 
-# The share of the training side on which thresholds are chosen. The forest does not learn from it.
-TUNING_SHARE = 0.2
-
 _HOLDOUT_SCHEMA = "n bigint, accuracy double, majority_baseline double, log_loss double"
 
 
@@ -81,12 +78,14 @@ def forest_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gain_tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scenario, the threshold that pays most on the training side, and its gain on the test side."""
+    """For each scenario, the threshold that pays most on the training side, and its gain on the test side.
+
+    Thresholds are chosen on out-of-bag scores, so every training row serves both the forest and the choice.
+    """
     scenarios = gain_scenarios(spark, data_dir)
     train, test = split(labelled_records(spark, data_dir), RECORD_KEY)
-    for_tuning = in_sample(RECORD_KEY, TUNING_SHARE)
-    forest = _forest(train.where(~for_tuning))
-    best = thresholds.most_gainful_thresholds(_scores(forest, train.where(for_tuning)), scenarios)
+    forest, out_of_bag = RandomForest(CENSUS).fit_with_out_of_bag(train)
+    best = thresholds.most_gainful_thresholds(out_of_bag, scenarios, copies="copies")
     # Without rows to tune on, nobody is selected.
     chosen = {row.scenario_id: row.best_threshold for row in best.collect()}
     tuned = [s._replace(threshold=chosen.get(s.scenario_id, 0.0)) for s in scenarios]

@@ -18,6 +18,7 @@ from tabgrove.models.settings import BoostingSettings, ForestSettings
 from tabgrove.models.slots import slot_name, slot_of
 from tabgrove.models.sparse import binning, growth
 from tabgrove.models.sparse.table import sparse_table, vector_examples
+from tabgrove.operators.thresholds import all_cuts
 from tabgrove.plans.inputs import labelled_records
 from tabgrove.plans.wide import train_on_wide_vectors
 from tabgrove.roles import Roles
@@ -122,6 +123,20 @@ def test_a_forest_on_columns_is_the_forest_on_their_vectors(spark, awkward_dir):
     assert nodes_of(RandomForest(settings=FOREST), encoding.transform(records)) == grown.nodes
 
 
+def test_out_of_bag_scores_see_a_rule_but_not_the_noise_that_the_trees_learned_by_heart(spark, examples):
+    draw, area = np.random.default_rng(1), BinaryClassificationEvaluator(rawPredictionCol="p0")
+    learner = RandomForest(settings=ForestSettings(trees=40, max_depth=6))
+    noise = as_vectors(spark, draw.random((300, WIDTH)), draw.integers(0, 2, 300))
+    model, scores = learner.fit_with_out_of_bag(noise)
+    assert BinaryClassificationEvaluator().evaluate(model.transform(noise)) > 0.95
+    assert 1 - area.evaluate(scores) == pytest.approx(0.5, abs=0.12)
+
+    _, scores = learner.fit_with_out_of_bag(as_vectors(spark, *examples))
+    assert 1 - area.evaluate(scores) > 0.75 and scores.count() < 500
+    everyone = all_cuts(scores, copies="copies").agg(F.sum("positives"), F.sum("negatives")).first()
+    assert everyone == (examples[1].sum(), 500 - examples[1].sum())
+
+
 def test_a_million_slots_take_the_memory_and_give_the_trees_of_a_dozen(spark, examples):
     learner, sizes, trees = BoostedTrees(settings=replace(BOOSTING, row_share=1, columns_per_tree=1)), [], []
     for stretch in (1, 100_000):
