@@ -192,7 +192,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     """Each neighbour in one block, and the pivot in all of them."""
     own = F.array(F.pmod(F.xxhash64("pivot", "doc_id"), F.col("blocks")))
     blocks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-    return members.select("pivot", "doc_id", F.explode(blocks).alias("block"))
+    return members.select("pivot", "doc_id", F.posexplode(blocks).alias("turn", "block"))
 
 
 def _blocks_across_components(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -209,7 +209,7 @@ def _blocks_across_components(members: DataFrame, settings: NearDuplicateSetting
     own = F.when(in_core, others + F.pmod(draw, F.col("core_parts"))).otherwise(F.pmod(draw, others))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, others).otherwise(all_parts) - 1), own)
     blocks = F.transform(partners, lambda partner: F.least(own, partner) * all_parts + F.greatest(own, partner))
-    return rows.select("pivot", "doc_id", F.explode(blocks).alias("block"))
+    return rows.select("pivot", "doc_id", F.posexplode(blocks).alias("turn", "block"))
 
 
 def _n_blocks(weight: Column, settings: NearDuplicateSettings) -> Column:
@@ -217,7 +217,10 @@ def _n_blocks(weight: Column, settings: NearDuplicateSettings) -> Column:
 
 
 def _confirmed(blocks: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Links (`node`, `parent`) that connect whatever the true links within each block connect."""
+    """Links (`node`, `parent`) that connect whatever the true links within each block connect.
+
+    `turn` numbers the blocks that need the same document for the same neighbourhood.
+    """
 
     def spanning_links(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
@@ -228,7 +231,7 @@ def _confirmed(blocks: DataFrame, texts: DataFrame, settings: NearDuplicateSetti
         parents = doc_ids[_first_reached(linked)]
         return pa.table({"node": doc_ids[doc_ids != parents], "parent": parents[doc_ids != parents]})
 
-    lane = F.floor(F.col("block") / _BLOCKS_PER_LANE).alias("lane")
+    lane = F.floor(F.col("turn") / _BLOCKS_PER_LANE).alias("lane")
     lanes = blocks.groupBy("doc_id", lane).agg(F.collect_list(F.struct("pivot", "block")).alias("places"))
     direct, relayed = (texts.join(lanes.where(wanted), "doc_id") for wanted in ("lane = 0", "lane > 0"))
     placed = direct.union(relayed.repartition("doc_id", "lane")).select("doc_id", "text", F.inline("places"))

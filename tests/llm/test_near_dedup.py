@@ -54,7 +54,8 @@ def hard_rows():
 
 
 @pytest.mark.parametrize("block_weight", [200_000, 3_000])
-def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, block_weight):
+def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(near_dedup, "_BLOCKS_PER_LANE", 2)
     rows, settings = hard_rows(), NearDuplicateSettings(shingle_words=2, block_weight=block_weight)
     found = near_duplicate_classes(corpora.documents(spark, rows), settings)
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 2)
