@@ -143,7 +143,7 @@ def _grown(examples: DataFrame, settings: ForestSettings) -> Iterator[tuple[Spar
         amounts, slots = partial(_class_counts, settings), partial(node_slots, space.width, settings.seed)
         plan = GrowthPlan(space, Gini(), settings.max_depth, 2, amounts, slots)
         groups = batched(range(1, settings.trees + 1), at_once)
-        yield table, [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos)]
+        yield table, [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos, table.row_weight)]
 
 
 def _model(table: SparseTable, trees: list[GrownTree], features_col: str) -> ForestModel:

@@ -45,11 +45,11 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> list[Node]:
         space, rules, trees = table.bins.space, settings.split_rules(table.row_count), []
         criterion, slots = SecondOrder(rules, settings.rate), partial(_level_slots, space.width, settings)
         plan = growth.GrowthPlan(space, criterion, settings.max_depth, 3, lambda sample, _: [sample["sums"]], slots)
-        is_large = table.row_count * settings.row_share > growth.MAX_SUBTREE_ROWS
+        is_large = table.row_count * table.row_weight * settings.row_share > growth.MAX_SUBTREE_ROWS
         for round_no in range(1, settings.rounds + 1):
             sample = blocks.current.map(partial(_sample, space, settings, rules.unit, round_no))
             with cached_if(is_large, sample):
-                trees += growth.grow(plan, sample, [round_no])
+                trees += growth.grow(plan, sample, [round_no], table.row_weight)
             blocks.advance(partial(_add_tree, space, criterion, trees[-1]))
         return growth.node_rows(trees, table.bins, criterion)
 

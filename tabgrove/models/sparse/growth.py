@@ -28,7 +28,7 @@ MAX_CELLS = 1_000_000
 # The best splits of up to this many tasks are compared in one step instead of through a shuffle.
 _DIRECT_PIECES = 64
 
-# The most rows that a task is given to finish a subtree, and the fewest levels for which the shuffle pays.
+# The most usual rows that a task is given to finish a subtree, and the fewest levels for which the shuffle pays.
 MAX_SUBTREE_ROWS = 100_000
 _MIN_SUBTREE_LEVELS = 3
 
@@ -117,14 +117,14 @@ class GrownTree(NamedTuple):
         return answers
 
 
-def grow(plan: GrowthPlan, blocks: RDD, tree_nos: Sequence[int]) -> list[GrownTree]:
-    """The trees with these numbers."""
+def grow(plan: GrowthPlan, blocks: RDD, tree_nos: Sequence[int], row_weight: float) -> list[GrownTree]:
+    """The trees with these numbers. A row takes the room of `row_weight` usual ones."""
     nothing = np.zeros((plan.n_amounts, 1), np.int64)
     trees = [GrownTree(tree_no, [Level(np.array([1]), nothing, Splits.none(nothing))]) for tree_no in tree_nos]
     while growing := [tree for tree in trees if tree.is_open(plan.max_depth)]:
         last = growing[0].levels[-1]
         pays = len(trees) == 1 and 0 < last.depth <= plan.max_depth - _MIN_SUBTREE_LEVELS
-        if pays and last.totals[-1].max() <= MAX_SUBTREE_ROWS:
+        if pays and last.totals[-1].max() * row_weight <= MAX_SUBTREE_ROWS:
             return [_with_subtrees(plan, blocks, trees[0])]
         step = _Step(plan, growing)
         step.settle(*_search_blocks(step, blocks))

@@ -28,12 +28,14 @@ _USUAL_ENTRIES = 12
 class SparseTable:
     """Each block has `SparseColumns`, and for each pattern its `labels`, `counts` and `keys` to draw by.
 
-    `size` is the number of patterns of the usual length that they amount to.
+    `size` is the number of patterns of the usual length that they amount to, and `row_weight` how
+    many of those an average pattern makes.
     """
 
     bins: SlotBins
     blocks: RDD
     size: int
+    row_weight: float
     row_count: int
 
 
@@ -68,7 +70,7 @@ def sparse_table(
             size = max(pattern_count, entry_count // _USUAL_ENTRIES)
             with packed(patterns, size, ["key"], _pack, trees_per_pass) as blocks:
                 patterns.unpersist()
-                yield SparseTable(bins, blocks, size, row_count)
+                yield SparseTable(bins, blocks, size, size / (pattern_count or 1), row_count)
 
 
 def _examples(dataset: DataFrame, label_col: str, width: Column, indices: Column, values: Column) -> DataFrame:
