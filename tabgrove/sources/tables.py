@@ -63,6 +63,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **o
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location):
         # The file source takes a plain path only for a folder that exists; anything else needs a pattern.
-        name = location.getName().replace(",", r"\,")
-        path = f"{location.getParent().toString()}/{{{name}}}"
+        parent, slash, name = path.rpartition("/")
+        path = parent + slash + "{" + name.replace(",", r"\,") + "}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
