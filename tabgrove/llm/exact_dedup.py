@@ -9,13 +9,10 @@ columns play no part, and an empty table gives no rows.
 from collections.abc import Callable
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabgrove.llm.batches import limit_arrow_batches
 from tabgrove.llm.corpus import whole_text
 from tabgrove.operators.grouping import salted_join
 from tabgrove.runtime import broadcast_if_small, work_folder, written
@@ -63,7 +60,6 @@ class ExactDeduplicator(StreamJob):
         self.digest = digest
         self.schema = spark.read.parquet(source).schema
         self.batches = VersionedFolder(spark, self._path("batches"))
-        limit_arrow_batches(spark)
 
     def start(self) -> list[StreamingQuery]:
         """Start the query that fills the ledger and the one that keeps the state."""
@@ -194,12 +190,14 @@ def _located(documents: DataFrame) -> DataFrame:
 
 def _normalised() -> Column:
     """Spark's `lower` also folds other letters, and its `translate` takes microseconds for each character."""
+    text = whole_text()
+    runs = F.regexp_extract_all(text, F.lit("[A-Z]+|[^A-Z]+"), 0)
 
-    @F.arrow_udf("string")
-    def ascii_lower(texts: pa.Array) -> pa.Array:
-        return pc.ascii_lower(texts)
+    def folded(run: Column) -> Column:
+        return F.when(F.ascii(run).between(ord("A"), ord("Z")), F.lower(run)).otherwise(run)
 
-    return ascii_lower(whole_text())
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.concat_ws("", F.transform(runs, folded)))
 
 
 def _copies_and_holder() -> list[Column]:
