@@ -36,6 +36,8 @@ class BoostingSettings:
     `missing` take the side that each split learns for them. With `max_bins` None, every value is a
     candidate threshold. Ties go by feature order, then bin order, then missing values left; with
     `relative_ties`, gains tie by their ratio rather than their difference.
+
+    On vectors, `max_bins` holds for each sign of a slot's values, and gains always tie by their difference.
     """
 
     rounds: int = 100
