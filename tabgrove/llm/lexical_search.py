@@ -2,6 +2,7 @@
 
 1. The queries are mined for term sets that they share, as `query_sharing` describes.
 2. One scan counts each document's terms, and writes down how often it holds those of the queries.
+   Many blocks of queries, each with a graph of its own, share that table and never see a text.
 3. The corpus statistics are sums over that table.
 4. Each task scores its own documents along the graph of shared sets, and passes on only its best
    few for each query. No posting is shuffled, so a term in every document is no hot key.
@@ -9,7 +10,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,14 +48,15 @@ class SearchSettings:
     of them tf times. That term then adds w * (10**9 * tf div (1000 * tf + `k1_tenths` * m)), where
     w = floor(1000 * ln((2N + 2) / (2df + 1))) and m = 100 - `b_percent` + (`b_percent` * n * N div L).
 
-    `block_bytes` bounds the text of the queries that are planned and sent to the tasks together.
-    Further queries are searched for in further passes, with the same results.
+    `block_bytes` bounds the text of the queries that share a graph, and `scan_bytes` of those that
+    share a scan of the corpus. Further queries take further graphs and scans, with the same results.
     """
 
     top: int = 10
     k1_tenths: int = 8
     b_percent: int = 75
     block_bytes: int = 2 * 2**20
+    scan_bytes: int = 32 * 2**20
 
     def __post_init__(self):
         if self.top < 1 or self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
@@ -77,7 +79,8 @@ def search(documents: DataFrame, items: DataFrame, settings: SearchSettings = Se
     or an item of its own, whatever its id. Other columns are ignored.
     """
     spark, texts = documents.sparkSession, ids_and_texts(documents)
-    rankings = [_search_block(texts, _planned(block), settings) for block in _blocks(items, settings.block_bytes)]
+    listed = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).toLocalIterator()
+    rankings = [_search_in_one_scan(texts, group, settings) for group in _blocks(listed, settings.scan_bytes)]
     return union_all(rankings or [local_frame(spark, [], _RANKINGS)])
 
 
@@ -86,10 +89,10 @@ def find_terms(texts: pa.Array) -> Words:
     return find_words(pc.ascii_lower(texts), _SEPARATORS)
 
 
-def _blocks(items: DataFrame, limit: int) -> Iterator[list[Row]]:
+def _blocks(items: Iterable[Row], limit: int) -> Iterator[list[Row]]:
     """The items in blocks of at most `limit` bytes. An item beyond that is a block of its own."""
     block, size = [], 0
-    for item in items.select(F.col("item_id").cast("long"), whole_text().alias("text")).toLocalIterator():
+    for item in items:
         weight = len(item.text.encode()) + _ITEM_BYTES
         if block and size + weight > limit:
             yield block
@@ -110,36 +113,46 @@ def _planned(items: list[Row]) -> _Queries:
     return _Queries(pa.array(item_ids, pa.int64()), encoded.dictionary, graph)
 
 
-def _search_block(texts: DataFrame, planned: _Queries, settings: SearchSettings) -> DataFrame:
-    spark = texts.sparkSession
-    queries = per_worker(spark, lambda: planned)
-    with scratch_tables(spark, "search") as keep:
-        counts = keep(_term_counts(texts, queries).where(F.col("length") > 0))
+def _search_in_one_scan(texts: DataFrame, items: list[Row], settings: SearchSettings) -> DataFrame:
+    blocks = [_planned(block) for block in _blocks(items, settings.block_bytes)]
+    vocabulary = pa.concat_arrays([block.vocabulary for block in blocks]).unique()
+    with scratch_tables(texts.sparkSession, "search") as keep:
+        counts = keep(_term_counts(texts, vocabulary).where(F.col("length") > 0))
         n_documents, total_length = counts.agg(F.count("*"), F.sum("length")).first()
-        weights = np.zeros(len(planned.vocabulary), np.int64)
-        # One row for each term of the block.
-        for term, holders in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-            weights[term] = math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders + 1)))
+        weights = _term_weights(counts, len(vocabulary), n_documents)
 
         # The product may exceed a long in a corpus of billions of documents; the quotient cannot.
         scaled = F.col("length").cast("decimal(12,0)") * F.lit(settings.b_percent * n_documents).cast("decimal(20,0)")
         norm = 100 - settings.b_percent + F.call_function("div", scaled, F.lit(total_length or 1))
         matching = counts.where(F.size("terms") > 0).select("doc_id", "terms", "counts", norm.alias("norm"))
-        hits = _best_of_tasks(matching, queries, weights, settings)
-        order = [F.desc("score"), F.asc_nulls_last("doc_id")]
+        hits = union_all(
+            _best_of_tasks(matching, block, vocabulary, weights, settings).withColumn("block_no", F.lit(block_no))
+            for block_no, block in enumerate(blocks)
+        )
+        item, order = ["block_no", "item_no"], [F.desc("score"), F.asc_nulls_last("doc_id")]
         in_heats = hits.withColumn("heat", F.pmod(F.hash("doc_id"), F.lit(_HEATS)))
-        finalists = top_per_group(in_heats, ["item_no", "heat"], order, settings.top, "heat_rank")
-        ranked = top_per_group(finalists, ["item_no"], order, settings.top, "rank")
+        finalists = top_per_group(in_heats, [*item, "heat"], order, settings.top, "heat_rank")
+        ranked = top_per_group(finalists, item, order, settings.top, "rank")
         return written(ranked.select("item_id", "rank", "doc_id", "score"), "rankings")
 
 
-def _term_counts(texts: DataFrame, queries: Callable[[], _Queries]) -> DataFrame:
+def _term_weights(counts: DataFrame, n_terms: int, n_documents: int) -> np.ndarray:
+    """The weight of each of the queries' terms. At most one row for each of them is collected."""
+    held = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    weights = np.zeros(n_terms, np.int64)
+    for term, holders in zip(held["term"].to_pylist(), held["count"].to_pylist(), strict=True):
+        weights[term] = math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders + 1)))
+    return weights
+
+
+def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """Each document's `length` in terms, the numbers of the queries' `terms` in it, and their `counts`."""
+    shipped = per_worker(texts.sparkSession, lambda: vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = find_terms(batch["text"])
-            terms = pc.index_in(found.values, queries().vocabulary).fill_null(-1).to_numpy()
+            terms = pc.index_in(found.values, shipped()).fill_null(-1).to_numpy()
             wanted = terms >= 0
             pairs, counts = np.unique(owners_of(found.offsets)[wanted] << 32 | terms[wanted], return_counts=True)
             offsets = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
@@ -156,21 +169,27 @@ def _term_counts(texts: DataFrame, queries: Callable[[], _Queries]) -> DataFrame
 
 
 def _best_of_tasks(
-    matching: DataFrame, queries: Callable[[], _Queries], weights: np.ndarray, settings: SearchSettings
+    matching: DataFrame, block: _Queries, vocabulary: pa.Array, weights: np.ndarray, settings: SearchSettings
 ) -> DataFrame:
-    """For each item, the `top` documents of every partition."""
+    """For each item of a block, the `top` documents of every partition. Terms are numbered as in `vocabulary`."""
+    shipped = per_worker(
+        matching.sparkSession,
+        lambda: (block, weights, pc.index_in(vocabulary, block.vocabulary).fill_null(-1).to_numpy()),
+    )
 
     def hits_of(batch: pa.RecordBatch, floors: np.ndarray) -> pa.Table:
+        queries, weight_of, number_in_block = shipped()
         terms, counts = batch["terms"].flatten().to_numpy(), batch["counts"].flatten().to_numpy().astype(np.int64)
-        owners = owners_of(batch["terms"].offsets.to_numpy())
+        asked = number_in_block[terms] >= 0
+        terms, counts, owners = terms[asked], counts[asked], owners_of(batch["terms"].offsets.to_numpy())[asked]
         damping = settings.k1_tenths * batch["norm"].to_numpy()[owners]
-        impacts = weights[terms] * (10**9 * counts // (1000 * counts + damping))
-        scores = queries().graph.scores(terms, owners, impacts, len(batch))
+        impacts = weight_of[terms] * (10**9 * counts // (1000 * counts + damping))
+        scores = queries.graph.scores(number_in_block[terms], owners, impacts, len(batch))
         item_nos, rows = np.nonzero(scores >= floors[:, None])
         return pa.table([item_nos, batch["doc_id"].take(rows), scores[item_nos, rows]], schema=_HITS)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, _, graph = queries()
+        item_ids, _, graph = shipped()[0]
         step = max(_CELLS // (graph.n_nodes + len(item_ids)), 1)
         # An item's floor is the score that a document must reach to enter its list.
         best, floors = _HITS.empty_table(), np.ones(len(item_ids), np.int64)

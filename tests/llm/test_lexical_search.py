@@ -73,6 +73,20 @@ def test_rankings_equal_scoring_one_by_one(spark, monkeypatch, chosen):
     assert_same_rows(found.collect(), ranked_one_by_one(rows, items, chosen))
 
 
+@pytest.mark.parametrize(("scan_bytes", "n_scans"), [(10_000, 1), (400, 2)])
+def test_blocks_of_queries_share_a_scan_of_the_texts(spark, monkeypatch, scan_bytes, n_scans):
+    scans, graphs, term_counts, planned = [], [], lexical_search._term_counts, lexical_search._planned
+    monkeypatch.setattr(lexical_search, "_term_counts", lambda *given: scans.append(1) or term_counts(*given))
+    monkeypatch.setattr(lexical_search, "_planned", lambda block: graphs.append(1) or planned(block))
+    rows = [(doc_id, f"all w{doc_id % 7} w{doc_id % 5} w{doc_id % 9}") for doc_id in range(80)]
+    items = [*((item_id, f"w{item_id} all w{item_id + 1}") for item_id in range(8)), (8, "absent"), (9, None)]
+    chosen = SearchSettings(block_bytes=150, scan_bytes=scan_bytes)
+    table = corpora.documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = search(corpora.documents(spark, rows), table, chosen)
+    assert_same_rows(found.collect(), ranked_one_by_one(rows, items, chosen))
+    assert len(scans) == n_scans and len(graphs) >= 5
+
+
 def test_the_search_matches_sql_on_a_real_corpus(spark, medium_dir):
     assert_matches_sql(queries.benchmark_search(spark, medium_dir), medium_dir, queries_sql.BENCHMARK_SEARCH)
 
