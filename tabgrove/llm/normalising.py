@@ -1,5 +1,6 @@
 """SentencePiece normalisation of a batch of texts that remembers where each byte came from."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 
 from tabgrove.llm.batches import bytes_of, offsets_of
 from tabgrove.llm.piece_model import SPACE_MARK, Normalisation
+from tabgrove.llm.prefix_matching import Literals, longest_matches, places_in
 
 _SPACE = ord(" ")
 
@@ -40,56 +42,49 @@ class CharacterMap:
     A unit of the trie holds its label in the low byte, whether a sequence ends there in bit 8, and
     from bit 10 the distance to its children, which bit 9 scales by 256. Bit 31 marks a unit that
     holds the place of a replacement instead. Each replacement ends with a zero byte.
+
+    A `protected` string goes before the sequences that begin where it does, and is its own replacement.
     """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Sequence[bytes] = ()):
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled[4 : 4 + trie_bytes] or bytes(1024), "<u4").astype(np.int64)
         self._labels = units & 0x800000FF
-        self._is_final = units & 0x100 > 0
         self._children = np.arange(len(units)) ^ (units >> 10 << (units >> 6 & 8))
-        self._values = units & 0x7FFFFFFF
-        self._replacements = np.frombuffer(compiled[4 + trie_bytes :], np.uint8)
-        self._terminators = np.flatnonzero(self._replacements == 0)
+        self._values, finals = np.full(len(units), -1), np.flatnonzero(units & 0x80000100 == 0x100)
+        self._values[finals] = units[self._children[finals]] & 0x7FFFFFFF
         labels = np.arange(256)
-        self._opens_match = (self._labels[self._children[0] ^ labels] == labels) & (labels > 0)
+        self.opens_match = (self.step(np.zeros_like(labels), labels) >= 0) & (labels > 0) & (labels & 0xC0 != 0x80)
+
+        replacements = [compiled[4 + trie_bytes :], *(string + b"\0" for string in protected)]
+        self._protected, self._protected_values = Literals(protected), np.cumsum(list(map(len, replacements)))
+        self._replacements = np.frombuffer(b"".join(replacements), np.uint8)
+        self._terminators = np.flatnonzero(self._replacements == 0)
+
+    def step(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        units = self._children[states] ^ labels
+        return np.where(self._labels[units] == labels, units, -1)
+
+    def value_at(self, states: np.ndarray) -> np.ndarray:
+        return self._values[states]
 
     def apply(self, data: np.ndarray, offsets: np.ndarray) -> Aligned:
         """From left to right, replace the longest sequence in the map, or else copy one character."""
-        begins_character = data & 0xC0 != 0x80
-        sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character)
-        starts, stops, values = _leftmost(*self._longest_matches(data, offsets, begins_character))
+        sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
+        protected = longest_matches(self._protected, data, offsets)
+        protected = protected._replace(values=self._protected_values[protected.values])
+        starts, stops, values = protected.or_else(longest_matches(self, data, offsets)).leftmost()
         if not len(starts):
             return Aligned(data, sources, offsets, offsets[1:], starts)
         lengths = self._terminators[np.searchsorted(self._terminators, values)] - values
         copies = np.ones(len(data), np.int32)
-        copies[_ranges(starts, stops - starts)] = 0
+        copies[places_in(starts, stops - starts)] = 0
         copies[starts] = lengths
         places, rewritten = offsets_of(copies), np.repeat(data, copies)
-        rewritten[_ranges(places[starts], lengths)] = self._replacements[_ranges(values, lengths)]
+        rewritten[places_in(places[starts], lengths)] = self._replacements[places_in(values, lengths)]
         replaced = starts[(lengths != 1) | (self._replacements[values] != _SPACE)]
         return Aligned(rewritten, np.repeat(sources, copies), places[offsets], offsets[1:], replaced)
 
-    def _longest_matches(
-        self, data: np.ndarray, offsets: np.ndarray, begins_character: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walk the trie from every character at once. Gives each match's start, stop and replacement."""
-        starts = np.flatnonzero(self._opens_match[data] & begins_character)
-        text_ends = offsets[np.searchsorted(offsets, starts, "right")]
-        stops, values = starts.copy(), np.zeros(len(starts), np.int64)
-        walkers, places, units = np.arange(len(starts)), starts, np.zeros(len(starts), np.int64)
-        while len(walkers):
-            labels = data[places]
-            units, places = self._children[units] ^ labels, places + 1
-            fits = self._labels[units] == labels
-            final = fits & self._is_final[units]
-            stops[walkers[final]] = places[final]
-            values[walkers[final]] = self._values[self._children[units[final]]]
-            goes_on = fits & (places < text_ends[walkers])
-            walkers, places, units = walkers[goes_on], places[goes_on], units[goes_on]
-        found = stops > starts
-        return starts[found], stops[found], values[found]
-
 
 class Normaliser:
     """Applies a model's character map and its rules for spaces.
@@ -99,7 +94,7 @@ class Normaliser:
     """
 
     def __init__(self, rules: Normalisation):
-        self._rules, self._map = rules, CharacterMap(rules.character_map)
+        self._rules, self._map = rules, CharacterMap(rules.character_map, rules.protected)
 
     def __call__(self, texts: pa.Array) -> Aligned:
         data, offsets = bytes_of(texts)
@@ -122,18 +117,6 @@ class Normaliser:
         )
 
 
-def _leftmost(starts: np.ndarray, stops: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The matches that a reader from the left takes. Only those that overlap an earlier one need a look."""
-    taken = np.ones(len(starts), np.bool_)
-    taken[1:] = starts[1:] >= np.maximum.accumulate(stops)[:-1]
-    reached = 0
-    for match in np.flatnonzero(~taken).tolist():
-        if taken[match - 1]:
-            reached = stops[match - 1]
-        taken[match] = starts[match] >= reached
-    return starts[taken], stops[taken], values[taken]
-
-
 def _space_runs(texts: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of all spaces, and where the run of each begins and ends within its text."""
     spaces = np.flatnonzero(texts.data == _SPACE)
@@ -162,16 +145,10 @@ def _marks_as_spaces(texts: Aligned) -> Aligned:
     marks = marks[(texts.data[marks + 1] == second) & (texts.data[marks + 2] == third)]
     data = texts.data.copy()
     data[marks] = _SPACE
-    return texts._replace(data=data).without(_ranges(marks + 1, np.full(len(marks), 2)))
+    return texts._replace(data=data).without(places_in(marks + 1, np.full(len(marks), 2)))
 
 
 def _after_opening_spaces(texts: Aligned, begins: np.ndarray) -> np.ndarray:
     """Each text's first source that is not just a space, even if nothing of it was kept."""
     first_kept = np.append(texts.sources, texts.ends[-1:])[texts.offsets[:-1]]
     return np.minimum(first_kept, np.append(texts.replaced, texts.ends[-1:])[np.searchsorted(texts.replaced, begins)])
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All places of some ranges, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)

@@ -6,9 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tabgrove.llm.batches import WordMemo, bytes_of, cut_texts, list_array, offsets_of
 from tabgrove.llm.piece_model import PieceKind, PieceModel
+from tabgrove.llm.prefix_matching import Literals, longest_matches, places_in
 
 # Chunks up to this many characters merge side by side, a pair per step. Longer ones use a heap each.
 _SHORT_CHUNK = 64
@@ -22,6 +24,9 @@ class PieceMerger:
     A symbol is a piece's id, or beyond those a code point without a piece. Such a character ends as
     one piece per byte: the byte's own, or the unknown piece in a model without byte pieces.
     `widths` holds how many normalised bytes each id thus stands for.
+
+    User-defined pieces, such as the markers of chat turns, are taken out first, from the left and
+    the longest of each place. They merge with nothing.
     """
 
     def __init__(self, model: PieceModel):
@@ -51,7 +56,11 @@ class PieceMerger:
         self.unknown_id = [piece.kind for piece in pieces].index(PieceKind.UNKNOWN)
         byte_ids = {piece.text: number for number, piece in enumerate(pieces) if piece.kind == PieceKind.BYTE}
         self._byte_ids = np.array([byte_ids.get(f"<0x{byte:02X}>", self.unknown_id) for byte in range(256)], np.int32)
-        self.widths = np.array([len(p.text.encode()) if p.kind == PieceKind.NORMAL else 1 for p in pieces], np.int32)
+        self.widths = np.array([len(p.text.encode()) if p.spells_itself else 1 for p in pieces], np.int32)
+
+        self._defined_ids = np.flatnonzero([piece.kind == PieceKind.USER_DEFINED for piece in pieces])
+        defined = [pieces[number].text.encode() for number in self._defined_ids]
+        self._defined_texts, self._defined = pa.array(defined, pa.binary()), Literals(defined)
         self._memo = WordMemo(self._merged_chunks)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +69,12 @@ class PieceMerger:
         No merge can cross two characters that no piece holds side by side. The texts are cut there,
         and each distinct chunk is merged once.
         """
-        cuts = np.ones(len(data), np.bool_)
-        cuts[1:] = ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        chunks, chunk_offsets = cut_texts(data, offsets, cuts)
+        cuts = np.ones(len(data) + 1, np.bool_)
+        cuts[1:-1] = ~self._may_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        starts, stops, _ = longest_matches(self._defined, data, offsets).leftmost()
+        cuts[places_in(starts, stops - starts)] = False
+        cuts[starts] = cuts[stops] = True
+        chunks, chunk_offsets = cut_texts(data, offsets, cuts[:-1])
         ids = self._memo(chunks)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[chunk_offsets].astype(np.int64)
 
@@ -76,6 +88,10 @@ class PieceMerger:
         self._merge_side_by_side(symbols, np.flatnonzero(is_short.repeat(lengths)), lengths[is_short])
         for start, stop in zip(bounds[:-1][~is_short], bounds[1:][~is_short], strict=True):
             symbols[start:stop] = self._merge_by_heap(symbols[start:stop].tolist())
+        numbers = pc.index_in(chunks, self._defined_texts).fill_null(-1).to_numpy()
+        defined = np.flatnonzero(numbers >= 0)
+        symbols[places_in(bounds[defined], lengths[defined])] = _ABSORBED
+        symbols[bounds[defined]] = self._defined_ids[numbers[defined]]
 
         by_byte = symbols.repeat(np.diff(firsts, append=len(data)))
         is_spelled_out = by_byte >= self._n_pieces

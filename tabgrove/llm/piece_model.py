@@ -28,14 +28,23 @@ class Piece(NamedTuple):
     score: float
     kind: int
 
+    @property
+    def spells_itself(self) -> bool:
+        """Whether the piece stands for its own `text`."""
+        return self.kind in (PieceKind.NORMAL, PieceKind.USER_DEFINED)
+
 
 class Normalisation(NamedTuple):
-    """How a text is rewritten before it is cut into pieces. An empty `character_map` changes nothing."""
+    """How a text is rewritten before it is cut into pieces. An empty `character_map` changes nothing.
+
+    The map leaves the `protected` strings alone: the user-defined pieces, as the file spells them.
+    """
 
     character_map: bytes = b""
     adds_leading_space: bool = True
     collapses_spaces: bool = True
     marks_spaces: bool = True
+    protected: tuple[bytes, ...] = ()
 
 
 class PieceModel(NamedTuple):
@@ -50,18 +59,23 @@ def read_piece_model(path: str) -> PieceModel:
     """The model in a `.model` file, which is a protocol buffer.
 
     A model that this package would not follow exactly is refused: one that is not BPE, that marks
-    the ends of words, that rewrites decoded text, or that has user-defined or unused pieces.
+    the ends of words, that rewrites decoded text, or that has unused pieces or user-defined ones
+    with an unmarked space.
     """
     fields = list(_fields(Path(path).read_bytes()))
     messages = dict(fields)
     trainer, normaliser, denormaliser = (dict(_fields(messages.get(number, b""))) for number in (2, 3, 5))
-    normalisation = Normalisation(normaliser.get(2, b""), *(bool(normaliser.get(number, 1)) for number in (3, 4, 5)))
-    pieces = [_piece(dict(_fields(value)), normalisation) for number, value in fields if number == 1]
+    entries = [dict(_fields(value)) for number, value in fields if number == 1]
+    protected = tuple(entry[1] for entry in entries if entry.get(3) == PieceKind.USER_DEFINED)
+    space_rules = (bool(normaliser.get(number, 1)) for number in (3, 4, 5))
+    normalisation = Normalisation(normaliser.get(2, b""), *space_rules, protected)
+    pieces = [_piece(entry, normalisation) for entry in entries]
     unsupported = {
         "is not a BPE model": trainer.get(3) != _BPE,
         "marks the ends of words": trainer.get(24),
         "rewrites decoded text": denormaliser.get(2),
-        "has user-defined or unused pieces": {PieceKind.USER_DEFINED, PieceKind.UNUSED} & {p.kind for p in pieces},
+        "has unused pieces": any(piece.kind == PieceKind.UNUSED for piece in pieces),
+        "has a user-defined piece with an unmarked space": normalisation.marks_spaces and b" " in b"".join(protected),
     }
     if reasons := [reason for reason, holds in unsupported.items() if holds]:
         raise ValueError(f"{path} {' and '.join(reasons)}.")

@@ -114,7 +114,7 @@ class PieceDecoder:
         def spelling(piece: Piece, is_opening: bool) -> bytes:
             if piece.kind == PieceKind.BYTE:
                 return "�".encode() if is_opening and _continues_character(piece) else bytes.fromhex(piece.text[3:5])
-            if piece.kind != PieceKind.NORMAL:
+            if not piece.spells_itself:
                 return model.unknown_text.encode() if piece.kind == PieceKind.UNKNOWN else b""
             drops_space = is_opening and (rules.adds_leading_space or rules.collapses_spaces)
             return (piece.text.removeprefix(" ") if drops_space else piece.text).encode()
