@@ -2,10 +2,12 @@
 
 A step from a node to its child changes the tree's answer by the difference of their values, and
 that change is credited to the feature that the node tests. The credits of a walk depend only on
-where it ends, so they are added up once per node and then looked up for each row.
+where it ends, so they are added up once per node and then looked up for each row. A model of
+vectors may test too many slots for that, so there each row gets only those that its walks met.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabgrove.functions.values import column
+from tabgrove.models.slots import slot_of
 from tabgrove.models.trees import BoosterModel
 from tabgrove.models.walk import Tree, walk
 
 # Parts this close count as equal, and a part this small as none.
 PART_TOLERANCE = 1e-9
 
+# How many steps of walks a task holds at a time.
+MAX_STEPS = 2**20
+
 
 def explain_margins(model: BoosterModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns `keep`, then `base`, `<feature>_part` for each feature, `margin` and `top_feature`.
@@ -41,9 +47,63 @@ def explain_margins(model: BoosterModel, rows: DataFrame, keep: Sequence[str] =
         return pa.StructArray.from_arrays([*parts.T, margin], names)
 
     kept = [column(name) for name in keep]
-    base = F.lit(float(sum(tree.values[0] for tree in trees))).alias("base")
     explained = rows.select(*kept, parts_and_margin(F.struct(*model.input_columns())).alias("_explained"))
-    return explained.select(*kept, base, "_explained.*").withColumn("top_feature", _top_feature(features, part_names))
+    explained = explained.select(*kept, _base(trees), "_explained.*")
+    return explained.withColumn("top_feature", _top_feature(features, part_names))
+
+
+def explain_slots(model: BoosterModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For a model of vectors: the columns `keep`, then `base`, `parts` and `margin`.
+
+    `parts` maps each slot that a row's walks tested to how far it moved the margin from `base`. A
+    slot can do so by being empty. The cost follows the trees' depths, whatever the vectors' length.
+    Each row is explained on its own, so `rows` may be a stream.
+    """
+    if model.features_col is None:
+        raise ValueError("This model reads columns, so explain_margins explains it.")
+    inputs, trees, last_steps = model.inputs, model.trees, list(map(_LastSteps.of, model.trees))
+    at_once = max(MAX_STEPS // (1 + sum(tree.depth for tree in trees)), 1)
+
+    def explain(batch: pa.RecordBatch) -> pa.Array:
+        cells, changes, margin = [np.empty(0, np.int64)], [np.empty(0)], np.zeros(len(batch))
+        for (tree, at), steps in zip(walk(trees, inputs.of(batch), len(batch)), last_steps):
+            margin += tree.values.take(at)
+            while len(walkers := np.flatnonzero(at)):
+                cells.append(walkers << 32 | steps.slots[at[walkers]])
+                changes.append(steps.changes[at[walkers]])
+                at = steps.parents.take(at)
+        met, places = np.unique(np.concatenate(cells), return_inverse=True)
+        offsets = np.searchsorted(met >> 32, np.arange(len(batch) + 1)).astype(np.int32)
+        parts = pa.array(np.bincount(places, np.concatenate(changes)), pa.float64())
+        by_slot = pa.MapArray.from_arrays(offsets, met.astype(np.int32), parts)
+        return pa.StructArray.from_arrays([by_slot, margin], ["parts", "margin"])
+
+    @F.arrow_udf("parts map<int, double>, margin double")
+    def parts_and_margin(vectors: pa.Array) -> pa.Array:
+        batch = pa.record_batch(vectors)
+        return pa.concat_arrays([explain(batch.slice(start, at_once)) for start in range(0, len(batch) or 1, at_once)])
+
+    kept = [column(name) for name in keep]
+    explained = rows.select(*kept, parts_and_margin(F.struct(*model.input_columns())).alias("_explained"))
+    return explained.select(*kept, _base(trees), "_explained.*")
+
+
+class _LastSteps(NamedTuple):
+    """For each node of a tree, the step that leads to it: from where, by which slot, and with what change."""
+
+    parents: np.ndarray
+    slots: np.ndarray
+    changes: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Tree) -> "_LastSteps":
+        parents = np.searchsorted(tree.node_nos, tree.node_nos // 2)
+        tested = np.array([slot_of(question.feature) for question in tree.questions] or [0])
+        return cls(parents, tested[tree.question_of[parents]], tree.values - tree.values[parents])
+
+
+def _base(trees: Sequence[Tree]) -> Column:
+    return F.lit(float(sum(tree.values[0] for tree in trees))).alias("base")
 
 
 def _credits(tree: Tree, features: Sequence[str]) -> np.ndarray:

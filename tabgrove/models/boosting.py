@@ -16,7 +16,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,9 @@ from tabgrove.models.blocks import Block, EvolvingBlocks, cached_if, packed
 from tabgrove.models.growth import GrownNode
 from tabgrove.models.histograms import Layout, draw_sample, route, summed_loss
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
+from tabgrove.models.rounds import Round, mean_losses
 from tabgrove.models.settings import BoostingSettings
-from tabgrove.models.sparse.boosting import boost
-from tabgrove.models.sparse.table import vector_examples
+from tabgrove.models.sparse.boosting import vector_training_set
 from tabgrove.models.trees import BoosterModel
 from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding
@@ -44,15 +43,6 @@ from tabgrove.runtime import cached
 _COUNTS = ("positives", "negatives", "watch_positives", "watch_negatives")
 
 
-class Round(NamedTuple):
-    """A round's tree and, if they were measured, the mean losses once it is added."""
-
-    round_no: int
-    nodes: list[GrownNode]
-    train_log_loss: float | None = None
-    watch_log_loss: float | None = None
-
-
 class BoostedTrees(Learner):
     """Fits a `BoosterModel` to the columns in `roles` and the 0 or 1 in `label_col`.
 
@@ -78,8 +68,8 @@ class BoostedTrees(Learner):
     def _fit(self, dataset: DataFrame) -> BoosterModel | PipelineModel:
         settings, label_col, features_col = self.settings, self.getLabelCol(), self.getFeaturesCol()
         if self.roles is None:
-            nodes = boost(vector_examples(dataset, label_col, features_col), settings)
-            return PipelineModel([BoosterModel.of_slots(nodes, features_col, missing=settings.missing)])
+            with vector_training_set(dataset, features_col, settings, label_col=label_col) as vectors:
+                return PipelineModel([vectors.model(list(vectors.boost(settings)))])
         dataset = dataset.withColumn(LABEL, column(label_col))
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         with training_set(dataset, encoding, settings) as data:
@@ -132,7 +122,7 @@ def training_set(
                 pattern_count,
                 train_rows=sum(counts[:2]),
                 watch_rows=sum(counts[2:]),
-                first_round=start_from.trees[-1].tree_no + 1 if start_from and start_from.trees else 1,
+                first_round=start_from.next_round if start_from else 1,
             )
 
 
@@ -167,7 +157,8 @@ class TrainingSet:
                         values=np.array([node.value for node in nodes]),
                     )
                 )
-                yield Round(round_no, nodes, *(self._losses(blocks) if measure_loss else ()))
+                losses = mean_losses(blocks, _block_losses, (self.train_rows, self.watch_rows)) if measure_loss else ()
+                yield Round(round_no, nodes, *losses)
 
     def nodes(self, rounds: Sequence[Round]) -> list[Node]:
         """The trees of `rounds` as rows of a node table, with categories and thresholds for bins."""
@@ -212,11 +203,6 @@ class TrainingSet:
         sample = blocks.current.map(partial(draw_sample, share=share, seed=plan.seed, unit=plan.rules.unit))
         return cached_if(plan.max_depth > 1 and self.train_rows * share > growth.MAX_SUBTREE_ROWS, sample)
 
-    def _losses(self, blocks: EvolvingBlocks) -> list[float | None]:
-        row_counts = (self.train_rows, self.watch_rows)
-        sums = blocks.total(_block_losses) if any(row_counts) else (0, 0)
-        return [float(total) / rows if rows else None for total, rows in zip(sums, row_counts)]
-
 
 def _add_tree(block: Block, routing: np.ndarray, depth: int, values: np.ndarray) -> Block:
     ends = route(routing, depth, block["bins"])

@@ -1,4 +1,4 @@
-"""Random samples of counted rows that depend on a seed and on each row's key alone.
+"""Random samples of counted rows and of slots, which depend on a seed and on each one's key alone.
 
 Learners hold equal rows as one *pattern* with a count, and a draw says how many of its copies a
 tree gets. It comes from a hash, not from a generator's position, so it is the same in any block, on
@@ -6,6 +6,7 @@ any cluster and after any retry, and a tree's sample never needs to be stored.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,9 @@ ROW_DRAW, TREE_DRAW, LEVEL_DRAW, NODE_DRAW = range(4)
 _EXACT_VARIANCE = 100
 _CHANCE_BITS = 40
 
+# A slot sits out each round of a shuffle with chance 1/2, so all of them once in 65,536 times.
+_SHUFFLE_ROUNDS = 16
+
 # The two multipliers of the SplitMix64 generator.
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -27,11 +31,45 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-def drawn_share(slots: np.ndarray, share: float, seed: Sequence[int]) -> np.ndarray:
-    """That share of the slots, rounded down but at least one."""
-    if share == 1 or not len(slots):
-        return slots
-    return np.random.default_rng(seed).choice(slots, max(1, int(share * len(slots))), replace=False)
+class SlotDraw(NamedTuple):
+    """Which of some slots are in a random choice of `count`, found without listing the others.
+
+    A draw shuffles the places of the slots that are left, and keeps the first. Any place can be
+    followed through the shuffle on its own, so the length of the vector costs nothing.
+    """
+
+    places: np.ndarray
+    is_drawn: np.ndarray
+    count: int
+
+    @classmethod
+    def among(cls, slots: np.ndarray, width: int) -> "SlotDraw":
+        """Some of `width` slots, all of which are still drawn."""
+        return cls(slots.astype(np.uint64), np.ones(len(slots), np.bool_), width)
+
+    def narrowed(self, share: float, seed: Sequence[int], owners: np.ndarray | int = 0) -> "SlotDraw":
+        """That share of the drawn slots, rounded down but at least one.
+
+        Each of `owners`, which are broadcast against the slots, gets a draw of its own.
+        """
+        if share == 1 or not self.count:
+            return self
+        keys = mixed(np.random.SeedSequence(seed).generate_state(1, np.uint64) + np.asarray(owners, np.uint64))
+        places, count = _shuffled(self.places, self.count, keys), max(1, int(share * self.count))
+        is_drawn = self.is_drawn & (places < count)
+        return SlotDraw(places * is_drawn, is_drawn, count)
+
+
+def _shuffled(places: np.ndarray, count: int, keys: np.ndarray) -> np.ndarray:
+    """Where places below `count` land. Each round pairs all places off, and a coin says which pairs swap.
+
+    This is the swap-or-not shuffle of Hoang et al., "An Enciphering Scheme Based on a Card Shuffle", CRYPTO 2012.
+    """
+    for round_no in range(_SHUFFLE_ROUNDS):
+        round_keys = mixed(keys + round_no)
+        partners = (round_keys % count + count - places) % count
+        places = np.where(mixed(np.maximum(places, partners) ^ round_keys) & 1, partners, places)
+    return places
 
 
 class RowSampler:

@@ -151,7 +151,8 @@ def _model(table: SparseTable, trees: list[GrownTree], features_col: str) -> For
     for splits in (level.splits for tree in trees for level in tree.levels):
         for code, gain in zip(splits.code[splits.is_made].tolist(), splits.gain[splits.is_made].tolist()):
             gains[slot_name(code >> table.bins.space.bits)] += gain
-    return ForestModel.of_slots(node_rows(trees, table.bins, Gini()), features_col, gains=dict(gains))
+    nodes = node_rows([node for tree in trees for node in tree.coded_nodes(Gini())], table.bins)
+    return ForestModel.of_slots(nodes, features_col, gains=dict(gains))
 
 
 def _out_of_bag_scores(

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from tabgrove.models.draws import LEVEL_DRAW, NODE_DRAW, TREE_DRAW, drawn_share
+from tabgrove.models.draws import LEVEL_DRAW, NODE_DRAW, TREE_DRAW, SlotDraw
 from tabgrove.models.histograms import (
     GRADIENT,
     HESSIAN,
@@ -104,7 +104,8 @@ class _Growth:
         self.nodes = [root]
         self.open_nodes = [root]
         self.depth = root.node_no.bit_length() - 1
-        self.tree_slots = self._drawn(np.arange(plan.width), plan.column_shares[0], TREE_DRAW)
+        every_slot = SlotDraw.among(np.arange(plan.width), plan.width)
+        self.tree_draw = every_slot.narrowed(plan.column_shares[0], (*plan.seed, TREE_DRAW))
 
     def locator(self) -> Callable[[dict], np.ndarray]:
         """Finds each row's position among the open nodes, which is negative if it is in none.
@@ -118,10 +119,9 @@ class _Growth:
     def level_work(self) -> tuple[Callable, Callable]:
         """How to measure the open nodes, and how to search their histogram."""
         layout, (_, per_level, per_node) = self.plan.layout, self.plan.column_shares
-        slots = self._drawn(self.tree_slots, per_level, LEVEL_DRAW, self.depth)
-        allowed = np.zeros((len(self.open_nodes) if per_node < 1 else 1, self.plan.width), bool)
-        for row, node in zip(allowed, self.open_nodes):
-            row[self._drawn(slots, per_node, NODE_DRAW, node.node_no)] = True
+        level_draw = self.tree_draw.narrowed(per_level, (*self.plan.seed, LEVEL_DRAW), self.depth)
+        slots, node_nos = np.flatnonzero(level_draw.is_drawn), np.array([[node.node_no] for node in self.open_nodes])
+        allowed = np.atleast_2d(level_draw.narrowed(per_node, (*self.plan.seed, NODE_DRAW), node_nos).is_drawn)
         # Without any slot, some feature must still be measured to learn the root's value.
         features = np.unique(np.searchsorted(layout.first_slots, slots, "right") - 1).tolist() or [0]
         return (
@@ -148,9 +148,6 @@ class _Growth:
         damped_hessian = max(sums[HESSIAN] * rules.unit + rules.leaf_penalty, rules.unit)
         return float(0.0 - self.plan.rate * sums[GRADIENT] * rules.unit / damped_hessian), int(sums[ROWS])
 
-    def _drawn(self, slots: np.ndarray, share: float, *purpose: int) -> np.ndarray:
-        return drawn_share(slots, share, (*self.plan.seed, *purpose))
-
 
 def _search_level(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarray]:
     """One pass over the sample, giving the best splits of every open node that has rows."""

@@ -1,7 +1,11 @@
-"""Ways to run the boosting rounds: resumably, with early stopping, or for several settings."""
+"""Ways to run the boosting rounds: resumably, with early stopping, or for several settings.
+
+Each takes its `features` as the roles of some columns, or as the name of a column of dense or sparse vectors.
+"""
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from itertools import islice
 from typing import NamedTuple
@@ -10,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import column
-from tabgrove.models.boosting import Round, training_set
-from tabgrove.models.nodes import NODE_SCHEMA, collect_nodes
+from tabgrove.models.boosting import TrainingSet, training_set
+from tabgrove.models.nodes import NODE_SCHEMA, Node, collect_nodes
+from tabgrove.models.rounds import Round
 from tabgrove.models.settings import BoostingSettings
+from tabgrove.models.sparse.boosting import VectorTrainingSet, vector_training_set
 from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FeatureEncoder
 from tabgrove.roles import LABEL, Roles
@@ -37,12 +43,12 @@ class ResumableBoosting:
         self,
         spark: SparkSession,
         folder: str,
-        roles: Roles,
+        features: Roles | str,
         settings: BoostingSettings = BoostingSettings(),
         save_every: int = 10,
     ):
         self.spark = spark
-        self.roles = roles
+        self.features = features
         self.settings = settings
         self.save_every = save_every
         self.saves = VersionedFolder(spark, f"{folder}/rounds")
@@ -60,11 +66,10 @@ class ResumableBoosting:
             raise ValueError("The saved rounds were grown with other settings or on other rows.")
         run_no = max((run.run_no for run in runs), default=0) + 1
         nodes = collect_nodes(self._saved_rounds().select(F.inline("nodes")), max_nodes=None) if runs else []
-        saved = BoosterModel(nodes, self.roles, self.settings.missing) if nodes else None
+        saved = self._model(nodes) if nodes else None
         last_round = min(stop_after or self.settings.rounds, self.settings.rounds)
 
-        encoding = FeatureEncoder(self.roles).fit(labelled)
-        with training_set(labelled, encoding, self.settings, start_from=saved) as data:
+        with _prepared(labelled, self.features, self.settings, start_from=saved) as data:
             due = max(last_round - data.first_round + 1, 0)
             rounds = islice(data.boost(self.settings, measure_loss=True), due)
             while finished := list(islice(rounds, self.save_every)):
@@ -79,11 +84,19 @@ class ResumableBoosting:
                     table = local_frame(self.spark, rows, _ROUND_SCHEMA)
                     table.coalesce(1).write.parquet(f"{version.path}/rounds")
         if last_round == self.settings.rounds:
-            self.models.publish(BoosterModel(nodes, self.roles, self.settings.missing), "final")
+            self.models.publish(self._model(nodes), "final")
+
+    def _model(self, nodes: Sequence[Node]) -> BoosterModel:
+        if isinstance(self.features, Roles):
+            return BoosterModel(nodes, self.features, self.settings.missing)
+        return BoosterModel.of_slots(nodes, self.features, missing=self.settings.missing)
 
     def _checksum(self, labelled: DataFrame) -> str:
         """The same for the same labels and features in any order. As JSON, a null keeps its place."""
-        row = F.to_json(F.struct(LABEL, *map(column, self.roles.features)))
+        if isinstance(self.features, Roles):
+            row = F.to_json(F.struct(LABEL, *map(column, self.features.features)))
+        else:
+            row = F.to_json(F.struct(LABEL, F.unwrap_udt(column(self.features))))
         count, total = labelled.agg(F.count("*"), F.sum(F.xxhash64(row).cast("decimal(38,0)"))).first()
         return f"{count}:{total}"
 
@@ -99,10 +112,21 @@ class EarlyStop(NamedTuple):
     watch_rows: int
     model: BoosterModel
 
+    def trace(self, spark: SparkSession) -> DataFrame:
+        """Each round's losses, and whether it is the best."""
+        return local_frame(
+            spark,
+            [
+                (r.round_no, self.watch_rows, r.train_log_loss, r.watch_log_loss, r.round_no == self.best_round)
+                for r in self.rounds
+            ],
+            "round_no int, watch_n bigint, train_log_loss double, watch_log_loss double, is_best boolean",
+        )
+
 
 def boost_with_early_stopping(
     labelled: DataFrame,
-    roles: Roles,
+    features: Roles | str,
     watched: Column,
     settings: BoostingSettings = BoostingSettings(),
     patience: int = 10,
@@ -111,8 +135,7 @@ def boost_with_early_stopping(
 
     Without watched rows all rounds are run, and the last counts as the best.
     """
-    encoding = FeatureEncoder(roles).fit(labelled.where(~watched))
-    with training_set(labelled, encoding, settings, watched) as data:
+    with _prepared(labelled, features, settings, watched) as data:
         rounds, best = [], None
         for latest in data.boost(settings, measure_loss=True):
             rounds.append(latest)
@@ -124,12 +147,25 @@ def boost_with_early_stopping(
 
 
 def boost_each(
-    labelled: DataFrame, roles: Roles, candidates: Sequence[BoostingSettings]
+    labelled: DataFrame, features: Roles | str, candidates: Sequence[BoostingSettings]
 ) -> list[BoosterModel]:
     """One model for each of several settings, trained side by side on the same cached bins."""
     if len({(settings.missing, settings.max_bins) for settings in candidates}) != 1:
         raise ValueError("The candidates must agree on missing and max_bins.")
-    with training_set(labelled, FeatureEncoder(roles).fit(labelled), candidates[0]) as data:
+    with _prepared(labelled, features, candidates[0]) as data:
         return in_parallel(
             labelled.sparkSession, lambda settings: data.model(list(data.boost(settings))), candidates
         )
+
+
+def _prepared(
+    labelled: DataFrame,
+    features: Roles | str,
+    settings: BoostingSettings,
+    watched: Column | None = None,
+    start_from: BoosterModel | None = None,
+) -> AbstractContextManager[TrainingSet | VectorTrainingSet]:
+    if not isinstance(features, Roles):
+        return vector_training_set(labelled, features, settings, watched, start_from)
+    encoding = FeatureEncoder(features).fit(labelled if watched is None else labelled.where(~watched))
+    return training_set(labelled, encoding, settings, watched, start_from)

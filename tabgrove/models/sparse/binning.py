@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tabgrove.models.slots import stored_entries
 from tabgrove.operators.grouping import salted_join, with_running_totals
-from tabgrove.roles import LABEL
 from tabgrove.runtime import local_frame
 
 # Up to this many bin edges, 24 bytes each, go to every task. With more, the entries are coded by a join.
 MAX_SHIPPED_EDGES = 1_000_000
 
 _MISSING_HALF = -1
+_VECTOR_PARTS = ("width", "indices", "values")
 
 
 class CodeSpace(NamedTuple):
@@ -94,15 +94,17 @@ class SlotBins:
             bin_no = F.when(F.col("distinct_total") > max_bins, quantile).otherwise(bin_no)
         values = with_running_totals(counts, ["half"], ["value"], ["n", "distinct"]).withColumn("bin_no", bin_no)
         top, is_edge = F.max("value").alias("top"), (F.max("distinct_total") > 1).alias("is_edge")
-        tops = keep(values.groupBy("half", "bin_no").agg(top, is_edge, F.max("width").alias("width")))
-        width, last_bin, bins, edges, has_marker = tops.agg(
-            F.max("width"), F.max("bin_no"), F.count("*"), F.count_if("is_edge"), F.min("half") == _MISSING_HALF
+        sizes = F.max("width").alias("width"), F.sum("n").alias("n")
+        tops = keep(values.groupBy("half", "bin_no").agg(top, is_edge, *sizes))
+        marked = F.sum(F.when(F.col("half") == _MISSING_HALF, F.col("n")))
+        width, last_bin, bins, edges, markers = tops.agg(
+            F.max("width"), F.max("bin_no"), F.count("*"), F.count_if("is_edge"), marked
         ).first()
-        space = CodeSpace(width or 1, (last_bin or 0) + 1, missing == 0, bins + (width if has_marker else 0))
+        space = CodeSpace(width or 1, (last_bin or 0) + 1, missing == 0, bins + min(width or 1, markers or 0))
         return cls(space, missing, values.select("half", "value", "bin_no"), tops, edges)
 
     def apply(self, examples: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The `label` and the ascending `codes` of each of the examples that the bins were learned from."""
+        """The examples that the bins were learned from, with their ascending `codes` in place of their vectors."""
         if self.edge_count > MAX_SHIPPED_EDGES:
             return self._coded_by_join(keep(examples.withColumn("row", F.monotonically_increasing_id())))
         return self._coded_in_tasks(examples)
@@ -117,7 +119,7 @@ class SlotBins:
         return self.space.code(F.shiftright("half", 1), F.col("half").bitwiseAND(1), F.col("bin_no"))
 
     def _coded_in_tasks(self, examples: DataFrame) -> DataFrame:
-        space, missing = self.space, self.missing
+        space, missing, others = self.space, self.missing, examples.drop(*_VECTOR_PARTS).schema.toDDL()
         listed = self.tops.where("is_edge").toArrow().sort_by([("half", "ascending"), ("top", "ascending")])
         edges = np.append(_ordered_pairs(listed["half"].to_numpy(), listed["top"].to_numpy()), np.inf)
         edge_bins = np.append(listed["bin_no"].to_numpy(), 0)
@@ -130,16 +132,17 @@ class SlotBins:
                 codes = space.code(slots, values > 0, np.where(edges.real[found] == halves, edge_bins[found], 0))
                 codes = np.where(values == missing, slots << space.bits | space.missing_bin, codes)
                 offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-                yield pa.record_batch({LABEL: batch[LABEL], "codes": pa.ListArray.from_arrays(offsets, codes)})
+                yield batch.drop_columns(_VECTOR_PARTS).append_column("codes", pa.ListArray.from_arrays(offsets, codes))
 
-        return examples.mapInArrow(coded, f"{LABEL} int, codes array<long>")
+        return examples.mapInArrow(coded, f"{others}, codes array<long>")
 
     def _coded_by_join(self, numbered: DataFrame) -> DataFrame:
         binned = salted_join(_entries(numbered, self.missing, "row"), self.values, ["half", "value"], ["row"])
         missing_code = F.col("slot") * 2**self.space.bits + self.space.missing_bin
         code = F.when(F.col("half") == _MISSING_HALF, missing_code).otherwise(self._code())
         by_row = binned.groupBy("row").agg(F.sort_array(F.collect_list(code)).alias("codes"))
-        return numbered.join(by_row, "row", "left").select(LABEL, F.coalesce("codes", F.array()).alias("codes"))
+        coded = numbered.drop(*_VECTOR_PARTS).join(by_row, "row", "left").drop("row")
+        return coded.withColumn("codes", F.coalesce("codes", F.array()))
 
 
 def _entries(examples: DataFrame, missing: float | None, kept: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """Boosting rounds on sparse blocks, by the same rules as on a table of columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabgrove.models.blocks import Block, EvolvingBlocks, cached_if
-from tabgrove.models.draws import LEVEL_DRAW, NODE_DRAW, TREE_DRAW, RowSampler, drawn_share
-from tabgrove.models.histograms import GRADIENT, HESSIAN, ROWS, SplitRules, gradient_sums, structure_score
+from tabgrove.models.draws import LEVEL_DRAW, NODE_DRAW, TREE_DRAW, RowSampler, SlotDraw
+from tabgrove.models.histograms import GRADIENT, HESSIAN, ROWS, SplitRules, gradient_sums, structure_score, summed_loss
 from tabgrove.models.nodes import Node
+from tabgrove.models.rounds import Round, mean_losses
 from tabgrove.models.settings import BoostingSettings
 from tabgrove.models.sparse import growth
 from tabgrove.models.sparse.binning import CodeSpace
-from tabgrove.models.sparse.columns import SparseColumns
-from tabgrove.models.sparse.table import sparse_table
+from tabgrove.models.sparse.columns import SparseColumns, run_starts
+from tabgrove.models.sparse.table import SparseTable, sparse_table, vector_examples
+from tabgrove.models.trees import BoosterModel
+from tabgrove.roles import LABEL
 
 
 class SecondOrder(NamedTuple):
@@ -36,53 +42,103 @@ class SecondOrder(NamedTuple):
         return 0.0 - self.rate * gradient / np.maximum(hessian + self.rules.leaf_penalty, self.rules.unit)
 
 
-def boost(examples: DataFrame, settings: BoostingSettings) -> list[Node]:
-    """The nodes of all rounds' trees."""
-    with (
-        sparse_table(examples, settings.missing, settings.max_bins) as table,
-        EvolvingBlocks(examples.sparkSession, table.blocks, table.size) as blocks,
-    ):
-        space, rules, trees = table.bins.space, settings.split_rules(table.row_count), []
-        criterion, slots = SecondOrder(rules, settings.rate), partial(_level_slots, space.width, settings)
-        plan = growth.GrowthPlan(space, criterion, settings.max_depth, 3, lambda sample, _: [sample["sums"]], slots)
-        is_large = table.row_count * table.row_weight * settings.row_share > growth.MAX_SUBTREE_ROWS
-        for round_no in range(1, settings.rounds + 1):
-            sample = blocks.current.map(partial(_sample, space, settings, rules.unit, round_no))
-            with cached_if(is_large, sample):
-                trees += growth.grow(plan, sample, [round_no], table.row_weight)
-            blocks.advance(partial(_add_tree, space, criterion, trees[-1]))
-        return growth.node_rows(trees, table.bins, criterion)
-
-
-def _tree_slots(width: int, settings: BoostingSettings, round_no: int) -> np.ndarray:
-    return drawn_share(np.arange(width), settings.columns_per_tree, (settings.seed, round_no, TREE_DRAW))
-
-
-def _level_slots(width: int, settings: BoostingSettings, round_no: int, node_nos: Sequence[int]) -> np.ndarray | None:
-    if settings.columns_per_level == settings.columns_per_node == 1:
-        return None
-    seed, depth = (settings.seed, round_no), node_nos[0].bit_length() - 1
-    slots = drawn_share(_tree_slots(width, settings, round_no), settings.columns_per_level, (*seed, LEVEL_DRAW, depth))
-    if settings.columns_per_node == 1:
-        return slots[None]
-    return np.array([drawn_share(slots, settings.columns_per_node, (*seed, NODE_DRAW, no)) for no in node_nos])
+@contextmanager
+def vector_training_set(
+    labelled: DataFrame,
+    features_col: str,
+    settings: BoostingSettings,
+    watched: Column | None = None,
+    start_from: BoosterModel | None = None,
+    label_col: str = LABEL,
+) -> Iterator["VectorTrainingSet"]:
+    """Bin and cache a table of vectors for any number of runs that share `missing` and `max_bins`.
+
+    Rows where `watched` is true are measured but not learned from. Margins start at those of
+    `start_from`, or at 0. Rows where `watched` is null, or whose label is neither 0 nor 1, play no part.
+    """
+    is_watched = F.lit(False) if watched is None else watched
+    margin = start_from.summed_values() if start_from else F.lit(0.0)
+    sided = labelled.where(is_watched.isNotNull())
+    examples = vector_examples(sided, label_col, features_col, watched=is_watched, margin=margin)
+    with sparse_table(examples, settings.missing, settings.max_bins) as table:
+        watch_rows = 0 if watched is None else table.blocks.map(_watched_rows).sum()
+        first_round = start_from.next_round if start_from else 1
+        train_rows = table.row_count - watch_rows
+        yield VectorTrainingSet(labelled.sparkSession, table, features_col, train_rows, watch_rows, first_round)
+
+
+@dataclass(frozen=True)
+class VectorTrainingSet:
+    """Coded vectors on the executors, ready to be boosted on."""
+
+    spark: SparkSession
+    table: SparseTable
+    features_col: str
+    train_rows: int
+    watch_rows: int
+    first_round: int
+
+    def boost(self, settings: BoostingSettings, measure_loss: bool = False) -> Iterator[Round]:
+        """Grow one tree per round, up to round `settings.rounds`. The caller may stop at any point."""
+        table, space, rules = self.table, self.table.bins.space, settings.split_rules(self.train_rows)
+        criterion, row_counts = SecondOrder(rules, settings.rate), (self.train_rows, self.watch_rows)
+        plan = growth.GrowthPlan(space, criterion, settings.max_depth, 3, lambda sample, _: [sample["sums"]])
+        if min(settings.columns_per_level, settings.columns_per_node) < 1:
+            plan = plan._replace(admits=partial(_drawn_at_nodes, space.width, settings))
+        is_large = self.train_rows * table.row_weight * settings.row_share > growth.MAX_SUBTREE_ROWS
+        with EvolvingBlocks(self.spark, table.blocks, table.size) as blocks:
+            for round_no in range(self.first_round, settings.rounds + 1):
+                sample = blocks.current.map(partial(_sample, space, settings, rules.unit, round_no))
+                with cached_if(is_large, sample):
+                    [tree] = growth.grow(plan, sample, [round_no], table.row_weight)
+                blocks.advance(partial(_add_tree, space, criterion, tree))
+                losses = mean_losses(blocks, _block_losses, row_counts) if measure_loss else ()
+                yield Round(round_no, tree.coded_nodes(criterion), *losses)
+
+    def nodes(self, rounds: Sequence[Round]) -> list[Node]:
+        """The trees of `rounds` as rows of a node table."""
+        return growth.node_rows([node for done in rounds for node in done.nodes], self.table.bins)
+
+    def model(self, rounds: Sequence[Round]) -> BoosterModel:
+        """The model that consists of the trees of `rounds`."""
+        return BoosterModel.of_slots(self.nodes(rounds), self.features_col, missing=self.table.bins.missing)
+
+
+def _tree_draw(width: int, settings: BoostingSettings, round_no: int, slots: np.ndarray) -> SlotDraw:
+    return SlotDraw.among(slots, width).narrowed(settings.columns_per_tree, (settings.seed, round_no, TREE_DRAW))
+
+
+def _drawn_at_nodes(
+    width: int, settings: BoostingSettings, round_no: int, node_nos: np.ndarray, slots: np.ndarray
+) -> np.ndarray:
+    seed, depth = (settings.seed, round_no), int(node_nos[0]).bit_length() - 1
+    tree_draw = _tree_draw(width, settings, round_no, slots)
+    level_draw = tree_draw.narrowed(settings.columns_per_level, (*seed, LEVEL_DRAW), depth)
+    return level_draw.narrowed(settings.columns_per_node, (*seed, NODE_DRAW), node_nos).is_drawn
 
 
 def _sample(space: CodeSpace, settings: BoostingSettings, unit: float, round_no: int, block: Block) -> Block:
     """The rows and slots that a round's tree sees, with the `sums` of each pattern."""
-    counts = RowSampler(block["keys"], block["counts"], settings.row_share)((settings.seed, round_no))
+    sampler = RowSampler(block["keys"], block["counts"] * ~block["watched"], settings.row_share)
+    stored, counts = SparseColumns.of_block(block), sampler((settings.seed, round_no))
     is_drawn, positives = counts > 0, counts * block["labels"]
-    rows, codes = SparseColumns.of_block(block).entries(space, np.sort(_tree_slots(space.width, settings, round_no)))
+    slots = stored.codes[run_starts(stored.codes >> space.bits)] >> space.bits
+    rows, codes = stored.entries(space, slots[_tree_draw(space.width, settings, round_no, slots).is_drawn])
     entries = np.flatnonzero(is_drawn.take(rows))
     columns = SparseColumns.of_entries((np.cumsum(is_drawn) - 1).take(rows.take(entries)), codes.take(entries))
-    sums = gradient_sums(_margins(block)[is_drawn], positives[is_drawn], (counts - positives)[is_drawn], unit)
+    sums = gradient_sums(block["margin"][is_drawn], positives[is_drawn], (counts - positives)[is_drawn], unit)
     return columns._asdict() | {"sums": sums}
 
 
 def _add_tree(space: CodeSpace, criterion: SecondOrder, tree: growth.GrownTree, block: Block) -> Block:
     answers = tree.answers(SparseColumns.of_block(block), len(block["keys"]), space, criterion)
-    return block | {"margin": _margins(block) + answers}
+    return block | {"margin": block["margin"] + answers}
+
+
+def _watched_rows(block: Block) -> int:
+    return int(block["counts"][block["watched"]].sum())
 
 
-def _margins(block: Block) -> np.ndarray:
-    return block["margin"] if "margin" in block else np.zeros(len(block["keys"]))
+def _block_losses(block: Block) -> np.ndarray:
+    sides, labels = (block["counts"] * side for side in (~block["watched"], block["watched"])), block["labels"]
+    return np.array([summed_loss(block["margin"], counts * labels, counts * ~labels) for counts in sides])

@@ -37,8 +37,9 @@ class GrowthPlan(NamedTuple):
     """All that decides trees besides the rows.
 
     `amounts` gives, for a block and some tree numbers, what each pattern adds to each tree's sums.
-    `slots` gives, for a tree and some nodes of one level, the slots to try: a row of them for each
-    node, one row for all, or None to try every slot.
+    Every slot is tried, unless one of two functions of a tree's number narrows them down. `slots`
+    lists a few for each of some nodes. `admits` serves where they are too many to list: it says of
+    pairs of a node and a slot whether to try them. The nodes of a call are of one level.
     """
 
     space: CodeSpace
@@ -46,7 +47,8 @@ class GrowthPlan(NamedTuple):
     max_depth: int
     n_amounts: int
     amounts: Callable[[Block, Sequence[int]], Iterable[np.ndarray]]
-    slots: Callable[[int, Sequence[int]], np.ndarray | None]
+    slots: Callable[[int, Sequence[int]], np.ndarray] | None = None
+    admits: Callable[[int, np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 class Level(NamedTuple):
@@ -87,6 +89,16 @@ class Level(NamedTuple):
         return reached
 
 
+class CodedNode(NamedTuple):
+    """A finished node. `code` is the highest on the left of its split, and None in a leaf."""
+
+    tree_no: int
+    node_no: int
+    value: float
+    code: int | None
+    missing_left: bool
+
+
 class GrownTree(NamedTuple):
     """A tree or subtree as its levels. While it grows, the last holds the open nodes."""
 
@@ -116,6 +128,15 @@ class GrownTree(NamedTuple):
             nodes = level.descend(columns, space, nodes)
         return answers
 
+    def coded_nodes(self, criterion: Criterion) -> list[CodedNode]:
+        """The nodes by ascending number."""
+        nodes = []
+        for node_nos, totals, splits in self.levels:
+            codes = np.where(splits.is_made, splits.code, None)
+            columns = node_nos, criterion.value(totals), codes, splits.missing_left
+            nodes += [CodedNode(self.tree_no, *node) for node in zip(*(values.tolist() for values in columns))]
+        return nodes
+
 
 def grow(plan: GrowthPlan, blocks: RDD, tree_nos: Sequence[int], row_weight: float) -> list[GrownTree]:
     """The trees with these numbers. A row takes the room of `row_weight` usual ones."""
@@ -131,17 +152,13 @@ def grow(plan: GrowthPlan, blocks: RDD, tree_nos: Sequence[int], row_weight: flo
     return trees
 
 
-def node_rows(trees: Iterable[GrownTree], bins: SlotBins, criterion: Criterion) -> list[Node]:
-    """Trees as the rows of a node table, with the names of slots and with thresholds for codes."""
-    levels = [(tree.tree_no, level) for tree in trees for level in tree.levels]
-    tested = {code for _, level in levels for code in level.splits.code[level.splits.is_made].tolist()}
-    thresholds, nodes = bins.thresholds(tested), []
-    for tree_no, (node_nos, totals, splits) in levels:
-        columns = node_nos, criterion.value(totals), splits.is_made, splits.code, splits.missing_left
-        for node_no, value, is_made, code, missing_left in zip(*(values.tolist() for values in columns)):
-            rule = (slot_name(code >> bins.space.bits), None, 0.0, thresholds[code], missing_left) if is_made else ()
-            nodes.append(Node(tree_no, node_no, *rule, node_value=value))
-    return nodes
+def node_rows(nodes: Sequence[CodedNode], bins: SlotBins) -> list[Node]:
+    """The rows of a node table, with the names of slots and with thresholds for codes."""
+    thresholds, rows = bins.thresholds({node.code for node in nodes} - {None}), []
+    for tree_no, node_no, value, code, missing_left in nodes:
+        rule = () if code is None else (slot_name(code >> bins.space.bits), None, 0.0, thresholds[code], missing_left)
+        rows.append(Node(tree_no, node_no, *rule, node_value=value))
+    return rows
 
 
 class _Step:
@@ -153,7 +170,7 @@ class _Step:
 
     def __init__(self, plan: GrowthPlan, trees: Sequence[GrownTree]):
         self.plan, self.trees = plan, trees
-        self.slots = [plan.slots(tree.tree_no, tree.levels[-1].node_nos.tolist()) for tree in trees]
+        self.slots = [plan.slots and plan.slots(tree.tree_no, tree.levels[-1].node_nos.tolist()) for tree in trees]
         self.firsts = np.cumsum([0, *(len(tree.levels[-1].node_nos) for tree in trees)])
         self.totals = np.concatenate([tree.levels[-1].totals for tree in trees], axis=1)
 
@@ -177,6 +194,9 @@ class _Step:
         if slots is not None and len(slots) > 1:
             allowed = np.arange(len(slots))[:, None] * space.width + slots
             histogram = histogram.where(np.isin(histogram.cells >> space.bits, allowed))
+        if self.plan.admits and len(histogram.cells):
+            tree, (at, held) = self.trees[place], np.divmod(histogram.cells >> space.bits, space.width)
+            histogram = histogram.where(self.plan.admits(tree.tree_no, tree.levels[-1].node_nos[at], held))
         return histogram._replace(cells=histogram.cells + self.firsts[place] * space.size)
 
     def search(self, cells: np.ndarray, sums: np.ndarray, added: np.ndarray | int = 0) -> tuple[np.ndarray, Splits]:

@@ -39,10 +39,13 @@ class SparseTable:
     row_count: int
 
 
-def vector_examples(dataset: DataFrame, label_col: str, features_col: str) -> DataFrame:
-    """The examples in a table of dense or sparse vectors: `label`, `width`, `indices` and `values`."""
-    vector = column(features_col)
-    return _examples(dataset, label_col, vector_width(vector), *entry_columns(vector))
+def vector_examples(dataset: DataFrame, label_col: str, features_col: str, **carried: Column) -> DataFrame:
+    """The examples in a table of dense or sparse vectors: `label`, `width`, `indices` and `values`.
+
+    The `carried` columns tell patterns apart too, and reach the blocks under their names.
+    """
+    vector, named = column(features_col), [values.alias(name) for name, values in carried.items()]
+    return _examples(dataset, label_col, vector_width(vector), *entry_columns(vector), *named)
 
 
 def encoded_examples(dataset: DataFrame, label_col: str, encoding: FeatureEncoding) -> DataFrame:
@@ -63,7 +66,8 @@ def sparse_table(
     """Bin and cache examples. Copies of a row, however many, cost no more than one."""
     with scratch_tables(examples.sparkSession, "slot-bins") as keep:
         bins = SlotBins.learn(examples, missing, max_bins, keep)
-        patterns = bins.apply(examples, keep).groupBy(LABEL, "codes").count()
+        coded = bins.apply(examples, keep)
+        patterns = coded.groupBy(*coded.columns).count()
         with cached(patterns.withColumn("key", F.xxhash64(LABEL, "codes"))) as patterns:
             totals = patterns.agg(F.count("*"), F.sum(F.size("codes")), F.sum("count")).first()
             pattern_count, entry_count, row_count = (total or 0 for total in totals)
@@ -73,17 +77,18 @@ def sparse_table(
                 yield SparseTable(bins, blocks, size, size / (pattern_count or 1), row_count)
 
 
-def _examples(dataset: DataFrame, label_col: str, width: Column, indices: Column, values: Column) -> DataFrame:
+def _examples(dataset: DataFrame, label_col: str, width: Column, *others: Column) -> DataFrame:
     label = column(label_col).cast("double")
-    return dataset.where(label.isin(0, 1)).select(label.cast("int").alias(LABEL), width.alias("width"), indices, values)
+    return dataset.where(label.isin(0, 1)).select(label.cast("int").alias(LABEL), width.alias("width"), *others)
 
 
 def _pack(patterns: pa.Table) -> Block:
     codes = pc.list_flatten(patterns["codes"]).to_numpy()
     rows = np.arange(len(patterns), dtype=np.int32).repeat(pc.list_value_length(patterns["codes"]).to_numpy())
-    order = np.argsort(codes, kind="stable")
+    order, carried = np.argsort(codes, kind="stable"), patterns.drop_columns([LABEL, "codes", "count", "key"])
     return SparseColumns.of_entries(rows.take(order), codes.take(order))._asdict() | {
         "labels": patterns[LABEL].to_numpy().astype(np.bool_),
         "counts": patterns["count"].to_numpy(),
         "keys": patterns["key"].to_numpy(),
+        **{name: carried[name].to_numpy() for name in carried.column_names},
     }

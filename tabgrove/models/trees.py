@@ -159,6 +159,11 @@ class BoosterModel(TreeModel):
     ):
         super().__init__(nodes, roles, missing, features_col)
 
+    @property
+    def next_round(self) -> int:
+        """The round with which further boosting goes on."""
+        return self.trees[-1].tree_no + 1 if self.trees else 1
+
     def link(self) -> Callable[[np.ndarray], np.ndarray]:
         return logistic
 

@@ -62,14 +62,7 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str, folder: str | No
     watched = ~is_train(RECORD_KEY, UNWATCHED_SHARE)
     run = runs.boost_with_early_stopping(labelled_records(spark, data_dir), CENSUS, watched)
     ModelRegistry(spark, folder or work_folder(spark, "models")).publish(run.model, BOOSTER)
-    return local_frame(
-        spark,
-        [
-            (r.round_no, run.watch_rows, r.train_log_loss, r.watch_log_loss, r.round_no == run.best_round)
-            for r in run.rounds
-        ],
-        "round_no int, watch_n bigint, train_log_loss double, watch_log_loss double, is_best boolean",
-    )
+    return run.trace(spark)
 
 
 def boosting_parameter_search(

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tabgrove.models.draws import RowSampler, mixed
+from tabgrove.models.draws import RowSampler, SlotDraw, mixed
 
 KEYS = mixed(np.arange(200_000, dtype=np.uint64))
 
@@ -34,3 +34,25 @@ def test_a_draw_depends_on_seed_and_key_but_not_on_the_other_rows(share):
         assert (RowSampler(KEYS[some], counts[some], share)((1, 2)) == sample((1, 2))[some]).all()
     first, second = (sample(seed) - counts * (share or 1) for seed in [(1, 2), (1, 3)])
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 12, 100, 4_097])
+def test_slot_draws_have_their_exact_size_and_lie_within_each_other(width):
+    outer = SlotDraw.among(np.arange(width), width).narrowed(0.5, (1,))
+    inner = outer.narrowed(0.3, (2,), np.arange(20)[:, None])
+    assert outer.is_drawn.sum() == max(1, width // 2)
+    assert set(inner.is_drawn.sum(axis=1)) == {max(1, int(0.3 * outer.count))}
+    assert not (inner.is_drawn & ~outer.is_drawn).any()
+
+
+def test_every_slot_and_every_pair_of_slots_is_drawn_equally_often():
+    drawn = SlotDraw.among(np.arange(12), 12).narrowed(0.25, (3,), np.arange(50_000)[:, None]).is_drawn.astype(float)
+    together = drawn.T @ drawn / len(drawn)
+    assert together == pytest.approx(np.where(np.eye(12), 3 / 12, 3 / 12 * 2 / 11), abs=0.007)
+
+
+def test_a_slot_is_drawn_whichever_others_are_asked_about():
+    every = SlotDraw.among(np.arange(1_000), 1_000).narrowed(0.4, (7,)).is_drawn
+    assert (SlotDraw.among(np.arange(1_000)[::-9], 1_000).narrowed(0.4, (7,)).is_drawn == every[::-9]).all()
+    of_longest = SlotDraw.among(np.arange(100_000), 2**31 - 1).narrowed(0.4, (7,)).is_drawn
+    assert of_longest.mean() == pytest.approx(0.4, abs=0.01)
