@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from tabgrove.census import CENSUS
 from tabgrove.functions.values import crossed
+from tabgrove.models.attribution import explain_slots
 from tabgrove.models.boosting import BoostedTrees
 from tabgrove.models.forest import RandomForest
+from tabgrove.models.runs import boost_with_early_stopping
 from tabgrove.models.slots import slot_name, slot_of
+from tabgrove.models.trees import BoosterModel
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding, select_model_input, vector_width
 from tabgrove.operators.evaluation import with_probabilities
-from tabgrove.operators.splitting import split
-from tabgrove.plans.boosters import EXACT
+from tabgrove.operators.splitting import is_train, split
+from tabgrove.plans.boosters import EXACT, UNWATCHED_SHARE
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
 from tabgrove.roles import LABEL
 from tabgrove.runtime import in_parallel, local_frame, scratch_tables, spread, union_all, work_folder
+from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.versions import write_snapshot
 
 LOCAL_OCCUPATION = "local_occupation"
@@ -54,11 +58,7 @@ def wide_vector_first_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each node comes with the `slot` that it tests, and the `feature` and `category` behind that slot.
     """
-    encoding, examples = wide_examples(spark, data_dir)
-    with scratch_tables(spark, "wide-vectors") as keep:
-        [tree] = BoostedTrees(settings=replace(EXACT, rounds=1)).fit(keep(examples)).stages
-    meanings = encoding.meanings([slot_of(name) for name in tree.roles.features])
-    tested = {slot_name(slot): (slot, *meaning) for slot, meaning in meanings.items()}
+    tree, tested = _first_tree(*wide_examples(spark, data_dir))
     rules = [(*tested[n.feature], n.threshold, n.missing_left) if n.feature else (None,) * 5 for n in tree.nodes]
     return local_frame(
         spark,
@@ -68,6 +68,32 @@ def wide_vector_first_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wide_vector_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom the splits of `wide_vector_first_tree` concern.
+
+    Each record has a row for each `slot` that the tree asks it about, with the `feature` and
+    `category` behind that slot and the `part` of the record's margin that is due to it.
+    """
+    encoding, examples = wide_examples(spark, data_dir)
+    tree, tested = _first_tree(encoding, examples)
+    parts = explain_slots(tree, examples, RECORD_KEY).select(*RECORD_KEY, F.explode("parts").alias("slot", "part"))
+    # A tree of depth 10 tests at most 1,023 slots.
+    meanings = F.broadcast(local_frame(spark, tested.values(), "slot int, feature string, category string"))
+    return parts.join(meanings, "slot").select(*RECORD_KEY, "slot", "feature", "category", "part")
+
+
+def wide_boosting_early_stopping(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Boost on 90% of the wide vectors until the other 10% stop improving, and trace both losses.
+
+    The best model is published with its encoding.
+    """
+    encoding, examples = wide_examples(spark, data_dir)
+    with scratch_tables(spark, "wide-vectors") as keep:
+        run = boost_with_early_stopping(keep(examples), FEATURES, ~is_train(RECORD_KEY, UNWATCHED_SHARE))
+    ModelRegistry(spark, folder or work_folder(spark, "models")).publish(PipelineModel([encoding, run.model]), BOOSTER)
+    return run.trace(spark)
+
+
 def wide_examples(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoding, DataFrame]:
     """The encoding of all records, and their keys, labels and vectors.
 
@@ -77,3 +103,11 @@ def wide_examples(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoding,
     records = records.withColumn(LOCAL_OCCUPATION, crossed(F.col("district_id"), F.col("occupation")))
     encoding = FeatureEncoder(WIDE_CENSUS).fit(records)
     return encoding, select_model_input(encoding.transform(spread(records)), RECORD_KEY).withMetadata(FEATURES, {})
+
+
+def _first_tree(encoding: FeatureEncoding, examples: DataFrame) -> tuple[BoosterModel, dict[str, tuple]]:
+    """The exact first tree and, by the name of each slot that it tests, that slot with its feature and category."""
+    with scratch_tables(examples.sparkSession, "wide-vectors") as keep:
+        [tree] = BoostedTrees(settings=replace(EXACT, rounds=1)).fit(keep(examples)).stages
+    meanings = encoding.meanings([slot_of(name) for name in tree.roles.features])
+    return tree, {slot_name(slot): (slot, *meaning) for slot, meaning in meanings.items()}

@@ -38,15 +38,28 @@ def _all_levels(name: str, count: int) -> str:
     return " UNION ALL ".join(f"FROM {name}_{depth}" for depth in range(count))
 
 
-WIDE_VECTOR_FIRST_TREE = f"""
-WITH records AS (
+_FIRST_TREE = f"""
+records AS (
     SELECT *, {LABEL} AS label,
         to_json([district_id::VARCHAR, coalesce(occupation, 'unknown')])::VARCHAR AS {LOCAL_OCCUPATION}
     FROM census_records),
 {encoded("records", "records", "record_id", WIDE_CENSUS.categorical)},
 places_0 AS (SELECT record_id, label, 1 AS node_no FROM records),
-{",".join(map(_level, range(_DEPTH)))}
+{",".join(map(_level, range(_DEPTH)))},
+places AS ({_all_levels("places", _DEPTH + 1)}),
+splits AS ({_all_levels("splits", _DEPTH)}),
+nodes AS (
+    SELECT node_no, coalesce(0.3 * (sum(label) - count(label) / 2) / (count(label) / 4 + 1), 0) AS node_value
+    FROM (FROM places UNION ALL SELECT NULL, NULL, 1) GROUP BY node_no)"""
+
+WIDE_VECTOR_FIRST_TREE = f"""
+WITH {_FIRST_TREE}
 SELECT node_no, node_value, slot, feature, category, threshold, missing_left
-FROM (SELECT node_no, coalesce(0.3 * (sum(label) - count(label) / 2) / (count(label) / 4 + 1), 0) AS node_value
-      FROM ({_all_levels("places", _DEPTH + 1)} UNION ALL SELECT NULL, NULL, 1) GROUP BY node_no)
-LEFT JOIN ({_all_levels("splits", _DEPTH)}) USING (node_no)"""
+FROM nodes LEFT JOIN splits USING (node_no)"""
+
+WIDE_VECTOR_REASONS = f"""
+WITH {_FIRST_TREE},
+steps AS (
+    SELECT child.node_no, slot, feature, category, child.node_value - parent.node_value AS change
+    FROM splits JOIN nodes parent USING (node_no) JOIN nodes child ON child.node_no // 2 = parent.node_no)
+SELECT record_id, slot, feature, category, sum(change) AS part FROM places JOIN steps USING (node_no) GROUP BY ALL"""
