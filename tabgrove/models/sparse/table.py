@@ -21,7 +21,7 @@ from tabgrove.roles import LABEL
 from tabgrove.runtime import cached, scratch_tables
 
 # Blocks are sized for rows of this many entries. Longer rows count as several.
-_USUAL_ENTRIES = 12
+USUAL_ENTRIES = 12
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,7 @@ def vector_examples(dataset: DataFrame, label_col: str, features_col: str, **car
 
 def encoded_examples(dataset: DataFrame, label_col: str, encoding: FeatureEncoding) -> DataFrame:
     """The same as `vector_examples` of the encoded table, without assembling the vectors."""
-    firsts, counts = encoding.first_slots, encoding.slot_counts
-    indexed = {name: F.coalesce(column(f"{name}_indexed"), F.lit(counts[name])) for name in encoding.categorical}
-    entries = [(firsts[name] + index, (index < counts[name]).cast("double")) for name, index in indexed.items()]
-    entries += [(F.lit(firsts[name]), column(f"{name}_imputed")) for name in encoding.continuous]
-    indices, values = (F.array(*columns) for columns in zip(*entries))
+    indices, values = (F.array(*columns) for columns in zip(*encoding.entries()))
     parts = F.lit(encoding.width), indices.alias("indices"), values.alias("values")
     return _examples(encoding.index_and_impute(dataset), label_col, *parts)
 
@@ -71,7 +67,7 @@ def sparse_table(
         with cached(patterns.withColumn("key", F.xxhash64(LABEL, "codes"))) as patterns:
             totals = patterns.agg(F.count("*"), F.sum(F.size("codes")), F.sum("count")).first()
             pattern_count, entry_count, row_count = (total or 0 for total in totals)
-            size = max(pattern_count, entry_count // _USUAL_ENTRIES)
+            size = max(pattern_count, entry_count // USUAL_ENTRIES)
             with packed(patterns, size, ["key"], _pack, trees_per_pass) as blocks:
                 patterns.unpersist()
                 yield SparseTable(bins, blocks, size, size / (pattern_count or 1), row_count)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabgrove.functions.values import category, column
+from tabgrove.functions.vectors import sparse_vector
 from tabgrove.operators.cleaning import fill_categoricals
 from tabgrove.operators.codebook import Codebook
 from tabgrove.operators.grouping import with_rank
@@ -35,6 +36,10 @@ class FeatureEncoder(Estimator):
     alone without `by_frequency`. With `drop_last` the last one gets no slot. A category that was
     not seen in fitting sets no slot either, or fails the job if `unseen` is `error`. One with fewer
     than `min_count` rows counts as not seen, which keeps the vectors of free-text columns short.
+
+    Like Spark ML's, the vectors carry a name for each slot in their column's metadata. Those names
+    are made on the driver and go into every plan and file, so turn `names_slots` off for large
+    vocabularies. The vectors have the same values, and a row then costs the same at any width.
     """
 
     def __init__(
@@ -46,6 +51,7 @@ class FeatureEncoder(Estimator):
         drop_last: bool = True,
         unseen: Literal["zeros", "error"] = "zeros",
         min_count: int = 1,
+        names_slots: bool = True,
     ):
         super().__init__()
         self.roles = roles
@@ -54,12 +60,13 @@ class FeatureEncoder(Estimator):
         self.drop_last = drop_last
         self.unseen = unseen
         self.min_count = min_count
+        self.names_slots = names_slots
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoding":
         vocabulary = learn_vocabulary(dataset, self.roles.categorical, self.by_frequency, self.min_count)
         fill_values = learn_fill_values(dataset, self.roles.continuous, self.strategy)
         return FeatureEncoding(
-            self.roles.categorical, fill_values, vocabulary, self.drop_last, self.unseen
+            self.roles.categorical, fill_values, vocabulary, self.drop_last, self.unseen, self.names_slots
         )
 
 
@@ -115,6 +122,7 @@ class FeatureEncoding(Model, SavedAsTable):
         vocabulary: Codebook,
         drop_last: bool = True,
         unseen: str = "zeros",
+        names_slots: bool = True,
     ):
         super().__init__()
         self.categorical = tuple(categorical)
@@ -123,6 +131,7 @@ class FeatureEncoding(Model, SavedAsTable):
         self.vocabulary = vocabulary
         self.drop_last = drop_last
         self.unseen = unseen
+        self.names_slots = names_slots
 
     @property
     def roles(self) -> Roles:
@@ -141,6 +150,12 @@ class FeatureEncoding(Model, SavedAsTable):
         counts = self.slot_counts
         return dict(zip(counts, accumulate(counts.values(), initial=0)))
 
+    @property
+    def slot_ranges(self) -> dict[str, range]:
+        """The slots of each feature."""
+        counts = self.slot_counts
+        return {name: range(first, first + counts[name]) for name, first in self.first_slots.items()}
+
     @property
     def width(self) -> int:
         """The length of the feature vector."""
@@ -177,11 +192,20 @@ class FeatureEncoding(Model, SavedAsTable):
             indexed = indexed.withColumns({f"{n}_indexed": _known(n) for n in self.categorical})
         return impute(indexed, self.fill_values)
 
+    def entries(self) -> list[tuple[Column, Column]]:
+        """For rows from `index_and_impute`, each feature's slot and its value there, which is 0 if it sets none."""
+        firsts, hot = self.first_slots, {name: self._hot_entry(name) for name in self.categorical}
+        entries = [(firsts[name] + index, value) for name, (index, value) in hot.items()]
+        return entries + [(F.lit(firsts[name]), column(f"{name}_imputed")) for name in self.continuous]
+
     def one_hot_encode(self, indexed: DataFrame) -> DataFrame:
         """Add the vector `<name>_encoded` for each categorical column that has slots."""
         counts = {name: count for name in self.categorical if (count := self.slot_counts[name])}
         if not counts:
             return indexed
+        if not self.names_slots:
+            blocks = {f"{n}_encoded": sparse_vector(count, [self._hot_entry(n)]) for n, count in counts.items()}
+            return indexed.withColumns(blocks)
         # Whatever has no slot takes the index after the last slot, which the encoder drops. The
         # metadata tells it the block sizes, so fitting it reads no rows.
         positions = {
@@ -198,10 +222,17 @@ class FeatureEncoding(Model, SavedAsTable):
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add `features`: the one-hot blocks followed by the imputed numbers."""
+        if not self.names_slots:
+            return encoded.withColumn(FEATURES, sparse_vector(self.width, self.entries()))
         blocks = [f"{name}_encoded" for name in self.categorical if self.slot_counts[name]]
         numbers = [f"{name}_imputed" for name in self.continuous]
         return VectorAssembler(inputCols=blocks + numbers, outputCol=FEATURES).transform(encoded)
 
+    def _hot_entry(self, name: str) -> tuple[Column, Column]:
+        count = self.slot_counts[name]
+        index = F.coalesce(column(f"{name}_indexed"), F.lit(count))
+        return index, (index < count).cast("double")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.assemble(self.one_hot_encode(self.index_and_impute(dataset)))
 
@@ -211,6 +242,7 @@ class FeatureEncoding(Model, SavedAsTable):
             "fill_values": self.fill_values,
             "drop_last": self.drop_last,
             "unseen": self.unseen,
+            "names_slots": self.names_slots,
         }
         return settings, self.vocabulary.entries
 
