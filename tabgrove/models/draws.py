@@ -6,6 +6,7 @@ any cluster and after any retry, and a tree's sample never needs to be stored.
 """
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -54,12 +55,38 @@ class SlotDraw(NamedTuple):
         """
         if share == 1 or not self.count:
             return self
+        return self.keeping(max(1, int(share * self.count)), seed, owners)
+
+    def keeping(self, count: int, seed: Sequence[int], owners: np.ndarray | int = 0) -> "SlotDraw":
+        """Like `narrowed`, to exactly `count` slots."""
         keys = mixed(np.random.SeedSequence(seed).generate_state(1, np.uint64) + np.asarray(owners, np.uint64))
-        places, count = _shuffled(self.places, self.count, keys), max(1, int(share * self.count))
+        places = _shuffled(self.places, self.count, keys)
         is_drawn = self.is_drawn & (places < count)
         return SlotDraw(places * is_drawn, is_drawn, count)
 
 
+class NodeDraw(NamedTuple):
+    """Each node's own choice among `width` slots: that `share` of them, or with None their square root.
+
+    With `feature_starts`, the ascending first slots of all features, whole features are drawn.
+    """
+
+    width: int
+    share: float | None
+    seed: int
+    feature_starts: Sequence[int] | None = None
+
+    def __call__(self, tree_no: int, node_nos: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Whether each node tries the slot beside it. Neighbours that ask the same share one answer."""
+        starts = self.feature_starts
+        units = slots if starts is None else np.searchsorted(starts, slots, "right") - 1
+        asked = np.flatnonzero(np.diff(units, prepend=-1) | np.diff(node_nos, prepend=0))
+        among = SlotDraw.among(units[asked], self.width if starts is None else len(starts))
+        count = ceil(sqrt(among.count)) if self.share is None else max(1, int(self.share * among.count))
+        drawn = among.keeping(count, (self.seed, tree_no, NODE_DRAW), node_nos[asked])
+        return drawn.is_drawn.repeat(np.diff(asked, append=len(slots)))
+
+
 def _shuffled(places: np.ndarray, count: int, keys: np.ndarray) -> np.ndarray:
     """Where places below `count` land. Each round pairs all places off, and a coin says which pairs swap.
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import batched
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.models.blocks import Block
-from tabgrove.models.draws import NODE_DRAW, RowSampler
+from tabgrove.models.draws import NODE_DRAW, NodeDraw, RowSampler
 from tabgrove.models.nodes import CATEGORY_THRESHOLD, Node
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slots import slot_name, slot_of
+from tabgrove.models.sparse.binning import CodeSpace
 from tabgrove.models.sparse.columns import SparseColumns
 from tabgrove.models.sparse.growth import GrownTree, GrowthPlan, grow, node_rows
 from tabgrove.models.sparse.table import SparseTable, encoded_examples, sparse_table, vector_examples
@@ -35,11 +37,13 @@ from tabgrove.runtime import local_frame, written
 MAX_OPEN_NODES = 8192
 
 
-class Gini:
+class Gini(NamedTuple):
     """Judges nodes by their sums of class-1 rows and of all rows."""
 
+    min_rows: int = 1
+
     def fills_child(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1] > 0
+        return sums[1] >= self.min_rows
 
     def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The fall in impurity times the node's rows. In this form, equal shares give exactly 0."""
@@ -55,7 +59,8 @@ class RandomForest(Learner):
     """Fits a `PipelineModel` of an encoding and a forest to the columns in `roles` and the 0 or 1 in `label_col`.
 
     The encoding is learned from the training rows unless a fitted one is given. Without `roles` it
-    learns from the dense or sparse vectors in `features_col`, and needs no encoding.
+    learns from the dense or sparse vectors in `features_col`, and needs no encoding. To draw
+    `by_feature` there, give the `feature_starts`: the slots at which a new feature begins.
 
     The same rows give the same forest on any cluster and after the loss of any executor. Rows with
     another label play no part, and without rows both classes get the same probability. Every
@@ -71,10 +76,12 @@ class RandomForest(Learner):
         encoding: FeatureEncoding | None = None,
         label_col: str = LABEL,
         features_col: str = FEATURES,
+        feature_starts: Sequence[int] | None = None,
     ):
         super().__init__(settings, label_col, features_col)
         self.roles = roles
         self.encoding = encoding
+        self.feature_starts = feature_starts
 
     def fit_with_out_of_bag(self, dataset: DataFrame) -> tuple[PipelineModel, DataFrame]:
         """The model, and the training rows as scored by the trees whose samples left them out.
@@ -83,13 +90,13 @@ class RandomForest(Learner):
         `label`, `p0` and the number of `copies` that share both. A row that every tree saw has no `p0`.
         """
         stages, examples, features_col = self._prepared(dataset)
-        with _grown(examples, self.settings) as (table, trees):
+        with _grown(examples, self.settings, self._drawn_features(stages)) as (table, trees):
             scores = _out_of_bag_scores(dataset.sparkSession, table, trees, self.settings)
             return PipelineModel([*stages, _model(table, trees, features_col)]), written(scores, "out-of-bag")
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         stages, examples, features_col = self._prepared(dataset)
-        with _grown(examples, self.settings) as (table, trees):
+        with _grown(examples, self.settings, self._drawn_features(stages)) as (table, trees):
             return PipelineModel([*stages, _model(table, trees, features_col)])
 
     def _prepared(self, dataset: DataFrame) -> tuple[list[FeatureEncoding], DataFrame, str]:
@@ -99,6 +106,14 @@ class RandomForest(Learner):
         encoding = self.encoding or FeatureEncoder(self.roles).fit(dataset)
         return [encoding], encoded_examples(dataset, self.getLabelCol(), encoding), FEATURES
 
+    def _drawn_features(self, stages: list[FeatureEncoding]) -> Sequence[int] | None:
+        """The first slots of the features, if nodes draw those."""
+        if not self.settings.by_feature:
+            return None
+        if not stages and self.feature_starts is None:
+            raise ValueError("To draw by feature from ready vectors, give their feature_starts.")
+        return list(stages[0].first_slots.values()) if stages else self.feature_starts
+
 
 def export_forest(model: PipelineModel) -> ForestModel:
     """An encoding and its forest as one model, which names columns and categories instead of slots."""
@@ -135,17 +150,29 @@ def node_slots(width: int, seed: int, tree_no: int, node_nos: Sequence[int]) ->
 
 
 @contextmanager
-def _grown(examples: DataFrame, settings: ForestSettings) -> Iterator[tuple[SparseTable, list[GrownTree]]]:
+def _grown(
+    examples: DataFrame, settings: ForestSettings, feature_starts: Sequence[int] | None
+) -> Iterator[tuple[SparseTable, list[GrownTree]]]:
     """The trees, and the rows that they were grown on, which stay cached for the length of a `with` block."""
     at_once = min(max(MAX_OPEN_NODES >> settings.max_depth - 1, 1), settings.trees)
     with sparse_table(examples, None, settings.max_bins, at_once) as table:
-        space = table.bins.space
-        amounts, slots = partial(_class_counts, settings), partial(node_slots, space.width, settings.seed)
-        plan = GrowthPlan(space, Gini(), settings.max_depth, 2, amounts, slots)
+        plan = _plan(table.bins.space, settings, feature_starts)
         groups = batched(range(1, settings.trees + 1), at_once)
         yield table, [tree for tree_nos in groups for tree in grow(plan, table.blocks, tree_nos, table.row_weight)]
 
 
+def _plan(space: CodeSpace, settings: ForestSettings, feature_starts: Sequence[int] | None) -> GrowthPlan:
+    """A square root of the slots is few enough to list. Other draws are only asked about the stored slots."""
+    plan = GrowthPlan(space, Gini(settings.min_leaf_rows), settings.max_depth, 2, partial(_class_counts, settings))
+    if settings.node_share == 1:
+        return plan
+    if feature_starts is not None:
+        feature_starts = sorted({0, *(start for start in feature_starts if 0 < start < space.width)})
+    elif settings.node_share is None:
+        return plan._replace(slots=partial(node_slots, space.width, settings.seed))
+    return plan._replace(admits=NodeDraw(space.width, settings.node_share, settings.seed, feature_starts))
+
+
 def _model(table: SparseTable, trees: list[GrownTree], features_col: str) -> ForestModel:
     gains = Counter()
     for splits in (level.splits for tree in trees for level in tree.levels):

@@ -8,21 +8,31 @@ from tabgrove.models.histograms import GAIN_TOLERANCE, SplitRules
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Trees use Gini impurity and the square root of the slots at each node.
+    """Trees use Gini impurity, and leave at least `min_leaf_rows` sampled rows on each side of a split.
 
     Each sees a bootstrap sample of the rows, or without `bootstrap` all of them. A slot's positive
-    values are cut into at most `max_bins` bins, and so are its negative ones.
+    values are cut into at most `max_bins` bins, and so are its negative ones; with None, every value
+    is a candidate threshold.
+
+    A node tries `node_share` of the slots, by default their square root. With `by_feature` it draws
+    among the features instead, and tries all slots of those. A vocabulary of thousands of rare
+    categories then no longer crowds the other features out of the draw.
     """
 
     trees: int = 200
     max_depth: int = 5
-    max_bins: int = 32
+    max_bins: int | None = 32
     bootstrap: bool = True
     seed: int = DEFAULT_SEED
+    node_share: float | None = None
+    by_feature: bool = False
+    min_leaf_rows: int = 1
 
     def __post_init__(self):
         if self.trees < 1 or not 1 <= self.max_depth <= 30:
             raise ValueError("A forest needs a tree, and max_depth must be from 1 to 30.")
+        if self.min_leaf_rows < 1 or not (self.node_share is None or 0 < self.node_share <= 1):
+            raise ValueError("min_leaf_rows must be at least 1, and node_share above 0 and at most 1.")
 
 
 @dataclass(frozen=True)
