@@ -1,6 +1,7 @@
 """Looking into a trained model on labelled rows."""
 
-from collections.abc import Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Container, Iterator, Mapping, Sequence
 from math import ceil
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.probability import PROBABILITY_FLOOR
 from tabgrove.functions.values import DEFAULT_SEED, uniform_draw
-from tabgrove.models.trees import BoosterModel
+from tabgrove.models.slots import slot_of
+from tabgrove.models.trees import BoosterModel, TreeModel
 from tabgrove.models.walk import walk
 from tabgrove.operators.evaluation import bind_scores, score_loss
 from tabgrove.operators.grouping import with_rank
@@ -22,6 +24,8 @@ LOSS_TOLERANCE = 1e-9
 
 SHUFFLES = 4
 
+_IMPORTANCE = "feature string, n bigint, base_log_loss double, loss_increase double"
+
 
 def loss_by_round(model: BoosterModel, labelled: DataFrame) -> DataFrame:
     """The rows classed `correct` and the `log_loss` after each tree, all from one scan.
@@ -38,9 +42,8 @@ def loss_by_round(model: BoosterModel, labelled: DataFrame) -> DataFrame:
                 margin += tree.values.take(ends)
                 with np.errstate(over="ignore"):
                     p1 = 1 / (1 + np.exp(-margin))
-                truth = np.maximum(np.where(positive, p1, 1 - p1), PROBABILITY_FLOOR)
                 correct = np.count_nonzero((margin > 0) == positive)
-                sums.append((tree.tree_no, len(batch), correct, -np.log(truth).sum()))
+                sums.append((tree.tree_no, len(batch), correct, _summed_loss(p1, positive)))
             if sums and len(batch):
                 yield pa.record_batch(list(map(list, zip(*sums))), ["tree_no", "n", "correct", "loss"])
 
@@ -78,29 +81,16 @@ def permutation_importance(
     """
     spark = labelled.sparkSession
     shuffled = list(roles.features if used_features is None else used_features)
-    schema = "feature string, n bigint, base_log_loss double, loss_increase double"
     n = labelled.count()
     if n == 0:
-        return local_frame(spark, [], schema)
+        return local_frame(spark, [], _IMPORTANCE)
 
-    shuffles = min(n, shuffles)
-    first = 0 if shuffles == n else 1
-    drawn = labelled.select(*key, LABEL, *roles.features, uniform_draw(key, "shuffle", seed).alias("_draw"))
-    rows = with_rank(drawn, [], ["_draw", *key], "_seat", "_size")
-    lenders = rows.select(F.col("_seat").alias("_lender"), F.struct(*roles.features).alias("_lent"))
-    paired = (
-        rows.withColumn("_distance", F.explode(F.sequence(F.lit(first), F.lit(first + shuffles - 1))))
-        .withColumn("_lender", (F.col("_seat") + F.col("_distance")) % n)
-        .join(lenders, "_lender")
-    )
-    # Scoring costs far more than these rows' size suggests, so they are not left to be coalesced.
-    partitions = max(spark.sparkContext.defaultParallelism, ceil(n * shuffles / 1_000_000))
     # The variant with a null feature is the row as it is, and is scored once per row.
     variant = F.col("_variant")
     variants = (
-        paired.repartition(partitions, "_lender")
+        _with_lenders(labelled, n, roles.features, key, seed, shuffles)
         .withColumn("_variant", F.explode(F.lit([None, *shuffled]).cast("array<string>")))
-        .where(variant.isNotNull() | (F.col("_distance") == first))
+        .where(variant.isNotNull() | (F.col("_turn") == 0))
         .withColumns(
             {name: F.when(variant == name, F.col("_lent")[name]).otherwise(F.col(name)) for name in shuffled}
         )
@@ -109,4 +99,80 @@ def permutation_importance(
     losses = dict(scores.groupBy(variant).agg(F.avg(score_loss())).collect())
     base = losses[None]
     rises = [(name, n, base, losses.get(name, base) - base) for name in roles.features]
-    return local_frame(spark, rises, schema)
+    return local_frame(spark, rises, _IMPORTANCE)
+
+
+def slot_importance(
+    model: TreeModel,
+    labelled: DataFrame,
+    key: Sequence[str],
+    features: Mapping[str, Container[int]] | None = None,
+    seed: int = DEFAULT_SEED,
+    shuffles: int = SHUFFLES,
+) -> DataFrame:
+    """`permutation_importance` for a forest or booster of vectors of any length.
+
+    The slots of each of `features` are shuffled together, so a one-hot block stays one. By default
+    each tested slot is a feature. No shuffled vector is built: a task swaps the stored entries, and
+    walks again only the trees that test them. An empty table gives no rows.
+    """
+    if model.features_col is None:
+        raise ValueError("The model reads columns; use permutation_importance.")
+    inputs, trees, link, tested = model.inputs, model.trees, model.link(), model.tested_features()
+    if features is None:
+        groups = {name: {name} for name in tested}
+    else:
+        groups = {feature: {name for name in tested if slot_of(name) in slots} for feature, slots in features.items()}
+    asked = [{question.feature for question in tree.questions} for tree in trees]
+    concerned = {feature: [t for t, own in zip(trees, asked) if own & names] for feature, names in groups.items()}
+
+    def losses(batch: pa.RecordBatch) -> Iterator[float]:
+        """The batch's summed loss as it is, and then with each feature borrowed."""
+        own, lent = inputs.of(batch), inputs.of(pa.record_batch(batch["_lent"]))
+        answers = {tree.tree_no: tree.values.take(ends) for tree, ends in walk(trees, own, len(batch))}
+        total, positive = sum(answers.values(), np.zeros(len(batch))), batch[LABEL].to_numpy() == 1
+        yield _summed_loss(link(total), positive)
+        for feature, names in groups.items():
+            walks = walk(concerned[feature], ChainMap({name: lent[name] for name in names}, own), len(batch))
+            change = sum(tree.values.take(ends) - answers[tree.tree_no] for tree, ends in walks)
+            yield _summed_loss(link(total + change), positive)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(list(groups), pa.string())
+        sums = sum((np.fromiter(losses(batch), float) for batch in batches), np.zeros(len(names) + 1))
+        yield pa.record_batch({"feature": names, "base": sums[:1].repeat(len(names)), "rise": sums[1:] - sums[0]})
+
+    entries = labelled.where(F.col(LABEL).isin(0, 1)).select(*key, LABEL, *model.input_columns())
+    n, parts = entries.count(), entries.columns[len(key) + 1 :]
+    if n == 0:
+        return local_frame(labelled.sparkSession, [], _IMPORTANCE)
+    paired, pairs = _with_lenders(entries, n, parts, key, seed, shuffles), n * min(n, shuffles)
+    sums = paired.select(LABEL, *parts, "_lent").mapInArrow(partial_sums, "feature string, base double, rise double")
+    return sums.groupBy("feature").agg(
+        F.lit(n).cast("long").alias("n"),
+        (F.sum("base") / pairs).alias("base_log_loss"),
+        (F.sum("rise") / pairs).alias("loss_increase"),
+    )
+
+
+def _summed_loss(p1: np.ndarray, positive: np.ndarray) -> float:
+    return -np.log(np.maximum(np.where(positive, p1, 1 - p1), PROBABILITY_FLOOR)).sum()
+
+
+def _with_lenders(
+    labelled: DataFrame, n: int, names: Sequence[str], key: Sequence[str], seed: int, shuffles: int
+) -> DataFrame:
+    """Each of the `n` rows once for each `_turn`, with the named columns of its lender as `_lent`."""
+    shuffles = min(n, shuffles)
+    first = 0 if shuffles == n else 1
+    drawn = labelled.select(*key, LABEL, *names, uniform_draw(key, "shuffle", seed).alias("_draw"))
+    rows = with_rank(drawn, [], ["_draw", *key], "_seat", "_size")
+    lenders = rows.select(F.col("_seat").alias("_lender"), F.struct(*names).alias("_lent"))
+    paired = (
+        rows.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(shuffles - 1))))
+        .withColumn("_lender", (F.col("_seat") + first + F.col("_turn")) % n)
+        .join(lenders, "_lender")
+    )
+    # Scoring costs far more than these rows' size suggests, so they are not left to be coalesced.
+    partitions = max(labelled.sparkSession.sparkContext.defaultParallelism, ceil(n * shuffles / 1_000_000))
+    return paired.repartition(partitions, "_lender")

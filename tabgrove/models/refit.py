@@ -12,6 +12,7 @@ from tabgrove.functions import metrics
 from tabgrove.models.blocks import Block, EvolvingBlocks, packed
 from tabgrove.models.histograms import logistic
 from tabgrove.models.settings import BoostingSettings
+from tabgrove.models.sparse.table import USUAL_ENTRIES
 from tabgrove.models.trees import BoosterModel
 from tabgrove.models.walk import Tree, walk
 from tabgrove.roles import LABEL
@@ -33,9 +34,11 @@ def refit_leaves(
     """New values for the nodes where walks end, with the `rate` and `leaf_penalty` of `settings`.
 
     Each tree's values depend on those before it, so there is one pass per tree over the distinct
-    rows. A pass returns three sums for each node of its tree.
+    rows. A pass returns three sums for each node of its tree. The model may read columns or vectors,
+    of which only the entries in tested slots are kept.
     """
-    inputs, features = model.inputs, model.roles.features
+    inputs, features = model.inputs, labelled.select(*model.input_columns()).columns
+    entries = F.lit(0) if model.features_col is None else F.array_size("values")
 
     def pack(table: pa.Table) -> Block:
         counts = {name: table[name].to_numpy() for name in ("positives", "negatives")}
@@ -44,12 +47,13 @@ def refit_leaves(
     distinct = labelled.groupBy(*model.input_columns()).agg(*metrics.class_tallies(F.col(LABEL)))
     leaves, values = [], None
     with cached(distinct):
-        row_count = distinct.count()
+        row_count, entry_count = distinct.agg(F.count("*"), F.sum(entries)).first()
         if row_count == 0:
             return leaves
+        size = max(row_count, (entry_count or 0) // USUAL_ENTRIES)
         with (
-            packed(distinct, row_count, features, pack) as start,
-            EvolvingBlocks(labelled.sparkSession, start, row_count) as blocks,
+            packed(distinct, size, features, pack) as start,
+            EvolvingBlocks(labelled.sparkSession, start, size) as blocks,
         ):
             for tree in model.trees:
                 blocks.advance(partial(_enter_tree, last_values=values, tree=tree))
@@ -66,7 +70,7 @@ def with_new_values(model: BoosterModel, leaves: list[RefittedLeaf]) -> BoosterM
     """The model with the refitted values, and 0 wherever no row gave evidence for one."""
     values = {(leaf.tree_no, leaf.node_no): leaf.new_value for leaf in leaves}
     nodes = [n._replace(node_value=values.get((n.tree_no, n.node_no), 0.0)) for n in model.nodes]
-    return BoosterModel(nodes, model.roles, model.missing)
+    return BoosterModel(nodes, model.roles, model.missing, model.features_col)
 
 
 def _enter_tree(block: Block, last_values: np.ndarray | None, tree: Tree) -> Block:

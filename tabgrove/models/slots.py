@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One slot of a batch: the rows in which it is not zero, and its values there.
+SparseInput = tuple[np.ndarray, np.ndarray]
+
 _PREFIX = "slot_"
 
 
@@ -42,13 +45,6 @@ def stored_entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows[is_stored], slots[is_stored], values[is_stored]
 
 
-class SparseInput(NamedTuple):
-    """One slot of a batch: the rows in which it is not zero, and its values there."""
-
-    rows: np.ndarray
-    values: np.ndarray
-
-
 class SlotInputs(NamedTuple):
     """The slots that a model of vectors tests, by name."""
 
@@ -60,4 +56,4 @@ class SlotInputs(NamedTuple):
         order, tested = np.argsort(slots), np.array([slot_of(name) for name in self.names], np.int64)
         starts, stops = np.searchsorted(slots[order], [tested, tested + 1]).tolist()
         rows, values = rows[order], values[order]
-        return {name: SparseInput(rows[a:b], values[a:b]) for name, a, b in zip(self.names, starts, stops)}
+        return {name: (rows[a:b], values[a:b]) for name, a, b in zip(self.names, starts, stops)}

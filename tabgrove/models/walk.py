@@ -129,8 +129,9 @@ def walk(
         values = columns[question.feature]
         if isinstance(values, np.ndarray):
             return question.sends_right(values)
+        holders, stored = values
         outcomes = question.sends_right(np.zeros(1)).repeat(row_count)
-        outcomes[values.rows] = question.sends_right(values.values)
+        outcomes[holders] = question.sends_right(stored)
         return outcomes
 
     rows = np.arange(row_count)
