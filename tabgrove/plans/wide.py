@@ -15,22 +15,28 @@ from tabgrove.census import CENSUS
 from tabgrove.functions.values import crossed
 from tabgrove.models.attribution import explain_slots
 from tabgrove.models.boosting import BoostedTrees
+from tabgrove.models.diagnostics import slot_importance
 from tabgrove.models.forest import RandomForest
 from tabgrove.models.runs import boost_with_early_stopping
+from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slots import slot_name, slot_of
-from tabgrove.models.trees import BoosterModel
+from tabgrove.models.trees import TreeModel
+from tabgrove.models.tuning import Learner
 from tabgrove.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoding, select_model_input, vector_width
 from tabgrove.operators.evaluation import with_probabilities
 from tabgrove.operators.splitting import is_train, split
 from tabgrove.plans.boosters import EXACT, UNWATCHED_SHARE
+from tabgrove.plans.comparison import report_models
 from tabgrove.plans.inputs import BOOSTER, FOREST, RECORD_KEY, labelled_records
 from tabgrove.roles import LABEL
-from tabgrove.runtime import in_parallel, local_frame, scratch_tables, spread, union_all, work_folder
+from tabgrove.runtime import in_parallel, local_frame, scratch_tables, spread, union_all, work_folder, written
 from tabgrove.sources.registry import ModelRegistry
 from tabgrove.sources.versions import write_snapshot
 
 LOCAL_OCCUPATION = "local_occupation"
 WIDE_CENSUS = replace(CENSUS, categorical=(*CENSUS.categorical, LOCAL_OCCUPATION))
+FIRST_TREE = replace(EXACT, rounds=1)
+SEGMENT_TREE = ForestSettings(trees=1, max_depth=8, max_bins=None, bootstrap=False, node_share=1, min_leaf_rows=20)
 
 
 def train_on_wide_vectors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -58,7 +64,7 @@ def wide_vector_first_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each node comes with the `slot` that it tests, and the `feature` and `category` behind that slot.
     """
-    tree, tested = _first_tree(*wide_examples(spark, data_dir))
+    tree, tested = _lone_tree(BoostedTrees(settings=FIRST_TREE), *wide_examples(spark, data_dir))
     rules = [(*tested[n.feature], n.threshold, n.missing_left) if n.feature else (None,) * 5 for n in tree.nodes]
     return local_frame(
         spark,
@@ -75,7 +81,7 @@ def wide_vector_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     `category` behind that slot and the `part` of the record's margin that is due to it.
     """
     encoding, examples = wide_examples(spark, data_dir)
-    tree, tested = _first_tree(encoding, examples)
+    tree, tested = _lone_tree(BoostedTrees(settings=FIRST_TREE), encoding, examples)
     parts = explain_slots(tree, examples, RECORD_KEY).select(*RECORD_KEY, F.explode("parts").alias("slot", "part"))
     # A tree of depth 10 tests at most 1,023 slots.
     meanings = F.broadcast(local_frame(spark, tested.values(), "slot int, feature string, category string"))
@@ -94,20 +100,50 @@ def wide_boosting_early_stopping(spark: SparkSession, data_dir: str, folder: str
     return run.trace(spark)
 
 
-def wide_examples(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoding, DataFrame]:
-    """The encoding of all records, and their keys, labels and vectors.
+def wide_income_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the records into segments of 20 or more that differ most in income, by one Gini tree that tries every slot.
 
-    The vectors lose the names of their slots, which would be written into the footer of every file.
+    Each node has its `high_income_share`, and the `slot` that it tests with the `feature` and
+    `category` behind that slot. Records up to the `threshold` go to the left child.
     """
+    tree, tested = _lone_tree(RandomForest(settings=SEGMENT_TREE), *wide_examples(spark, data_dir))
+    rules = [(*tested[node.feature], node.threshold) if node.feature else (None,) * 4 for node in tree.nodes]
+    return local_frame(
+        spark,
+        [(node.node_no, node.node_value, *rule) for node, rule in zip(tree.nodes, rules)],
+        "node_no int, high_income_share double, slot int, feature string, category string, threshold double",
+    )
+
+
+def wide_forest_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the nodes of a forest on wide vectors should draw slots or whole features: both reports on test rows."""
+    encoding, examples = wide_examples(spark, data_dir)
+    train, test = split(written(examples, "wide-vectors"), RECORD_KEY)
+    forest = RandomForest(feature_starts=list(encoding.first_slots.values()))
+    draws = {"by_slot": False, "by_feature": True}
+    models = in_parallel(spark, lambda chosen: forest.fit(train, {forest.by_feature: chosen}), draws.values())
+    return report_models(dict(zip(draws, models)), spread(test))
+
+
+def wide_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether local occupations earn their slots: the rise in a booster's test loss when each feature is shuffled."""
+    encoding, examples = wide_examples(spark, data_dir)
+    train, test = split(written(examples, "wide-vectors"), RECORD_KEY)
+    [booster] = BoostedTrees().fit(train).stages
+    return slot_importance(booster, test, RECORD_KEY, encoding.slot_ranges)
+
+
+def wide_examples(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoding, DataFrame]:
+    """The encoding of all records, and their keys, labels and vectors."""
     records = labelled_records(spark, data_dir, keep=["district_id"])
     records = records.withColumn(LOCAL_OCCUPATION, crossed(F.col("district_id"), F.col("occupation")))
-    encoding = FeatureEncoder(WIDE_CENSUS).fit(records)
-    return encoding, select_model_input(encoding.transform(spread(records)), RECORD_KEY).withMetadata(FEATURES, {})
+    encoding = FeatureEncoder(WIDE_CENSUS, names_slots=False).fit(records)
+    return encoding, select_model_input(encoding.transform(spread(records)), RECORD_KEY)
 
 
-def _first_tree(encoding: FeatureEncoding, examples: DataFrame) -> tuple[BoosterModel, dict[str, tuple]]:
-    """The exact first tree and, by the name of each slot that it tests, that slot with its feature and category."""
+def _lone_tree(learner: Learner, encoding: FeatureEncoding, examples: DataFrame) -> tuple[TreeModel, dict[str, tuple]]:
+    """The learner's tree and, by the name of each slot that it tests, that slot with its feature and category."""
     with scratch_tables(examples.sparkSession, "wide-vectors") as keep:
-        [tree] = BoostedTrees(settings=replace(EXACT, rounds=1)).fit(keep(examples)).stages
+        [tree] = learner.fit(keep(examples)).stages
     meanings = encoding.meanings([slot_of(name) for name in tree.roles.features])
     return tree, {slot_name(slot): (slot, *meaning) for slot, meaning in meanings.items()}

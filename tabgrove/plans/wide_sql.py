@@ -1,7 +1,7 @@
 """What the jobs in `wide` return, in DuckDB's SQL."""
 
 from tabgrove.plans.shared_sql import LABEL, encoded
-from tabgrove.plans.wide import LOCAL_OCCUPATION, WIDE_CENSUS
+from tabgrove.plans.wide import LOCAL_OCCUPATION, SEGMENT_TREE, WIDE_CENSUS
 
 _DEPTH = 10
 
@@ -34,17 +34,42 @@ places_{depth + 1} AS MATERIALIZED (
     FROM places_{depth} JOIN splits_{depth} USING (node_no) LEFT JOIN slots USING (record_id, slot))"""
 
 
+def _gini_level(depth: int) -> str:
+    """Like `_level`, for a tree in which an empty slot is the value 0."""
+    return f"""
+stored_{depth} AS MATERIALIZED (
+    SELECT node_no, slot, feature, category, slot_value AS threshold, count(*) AS n_at, sum(label) AS p_at
+    FROM places_{depth} JOIN slots USING (record_id) GROUP BY ALL),
+totals_{depth} AS MATERIALIZED (SELECT node_no, count(*) AS n, sum(label) AS p FROM places_{depth} GROUP BY node_no),
+splits_{depth} AS MATERIALIZED (
+    SELECT node_no, slot, feature, category, threshold,
+        round(2 * left_n * (n - left_n) / n * (left_p / left_n - (p - left_p) / (n - left_n)) ** 2, 9) AS gain
+    FROM (SELECT *, sum(n_at) OVER rising AS left_n, sum(p_at) OVER rising AS left_p
+          FROM (FROM stored_{depth} UNION ALL
+                SELECT node_no, slot, feature, category, 0, n - sum(n_at), p - sum(p_at)
+                FROM stored_{depth} JOIN totals_{depth} USING (node_no) GROUP BY node_no, slot, feature, category, n, p)
+          WINDOW rising AS (PARTITION BY node_no, slot ORDER BY threshold))
+    JOIN totals_{depth} USING (node_no)
+    WHERE least(left_n, n - left_n) >= {SEGMENT_TREE.min_leaf_rows} AND gain > 1e-9
+    QUALIFY row_number() OVER (PARTITION BY node_no ORDER BY gain DESC, slot, threshold) = 1),
+places_{depth + 1} AS MATERIALIZED (
+    SELECT record_id, label, 2 * node_no + (coalesce(slot_value, 0) > threshold)::INT AS node_no
+    FROM places_{depth} JOIN splits_{depth} USING (node_no) LEFT JOIN slots USING (record_id, slot))"""
+
+
 def _all_levels(name: str, count: int) -> str:
     return " UNION ALL ".join(f"FROM {name}_{depth}" for depth in range(count))
 
 
-_FIRST_TREE = f"""
+_AT_ROOT = f"""
 records AS (
     SELECT *, {LABEL} AS label,
         to_json([district_id::VARCHAR, coalesce(occupation, 'unknown')])::VARCHAR AS {LOCAL_OCCUPATION}
     FROM census_records),
 {encoded("records", "records", "record_id", WIDE_CENSUS.categorical)},
-places_0 AS (SELECT record_id, label, 1 AS node_no FROM records),
+places_0 AS (SELECT record_id, label, 1 AS node_no FROM records)"""
+
+_FIRST_TREE = f"""{_AT_ROOT},
 {",".join(map(_level, range(_DEPTH)))},
 places AS ({_all_levels("places", _DEPTH + 1)}),
 splits AS ({_all_levels("splits", _DEPTH)}),
@@ -57,6 +82,15 @@ WITH {_FIRST_TREE}
 SELECT node_no, node_value, slot, feature, category, threshold, missing_left
 FROM nodes LEFT JOIN splits USING (node_no)"""
 
+WIDE_INCOME_SEGMENTS = f"""
+WITH {_AT_ROOT},
+{",".join(map(_gini_level, range(SEGMENT_TREE.max_depth)))},
+places AS ({_all_levels("places", SEGMENT_TREE.max_depth + 1)} UNION ALL SELECT NULL, NULL, 1),
+splits AS ({_all_levels("splits", SEGMENT_TREE.max_depth)})
+SELECT node_no, high_income_share, slot, feature, category, threshold
+FROM (SELECT node_no, coalesce(avg(label), 0.5) AS high_income_share FROM places GROUP BY node_no)
+LEFT JOIN splits USING (node_no)"""
+
 WIDE_VECTOR_REASONS = f"""
 WITH {_FIRST_TREE},
 steps AS (
