@@ -21,10 +21,11 @@ from tabgrove.llm.batches import (
     list_array,
     map_batches,
     offsets_of,
+    owners_of,
     per_worker,
     slices,
 )
-from tabgrove.llm.corpus import ids_and_texts
+from tabgrove.llm.corpus import ids_and_texts, whole_text
 from tabgrove.llm.normalising import Normaliser
 from tabgrove.llm.piece_merging import PieceMerger
 from tabgrove.llm.piece_model import Piece, PieceKind, PieceModel, read_piece_model
@@ -55,6 +56,28 @@ def encode_with_offsets(documents: DataFrame, model_file: str) -> DataFrame:
     return map_batches(ids_and_texts(documents), encode, "doc_id long, ids array<int>, bounds array<int>")
 
 
+def encode_with_marks(documents: DataFrame, model_file: str, spans: Column) -> DataFrame:
+    """Like `encode_with_offsets`, with a flag in `marked` for each piece that one of the row's `spans` touches.
+
+    `spans` lists structs with a `start` and an exclusive `end` in code points, as the secret scan
+    gives them, so `marked` is a mask that keeps such passages out of a training loss. A covered
+    character marks all its pieces. Spans may overlap and come in any order. Null and empty ones
+    mark nothing, and neither does what lies outside the text. There is no shuffle.
+    """
+    model = read_piece_model(model_file)
+    encoder = per_worker(documents.sparkSession, lambda: OffsetEncoder(model))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            ids, bounds = encoder()(batch["text"])
+            marked = _touched(bounds, *_covered_bytes(batch["text"], batch["spans"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "bounds": bounds, "marked": marked})
+
+    filled = F.filter(spans, lambda span: span["start"] < span["end"]).alias("spans")
+    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), filled)
+    return map_batches(rows, encode, "doc_id long, ids array<int>, bounds array<int>, marked array<boolean>")
+
+
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """All rows and columns, with the `text` that the `ids` spell; it replaces a column of that name.
 
@@ -141,6 +164,29 @@ class PieceDecoder:
         return _as_text(binary_array(data, piece_offsets[offsets]))
 
 
+def _covered_bytes(texts: pa.Array, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte of all texts in a row lies in a span of code points, and the offsets of the texts."""
+    data, offsets = bytes_of(texts)
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    firsts, owners = np.searchsorted(characters, offsets), pc.list_parent_indices(spans).to_numpy()
+    opened, lengths = np.zeros(len(data) + 1, np.int32), np.diff(firsts)[owners]
+    for edge, change in (("start", 1), ("end", -1)):
+        places = spans.flatten().field(edge).to_numpy().clip(0, lengths)
+        np.add.at(opened, characters[firsts[owners] + places], change)
+    return opened[:-1].cumsum() > 0, offsets
+
+
+def _touched(bounds: pa.ListArray, is_covered: np.ndarray, text_offsets: np.ndarray) -> pa.ListArray:
+    """Whether each piece has a covered byte. One without bytes stands for the character that follows."""
+    offsets = bounds.offsets.to_numpy()
+    owners = owners_of(offsets)
+    places = bounds.values.to_numpy() + text_offsets[owners]
+    pieces = np.flatnonzero(owners[:-1] == owners[1:])
+    starts, covered_before = places[pieces], offsets_of(is_covered)
+    stops = np.minimum(np.maximum(places[pieces + 1], starts + 1), text_offsets[owners[pieces] + 1])
+    return list_array(covered_before[stops] > covered_before[starts], offsets - np.arange(len(offsets)))
+
+
 def _continues_character(piece: Piece) -> bool:
     return piece.kind == PieceKind.BYTE and piece.text[3] in "89AB"
 
