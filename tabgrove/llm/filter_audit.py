@@ -10,7 +10,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrove.llm.corpus import whole_text
@@ -69,7 +69,11 @@ class PackedCounters:
 
 
 def audit_filters(
-    rows: DataFrame, failures: Mapping[str, Column], part: Column, losses: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    failures: Mapping[str, Column],
+    part: Column,
+    losses: Mapping[str, Column] | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """One row for each `part`, `filter_order` and `step` from 1, with counts of the part's rows.
 
@@ -81,6 +85,9 @@ def audit_filters(
     - `shapley` sums its `removed` over all orders; divided by their number, it is its Shapley value;
     - each column named in `losses` counts the removed rows that meet its condition.
 
+    With a whole number as `weight`, such as a row's words or tokens, the report counts those in place
+    of rows. A null weight is 0, and a negative one fails the job.
+
     A null condition is not met, and a null part is the empty string. Every row counts, repeated or
     not. An empty table has no parts and gives no rows. Rows are counted by mask before the shuffle,
     so a part of any size reaches its task as one row per mask.
@@ -101,11 +108,28 @@ def audit_filters(
         return pa.table(columns | dict(zip(lanes, counters.unpack(total), strict=True)))
 
     mask = _as_bits([*failures.values(), *losses.values()]).alias("mask")
-    masks = rows.select(F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask).groupBy("part", "mask").count()
+    amount = F.lit(1) if weight is None else _checked_weight(weight)
+    masked = rows.select(F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask, amount.alias("amount"))
+    masks = masked.groupBy("part", "mask").agg(F.sum("amount").alias("count"))
     schema = "part string, filter_order string, step int, " + ", ".join(f"`{name}` long" for name in lanes)
     return masks.groupBy("part").applyInArrow(report, schema)
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each `part` and `filter_order` of an audit, its `cost`, and its `rank` from 1 for the cheapest.
+
+    All orders keep the same rows, but a filter is paid only for those that reach it. `costs` has each
+    filter's price for a row, or for a unit of the audit's weight; a filter without one is free.
+    Equal costs go by the spelling of the order.
+    """
+    letter = F.substr("filter_order", "step", F.lit(1))
+    reached = {name: F.sum(F.when(letter == name, F.col("kept") + F.col("removed")).otherwise(0)) for name in costs}
+    cost = sum((reached[name] * float(price) for name, price in costs.items()), F.lit(0.0))
+    # A part has at most 5,040 orders.
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return audit.groupBy("part", "filter_order").agg(cost.alias("cost")).withColumn("rank", rank)
+
+
 def quality_signals(documents: DataFrame, part: Column) -> DataFrame:
     """For each row, `doc_id`, `part` and what common filters look at in its whole text.
 
@@ -140,5 +164,11 @@ def with_judgements(rows: DataFrame, labels: DataFrame, names: Sequence[str]) ->
     return rows.drop(*names).join(flags.hint("merge"), "doc_id", "left").fillna(False, list(names))
 
 
+def _checked_weight(weight: Column) -> Column:
+    """A negative weight would borrow from the next field of a packed sum."""
+    refusal = F.raise_error(F.lit("Weights must not be negative."))
+    return F.when(weight < 0, refusal).otherwise(F.coalesce(weight.cast("long"), F.lit(0)))
+
+
 def _as_bits(conditions: Sequence[Column]) -> Column:
     return sum((F.when(holds, 1 << bit).otherwise(0).cast("long") for bit, holds in enumerate(conditions)), F.lit(0))
