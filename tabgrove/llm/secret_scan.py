@@ -151,15 +151,16 @@ def _one_of(options: Column, draw: Column) -> Column:
     return F.get(options, F.pmod(draw, F.greatest(F.size(options), F.lit(1))).cast("int"))
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, with_names: bool = False) -> Column:
     """The secrets of a text as an array of (`kind`, `start`, `end`), by start and then in the order of KINDS.
 
-    An `assign` span is the assigned value, without its name. Spans of one kind never overlap, but
-    those of different kinds may. A `random` span that a pattern has found as well is left out.
+    An `assign` span is the assigned value, or `with_names` the whole assignment from its name on.
+    Spans of one kind never overlap, but those of different kinds may. A `random` span is left out if
+    a pattern's span starts with it and covers it.
     """
     candidate = f"(?<![{_KEY_CHARACTERS}])[{_KEY_CHARACTERS}]{{{model.min_length},}}"
     by_pattern = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, group=2, wanted=lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH),
+        _spans(text, "assign", _ASSIGNMENT, 2, lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH, with_names),
         _spans(text, "access", _ACCESS_KEY),
         _spans(text, "hex", _HEX_STRING),
     )
@@ -181,14 +182,14 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return _once(F.sort_array(F.concat(by_pattern, by_model)), listed)
 
 
-def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: RandomnessModel, with_names: bool = False) -> DataFrame:
     """`doc_id` and `spans` for each row, also one with a null or repeated id. No shuffle.
 
     A null or empty text has none, and one of any length is scanned whole. Other columns are ignored,
     and an empty table gives no rows.
     """
     texts = ids_and_texts(documents)
-    return texts.select("doc_id", secret_spans(F.col("text"), model).alias("spans"))
+    return texts.select("doc_id", secret_spans(F.col("text"), model, with_names).alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel, marker: str = "<SECRET>") -> DataFrame:
@@ -207,9 +208,14 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, marker: str = "
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, group: int = 0, wanted: Callable[[Column], Column] = lambda _: F.lit(True)
+    text: Column,
+    kind: str,
+    pattern: str,
+    group: int = 0,
+    wanted: Callable[[Column], Column] = lambda _: F.lit(True),
+    whole_match: bool = False,
 ) -> Column:
-    """(start, rank of the kind, end) of the wanted values; a value is a group that ends its match.
+    """(start, rank of the kind, end) of the wanted values, or of their whole matches. A value ends its match.
 
     No built-in gives the positions of all matches, so they are the running total of the lengths of
     the matches and of the gaps between them.
@@ -219,14 +225,15 @@ def _spans(
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = _running(F.slice(strides, 1, F.size(values)), lambda before, stride: before + stride)
+        lengths = F.zip_with(
+            values, matches, lambda value, match: F.when(wanted(value), F.length(match if whole_match else value))
+        )
+        rank = F.lit(KINDS.index(kind)).alias("rank")
         spans = F.zip_with(
-            values,
+            lengths,
             ends,
-            lambda value, end: F.when(
-                wanted(value),
-                F.struct(
-                    (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end")
-                ),
+            lambda length, end: F.when(
+                length.isNotNull(), F.struct((end - length).alias("start"), rank, end.alias("end"))
             ),
         )
         none = F.array().cast("array<struct<start: int, rank: int, end: int>>")

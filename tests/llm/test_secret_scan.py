@@ -30,7 +30,7 @@ PIECES = [
 
 def pattern_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -61,6 +61,14 @@ def test_patterns_match_a_plain_search(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas|Exchange", corpora.plan_of(report))
 
 
+def test_the_report_spans_a_whole_assignment_and_the_scan_its_value(spark, model, tmp_path):
+    rows = [(1, f'🙂 token = "{HEX}" secret=short')]
+    [report] = queries.secret_report(spark, corpora.write_folder(tmp_path, rows)).collect()
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    [scanned] = secret_scan.scan_secrets(corpora.documents(spark, rows), model).collect()
+    assert list(map(tuple, scanned.spans)) == [("assign", 11, 43), ("hex", 11, 43)]
+
+
 def test_log_ratio_is_that_of_two_markov_chains(spark):
     samples = [("abab", True), ("aab", False), ("a b", None), (None, True), ("", False)]
     model = secret_scan.fit_randomness(spark.createDataFrame(samples, "sample string, is_random boolean"))
