@@ -10,6 +10,7 @@ Either way the tree is the same.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from tabgrove.models.histograms import (
     ROWS,
     Layout,
     SplitRules,
+    by_nodes,
     contenders,
     histogram_of,
     in_pieces,
@@ -32,8 +34,12 @@ from tabgrove.models.histograms import (
 )
 
 # The tasks' histograms are collected only if they cannot hold more cells than this in all. Beyond
-# it they are shuffled in pieces, and merged and searched on the executors.
-MAX_COLLECTED_CELLS = 1_000_000
+# it they are shuffled in pieces, and merged and searched on the executors. A fit makes up to a
+# thousand passes, so the bound is low.
+MAX_COLLECTED_CELLS = 40_000
+
+# The most cells that a task is planned to merge when it searches whole nodes.
+_MERGED_CELLS = 500_000
 
 # A piece has one node, one feature and at most this many bins, however many values the feature has.
 PIECE_BINS = 100_000
@@ -71,12 +77,12 @@ class GrownNode:
 
 def grow(plan: TreePlan, sample: RDD) -> list[GrownNode]:
     """The nodes of the tree that `plan` makes of the blocks of a sample, ordered by number."""
-    tree, block_count = _Growth(plan, GrownNode(1)), sample.getNumPartitions()
+    tree, task_count = _Growth(plan, GrownNode(1)), sample.getNumPartitions()
     while tree.open_nodes:
         is_small = all(node.rows <= MAX_SUBTREE_ROWS for node in tree.open_nodes)
         if tree.depth > 0 and is_small and plan.max_depth - tree.depth >= _MIN_SUBTREE_LEVELS:
             return _with_subtrees(tree, sample)
-        tree.split_level(_search_level(tree, sample, block_count))
+        tree.split_level(_search_level(tree, sample, task_count))
     return tree.nodes
 
 
@@ -149,16 +155,29 @@ class _Growth:
         return float(0.0 - self.plan.rate * sums[GRADIENT] * rules.unit / damped_hessian), int(sums[ROWS])
 
 
-def _search_level(tree: _Growth, sample: RDD, block_count: int) -> list[np.ndarray]:
+def _search_level(tree: _Growth, sample: RDD, task_count: int) -> list[np.ndarray]:
     """One pass over the sample, giving the best splits of every open node that has rows."""
     layout, locate, (measure, search) = tree.plan.layout, tree.locator(), tree.level_work()
-    partial_histograms = sample.map(lambda block: measure(block, locate(block)))
-    if block_count * len(tree.open_nodes) * layout.starts[-1] <= MAX_COLLECTED_CELLS:
-        parts = [part for part in partial_histograms.collect() if part.size]
+
+    def summed(blocks: Iterable[dict]) -> Iterator[np.ndarray]:
+        total = np.empty((4, 0), np.int64)
+        for block in blocks:
+            total = merge(total, measure(block, locate(block)))
+        if total.size:
+            yield total
+
+    partial_histograms, node_count = sample.mapPartitions(summed), len(tree.open_nodes)
+    cells = task_count * node_count * int(layout.starts[-1])
+    if cells <= MAX_COLLECTED_CELLS:
+        parts = partial_histograms.collect()
         return [search(merge(*parts))] if parts else []
+    if layout.starts[-1] <= PIECE_BINS:
+        n_pieces = min(ceil(cells / _MERGED_CELLS), node_count)
+        pieces = partial_histograms.flatMap(partial(by_nodes, layout=layout, nodes_each=ceil(node_count / n_pieces)))
+        return pieces.reduceByKey(merge, n_pieces, int).map(lambda piece: search(piece[1])).collect()
     pieces = partial_histograms.flatMap(partial(in_pieces, layout=layout, piece_bins=PIECE_BINS))
     ranges = layout.sizes // PIECE_BINS + 1
-    merged = pieces.reduceByKey(merge, min(block_count, len(tree.open_nodes) * int(ranges.sum())))
+    merged = pieces.reduceByKey(merge, min(task_count, node_count * int(ranges.sum())))
     around = {}
     if ranges.max() > 1:
         # Three sums for each piece; the search below reads the same shuffle files again.

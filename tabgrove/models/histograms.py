@@ -138,8 +138,15 @@ def merge(*histograms: np.ndarray) -> np.ndarray:
     return _sum_by_cell(joined[0], joined[1:])
 
 
+def by_nodes(histogram: np.ndarray, layout: Layout, nodes_each: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A merged histogram in numbered pieces, each for a range of `nodes_each` nodes."""
+    pieces = histogram[0] // (layout.starts[-1] * nodes_each)
+    firsts = _run_starts(pieces)
+    return zip(pieces[firsts].tolist(), np.split(histogram, firsts[1:], axis=1))
+
+
 def in_pieces(histogram: np.ndarray, layout: Layout, piece_bins: int) -> Iterator[tuple[tuple, np.ndarray]]:
-    """The result of `histogram_of` by node, feature and range of bins. The missing bin is range -1."""
+    """A histogram by node, feature and range of bins. The missing bin is range -1."""
     node, feature, bin_no = _locate(histogram[0], layout)
     is_apart = (bin_no == layout.sizes[feature]) & (layout.sizes[feature] >= piece_bins)
     keys = np.stack([node, feature, np.where(is_apart, -1, bin_no // piece_bins)], axis=1)
