@@ -7,7 +7,7 @@ from a checkpoint in the shared folder that is at most `CHECKPOINT_EVERY` steps
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 from operator import add
@@ -21,40 +21,65 @@ from tabgrove.runtime import shared_folder
 
 Block = dict[str, np.ndarray]
 
-MAX_BLOCK_ROWS = 1_000_000
+# A task works on one block at a time, so its memory is a multiple of these however many blocks it has.
+MAX_BLOCK_ROWS = 100_000
+MAX_BLOCK_BYTES = 16 * 2**20
+BLOCKS_PER_TASK = 20
 CHECKPOINT_EVERY = 20
 
 # On blocks this small, redoing a few steps is quicker than storing each step's result.
 _SMALL_BLOCK_ROWS = 30_000
 _CACHE_SMALL_BLOCKS_EVERY = 5
 
-# Up to this many blocks, their sums are added in one step instead of through a shuffle.
-_DIRECT_SUM_BLOCKS = 64
+# Up to this many tasks, their sums are added in one step instead of through a shuffle.
+_DIRECT_SUM_TASKS = 64
 
 
-def block_count(rows: int, cores: int, visits: int = 1) -> int:
-    """Two blocks to one for each core while they are small, then full ones. A pass `visits` each row so often."""
-    return max(min(2 + rows * visits // _SMALL_BLOCK_ROWS, cores), ceil(rows / MAX_BLOCK_ROWS))
+def task_count(rows: int, cores: int, visits: int = 1) -> int:
+    """Two tasks to one for each core while they are small, then waves of full ones.
+
+    A pass `visits` each row so often.
+    """
+    full = ceil(rows / (MAX_BLOCK_ROWS * BLOCKS_PER_TASK))
+    if full > cores:
+        return ceil(full / cores) * cores
+    return max(min(2 + rows * visits // _SMALL_BLOCK_ROWS, cores), full)
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in order, as tables of at most `max_rows` rows and about `max_bytes` bytes."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            part, batch = batch.slice(0, max_rows - rows), batch.slice(min(max_rows - rows, len(batch)))
+            held.append(part)
+            rows, size = rows + len(part), size + part.nbytes
+            if rows == max_rows or size >= max_bytes:
+                yield pa.Table.from_batches(held)
+                held, rows, size = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 @contextmanager
 def packed(
     distinct_rows: DataFrame, row_count: int, key: Sequence[str], pack: Callable[[pa.Table], Block], visits: int = 1
 ) -> Iterator[RDD]:
-    """The rows as cached blocks.
+    """The rows as cached blocks, of which a partition may hold several.
 
-    Rows are dealt out and ordered by their unique `key`, so the blocks are of even size and the
-    same on every run.
+    Rows are dealt out and ordered by their unique `key`, so the partitions are of even size and
+    the same on every run.
     """
+    limits = MAX_BLOCK_ROWS, MAX_BLOCK_BYTES
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield pa.record_batch({"block": [pickle.dumps(pack(pa.Table.from_batches(batches)))]})
+        for rows in in_blocks(batches, *limits):
+            yield pa.record_batch({"block": [pickle.dumps(pack(rows))]})
 
     spark = distinct_rows.sparkSession
     shared_folder(spark)
     blocks = (
-        distinct_rows.repartition(block_count(row_count, spark.sparkContext.defaultParallelism, visits), *key)
+        distinct_rows.repartition(task_count(row_count, spark.sparkContext.defaultParallelism, visits), *key)
         .sortWithinPartitions(*key)
         .mapInArrow(pack_partition, "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))
@@ -85,8 +110,8 @@ class EvolvingBlocks:
     def __init__(self, spark: SparkSession, start: RDD, row_count: int):
         self.spark = spark
         self.current = start
-        self.block_count = start.getNumPartitions()
-        is_small = row_count <= self.block_count * _SMALL_BLOCK_ROWS
+        self.task_count = start.getNumPartitions()
+        is_small = row_count <= self.task_count * _SMALL_BLOCK_ROWS
         self._cache_every = _CACHE_SMALL_BLOCKS_EVERY if is_small else 1
         self._steps = 0
         self._cached: list[RDD] = []
@@ -106,7 +131,7 @@ class EvolvingBlocks:
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """One pass: the sum of `measure` over all blocks, of which there must be at least one."""
         sums = self.current.map(measure)
-        return sums.reduce(add) if self.block_count <= _DIRECT_SUM_BLOCKS else sums.treeReduce(add)
+        return sums.reduce(add) if self.task_count <= _DIRECT_SUM_TASKS else sums.treeReduce(add)
 
     def __enter__(self) -> "EvolvingBlocks":
         return self

@@ -164,7 +164,7 @@ def node_rows(nodes: Sequence[CodedNode], bins: SlotBins) -> list[Node]:
 class _Step:
     """One level of some trees. Their open nodes are numbered through.
 
-    What a block measures is a histogram and an addition to the nodes' totals. Only roots need that
+    What a task measures is a histogram and an addition to the nodes' totals. Only roots need that
     addition, since other nodes have their totals from the split of their parent.
     """
 
@@ -180,13 +180,21 @@ class _Step:
         tried = max(space.width if slots is None else slots.shape[1] for slots in self.slots)
         return int(self.firsts[-1]) * min(space.used_codes, tried * space.missing_bin)
 
-    def measure(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
-        columns, space, parts, totals = SparseColumns.of_block(block), self.plan.space, [], []
-        for place, amounts in enumerate(self.plan.amounts(block, [tree.tree_no for tree in self.trees])):
-            parts.append(self.histogram(place, columns, self.trees[place].locate(columns, space, amounts), amounts))
-            totals.append(amounts.sum(axis=1))
-        cells, sums = (np.concatenate(fields, axis=-1) for fields in zip(*parts))
-        return cells, sums, np.stack(totals, axis=1) if self.trees[0].levels[-1].depth == 0 else 0
+    def measure(self, blocks: Iterable[Block]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
+        """The sums over all blocks of a task, if it has any."""
+        space, parts, totals = self.plan.space, {}, np.zeros((self.plan.n_amounts, len(self.trees)), np.int64)
+        is_root = self.trees[0].levels[-1].depth == 0
+        for block in blocks:
+            columns = SparseColumns.of_block(block)
+            for place, amounts in enumerate(self.plan.amounts(block, [tree.tree_no for tree in self.trees])):
+                part = self.histogram(place, columns, self.trees[place].locate(columns, space, amounts), amounts)
+                parts[place] = merged(parts[place], part) if place in parts else part
+                if is_root:
+                    totals[:, place] += amounts.sum(axis=1)
+        if parts:
+            cells, sums = (np.concatenate(fields, axis=-1) for fields in zip(*parts.values()))
+            parts.clear()
+            yield cells, sums, totals if is_root else 0
 
     def histogram(self, place: int, columns: SparseColumns, nodes: np.ndarray, amounts: np.ndarray) -> Histogram:
         space, slots = self.plan.space, self.slots[place]
@@ -210,12 +218,12 @@ class _Step:
 
 def _search_blocks(step: _Step, blocks: RDD) -> tuple[np.ndarray, Splits]:
     """One pass, which gives the totals and the best splits of the open nodes."""
-    measured, block_count, cells = blocks.map(step.measure), blocks.getNumPartitions(), step.most_cells()
+    measured, task_count, cells = blocks.mapPartitions(step.measure), blocks.getNumPartitions(), step.most_cells()
     nothing = step.totals, Splits.none(step.totals)
-    if block_count * cells <= MAX_CELLS:
+    if task_count * cells <= MAX_CELLS:
         parts = measured.collect()
         return step.search(*_added(*parts)) if parts else nothing
-    n_pieces = max(ceil(cells / MAX_CELLS), min(block_count, blocks.context.defaultParallelism))
+    n_pieces = max(ceil(cells / MAX_CELLS), min(task_count, blocks.context.defaultParallelism))
     bits = step.plan.space.bits
 
     def deal(part: tuple) -> Iterator[tuple[int, tuple]]:
