@@ -18,6 +18,9 @@ ROW_DRAW, TREE_DRAW, LEVEL_DRAW, NODE_DRAW = range(4)
 _EXACT_VARIANCE = 100
 _CHANCE_BITS = 40
 
+# So many leading bits of a chance nearly always decide the count, which then needs no search.
+_GUIDE_BITS = 8
+
 # A slot sits out each round of a shuffle with chance 1/2, so all of them once in 65,536 times.
 _SHUFFLE_ROUNDS = 16
 
@@ -27,9 +30,12 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """A permutation of 64-bit values in which every output bit depends on every input bit."""
-    hashes = (hashes ^ (hashes >> np.uint64(30))) * _MIX_1
-    hashes = (hashes ^ (hashes >> np.uint64(27))) * _MIX_2
-    return hashes ^ (hashes >> np.uint64(31))
+    hashes = hashes ^ (hashes >> np.uint64(30))
+    hashes *= _MIX_1
+    hashes ^= hashes >> np.uint64(27)
+    hashes *= _MIX_2
+    hashes ^= hashes >> np.uint64(31)
+    return hashes
 
 
 class SlotDraw(NamedTuple):
@@ -117,16 +123,24 @@ class RowSampler:
         distinct = np.unique(tabled)
         self._large, self._table_rows = np.flatnonzero(is_large), np.searchsorted(distinct, tabled)
         self._table = self._cumulative_chances(distinct) + (np.arange(len(distinct)) << _CHANCE_BITS)[:, None]
+        lowest = np.arange(len(distinct) << _GUIDE_BITS) << _CHANCE_BITS - _GUIDE_BITS
+        fewest, most = self._searched(lowest), self._searched(lowest + 2 ** (_CHANCE_BITS - _GUIDE_BITS) - 1)
+        self._guide, self._guide_rows = np.where(fewest == most, fewest, -1), self._table_rows << _GUIDE_BITS
 
     def __call__(self, seed: Sequence[int]) -> np.ndarray:
         """How many copies of each pattern are in the sample with this seed."""
         hashes = mixed(self._keys ^ np.random.SeedSequence([*seed, ROW_DRAW]).generate_state(1, np.uint64))
-        chances = (hashes >> np.uint64(64 - _CHANCE_BITS)).view(np.int64)
-        cells = np.searchsorted(self._table.ravel(), self._table_rows << _CHANCE_BITS | chances, "right")
-        drawn = cells - self._table_rows * self._table.shape[1]
+        drawn = self._guide.take(self._guide_rows + (hashes >> np.uint64(64 - _GUIDE_BITS)).view(np.int64))
+        unsure = np.flatnonzero(drawn < 0)
+        chances = (hashes.take(unsure) >> np.uint64(64 - _CHANCE_BITS)).view(np.int64)
+        drawn[unsure] = self._searched(self._table_rows.take(unsure) << _CHANCE_BITS | chances)
         drawn[self._large] = self._nearly_normal(hashes[self._large], self._counts[self._large])
         return self._counts - drawn if self._is_complement else drawn
 
+    def _searched(self, chances: np.ndarray) -> np.ndarray:
+        """The counts at some chances, each of which has its row of the table in the bits above it."""
+        return np.searchsorted(self._table.ravel(), chances, "right") - (chances >> _CHANCE_BITS) * self._table.shape[1]
+
     def _cumulative_chances(self, counts: np.ndarray) -> np.ndarray:
         """A row for each count: the chances of drawing at most 0, 1, 2... copies, as whole numbers."""
         highest_mean, counts = counts.max(initial=0) * self._rate, counts[:, None]

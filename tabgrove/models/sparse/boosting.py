@@ -18,7 +18,7 @@ from tabgrove.models.rounds import Round, mean_losses
 from tabgrove.models.settings import BoostingSettings
 from tabgrove.models.sparse import growth
 from tabgrove.models.sparse.binning import CodeSpace
-from tabgrove.models.sparse.columns import SparseColumns, run_starts
+from tabgrove.models.sparse.columns import SparseColumns
 from tabgrove.models.sparse.table import SparseTable, sparse_table, vector_examples
 from tabgrove.models.trees import BoosterModel
 from tabgrove.roles import LABEL
@@ -122,7 +122,7 @@ def _sample(space: CodeSpace, settings: BoostingSettings, unit: float, round_no:
     sampler = RowSampler(block["keys"], block["counts"] * ~block["watched"], settings.row_share)
     stored, counts = SparseColumns.of_block(block), sampler((settings.seed, round_no))
     is_drawn, positives = counts > 0, counts * block["labels"]
-    slots = stored.codes[run_starts(stored.codes >> space.bits)] >> space.bits
+    slots = stored.slots(space)
     rows, codes = stored.entries(space, slots[_tree_draw(space.width, settings, round_no, slots).is_drawn])
     entries = np.flatnonzero(is_drawn.take(rows))
     columns = SparseColumns.of_entries((np.cumsum(is_drawn) - 1).take(rows.take(entries)), codes.take(entries))

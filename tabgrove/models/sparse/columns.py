@@ -7,6 +7,12 @@ import numpy as np
 from tabgrove.models.blocks import Block
 from tabgrove.models.sparse.binning import CodeSpace
 
+# From this many entries in an average range on, copying range by range is quicker than listing places.
+_LONG_RANGE = 200
+
+# Cells are summed in a table without a sort while there are at most this many for each entry.
+_CELLS_PER_ENTRY = 4
+
 
 class Histogram(NamedTuple):
     """A column of `sums` for each of the ascending `cells`, which are node * all codes + code.
@@ -49,18 +55,72 @@ class SparseColumns(NamedTuple):
         """The rows and codes of the entries in some ascending slots, or in all, ordered by code."""
         if slots is None:
             return self.rows, self.codes.repeat(np.diff(self.starts))
-        chosen = _ranges(*np.searchsorted(self.codes, [slots << space.bits, slots + 1 << space.bits]))
-        starts, stops = self.starts[chosen], self.starts[chosen + 1]
-        return self.rows.take(_ranges(starts, stops)), self.codes[chosen].repeat(stops - starts)
+        rows, codes, lengths = self.runs(space, slots)
+        return rows, codes.repeat(lengths)
+
+    def slots(self, space: CodeSpace) -> np.ndarray:
+        """The ascending slots that have entries."""
+        slots = self.codes >> space.bits
+        return slots[run_starts(slots)]
+
+    def runs(self, space: CodeSpace, slots: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like `entries`, but with each code only once, and then with the number of its entries."""
+        if slots is None:
+            return self.rows.astype(np.intp), self.codes, np.diff(self.starts)
+        firsts, ends = np.searchsorted(self.codes, [slots << space.bits, slots + 1 << space.bits])
+        chosen, starts, stops = _ranges(firsts, ends), self.starts[firsts], self.starts[ends]
+        if (stops - starts).sum() > _LONG_RANGE * len(slots):
+            rows = np.concatenate([self.rows[a:b] for a, b in zip(starts.tolist(), stops.tolist())], dtype=np.intp)
+        else:
+            rows = self.rows.take(_ranges(starts, stops)).astype(np.intp)
+        return rows, self.codes[chosen], self.starts[chosen + 1] - self.starts[chosen]
+
+    def bins(self, space: CodeSpace, slots: np.ndarray, row_count: int) -> np.ndarray:
+        """Every row's bin in each of some ascending slots, with a line for each slot."""
+        bins = np.full((len(slots), row_count), space.empty_bin, np.min_scalar_type(space.missing_bin))
+        rows, codes, lengths = self.runs(space, slots)
+        rows += (np.searchsorted(slots, codes >> space.bits) * row_count).repeat(lengths)
+        bins.reshape(-1)[rows] = space.bins(codes).astype(bins.dtype).repeat(lengths)
+        return bins
 
     def histogram(
-        self, space: CodeSpace, nodes: np.ndarray, amounts: np.ndarray, slots: np.ndarray | None
+        self,
+        space: CodeSpace,
+        nodes: np.ndarray,
+        amounts: np.ndarray,
+        slots: np.ndarray | None,
+        tried: np.ndarray | None = None,
     ) -> Histogram:
-        """The rows' `amounts`, summed by node and by code within `slots`. A row whose node is -1 is left out."""
-        rows, codes = self.entries(space, slots)
-        order = order_by_node(nodes.take(rows))
-        rows = rows.take(order)
-        return _summed(nodes.take(rows) * space.size + codes.take(order), amounts.take(rows, axis=1))
+        """The rows' `amounts`, summed by node and by code within `slots`. A row whose node is -1 is left out.
+
+        With `tried`, which has a line for each node and a column for each of `slots`, so are the other pairs.
+        """
+        rows, codes, lengths = self.runs(space, slots)
+        count, lines = len(codes), int(nodes.max(initial=0)) + 2
+        if tried is not None:
+            columns = np.searchsorted(slots, codes >> space.bits)
+        if count * lines > _CELLS_PER_ENTRY * len(rows) or not count:
+            order = order_by_node(nodes.take(rows))
+            rows, places = rows.take(order), np.arange(count).repeat(lengths).take(order)
+            histogram = _summed(nodes.take(rows) * count + places, amounts.take(rows, axis=1))
+            if tried is not None:
+                histogram = histogram.where(tried[histogram.cells // count, columns[histogram.cells % count]])
+        else:
+            # The table's first line takes the rows that are in no node.
+            cells = ((nodes + 1) * count).take(rows)
+            cells += np.arange(count).repeat(lengths)
+            if tried is not None:
+                is_wanted = np.concatenate([np.zeros((1, count), np.bool_), tried[: lines - 1, columns]])
+                wanted = np.flatnonzero(is_wanted.ravel().take(cells))
+                rows, cells = rows.take(wanted), cells.take(wanted)
+            table = np.zeros((len(amounts), lines * count), np.int64)
+            # An unpickled array has a dtype object of its own, with which `add.at` is 20 times slower.
+            for sums, amount in zip(table, amounts):
+                np.add.at(sums, cells, amount.take(rows).view(np.int64))
+            filled = np.flatnonzero(table[-1, count:])
+            histogram = Histogram(filled, table[:, count:].take(filled, axis=1))
+        at, places = np.divmod(histogram.cells, count or 1)
+        return histogram._replace(cells=at * space.size + codes.take(places))
 
 
 def merged(*histograms: Histogram) -> Histogram:

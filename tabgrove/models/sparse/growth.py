@@ -32,6 +32,9 @@ _DIRECT_PIECES = 64
 MAX_SUBTREE_ROWS = 100_000
 _MIN_SUBTREE_LEVELS = 3
 
+# Up to this many pairs of a row and a tested slot, a block's bins are laid out in full to walk a tree.
+MAX_LAID_OUT_BINS = 50_000_000
+
 
 class GrowthPlan(NamedTuple):
     """All that decides trees besides the rows.
@@ -115,18 +118,40 @@ class GrownTree(NamedTuple):
 
     def locate(self, columns: SparseColumns, space: CodeSpace, amounts: np.ndarray) -> np.ndarray:
         """The place of each row among the open nodes; -1 if it is in none, or not in the sample."""
-        nodes = np.where(amounts[-1] > 0, 0, -1)
-        for level in self.levels[:-1]:
-            nodes = level.descend(columns, space, nodes)
-        return nodes
+        earlier = sum(len(level.node_nos) for level in self.levels[:-1])
+        places = self._reached(columns, amounts.shape[1], space) + 1 - earlier
+        return np.maximum(places, 0) * (amounts[-1] > 0) - 1
 
     def answers(self, columns: SparseColumns, row_count: int, space: CodeSpace, criterion: Criterion) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        nodes, answers = np.zeros(row_count, np.int64), np.zeros(row_count)
-        for level in self.levels:
-            answers += np.append(np.where(level.splits.is_made, 0, criterion.value(level.totals)), 0).take(nodes)
-            nodes = level.descend(columns, space, nodes)
-        return answers
+        values = np.concatenate([criterion.value(level.totals) for level in self.levels])
+        return values.take(self._reached(columns, row_count, space))
+
+    def _reached(self, columns: SparseColumns, row_count: int, space: CodeSpace) -> np.ndarray:
+        """Where each row's walk ends, with the nodes of all levels numbered through."""
+        fields = zip(*((level.splits.is_made, level.splits.code, level.splits.missing_left) for level in self.levels))
+        made, codes, missing_left = map(np.concatenate, fields)
+        slots, at = np.unique(codes[made] >> space.bits), np.zeros(row_count, np.intp)
+        if not len(slots):
+            return at
+        if len(slots) * row_count > MAX_LAID_OUT_BINS:
+            nodes, first = at, 0
+            for level in self.levels:
+                at, first = np.where(nodes >= 0, first + nodes, at), first + len(level.node_nos)
+                nodes = level.descend(columns, space, nodes)
+            return at
+        bins, rows = columns.bins(space, slots, row_count), np.arange(row_count)
+        offsets = np.where(made, np.searchsorted(slots, codes >> space.bits), 0) * row_count
+        # Bins above `low` and up to `high` go right. A leaf has none such, and is its own left child.
+        low = space.bins(codes).astype(bins.dtype)
+        high = np.where(made, space.missing_bin - missing_left, 0).astype(bins.dtype)
+        left_child = np.where(made, 2 * np.cumsum(made) - 1, np.arange(len(made)))
+        tested = bins[np.searchsorted(slots, codes[0] >> space.bits)]
+        at = 1 + ((tested > low[0]) & (tested <= high[0]))
+        for _ in self.levels[2:]:
+            tested = bins.take(offsets.take(at) + rows)
+            at = left_child.take(at) + ((tested > low.take(at)) & (tested <= high.take(at)))
+        return at
 
     def coded_nodes(self, criterion: Criterion) -> list[CodedNode]:
         """The nodes by ascending number."""
@@ -197,14 +222,21 @@ class _Step:
             yield cells, sums, totals if is_root else 0
 
     def histogram(self, place: int, columns: SparseColumns, nodes: np.ndarray, amounts: np.ndarray) -> Histogram:
-        space, slots = self.plan.space, self.slots[place]
-        histogram = columns.histogram(space, nodes, amounts, None if slots is None else np.unique(slots))
-        if slots is not None and len(slots) > 1:
-            allowed = np.arange(len(slots))[:, None] * space.width + slots
-            histogram = histogram.where(np.isin(histogram.cells >> space.bits, allowed))
-        if self.plan.admits and len(histogram.cells):
-            tree, (at, held) = self.trees[place], np.divmod(histogram.cells >> space.bits, space.width)
-            histogram = histogram.where(self.plan.admits(tree.tree_no, tree.levels[-1].node_nos[at], held))
+        space, tree, admits = self.plan.space, self.trees[place], self.plan.admits
+        node_nos, slots, tried = tree.levels[-1].node_nos, None, None
+        if (listed := self.slots[place]) is not None:
+            slots, places = np.unique(listed, return_inverse=True)
+            tried = np.zeros((len(node_nos), len(slots)), np.bool_)
+            tried[np.arange(len(node_nos))[:, None], places.reshape(listed.shape)] = True
+        elif admits and 0 < len(node_nos) * len(stored := columns.slots(space)) <= len(columns.rows):
+            # Asking about every pair beforehand is then cheaper than summing entries that no node tries.
+            tried = admits(tree.tree_no, node_nos.repeat(len(stored)), np.tile(stored, len(node_nos)))
+            tried, admits = tried.reshape(len(node_nos), -1), None
+            slots, tried = stored[tried.any(axis=0)], tried[:, tried.any(axis=0)]
+        histogram = columns.histogram(space, nodes, amounts, slots, tried)
+        if admits and len(histogram.cells):
+            at, held = np.divmod(histogram.cells >> space.bits, space.width)
+            histogram = histogram.where(admits(tree.tree_no, node_nos[at], held))
         return histogram._replace(cells=histogram.cells + self.firsts[place] * space.size)
 
     def search(self, cells: np.ndarray, sums: np.ndarray, added: np.ndarray | int = 0) -> tuple[np.ndarray, Splits]:
