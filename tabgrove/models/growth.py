@@ -2,12 +2,13 @@
 
 Each level is one pass: every task sums its part of the sample by node and bin, and only those
 histograms leave it. Once every open node holds few rows, further passes would be all overhead. The
-rows are then shuffled by node, and each node's subtree is finished by a task of its own, as in
+rows are then shuffled by node, and each node's subtree is finished within one task, as in
 Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce", VLDB 2009.
 Either way the tree is the same.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -47,6 +48,10 @@ PIECE_BINS = 100_000
 # The most rows that a task is given to finish a subtree: a few megabytes.
 MAX_SUBTREE_ROWS = 100_000
 
+# The rows of all subtrees that a task is planned to hold, and what a subtree costs besides its rows.
+_TASK_ROWS = 200_000
+_SUBTREE_OVERHEAD_ROWS = 10_000
+
 # The shuffle costs as much as two passes, so it pays only with more levels than that to go.
 _MIN_SUBTREE_LEVELS = 3
 
@@ -86,6 +91,28 @@ def grow(plan: TreePlan, sample: RDD) -> list[GrownNode]:
     return tree.nodes
 
 
+def finished_in_tasks[T](pieces: RDD, sizes: Sequence[float], finish: Callable[[int, list], T]) -> list[T]:
+    """`finish(node, its pieces)` for each node that has pieces, in order of the nodes, given their `sizes` in rows.
+
+    Starting a task takes longer than a small subtree does, so the nodes share a few evenly loaded tasks.
+    """
+    wanted = max(pieces.context.defaultParallelism, ceil(sum(sizes) / _TASK_ROWS))
+    loads, task_of = np.zeros(min(wanted, len(sizes))), {}
+    for node in np.argsort(sizes)[::-1].tolist():
+        task_of[node] = int(loads.argmin())
+        loads[task_of[node]] += sizes[node] + _SUBTREE_OVERHEAD_ROWS
+
+    def finish_all(dealt: Iterable[tuple[int, object]]) -> Iterator[tuple[int, T]]:
+        by_node = defaultdict(list)
+        for node, piece in dealt:
+            by_node[node].append(piece)
+        for node in list(by_node):
+            yield node, finish(node, by_node.pop(node))
+
+    finished = pieces.partitionBy(len(loads), task_of.get).mapPartitions(finish_all).collectAsMap()
+    return [finished[node] for node in sorted(finished)]
+
+
 def routing_table(nodes: list[GrownNode], layout: Layout) -> np.ndarray:
     """Nodes ordered by number, in the form that `histograms.route` takes."""
     index_of = {node.node_no: index for index, node in enumerate(nodes)}
@@ -187,7 +214,7 @@ def _search_level(tree: _Growth, sample: RDD, task_count: int) -> list[np.ndarra
 
 
 def _with_subtrees(tree: _Growth, sample: RDD) -> list[GrownNode]:
-    """Shuffle the rows of the open nodes to one task each, and let those grow the rest."""
+    """Shuffle the rows of each open node to one task, and let the tasks grow the rest."""
     plan, roots, locate = tree.plan, tree.open_nodes, tree.locator()
 
     def deal(block: dict) -> Iterator[tuple[int, dict]]:
@@ -198,8 +225,7 @@ def _with_subtrees(tree: _Growth, sample: RDD) -> list[GrownNode]:
             if len(rows):
                 yield position, {name: values.take(rows, axis=1) for name, values in block.items()}
 
-    def finish(position: int, pieces: Iterable[tuple[int, dict]]) -> Iterator[list[GrownNode]]:
-        pieces = [piece for _, piece in pieces]
+    def finish(position: int, pieces: list[dict]) -> list[GrownNode]:
         rows = {name: np.concatenate([piece[name] for piece in pieces], axis=1) for name in pieces[0]}
         subtree, at = _Growth(plan, roots[position]), np.zeros(rows["bins"].shape[1], np.intp)
         while subtree.open_nodes:
@@ -207,8 +233,8 @@ def _with_subtrees(tree: _Growth, sample: RDD) -> list[GrownNode]:
             first_open = len(subtree.nodes) - len(subtree.open_nodes)
             subtree.split_level([search(merge(measure(rows, at - first_open)))])
             at = route(routing_table(subtree.nodes, plan.layout), 1, rows["bins"], at)
-        yield subtree.nodes
+        return subtree.nodes
 
-    subtrees = sample.flatMap(deal).partitionBy(len(roots), int).mapPartitionsWithIndex(finish).collect()
+    subtrees = finished_in_tasks(sample.flatMap(deal), [root.rows for root in roots], finish)
     above = tree.nodes[: -len(roots)]
     return sorted([*above, *(node for nodes in subtrees for node in nodes)], key=lambda node: node.node_no)

@@ -39,3 +39,17 @@ def test_the_histograms_of_deep_levels_stay_on_the_executors(spark, monkeypatch)
     assert len(nodes) > 400 and sum(sizes) < 2_500_000
     monkeypatch.setattr(growth, "MAX_COLLECTED_CELLS", 10**9)
     assert growth.grow(plan, sample) == nodes
+
+
+def test_many_small_subtrees_share_a_few_tasks(spark, monkeypatch):
+    plan, sample = noise(spark, max_depth=9)
+    expected, counts, partition_by = growth.grow(plan, sample), [], RDD.partitionBy
+
+    def counted(rdd, count, *others):
+        counts.append(count)
+        return partition_by(rdd, count, *others)
+
+    monkeypatch.setattr(growth, "MAX_SUBTREE_ROWS", 2_500)
+    monkeypatch.setattr(RDD, "partitionBy", counted)
+    assert growth.grow(plan, sample) == expected
+    assert max(counts) <= spark.sparkContext.defaultParallelism
