@@ -2,8 +2,8 @@
 
 Every task sums its own rows, and only histograms leave it. Small ones are collected. Larger ones
 are dealt out by node and slot, and merged and searched on the executors, so no process ever holds
-all slots of a long vector. A lone tree whose open nodes have become small is finished by one task
-for each of them. The trees are the same in every case.
+all slots of a long vector. A lone tree whose open nodes have become small has each of them
+finished within one task. The trees are the same in every case.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +16,7 @@ from pyspark import RDD
 
 from tabgrove.models.blocks import Block
 from tabgrove.models.draws import mixed
+from tabgrove.models.growth import MAX_COLLECTED_CELLS, finished_in_tasks
 from tabgrove.models.nodes import Node
 from tabgrove.models.slots import slot_name
 from tabgrove.models.sparse.binning import CodeSpace, SlotBins
@@ -171,7 +172,7 @@ def grow(plan: GrowthPlan, blocks: RDD, tree_nos: Sequence[int], row_weight: flo
         last = growing[0].levels[-1]
         pays = len(trees) == 1 and 0 < last.depth <= plan.max_depth - _MIN_SUBTREE_LEVELS
         if pays and last.totals[-1].max() * row_weight <= MAX_SUBTREE_ROWS:
-            return [_with_subtrees(plan, blocks, trees[0])]
+            return [_with_subtrees(plan, blocks, trees[0], row_weight)]
         step = _Step(plan, growing)
         step.settle(*_search_blocks(step, blocks))
     return trees
@@ -252,7 +253,7 @@ def _search_blocks(step: _Step, blocks: RDD) -> tuple[np.ndarray, Splits]:
     """One pass, which gives the totals and the best splits of the open nodes."""
     measured, task_count, cells = blocks.mapPartitions(step.measure), blocks.getNumPartitions(), step.most_cells()
     nothing = step.totals, Splits.none(step.totals)
-    if task_count * cells <= MAX_CELLS:
+    if task_count * cells <= min(MAX_CELLS, MAX_COLLECTED_CELLS * len(step.trees)):
         parts = measured.collect()
         return step.search(*_added(*parts)) if parts else nothing
     n_pieces = max(ceil(cells / MAX_CELLS), min(task_count, blocks.context.defaultParallelism))
@@ -281,8 +282,8 @@ def _places_by_node(nodes: np.ndarray, count: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(nodes.take(order), np.arange(1, count)))
 
 
-def _with_subtrees(plan: GrowthPlan, blocks: RDD, tree: GrownTree) -> GrownTree:
-    """Shuffle the rows of the open nodes to one task each, and let those grow the rest."""
+def _with_subtrees(plan: GrowthPlan, blocks: RDD, tree: GrownTree, row_weight: float) -> GrownTree:
+    """Shuffle the rows of each open node to one task, and let the tasks grow the rest."""
     space, roots = plan.space, tree.levels[-1]
     count = len(roots.node_nos)
 
@@ -295,8 +296,8 @@ def _with_subtrees(plan: GrowthPlan, blocks: RDD, tree: GrownTree) -> GrownTree:
             renumbered[members] = np.arange(len(members))
             yield node, (renumbered.take(rows.take(entries)), codes.take(entries), amounts.take(members, axis=1))
 
-    def finish(node: int, pieces: Iterable[tuple[int, tuple]]) -> Iterator[list[tuple]]:
-        rows, codes, amounts = zip(*(piece for _, piece in pieces))
+    def finish(node: int, pieces: list[tuple]) -> list[tuple]:
+        rows, codes, amounts = zip(*pieces)
         shifts = np.cumsum([0, *(part.shape[1] for part in amounts)])
         rows, codes = np.concatenate([part + shift for part, shift in zip(rows, shifts)]), np.concatenate(codes)
         order, amounts = np.argsort(codes, kind="stable"), np.concatenate(amounts, axis=1)
@@ -307,9 +308,9 @@ def _with_subtrees(plan: GrowthPlan, blocks: RDD, tree: GrownTree) -> GrownTree:
             step = _Step(plan, [subtree])
             step.settle(*step.search(*step.histogram(0, columns, nodes, amounts)))
             nodes = subtree.levels[-2].descend(columns, space, nodes)
-        yield [(level.node_nos, level.totals, *level.splits) for level in subtree.levels]
+        return [(level.node_nos, level.totals, *level.splits) for level in subtree.levels]
 
-    subtrees = blocks.flatMap(deal).partitionBy(count, int).mapPartitionsWithIndex(finish).collect()
+    subtrees = finished_in_tasks(blocks.flatMap(deal), (roots.totals[-1] * row_weight).tolist(), finish)
     levels = tree.levels[:-1]
     for depth in range(max(map(len, subtrees))):
         side_by_side = zip(*(subtree[depth] for subtree in subtrees if depth < len(subtree)))
