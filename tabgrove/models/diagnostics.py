@@ -1,7 +1,7 @@
 """Looking into a trained model on labelled rows."""
 
-from collections import ChainMap
-from collections.abc import Container, Iterator, Mapping, Sequence
+from collections.abc import Collection, Container, Iterator, Mapping, Sequence
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -14,7 +14,7 @@ from tabgrove.functions.probability import PROBABILITY_FLOOR
 from tabgrove.functions.values import DEFAULT_SEED, uniform_draw
 from tabgrove.models.slots import slot_of
 from tabgrove.models.trees import BoosterModel, TreeModel
-from tabgrove.models.walk import walk
+from tabgrove.models.walk import MAX_SWAPS, swap_changes, walk
 from tabgrove.operators.evaluation import bind_scores, score_loss
 from tabgrove.operators.grouping import with_rank
 from tabgrove.roles import LABEL, Roles
@@ -77,7 +77,7 @@ def permutation_importance(
     The rows are put in a random order, and each borrows from the row a fixed distance ahead. Every
     value is thus lent equally often, and one join serves all features. The mean is over `shuffles`
     distances; as many as there are rows give the exact expectation. Features outside
-    `used_features` get 0.
+    `used_features` get 0. A forest or booster on columns needs no shuffled copies of the rows.
     """
     spark = labelled.sparkSession
     shuffled = list(roles.features if used_features is None else used_features)
@@ -85,6 +85,12 @@ def permutation_importance(
     if n == 0:
         return local_frame(spark, [], _IMPORTANCE)
 
+    if isinstance(model, TreeModel) and model.trees and model.features_col is None:
+        groups = {name: {name} & set(shuffled) for name in roles.features}
+        entries = labelled.select(*key, LABEL, *model.input_columns())
+        found = {row.feature: row for row in _tree_importance(model, entries, n, key, groups, seed, shuffles).collect()}
+        return local_frame(spark, [found[name] for name in roles.features], _IMPORTANCE)
+
     # The variant with a null feature is the row as it is, and is scored once per row.
     variant = F.col("_variant")
     variants = (
@@ -114,44 +120,59 @@ def slot_importance(
 
     The slots of each of `features` are shuffled together, so a one-hot block stays one. By default
     each tested slot is a feature. No shuffled vector is built: a task swaps the stored entries, and
-    walks again only the trees that test them. An empty table gives no rows.
+    walks on from the nodes where that matters. An empty table gives no rows.
     """
     if model.features_col is None:
         raise ValueError("The model reads columns; use permutation_importance.")
-    inputs, trees, link, tested = model.inputs, model.trees, model.link(), model.tested_features()
+    tested = model.tested_features()
     if features is None:
         groups = {name: {name} for name in tested}
     else:
         groups = {feature: {name for name in tested if slot_of(name) in slots} for feature, slots in features.items()}
-    asked = [{question.feature for question in tree.questions} for tree in trees]
-    concerned = {feature: [t for t, own in zip(trees, asked) if own & names] for feature, names in groups.items()}
+    entries = labelled.where(F.col(LABEL).isin(0, 1)).select(*key, LABEL, *model.input_columns())
+    n = entries.count()
+    if n == 0:
+        return local_frame(labelled.sparkSession, [], _IMPORTANCE)
+    return _tree_importance(model, entries, n, key, groups, seed, shuffles)
+
+
+def _tree_importance(
+    model: TreeModel,
+    entries: DataFrame,
+    n: int,
+    key: Sequence[str],
+    groups: Mapping[str, Collection[str]],
+    seed: int,
+    shuffles: int,
+) -> DataFrame:
+    """The importance of named groups of features, on `n` rows of the key, the label and the model's inputs."""
+    inputs, trees, link = model.inputs, model.trees, model.link()
 
     def losses(batch: pa.RecordBatch) -> Iterator[float]:
-        """The batch's summed loss as it is, and then with each feature borrowed."""
-        own, lent = inputs.of(batch), inputs.of(pa.record_batch(batch["_lent"]))
-        answers = {tree.tree_no: tree.values.take(ends) for tree, ends in walk(trees, own, len(batch))}
-        total, positive = sum(answers.values(), np.zeros(len(batch))), batch[LABEL].to_numpy() == 1
+        """The batch's rows, and their summed loss as they are and then with each feature borrowed."""
+        own, lent, size = inputs.of(batch), inputs.of(pa.record_batch(batch["_lent"])), len(batch)
+        total = sum((tree.values.take(ends) for tree, ends in walk(trees, own, size)), np.zeros(size))
+        positive = batch[LABEL].to_numpy() == 1
+        yield size
         yield _summed_loss(link(total), positive)
-        for feature, names in groups.items():
-            walks = walk(concerned[feature], ChainMap({name: lent[name] for name in names}, own), len(batch))
-            change = sum(tree.values.take(ends) - answers[tree.tree_no] for tree, ends in walks)
-            yield _summed_loss(link(total + change), positive)
+        for some in batched(groups.values(), MAX_SWAPS):
+            for change in swap_changes(trees, own, lent, some, size):
+                yield _summed_loss(link(total + change), positive)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(list(groups), pa.string())
-        sums = sum((np.fromiter(losses(batch), float) for batch in batches), np.zeros(len(names) + 1))
-        yield pa.record_batch({"feature": names, "base": sums[:1].repeat(len(names)), "rise": sums[1:] - sums[0]})
-
-    entries = labelled.where(F.col(LABEL).isin(0, 1)).select(*key, LABEL, *model.input_columns())
-    n, parts = entries.count(), entries.columns[len(key) + 1 :]
-    if n == 0:
-        return local_frame(labelled.sparkSession, [], _IMPORTANCE)
-    paired, pairs = _with_lenders(entries, n, parts, key, seed, shuffles), n * min(n, shuffles)
-    sums = paired.select(LABEL, *parts, "_lent").mapInArrow(partial_sums, "feature string, base double, rise double")
+        sums = sum((np.fromiter(losses(batch), float) for batch in batches), np.zeros(len(names) + 2))
+        pairs, base = sums[:2, None].repeat(len(names), axis=1)
+        yield pa.record_batch({"feature": names, "pairs": pairs, "base": base, "rise": sums[2:] - base})
+
+    parts = entries.columns[len(key) + 1 :]
+    paired = _with_lenders(entries, n, parts, key, seed, shuffles).where(F.col(LABEL).isin(0, 1))
+    schema = "feature string, pairs double, base double, rise double"
+    sums = paired.select(LABEL, *parts, "_lent").mapInArrow(partial_sums, schema)
     return sums.groupBy("feature").agg(
         F.lit(n).cast("long").alias("n"),
-        (F.sum("base") / pairs).alias("base_log_loss"),
-        (F.sum("rise") / pairs).alias("loss_increase"),
+        F.try_divide(F.sum("base"), F.sum("pairs")).alias("base_log_loss"),
+        F.try_divide(F.sum("rise"), F.sum("pairs")).alias("loss_increase"),
     )
 
 

@@ -6,7 +6,7 @@ vector's slot looks only at the entries stored there, so no vector is ever made
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -18,6 +18,9 @@ from tabgrove.models.nodes import Node
 from tabgrove.models.slots import SparseInput
 from tabgrove.roles import UNKNOWN, Roles
 
+# Each group of swapped features takes one bit of a 64-bit integer.
+MAX_SWAPS = 62
+
 _OUTCOMES_KEPT = 4096
 _UNTESTED_CATEGORY = -1
 _NO_CATEGORY = -2
@@ -123,7 +126,67 @@ def walk(
     trees: Iterable[Tree], columns: Mapping[str, np.ndarray | SparseInput], row_count: int
 ) -> Iterator[tuple[Tree, np.ndarray]]:
     """For each tree, the position among its nodes where each row's walk ends."""
+    sends_right, rows = _outcomes(columns, row_count), np.arange(row_count)
+    for tree in trees:
+        at = np.zeros(row_count, np.intp)
+        if tree.depth:
+            outcomes = np.concatenate([sends_right(question) for question in tree.questions])
+            offsets = tree.question_of * row_count
+            for _ in range(tree.depth):
+                at = tree.children.take(2 * at + outcomes.take(offsets.take(at) + rows))
+        yield tree, at
+
+
+def swap_changes(
+    trees: Iterable[Tree],
+    own: Mapping[str, np.ndarray | SparseInput],
+    lent: Mapping[str, np.ndarray | SparseInput],
+    groups: Sequence[Collection[str]],
+    row_count: int,
+) -> np.ndarray:
+    """For each of up to MAX_SWAPS groups of features, how each row's sum of values changes if those are `lent`.
+
+    A row walks each tree once. Only where a lent value first sends it the other way does a *detour* set out.
+    """
+    bits_of, changes = defaultdict(int), np.zeros(len(groups) * row_count)
+    for place, names in enumerate(groups):
+        for name in names:
+            bits_of[name] |= 1 << place
+    own_right, lent_right, rows = _outcomes(own, row_count), _outcomes(lent, row_count), np.arange(row_count)
 
+    @lru_cache(_OUTCOMES_KEPT)
+    def both_ways(question: Question) -> np.ndarray:
+        """Bit 0 is a row's own outcome, and bit 1 is set if the lent value has the other."""
+        return own_right(question) + np.uint8(2) * (own_right(question) != lent_right(question))
+
+    for tree in trees:
+        asked = np.array([bits_of[question.feature] for question in tree.questions], np.int64)
+        if not tree.depth or not asked.any():
+            continue
+        outcomes = np.concatenate([both_ways(question) for question in tree.questions])
+        offsets, swaps = tree.question_of * row_count, asked[tree.question_of]
+        at, turned = np.zeros(row_count, np.intp), np.zeros(row_count, np.int64)
+        detour_rows = detour_bits = detour_at = np.empty(0, np.int64)
+        for _ in range(tree.depth):
+            found = outcomes.take(offsets.take(detour_at) + detour_rows)
+            goes_right = (found ^ (found >> 1 & ((swaps.take(detour_at) & detour_bits) != 0))) & 1
+            detours = [(detour_rows, detour_bits, tree.children.take(2 * detour_at + goes_right))]
+            found = outcomes.take(offsets.take(at) + rows)
+            step, turning = 2 * at + (found & 1), np.flatnonzero(found > 1)
+            bits = swaps.take(at.take(turning)) & ~turned.take(turning)
+            turned[turning] |= bits
+            while len(left := np.flatnonzero(bits != 0)):
+                turning, bits = turning.take(left), bits.take(left)
+                detours.append((turning, bits & -bits, tree.children.take(step.take(turning) ^ 1)))
+                bits = bits & bits - 1
+            at = tree.children.take(step)
+            detour_rows, detour_bits, detour_at = map(np.concatenate, zip(*detours))
+        cells = np.bitwise_count(detour_bits - 1).astype(np.intp) * row_count + detour_rows
+        changes[cells] += tree.values.take(detour_at) - tree.values.take(at.take(detour_rows))
+    return changes.reshape(len(groups), row_count)
+
+
+def _outcomes(columns: Mapping[str, np.ndarray | SparseInput], row_count: int) -> Callable[[Question], np.ndarray]:
     @lru_cache(_OUTCOMES_KEPT)
     def sends_right(question: Question) -> np.ndarray:
         values = columns[question.feature]
@@ -134,12 +197,4 @@ def walk(
         outcomes[holders] = question.sends_right(stored)
         return outcomes
 
-    rows = np.arange(row_count)
-    for tree in trees:
-        at = np.zeros(row_count, np.intp)
-        if tree.depth:
-            outcomes = np.concatenate([sends_right(question) for question in tree.questions])
-            offsets = tree.question_of * row_count
-            for _ in range(tree.depth):
-                at = tree.children.take(2 * at + outcomes.take(offsets.take(at) + rows))
-        yield tree, at
+    return sends_right
