@@ -42,6 +42,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, stop - start)
     # The worker outlives the task, and would keep these pages while others need them.
     pa.default_memory_pool().release_unused()
+    # This one trims the C heap, where numpy and the tokenizers have their memory.
+    pa.system_memory_pool().release_unused()
 
 
 def even_ranges(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

@@ -47,6 +47,8 @@ class ExactDeduplicator(StreamJob):
     them in full before it is committed. A collision of digests therefore never drops a document.
     """
 
+    CLOSES_STORES = True
+
     def __init__(
         self,
         spark: SparkSession,

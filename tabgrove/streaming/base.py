@@ -21,6 +21,10 @@ class StreamJob:
     what has arrived and ends.
     """
 
+    # Whether a run without an interval closes each state store after its commit. Open stores take native
+    # memory for each shuffle partition, which other jobs on the executors lack long after the run.
+    CLOSES_STORES = False
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder
@@ -71,6 +75,8 @@ class StreamJob:
             # Otherwise each store reserves megabytes of disk, however little it holds.
             f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         }
+        if self.CLOSES_STORES and not self.interval:
+            defaults[f"{_STATE_STORE}.unloadOnCommit"] = "true"
         context = self.spark.sparkContext
         if context.master.startswith("local"):
             # Every shuffle partition opens a state store, and Spark never merges them.

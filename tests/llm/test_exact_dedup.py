@@ -106,3 +106,13 @@ def test_a_batch_that_is_run_again_after_a_crash_counts_once(spark, tmp_path):
     pq.write_table(corpora.as_table([(0, "A")]), source / "second.parquet")
     job = deduplicate_files(spark, str(source), str(folder))
     assert verdicts(job) == [(0, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True)]
+
+
+def test_a_finished_run_leaves_no_state_store_open(spark, tmp_path):
+    stores = spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore
+    stores.stop()
+    source = str(tmp_path / "documents")
+    spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id long, text string").write.parquet(source)
+    job = deduplicate_files(spark, source)
+    assert not stores.isMaintenanceRunning()
+    assert sorted(row.doc_id for row in job.kept_documents().collect()) == [2, 3]
