@@ -169,7 +169,7 @@ def _plan(space: CodeSpace, settings: ForestSettings, feature_starts: Sequence[i
     if feature_starts is not None:
         feature_starts = sorted({0, *(start for start in feature_starts if 0 < start < space.width)})
     elif settings.node_share is None:
-        return plan._replace(slots=partial(node_slots, space.width, settings.seed))
+        return plan._replace(slots=partial(node_slots, space.width, settings.seed), draws=partial(_draws, settings))
     return plan._replace(admits=NodeDraw(space.width, settings.node_share, settings.seed, feature_starts))
 
 
@@ -203,8 +203,13 @@ def _out_of_bag_scores(
     return blocks.select(F.inline(F.arrays_zip(*blocks.columns))).select(LABEL, p0, "copies")
 
 
+def _draws(
+    settings: ForestSettings, keys: np.ndarray, counts: np.ndarray, tree_nos: Sequence[int]
+) -> Iterator[np.ndarray]:
+    sample = RowSampler(keys, counts, None if settings.bootstrap else 1)
+    return (sample((settings.seed, tree_no)) for tree_no in tree_nos)
+
+
 def _class_counts(settings: ForestSettings, block: Block, tree_nos: Sequence[int]) -> Iterator[np.ndarray]:
-    sample = RowSampler(block["keys"], block["counts"], None if settings.bootstrap else 1)
-    for tree_no in tree_nos:
-        counts = sample((settings.seed, tree_no))
+    for counts in _draws(settings, block["keys"], block["counts"], tree_nos):
         yield np.stack([counts * block["labels"], counts])

@@ -68,11 +68,11 @@ class SparseColumns(NamedTuple):
         if slots is None:
             return self.rows.astype(np.intp), self.codes, np.diff(self.starts)
         firsts, ends = np.searchsorted(self.codes, [slots << space.bits, slots + 1 << space.bits])
-        chosen, starts, stops = _ranges(firsts, ends), self.starts[firsts], self.starts[ends]
+        chosen, starts, stops = ranges(firsts, ends), self.starts[firsts], self.starts[ends]
         if (stops - starts).sum() > _LONG_RANGE * len(slots):
             rows = np.concatenate([self.rows[a:b] for a, b in zip(starts.tolist(), stops.tolist())], dtype=np.intp)
         else:
-            rows = self.rows.take(_ranges(starts, stops)).astype(np.intp)
+            rows = self.rows.take(ranges(starts, stops)).astype(np.intp)
         return rows, self.codes[chosen], self.starts[chosen + 1] - self.starts[chosen]
 
     def bins(self, space: CodeSpace, slots: np.ndarray, row_count: int) -> np.ndarray:
@@ -149,6 +149,7 @@ def _summed(cells: np.ndarray, sums: np.ndarray) -> Histogram:
     return Histogram(cells.take(firsts), np.add.reduceat(sums, firsts, axis=1))
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The places from each start up to its stop, one range after another."""
     lengths = stops - starts
     return np.arange(lengths.sum()) + (stops - np.cumsum(lengths)).repeat(lengths)

@@ -19,6 +19,7 @@ from tabgrove.models.draws import mixed
 from tabgrove.models.growth import MAX_COLLECTED_CELLS, finished_in_tasks
 from tabgrove.models.nodes import Node
 from tabgrove.models.slots import slot_name
+from tabgrove.models.sparse import bitsets
 from tabgrove.models.sparse.binning import CodeSpace, SlotBins
 from tabgrove.models.sparse.columns import Histogram, SparseColumns, merged, order_by_node
 from tabgrove.models.sparse.splits import Criterion, Splits, best_splits
@@ -44,6 +45,9 @@ class GrowthPlan(NamedTuple):
     Every slot is tried, unless one of two functions of a tree's number narrows them down. `slots`
     lists a few for each of some nodes. `admits` serves where they are too many to list: it says of
     pairs of a node and a slot whether to try them. The nodes of a call are of one level.
+
+    Where the amounts are a pattern's drawn copies of class 1 and of both classes, `draws` gives those
+    copies for some keys and counts. Together with `slots` it lets rows be counted as `bitsets`.
     """
 
     space: CodeSpace
@@ -53,6 +57,7 @@ class GrowthPlan(NamedTuple):
     amounts: Callable[[Block, Sequence[int]], Iterable[np.ndarray]]
     slots: Callable[[int, Sequence[int]], np.ndarray] | None = None
     admits: Callable[[int, np.ndarray, np.ndarray], np.ndarray] | None = None
+    draws: Callable[[np.ndarray, np.ndarray, Sequence[int]], Iterable[np.ndarray]] | None = None
 
 
 class Level(NamedTuple):
@@ -208,20 +213,42 @@ class _Step:
 
     def measure(self, blocks: Iterable[Block]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
         """The sums over all blocks of a task, if it has any."""
-        space, parts, totals = self.plan.space, {}, np.zeros((self.plan.n_amounts, len(self.trees)), np.int64)
+        parts, totals = {}, np.zeros((self.plan.n_amounts, len(self.trees)), np.int64)
         is_root = self.trees[0].levels[-1].depth == 0
         for block in blocks:
-            columns = SparseColumns.of_block(block)
-            for place, amounts in enumerate(self.plan.amounts(block, [tree.tree_no for tree in self.trees])):
-                part = self.histogram(place, columns, self.trees[place].locate(columns, space, amounts), amounts)
+            fits_bits = self.plan.draws and self.plan.slots and len(block["codes"]) <= bitsets.MAX_CODES
+            for place, part, total in (self._by_bits if fits_bits else self._by_entries)(block, is_root):
                 parts[place] = merged(parts[place], part) if place in parts else part
-                if is_root:
-                    totals[:, place] += amounts.sum(axis=1)
+                totals[:, place] += total
         if parts:
             cells, sums = (np.concatenate(fields, axis=-1) for fields in zip(*parts.values()))
             parts.clear()
             yield cells, sums, totals if is_root else 0
 
+    def _by_entries(self, block: Block, is_root: bool) -> Iterator[tuple[int, Histogram, np.ndarray | int]]:
+        """Each tree's place, the block's histogram for it, and the addition to its totals."""
+        columns, space = SparseColumns.of_block(block), self.plan.space
+        for place, amounts in enumerate(self.plan.amounts(block, [tree.tree_no for tree in self.trees])):
+            part = self.histogram(place, columns, self.trees[place].locate(columns, space, amounts), amounts)
+            yield place, part, amounts.sum(axis=1) if is_root else 0
+
+    def _by_bits(self, block: Block, is_root: bool) -> Iterator[tuple[int, Histogram, np.ndarray | int]]:
+        """The same for one class after the other. Frequent patterns come first, so high digits have short lines."""
+        columns, space, order = SparseColumns.of_block(block), self.plan.space, np.argsort(-block["counts"])
+        tried = [bitsets.tried_cells(columns, space, slots) for slots in self.slots]
+        for label in np.unique(block["labels"]):
+            rows, classes = order[block["labels"][order] == label], np.array([label, 1], np.int64)
+            sets = bitsets.RowSets.of_rows(columns, len(order), rows)
+            samples = self.plan.draws(block["keys"][rows], block["counts"][rows], [tree.tree_no for tree in self.trees])
+            for place, (tree, (nodes, places), drawn) in enumerate(zip(self.trees, tried, samples)):
+                members = sets.everyone()
+                for splits in (level.splits for level in tree.levels[:-1]):
+                    members = sets.children(space, members[splits.is_made], splits.code[splits.is_made])
+                counts = sets.counted(members, nodes, places, drawn)
+                cells = (self.firsts[place] + nodes) * space.size + sets.codes[places]
+                part = Histogram(cells, np.outer(classes, counts)).where(counts > 0)
+                yield place, part, classes * drawn.sum() if is_root else 0
+
     def histogram(self, place: int, columns: SparseColumns, nodes: np.ndarray, amounts: np.ndarray) -> Histogram:
         space, tree, admits = self.plan.space, self.trees[place], self.plan.admits
         node_nos, slots, tried = tree.levels[-1].node_nos, None, None

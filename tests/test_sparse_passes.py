@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabgrove.models.sparse import columns, growth
+from tabgrove.models import forest
+from tabgrove.models.settings import ForestSettings
+from tabgrove.models.sparse import bitsets, columns, growth
 from tabgrove.models.sparse.binning import CodeSpace
 from tabgrove.models.sparse.splits import Splits
 
@@ -58,3 +60,31 @@ def test_rows_reach_the_nodes_of_a_plain_walk(bins, monkeypatch, laid_out):
         return {no: at for at, no in enumerate(tree.levels[-1].node_nos)}.get(node_no, -1)
 
     assert tree.locate(stored(bins), SPACE, np.ones((1, ROWS), np.int64)).tolist() == list(map(place, range(ROWS)))
+
+
+def forest_step(bins, copies, depth, block_count=1):
+    """A level of three trees, and blocks without missing values whose patterns have up to so many copies."""
+    draw, settings = np.random.default_rng(3), ForestSettings()
+    block = stored(bins % SPACE.missing_bin)._asdict() | {
+        "labels": bins[:3].sum(axis=0) + draw.integers(0, 6, ROWS) > 13,
+        "counts": np.where(draw.random(ROWS) < 0.05, draw.integers(1, copies + 1, ROWS), 1),
+        "keys": draw.integers(-(2**63), 2**63, ROWS),
+    }
+    plan, nothing = forest._plan(SPACE, settings, None), np.zeros((2, 1), np.int64)
+    trees = [growth.GrownTree(no, [growth.Level(np.array([1]), nothing, Splits.none(nothing))]) for no in (1, 2, 3)]
+    for _ in range(depth):
+        step = growth._Step(plan, trees)
+        step.settle(*step.search(*growth._added(*step.measure([block] * block_count))))
+    return growth._Step(plan, trees), [block] * block_count
+
+
+@pytest.mark.parametrize("copies", [1, 100_000])
+@pytest.mark.parametrize("depth", [0, 1, 4])
+def test_a_forest_counts_few_codes_as_bits_with_the_same_sums(bins, monkeypatch, copies, depth):
+    step, blocks = forest_step(bins, copies, depth)
+    with monkeypatch.context() as patched:
+        patched.setattr(columns.SparseColumns, "histogram", lambda *_: pytest.fail("The entries were visited."))
+        [counted] = step.measure(blocks)
+    monkeypatch.setattr(bitsets, "MAX_CODES", 0)
+    [visited] = step.measure(blocks)
+    assert len(counted[0]) > 10 * 2**depth and all(map(np.array_equal, counted, visited))
