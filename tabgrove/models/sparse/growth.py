@@ -27,6 +27,9 @@ from tabgrove.models.sparse.splits import Criterion, Splits, best_splits
 # The most histogram cells that are collected in all, or that one task is planned to search.
 MAX_CELLS = 1_000_000
 
+# A task hands its histogram on once it has more cells than this, and begins a new one.
+MAX_HELD_CELLS = 250_000
+
 # The best splits of up to this many tasks are compared in one step instead of through a shuffle.
 _DIRECT_PIECES = 64
 
@@ -212,18 +215,26 @@ class _Step:
         return int(self.firsts[-1]) * min(space.used_codes, tried * space.missing_bin)
 
     def measure(self, blocks: Iterable[Block]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
-        """The sums over all blocks of a task, if it has any."""
+        """The sums over all blocks of a task, in parts whose size does not grow with the number of blocks."""
         parts, totals = {}, np.zeros((self.plan.n_amounts, len(self.trees)), np.int64)
         is_root = self.trees[0].levels[-1].depth == 0
+
+        def handed_on() -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+            cells, sums = (np.concatenate(fields, axis=-1) for fields in zip(*parts.values()))
+            added = totals.copy() if is_root else 0
+            parts.clear()
+            totals.fill(0)
+            return cells, sums, added
+
         for block in blocks:
             fits_bits = self.plan.draws and self.plan.slots and len(block["codes"]) <= bitsets.MAX_CODES
             for place, part, total in (self._by_bits if fits_bits else self._by_entries)(block, is_root):
                 parts[place] = merged(parts[place], part) if place in parts else part
                 totals[:, place] += total
+            if sum(len(part.cells) for part in parts.values()) > MAX_HELD_CELLS:
+                yield handed_on()
         if parts:
-            cells, sums = (np.concatenate(fields, axis=-1) for fields in zip(*parts.values()))
-            parts.clear()
-            yield cells, sums, totals if is_root else 0
+            yield handed_on()
 
     def _by_entries(self, block: Block, is_root: bool) -> Iterator[tuple[int, Histogram, np.ndarray | int]]:
         """Each tree's place, the block's histogram for it, and the addition to its totals."""
@@ -280,7 +291,7 @@ def _search_blocks(step: _Step, blocks: RDD) -> tuple[np.ndarray, Splits]:
     """One pass, which gives the totals and the best splits of the open nodes."""
     measured, task_count, cells = blocks.mapPartitions(step.measure), blocks.getNumPartitions(), step.most_cells()
     nothing = step.totals, Splits.none(step.totals)
-    if task_count * cells <= min(MAX_CELLS, MAX_COLLECTED_CELLS * len(step.trees)):
+    if cells <= MAX_HELD_CELLS and task_count * cells <= min(MAX_CELLS, MAX_COLLECTED_CELLS * len(step.trees)):
         parts = measured.collect()
         return step.search(*_added(*parts)) if parts else nothing
     n_pieces = max(ceil(cells / MAX_CELLS), min(task_count, blocks.context.defaultParallelism))
@@ -292,11 +303,22 @@ def _search_blocks(step: _Step, blocks: RDD) -> tuple[np.ndarray, Splits]:
         for piece, places in enumerate(_places_by_node(pieces, n_pieces)):
             yield piece, (*Histogram(*histogram).where(places), added)
 
+    def searched(dealt: Iterable[tuple[int, tuple]]) -> Iterator[tuple[np.ndarray, Splits]]:
+        held, waiting = [], 0
+        for _, part in dealt:
+            held.append(part)
+            waiting += len(part[0])
+            if waiting > MAX_HELD_CELLS:
+                held, waiting = [_added(*held)], 0
+        if held:
+            yield step.search(*_added(*held))
+
     def better(first: tuple, second: tuple) -> tuple:
         # Every piece knows the totals of all nodes, but the start of the fold lacks those of the roots.
         return first[0] if first[0].any() else second[0], first[1].or_better(second[1])
 
-    found = measured.flatMap(deal).reduceByKey(_added, n_pieces, int).map(lambda piece: step.search(*piece[1]))
+    # `reduceByKey` would first join all parts of a task again, within that task.
+    found = measured.flatMap(deal).partitionBy(n_pieces, int).mapPartitions(searched)
     return found.fold(nothing, better) if n_pieces <= _DIRECT_PIECES else found.treeAggregate(nothing, better, better)
 
 

@@ -88,3 +88,14 @@ def test_a_forest_counts_few_codes_as_bits_with_the_same_sums(bins, monkeypatch,
     monkeypatch.setattr(bitsets, "MAX_CODES", 0)
     [visited] = step.measure(blocks)
     assert len(counted[0]) > 10 * 2**depth and all(map(np.array_equal, counted, visited))
+
+
+@pytest.mark.parametrize("depth", [0, 3])
+def test_a_task_hands_on_a_large_histogram_in_parts_and_finds_the_same_splits(spark, bins, monkeypatch, depth):
+    step, blocks = forest_step(bins, 5, depth, block_count=6)
+    [whole] = step.measure(blocks)
+    totals, splits = step.search(*whole)
+    monkeypatch.setattr(growth, "MAX_HELD_CELLS", 20)
+    assert len(list(step.measure(blocks))) == 6
+    found_totals, found = growth._search_blocks(step, spark.sparkContext.parallelize(blocks, 2))
+    assert np.array_equal(found_totals, totals) and all(map(np.array_equal, found, splits))
