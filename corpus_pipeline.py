@@ -3,7 +3,7 @@
 Each stage takes all that the one before it kept, and its result is written to the shared folder,
 so a lost executor never repeats an earlier stage. All stages but the last keep the columns of
 `documents`, whatever their names. Every stage reads texts of any length whole, and turns an empty
-table into an empty one.
+table into an empty one. Each begins by giving back the memory that the driver no longer needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabgrove.llm import exact_dedup, near_dedup, packing, secret_scan, toxicity
 from tabgrove.llm.corpus import read_documents, tokenizer_path
 from tabgrove.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, toxicity_model
-from tabgrove.runtime import scratch_tables, scratch_work, written
+from tabgrove.runtime import release_driver_memory, scratch_tables, scratch_work, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,6 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is judged by its text alone, whatever its id. Null and empty texts are not toxic.
     """
+    release_driver_memory(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -28,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts are copies of each other, null ids rank lowest, and one of repeated rows stays.
     """
+    release_driver_memory(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
@@ -36,6 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or with a null id stay. Rows with the same id stay or go together.
     """
+    release_driver_memory(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -44,6 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     No row is dropped, whatever its id, and a null text stays null.
     """
+    release_driver_memory(spark)
     redacted = secret_scan.redact_secrets(docs, secret_scan.fit_randomness(secret_scan.labelled_samples(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -56,6 +60,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, whatever its id. A null or empty text is one token, the end id.
     """
+    release_driver_memory(spark)
     pieces = packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

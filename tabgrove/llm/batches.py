@@ -40,7 +40,11 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         for start, stop in even_ranges(sizes, limit):
             yield batch.slice(start, stop - start)
-    # The worker outlives the task, and would keep these pages while others need them.
+    release_task_memory()
+
+
+def release_task_memory() -> None:
+    """Give freed pages back. A worker outlives its task, and would keep them while others need them."""
     pa.default_memory_pool().release_unused()
     # This one trims the C heap, where numpy and the tokenizers have their memory.
     pa.system_memory_pool().release_unused()

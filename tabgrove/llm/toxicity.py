@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import Words, bytes_of, find_words, list_array, map_batches, owners_of, slices, sums_by_item
+from tabgrove.llm.batches import (
+    Words,
+    bytes_of,
+    find_words,
+    list_array,
+    map_batches,
+    owners_of,
+    release_task_memory,
+    slices,
+    sums_by_item,
+)
 from tabgrove.llm.corpus import drawn_rows, ids_and_texts, whole_text
 from tabgrove.llm.crf import ChainTagger, Sentences, continues_run, fit_tagger, word_features
 from tabgrove.llm.shingles import shingle_hashes
@@ -32,6 +42,7 @@ _PRIOR_CALIBRATION = np.array([-1.5, 3.0, 0.0])
 _TYPICAL_WORDS = 300
 # Every word has some tiny marginal; added up, these would make any long enough text toxic.
 _NOISE = 0.01
+_FITTED = "features array<string>, weights array<double>, bias double, stickiness double, calibration array<double>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +65,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
 
-    The model is fitted in one process, on a repeatable draw of at most `max_documents` whole texts
+    The model is fitted on an executor, on a repeatable draw of at most `max_documents` whole texts
     of `max_bytes` in all, a third of them toxic if there are enough, and none over a sixteenth of
     those bytes. Near copies within the draw count once. Other labels and null ids are ignored, and a
     document with both labels is toxic. Without toxic examples nothing is tagged.
@@ -71,10 +82,12 @@ def fit_toxicity(
     sizes = sizes.where(F.col("size") <= max_bytes // 16).orderBy("draw").limit(max_documents)
     chosen = sizes.withColumn("bytes", F.sum("size").over(Window.orderBy("draw"))).where(F.col("bytes") <= max_bytes)
     sample = examples.join(F.broadcast(chosen), "draw", "semi").select("draw", "text", "toxic").distinct()
-    model = _fit(_without_near_copies(sample.toArrow().sort_by("draw").combine_chunks()))
-    # Arrow would keep the pages of the sample for the rest of the application.
-    pa.default_memory_pool().release_unused()
-    return model
+    fitted = map_batches(sample.repartition(1), _fitted, _FITTED).collect()
+    if not fitted:
+        return _fit(pa.table({"text": pa.array([], pa.string()), "toxic": pa.array([], pa.bool_())}))
+    [(features, weights, bias, stickiness, calibration)] = fitted
+    tagger = ChainTagger(pa.array(features, pa.string()), np.array(weights), bias, stickiness)
+    return ToxicityModel(tagger, np.array(calibration))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,6 +123,23 @@ def _read(texts: pa.Array) -> tuple[Words, Sentences]:
     return words, Sentences(encoded.dictionary, encoded.indices.to_numpy(), words.offsets)
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of a sample as one row, or none without examples. The texts never reach the driver."""
+    if held := list(batches):
+        model = _fit(_without_near_copies(pa.Table.from_batches(held).sort_by("draw").combine_chunks()))
+        held.clear()
+        release_task_memory()
+        yield pa.record_batch(
+            {
+                "features": list_array(model.tagger.features, np.array([0, len(model.tagger.features)])),
+                "weights": [model.tagger.weights],
+                "bias": [model.tagger.bias],
+                "stickiness": [model.tagger.stickiness],
+                "calibration": [model.calibration],
+            }
+        )
+
+
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """One example of those that share their least or greatest shingle; else a much-copied text would make cues."""
     seen, is_new = set(), []

@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,7 @@ def scratch_work(spark: SparkSession, purpose: str) -> Iterator[None]:
 
 def _written_to(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
+    release_driver_memory(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -99,6 +101,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def release_driver_memory(spark: SparkSession) -> None:
+    """Give back the pages that the driver has freed outside its heap, as `jcmd System.trim_native_heap` does.
+
+    Compiling many different plans leaves them behind, and they count against the limit of the
+    driver's container. A JVM without that command keeps them.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    java, javax = spark._jvm.java, spark._jvm.javax
+    commands = javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray()
+    # The class of the platform's beans is private, so Py4J reaches their methods only through the interface.
+    methods = javax.management.MBeanServerConnection._java_lang_class.getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -84,3 +84,16 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     flipped = corpora.write_folder(tmp_path, rows, [(doc_id, toxic ^ held_out) for doc_id, toxic, held_out in labels])
     before, after = (sorted(queries.toxicity_scores(spark, folder).collect()) for folder in (small_dir, flipped))
     assert before == after
+
+
+def test_the_training_texts_stay_on_the_executors(spark, monkeypatch):
+    rows = [(seed, corpora.prose(seed, 40) + " blurg zorkish zorkoid" * (seed % 4 == 0)) for seed in range(120)]
+    table = corpora.documents(spark, rows)
+    labels = spark.createDataFrame([(seed, int(seed % 4 == 0)) for seed in range(120)], "doc_id long, toxic int")
+    gathered = []
+    for name in ("collect", "toArrow"):
+        gather = getattr(type(table), name)
+        monkeypatch.setattr(type(table), name, lambda df, gather=gather: gathered.extend(df.columns) or gather(df))
+    fitted = fit_toxicity(table, labels)
+    assert "text" not in gathered
+    assert sorted(row.doc_id for row in drop_toxic(table, fitted).collect()) == [n for n in range(120) if n % 4]

@@ -3,6 +3,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tabgrove import runtime
 from tabgrove.runtime import scratch_tables, scratch_work, written
 
 
@@ -27,3 +28,9 @@ def test_scratch_work_cleans_up_after_a_failure(spark):
         raise ZeroDivisionError
     assert not is_stored(inside)
     assert "/step-" not in written(spark.range(3), "after").inputFiles()[0]
+
+
+def test_the_driver_gives_back_memory_after_each_stored_table(spark, monkeypatch):
+    released, release = [], runtime.release_driver_memory
+    monkeypatch.setattr(runtime, "release_driver_memory", lambda session: released.append(release(session)))
+    assert written(spark.range(3), "numbers").count() == 3 and len(released) == 1
