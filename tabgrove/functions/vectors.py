@@ -2,23 +2,32 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 _SPARSE = 0
-_HOLDER = StructType([StructField("vector", VectorUDT())])
 
 
 def sparse_vector(width: int, entries: Sequence[tuple[Column, Column]]) -> Column:
     """A vector of `width` slots from pairs of a slot and a value, by ascending slot.
 
-    Pairs whose value is zero or null are left out. Spark has no cast to a vector, but reads one from
-    the JSON of its fields, which keeps the work in the JVM.
+    Pairs whose value is zero or null are left out. Spark has no cast to a vector, but takes one from
+    Arrow as its fields, so whole batches are converted without a detour through text.
     """
-    pairs = F.array(*(F.struct(slot.alias("slot"), value.alias("value")) for slot, value in entries))
-    stored = F.filter(pairs.cast("array<struct<slot: int, value: double>>"), lambda pair: pair["value"] != 0)
-    fields = {"type": F.lit(_SPARSE), "size": F.lit(width), "indices": stored["slot"], "values": stored["value"]}
-    vector = F.struct(*(values.alias(name) for name, values in fields.items()))
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), _HOLDER, {"mode": "FAILFAST"})["vector"]
+    count, fields = len(entries), VectorUDT.sqlType().names
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(slots: pa.Array, values: pa.Array) -> pa.Array:
+        size, values = len(slots), pc.list_flatten(values).fill_null(0)
+        stored = np.flatnonzero(values.to_numpy())
+        offsets = np.searchsorted(stored, np.arange(size + 1) * count).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, part.take(stored)) for part in (pc.list_flatten(slots), values)]
+        kind, widths = np.full(size, _SPARSE, np.int8), np.full(size, width, np.int32)
+        return pa.StructArray.from_arrays([kind, widths, *lists], fields)
+
+    slots = F.array(*(slot.cast("int") for slot, _ in entries)).cast("array<int>")
+    return as_vectors(slots, F.array(*(value.cast("double") for _, value in entries)).cast("array<double>"))
