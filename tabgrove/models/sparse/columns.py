@@ -24,8 +24,8 @@ class Histogram(NamedTuple):
     cells: np.ndarray
     sums: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Histogram":
-        """The cells that a mask or a list of places chooses."""
+    def where(self, chosen: np.ndarray | slice) -> "Histogram":
+        """The cells that a mask, a slice or a list of places chooses."""
         return Histogram(self.cells[chosen], self.sums[:, chosen])
 
 

@@ -30,6 +30,9 @@ MAX_CELLS = 1_000_000
 # A task hands its histogram on once it has more cells than this, and begins a new one.
 MAX_HELD_CELLS = 250_000
 
+# PySpark holds up to 1,000 records before it writes them to a shuffle, so a record has at most this many cells.
+MAX_DEALT_CELLS = 4_000
+
 # The best splits of up to this many tasks are compared in one step instead of through a shuffle.
 _DIRECT_PIECES = 64
 
@@ -301,7 +304,9 @@ def _search_blocks(step: _Step, blocks: RDD) -> tuple[np.ndarray, Splits]:
         *histogram, added = part
         pieces = (mixed((histogram[0] >> bits).view(np.uint64)) % np.uint64(n_pieces)).view(np.int64)
         for piece, places in enumerate(_places_by_node(pieces, n_pieces)):
-            yield piece, (*Histogram(*histogram).where(places), added)
+            for start in range(0, len(places) or 1, MAX_DEALT_CELLS):
+                some = Histogram(*histogram).where(places[start : start + MAX_DEALT_CELLS])
+                yield piece, (*some, 0 if start else added)
 
     def searched(dealt: Iterable[tuple[int, tuple]]) -> Iterator[tuple[np.ndarray, Splits]]:
         held, waiting = [], 0

@@ -3,6 +3,7 @@
 All sums are whole numbers, so the splits are the same however the rows were spread over tasks.
 """
 
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -11,6 +12,9 @@ from tabgrove.models.histograms import GAIN_TOLERANCE
 from tabgrove.models.sparse.binning import CodeSpace
 from tabgrove.models.sparse.columns import Histogram, run_starts
 
+# A search takes over ten times the room of its cells, so it takes on whole slots of about this many at a time.
+MAX_SEARCHED_CELLS = 20_000
+
 
 class Criterion(Protocol):
     """How a learner judges nodes, given their sums along the first axis."""
@@ -61,6 +65,15 @@ def best_splits(histogram: Histogram, totals: np.ndarray, space: CodeSpace, crit
 
     Missing rows are tried on both sides. Ties go by slot, then by bin, then missing rows left.
     """
+    splits, slots = Splits.none(totals), histogram.cells >> space.bits
+    cuts = np.unique(np.searchsorted(slots, slots[::MAX_SEARCHED_CELLS]))
+    for start, stop in pairwise([*cuts, len(slots)]):
+        found = _best_of_slots(histogram.where(slice(start, stop)), totals, space, criterion)
+        splits = splits.or_better(found) if start else found
+    return splits
+
+
+def _best_of_slots(histogram: Histogram, totals: np.ndarray, space: CodeSpace, criterion: Criterion) -> Splits:
     splits = Splits.none(totals)
     cells, sums = _with_empty_bins(histogram, totals, space, criterion)
     is_missing = space.bins(cells) == space.missing_bin

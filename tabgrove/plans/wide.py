@@ -81,8 +81,12 @@ def wide_vector_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     `category` behind that slot and the `part` of the record's margin that is due to it.
     """
     encoding, examples = wide_examples(spark, data_dir)
-    tree, tested = _lone_tree(BoostedTrees(settings=FIRST_TREE), encoding, examples)
-    parts = explain_slots(tree, examples, RECORD_KEY).select(*RECORD_KEY, F.explode("parts").alias("slot", "part"))
+    examples = written(examples, "wide-vectors")
+    [tree] = BoostedTrees(settings=FIRST_TREE).fit(examples).stages
+    tested, explained = _tested_slots(tree, encoding), explain_slots(tree, examples, RECORD_KEY)
+    # Before a plain `explode`, Spark would explain each row once more, in a second Python worker, to see
+    # whether it has parts. The join drops the rows that have none.
+    parts = explained.select(*RECORD_KEY, F.explode_outer("parts").alias("slot", "part"))
     # A tree of depth 10 tests at most 1,023 slots.
     meanings = F.broadcast(local_frame(spark, tested.values(), "slot int, feature string, category string"))
     return parts.join(meanings, "slot").select(*RECORD_KEY, "slot", "feature", "category", "part")
@@ -142,8 +146,13 @@ def wide_examples(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoding,
 
 
 def _lone_tree(learner: Learner, encoding: FeatureEncoding, examples: DataFrame) -> tuple[TreeModel, dict[str, tuple]]:
-    """The learner's tree and, by the name of each slot that it tests, that slot with its feature and category."""
+    """The learner's tree and its `_tested_slots`."""
     with scratch_tables(examples.sparkSession, "wide-vectors") as keep:
         [tree] = learner.fit(keep(examples)).stages
+    return tree, _tested_slots(tree, encoding)
+
+
+def _tested_slots(tree: TreeModel, encoding: FeatureEncoding) -> dict[str, tuple]:
+    """By the name of each slot that the tree tests, that slot with its feature and category."""
     meanings = encoding.meanings([slot_of(name) for name in tree.roles.features])
-    return tree, {slot_name(slot): (slot, *meaning) for slot, meaning in meanings.items()}
+    return {slot_name(slot): (slot, *meaning) for slot, meaning in meanings.items()}
